@@ -98,7 +98,7 @@ def stress_test(closes: DataFrame, holdings: DataFrame) -> DataFrame:
 def _gain_in_cents() -> Column:
     """`quantity * newest * rise / base`, exactly, rounded half-up to a whole number.
 
-    Decimal division is slow and rounds twice, so it is done in longs whenever they can hold the product.
+    Decimal division is slow, so longs are used whenever they can hold the product.
     """
     small = "quantity * rise * newest * 2"
     large = "cast(quantity as decimal(20,0)) * rise * newest * 2"

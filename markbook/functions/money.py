@@ -11,8 +11,7 @@ NAV_MEASURE = "decimal(10,2)"
 
 def percent_of(part: Column, whole: Column) -> Column:
     """`part` as a percentage of `whole` at two places; null unless `whole` is positive."""
-    # Dividing before scaling leaves the quotient as many places as Spark can give it.
-    return F.when(whole > 0, F.round(part / whole, 4) * 100).try_cast(AMOUNT)
+    return F.when(whole > 0, part * 100 / whole).try_cast(AMOUNT)
 
 
 def percent_change(value: Column, base: Column) -> Column:
@@ -33,8 +32,17 @@ def daily_changes(value: Column, previous: Column) -> dict[str, Column]:
 
 
 def per_share(amount: Column, share_count: Column) -> Column:
-    """`amount` for one share, in cents; null when there are no shares."""
-    return F.round(F.try_divide(amount, share_count), 2)
+    """`amount` for one share, at two places; null if there are no shares or it is too large for a NAV."""
+    return F.try_divide(amount, share_count).try_cast(NAV_MEASURE)
+
+
+def to_cents(amount: str) -> Column:
+    """A price or NAV as a long, on which sliding and sorting are several times faster than on decimals."""
+    return F.expr(f"cast({amount} * 100 as bigint)")
+
+
+def from_cents(cents: Column, decimal_type: str) -> Column:
+    return (cents * F.expr("0.01")).cast(decimal_type)
 
 
 def money_text(amount: Column, unit: str = "") -> Column:

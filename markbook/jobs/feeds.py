@@ -26,7 +26,7 @@ def publish_valuations(ticks: DataFrame, holdings: DataFrame, feed: Feed) -> Dat
 
     All messages carry the highest `seq` among the quotes, so those of a later run on more quotes win.
     """
-    valuations = checkpoint(value_portfolios(prices.closes(ticks), holdings))
+    valuations = checkpoint(value_portfolios(ticks, holdings))
     numbered = valuations.withColumn("seq", F.lit(ticks.agg(F.max("seq")).first()[0]).cast("bigint"))
     feed.publish(messages.encode_valuations(numbered), fingerprint(numbered))
     return valuations

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from markbook.functions import day_masks
 from markbook.functions.calendar import month_start
 from markbook.operators.prices import usable_quotes
-from markbook.operators.skew import crowded_keys, salted_join
+from markbook.operators.skew import fan_out
 
 INVESTOR_MONTH = ["investor_id", "month_start"]
 
@@ -31,7 +31,7 @@ def subscriptions(holdings: DataFrame) -> DataFrame:
 
 def deliver(holdings: DataFrame, by_ticker: DataFrame) -> DataFrame:
     """Give each row of `by_ticker` once to every investor who holds its ticker."""
-    return salted_join(subscriptions(holdings), by_ticker, ["ticker"], crowded=crowded_keys(holdings, ["ticker"]))
+    return fan_out(subscriptions(holdings), by_ticker, ["ticker"], holdings)
 
 
 def priced_days(quotes: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def blocking_tickers(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
     )
     held = holdings.select("investor_id", "ticker").distinct()
     blocked = (
-        salted_join(held, months, ["investor_id"])
+        fan_out(held, months, ["investor_id"], holdings)
         .join(priced_days(quotes), ["ticker", "month_start"], "left")
         .withColumn("blocked", day_masks.without("active_days", "priced_days"))
         .where("blocked != 0")

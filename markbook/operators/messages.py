@@ -70,6 +70,13 @@ def encode_valuations(valuations: DataFrame) -> DataFrame:
     return _encode(valuations, VALUATION_FIELDS, portfolio_key())
 
 
+def read_published(messages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """Add the typed columns to messages that this module encoded. They need none of the costly checks."""
+    body = F.from_json("payload", ", ".join(f"`{name}` {field.type}" for name, field in fields.items()))
+    columns = (F.col("body")[name].alias(field.column) for name, field in fields.items())
+    return json_fields.evaluate_once(messages, {"body": body}).select(*messages.columns, *columns)
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows that have no `reason` against them."""
     return checked.where("reason is null").drop("reason", "payload")

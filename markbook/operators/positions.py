@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from markbook.functions.calendar import month_start
 from markbook.functions.money import AMOUNT
-from markbook.operators.skew import salted_join, shuffle_partitions
+from markbook.operators.prices import closes
+from markbook.operators.skew import fan_out, shuffle_partitions
 from markbook.schemas import PORTFOLIO
 
 
@@ -21,9 +22,14 @@ def pack_months(daily: DataFrame) -> DataFrame:
     return daily.groupBy("ticker", month_start("trade_date")).agg(F.collect_list(day).alias("days"))
 
 
+def by_ticker(daily: DataFrame) -> DataFrame:
+    """Bring each ticker's days together, so that they are packed once and not on both sides of a shuffle."""
+    return daily.repartition(shuffle_partitions(daily), "ticker")
+
+
 def position_months(holdings: DataFrame, daily: DataFrame) -> DataFrame:
     """Each position with every packed month of its ticker."""
-    return salted_join(holdings, pack_months(daily), ["ticker"])
+    return fan_out(holdings, pack_months(daily), ["ticker"], holdings)
 
 
 def total_per_day(
@@ -40,12 +46,12 @@ def total_per_day(
 
 
 def market_value(price: str = "price") -> Column:
-    """Aggregate: the exact sum of quantity times `price`, or null if that is too large for an amount."""
-    return F.expr(f"try_cast(sum(quantity * {price}) as {AMOUNT})")
+    """Aggregate: the exact sum of quantity times `price`."""
+    return F.expr(f"sum(quantity * {price})")
 
 
-def position_values(closes: DataFrame, holdings: DataFrame) -> DataFrame:
+def position_values(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each position on each date on which its ticker has a close, with the exact `position_value`."""
-    days = position_months(holdings, closes).select(*holdings.columns, F.inline("days"))
+    days = position_months(holdings, by_ticker(closes(quotes))).select(*holdings.columns, F.inline("days"))
     value = F.expr("quantity * price").try_cast(AMOUNT).alias("position_value")
     return days.select(*PORTFOLIO, "ticker", "trade_date", "quantity", "price", value)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.calendar import HOLIDAYS, Holidays, trading_days_between
-from markbook.functions.money import percent_change
-from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY, TICKER_DAY
+from markbook.functions.money import PRICE, from_cents, percent_change, to_cents
+from markbook.operators.positions import by_ticker
+from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY
 
 
 def daily_feed_quality(ticks: DataFrame) -> DataFrame:
@@ -35,11 +36,16 @@ def daily_feed_quality(ticks: DataFrame) -> DataFrame:
 
 def price_spikes(closes: DataFrame, lookback: int = 21, tolerance: Decimal = Decimal("0.30")) -> DataFrame:
     """The closes that lie more than `tolerance` from the median of the `lookback` closes before them."""
-    recent = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(-lookback, -1)
+    # Slicing a ticker's series, which the calendar bounds, is much faster than collecting a frame per row.
+    days = F.sort_array(F.collect_list(F.struct("trade_date", "price", to_cents("price").alias("cents"))))
+    median = f"if(pos >= {lookback}, sort_array(slice(cents, pos - {lookback} + 1, {lookback}))[{lookback // 2}], null)"
     return (
-        closes.withColumn("recent", F.collect_list("price").over(recent))
-        .where(F.size("recent") == lookback)
-        .select(*TICKER_DAY, "price", F.get(F.sort_array("recent"), lookback // 2).alias("median_price"))
+        by_ticker(closes)
+        .groupBy("ticker")
+        .agg(days.alias("days"))
+        .withColumn("cents", F.transform("days", lambda day: F.zeroifnull(day["cents"])))
+        .select("ticker", "cents", F.posexplode("days"))
+        .select("ticker", "col.trade_date", "col.price", from_cents(F.expr(median), PRICE).alias("median_price"))
         .where(F.abs(F.col("price") - F.col("median_price")) > F.abs("median_price") * tolerance)
     )
 

@@ -1,36 +1,37 @@
 """Looking back and ahead in arrival order, for keys that may have any number of messages.
 
-A window over the key would sort all of its rows in one task. Here each stretch of `seq` values is
-handled on its own, and only one summary row per stretch is compared with the key's other stretches.
-Keys must not be null.
+A window over the key would sort all of its rows in one task. So a crowded key is cut into stretches of
+`seq` values. Each is handled on its own, and only one summary row per stretch meets the key's other
+stretches. Keys must not be null. The rows are read up to three times, so they should be cached or stored.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from markbook.operators.skew import crowded_keys
+
 # A stretch spans 2 ** STRETCH_BITS values of `seq`, so it has at most that many messages.
-STRETCH_BITS = 22
+STRETCH_BITS = 20
 
 
 def with_earlier_max(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add `name`: the largest `value` among the rows with the same `keys` and a lower `seq`."""
+    cut = _cut_crowded(rows, keys)
+    if cut is None:
+        return rows.withColumn(name, F.max(value).over(_earlier(keys, "seq")))
     stretch = [*keys, "stretch"]
-    rows = rows.withColumns({"stretch": F.shiftright("seq", STRETCH_BITS), "candidate": value})
-    earlier_stretches = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*stretch).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
     handed_on = (
-        rows.groupBy(*stretch)
-        .agg(F.max("candidate").alias("candidate"))
-        .select(*stretch, F.max("candidate").over(earlier_stretches).alias("handed_on"))
-        .where("handed_on is not null")
+        cut.where("is_cut")
+        .groupBy(*stretch)
+        .agg(F.max(value).alias("largest"))
+        .select(*stretch, F.max("largest").over(_earlier(keys, "stretch")).alias("handed_on"))
     )
     return (
-        rows.withColumn(name, F.max("candidate").over(earlier_rows))
+        cut.withColumn(name, F.max(value).over(_earlier(stretch, "seq")))
         .join(handed_on, stretch, "left")
-        .withColumn(name, F.greatest(name, "handed_on"))
-        .drop("stretch", "candidate", "handed_on")
+        .select(*rows.columns, F.greatest(name, "handed_on").alias(name))
     )
 
 
@@ -41,21 +42,37 @@ def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
 def with_number_and_next(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `number`, which counts a key's rows from 1 by `seq`, and `next_seq`, null for its last row."""
+    cut = _cut_crowded(rows, keys)
+    if cut is None:
+        return _numbered(rows, keys)
     stretch = [*keys, "stretch"]
-    rows = rows.withColumn("stretch", F.shiftright("seq", STRETCH_BITS))
-    by_stretch = Window.partitionBy(*keys).orderBy("stretch")
-    by_seq = Window.partitionBy(*stretch).orderBy("seq")
     around = (
-        rows.groupBy(*stretch)
+        cut.where("is_cut")
+        .groupBy(*stretch)
         .agg(F.count("*").alias("size"), F.min("seq").alias("first_seq"))
         .select(
             *stretch,
-            (F.sum("size").over(by_stretch) - F.col("size")).alias("rows_before"),
-            F.lead("first_seq").over(by_stretch).alias("seq_after"),
+            F.sum("size").over(_earlier(keys, "stretch")).alias("rows_before"),
+            F.lead("first_seq").over(Window.partitionBy(*keys).orderBy("stretch")).alias("seq_after"),
         )
     )
-    added = {
-        "number": F.col("rows_before") + F.row_number().over(by_seq),
-        "next_seq": F.coalesce(F.lead("seq").over(by_seq), "seq_after"),
-    }
-    return rows.join(around, stretch).withColumns(added).drop("stretch", "rows_before", "seq_after")
+    whole = ["number + coalesce(rows_before, 0) as number", "coalesce(next_seq, seq_after) as next_seq"]
+    return _numbered(cut, stretch).join(around, stretch, "left").selectExpr(*rows.columns, *whole)
+
+
+def _numbered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    by_seq = Window.partitionBy(*keys).orderBy("seq")
+    return rows.withColumns({"number": F.row_number().over(by_seq), "next_seq": F.lead("seq").over(by_seq)})
+
+
+def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _cut_crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The rows with their `stretch`, which is 0 unless the key `is_cut`; None if no key is crowded."""
+    crowded = crowded_keys(rows, keys)
+    if crowded is None:
+        return None
+    stretch = f"if(is_cut, shiftright(seq, {STRETCH_BITS}), 0) as stretch"
+    return rows.join(crowded, list(keys), "left").selectExpr(*rows.columns, "salts is not null as is_cut", stretch)

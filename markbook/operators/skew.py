@@ -2,9 +2,11 @@
 
 One ticker is re-quoted all day, a few are held by almost everybody, and one investor owns a large part
 of all portfolios. None of these helpers changes a result: they only decide where the work is done.
+They count keys when they are called, and fall back on the plain join if none is crowded.
 """
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,11 @@ from pyspark.sql import functions as F
 # A key gets one salt for this many rows. Each of them may meet hundreds of dates in a join.
 ROWS_PER_SALT = 1_000
 
-# Bounds the broadcast list of salted keys. Any key beyond it has under a thousandth of the rows.
+# Bounds the list of crowded keys that is broadcast. Any key beyond it has under a thousandth of the rows.
 MAX_CROWDED_KEYS = 1_000
 
+_counted: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -30,38 +34,39 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if 2 * partitions <= cores else rows
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most frequent `keys` of `rows`, each with the number of `salts` to split it over."""
-    salts = F.expr(f"cast(least(ceil(count / {ROWS_PER_SALT}), {4 * shuffle_partitions(rows)}) as int)")
-    return (
-        rows.groupBy(*keys)
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_CROWDED_KEYS)
-        .select(*keys, salts.alias("salts"))
-    )
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The most frequent `keys` of `rows` with the number of `salts` for each, or None if none is crowded.
 
+    The answer is kept for as long as `rows` is, so a stream counts its holdings once and not per batch.
+    """
+    answers, keys = _counted.setdefault(rows, {}), tuple(keys)
+    if keys not in answers:
+        salts = f"cast(least(ceil(count / {ROWS_PER_SALT}), {4 * shuffle_partitions(rows)}) as int) as salts"
+        counts = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
+        found = counts.orderBy(F.desc("count")).limit(MAX_CROWDED_KEYS).selectExpr(*keys, salts).toArrow()
+        answers[keys] = F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+    return answers[keys]
 
-def salted_join(
-    many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner", crowded: DataFrame | None = None
-) -> DataFrame:
+
+def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which one key may have a large share of the rows of `many`.
 
-    Adaptive execution splits a partition by the size of its input, which misses joins whose output is
-    far larger. Here the rows of a crowded key are dealt over several salts and their partners in `few`
-    are copied to each; other keys are not copied. Pass `crowded` (see `crowded_keys`, over any of the
-    join's columns) when a smaller table than `many` shows which keys those are.
+    The rows of a crowded key are dealt over several salts, and their partners in `few` are copied to
+    each. The partners of other keys are not copied.
     """
-    crowded = F.broadcast(crowded_keys(many, on) if crowded is None else crowded)
-    keys = [name for name in crowded.columns if name != "salts"]
-    dealt = F.coalesce(F.pmod(F.hash(*many.columns), F.col("salts")), F.lit(0))
-    every = F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
-    left, right = (
-        side.join(crowded, keys, "left").withColumn("salt", salt).drop("salts")
-        for side, salt in ((many, dealt), (few, every))
-    )
-    return left.join(right, [*on, "salt"], how).drop("salt")
+    many, few, on = _salted(many, few, on, crowded_keys(many, on))
+    return many.join(few, on, how).drop("salt")
+
+
+def fan_out(many: DataFrame, few: DataFrame, on: Sequence[str], holdings: DataFrame) -> DataFrame:
+    """A salted inner join that multiplies rows made from `holdings` by dates.
+
+    The first column of `on` is the ticker or the investor, and `holdings` show which are crowded. Spark
+    sizes tasks and broadcasts by their input, so left alone it would run such a join in too few tasks.
+    """
+    many, few, on = _salted(many, few, on, crowded_keys(holdings, on[:1]))
+    many, few = (side.repartition(shuffle_partitions(many), *on) for side in (many, few))
+    return many.hint("merge").join(few, on).drop("salt")
 
 
 def join_across(left: DataFrame, right: DataFrame, on: Sequence[str], party: str, differs: Column) -> DataFrame:
@@ -71,5 +76,20 @@ def join_across(left: DataFrame, right: DataFrame, on: Sequence[str], party: str
     the busiest party. Here a left row first meets the key's distinct values of the right column
     `party`, and fetches the rows of those for which `differs` holds.
     """
-    addressed = left.join(right.select(*on, party).distinct(), list(on)).where(differs)
+    addressed = salted_join(left, right.select(*on, party).distinct(), on).where(differs)
     return salted_join(right, addressed, [*on, party])
+
+
+def _salted(
+    many: DataFrame, few: DataFrame, on: Sequence[str], crowded: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    if crowded is None:
+        return many, few, list(on)
+    keys = crowded.columns[:-1]
+    dealt = F.coalesce(F.pmod(F.hash(*many.columns), F.col("salts")), F.lit(0))
+    every = F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
+    many, few = (
+        side.join(crowded, keys, "left").withColumn("salt", salt).drop("salts")
+        for side, salt in ((many, dealt), (few, every))
+    )
+    return many, few, [*on, "salt"]

@@ -1,37 +1,44 @@
-"""Valuing portfolios from a table of closes."""
+"""Valuing portfolios from a table of quotes, of which the last per ticker and date counts.
+
+A value too large for `decimal(18,2)` comes out as null, so one absurd price can't stop a job.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions import day_masks
 from markbook.functions.calendar import HOLIDAYS, Holidays, days_between, is_trading_day
 from markbook.functions.money import AMOUNT, daily_changes
 from markbook.operators.completeness import INVESTOR_MONTH, complete_days
-from markbook.operators.positions import market_value, pack_months, position_months, total_per_day
-from markbook.operators.prices import compare_closes
-from markbook.operators.skew import crowded_keys, salted_join
+from markbook.operators.positions import by_ticker, market_value, pack_months, position_months, total_per_day
+from markbook.operators.prices import closes, compare_closes, usable_quotes
+from markbook.operators.skew import fan_out
 from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY, TICKER_DAY
 
 
-def value_portfolios(closes: DataFrame, holdings: DataFrame) -> DataFrame:
+def value_portfolios(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each portfolio's `total_value` and changes on every date that is fully priced for its investor.
 
     One missing price withholds all of that investor's portfolios. Changes compare with the portfolio's
     preceding valued date, however far back that is.
     """
-    return with_changes(daily_values(closes, holdings, complete_days(closes, holdings)))
+    return with_changes(daily_values(quotes, holdings, complete_days(quotes, holdings)))
 
 
 def daily_values(
-    closes: DataFrame, holdings: DataFrame, released: DataFrame, owner: Sequence[str] = tuple(PORTFOLIO)
+    quotes: DataFrame,
+    holdings: DataFrame,
+    released: DataFrame,
+    owner: Sequence[str] = tuple(PORTFOLIO),
+    value_type: str = AMOUNT,
 ) -> DataFrame:
     """Each owner's `total_value` on the days that `released` has as `complete_days` of its investor."""
     return total_per_day(
-        _released_months(closes, holdings, released),
+        _released_months(closes(quotes), holdings, released),
         owner,
-        [market_value().alias("total_value")],
+        [market_value().try_cast(value_type).alias("total_value")],
         only=day_masks.has_day("complete_days", "trade_date"),
     )
 
@@ -43,11 +50,11 @@ def with_changes(values: DataFrame, owner: Sequence[str] = tuple(PORTFOLIO)) ->
     return values.withColumn("previous", previous).withColumns(changes).drop("previous")
 
 
-def value_investors(closes: DataFrame, holdings: DataFrame) -> DataFrame:
+def value_investors(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
     """The same as `value_portfolios`, with all of an investor's portfolios taken as one."""
     consolidated = holdings.groupBy("investor_id", "ticker").agg(F.sum("quantity").alias("quantity"))
     counts = holdings.groupBy("investor_id").agg(F.count_distinct("portfolio_id").alias("portfolio_count"))
-    values = daily_values(closes, consolidated, complete_days(closes, holdings), ["investor_id"])
+    values = daily_values(quotes, consolidated, complete_days(quotes, holdings), ["investor_id"])
     return (
         with_changes(values, ["investor_id"])
         .join(counts, "investor_id")
@@ -56,24 +63,25 @@ def value_investors(closes: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def value_with_stale_prices(
-    closes: DataFrame, holdings: DataFrame, max_age_days: int = 7, holidays: Holidays = HOLIDAYS
+    quotes: DataFrame, holdings: DataFrame, max_age_days: int = 7, holidays: Holidays = HOLIDAYS
 ) -> DataFrame:
     """Value each portfolio on the trading days on which all its own tickers have a recent enough close.
 
     A close is repeated over the days that it stands in for, which makes the as-of join an equi-join.
     """
     next_close = F.lead("trade_date").over(Window.partitionBy("ticker").orderBy("trade_date"))
-    newest = closes.agg(F.max("trade_date")).scalar()
+    until = F.least(F.date_add("trade_date", max_age_days), F.date_sub("next_close", 1), _newest_date(quotes))
     usable = (
-        closes.withColumn("next_close", next_close)
-        .withColumn("until", F.least(F.date_add("trade_date", max_age_days), F.date_sub("next_close", 1), newest))
+        closes(quotes)
+        .withColumn("next_close", next_close)
+        .withColumn("until", until)
         .withColumn("day", F.explode(days_between(F.col("trade_date"), F.col("until"))))
         .where(is_trading_day("day", holidays))
         .selectExpr("ticker", "price", "datediff(day, trade_date) as age", "day as trade_date")
     )
     sizes = holdings.groupBy(*PORTFOLIO).agg(F.count("*").alias("position_count"))
     totals = [
-        market_value().alias("total_value"),
+        market_value().try_cast(AMOUNT).alias("total_value"),
         F.expr("count_if(age > 0) as stale_positions"),
         F.expr("max(age) as max_age_days"),
         F.expr("count(*) = max(position_count) as is_complete"),
@@ -82,13 +90,13 @@ def value_with_stale_prices(
     return total_per_day(months, PORTFOLIO, totals).where("is_complete").drop("is_complete")
 
 
-def attribute_monthly_changes(closes: DataFrame, holdings: DataFrame) -> DataFrame:
+def attribute_monthly_changes(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each position's `contribution` to its portfolio's change in each month with a valued date.
 
     The daily contributions telescope, so two closes per position and month are enough.
     """
     price_on = F.map_from_entries("days")
-    ends = _released_months(closes, holdings, complete_days(closes, holdings)).select(
+    ends = _released_months(closes(quotes), holdings, complete_days(quotes, holdings)).select(
         *holdings.columns,
         "month_start",
         price_on[day_masks.first_day("complete_days")].alias("first_price"),
@@ -100,22 +108,24 @@ def attribute_monthly_changes(closes: DataFrame, holdings: DataFrame) -> DataFra
     return ends.select(*PORTFOLIO, "ticker", "month_start", contribution)
 
 
-def restated_values(closes: DataFrame, corrections: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The valuations that back-dated `corrections` of `closes` change or make possible, old beside new.
+def restated_values(quotes: DataFrame, corrections: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The valuations that back-dated `corrections`, one close per ticker and date, change or make possible.
 
     Corrections dated after the newest close are news, not restatements, and are left out. Both sides
     come from one pass over the positions: a correction never takes a price away, so every date that
     was valued before still is.
     """
-    back_dated = corrections.where(F.col("trade_date") <= closes.agg(F.max("trade_date")).scalar())
-    old_days = complete_days(closes, holdings).withColumnRenamed("complete_days", "old_days")
-    released = complete_days(closes.unionByName(back_dated), holdings).join(old_days, INVESTOR_MONTH, "left")
-    prices = compare_closes(closes, back_dated).select(*TICKER_DAY, "price", "old_price")
+    back_dated = corrections.where(F.col("trade_date") <= _newest_date(quotes))
+    old_days = complete_days(quotes, holdings).withColumnRenamed("complete_days", "old_days")
+    new_days = complete_days(quotes.unionByName(back_dated, allowMissingColumns=True), holdings)
+    released = new_days.join(old_days, INVESTOR_MONTH, "left")
+    prices = compare_closes(closes(quotes), back_dated).select(*TICKER_DAY, "price", "old_price")
     was_valued = F.bool_and(day_masks.has_day("old_days", "trade_date"))
+    totals = {"old_value": F.when(was_valued, market_value("old_price")), "new_value": market_value()}
     values = total_per_day(
         _released_months(prices, holdings, released),
         PORTFOLIO,
-        [F.when(was_valued, market_value("old_price")).alias("old_value"), market_value().alias("new_value")],
+        [total.try_cast(AMOUNT).alias(name) for name, total in totals.items()],
         only=day_masks.has_day("complete_days", "trade_date"),
     )
     by_date = Window.partitionBy(*PORTFOLIO).orderBy("as_of")
@@ -144,8 +154,11 @@ def reconcile(live: DataFrame, recomputed: DataFrame) -> DataFrame:
     )
 
 
+def _newest_date(quotes: DataFrame) -> Column:
+    return usable_quotes(quotes).agg(F.max("trade_date")).scalar()
+
+
 def _released_months(daily: DataFrame, holdings: DataFrame, released: DataFrame) -> DataFrame:
     """Position months, restricted to the investor months in `released` before any price is attached."""
-    positions = salted_join(holdings, released, ["investor_id"])
-    popular = crowded_keys(holdings, ["ticker"])
-    return salted_join(positions, pack_months(daily), ["ticker", "month_start"], crowded=popular)
+    positions = fan_out(holdings, released, ["investor_id"], holdings)
+    return fan_out(positions, pack_months(by_ticker(daily)), ["ticker", "month_start"], holdings)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from markbook.analytics import allocation, correlations, exposure, networks, overlap
 from markbook.operators import nav
 from markbook.operators.prices import last_prices
-from markbook.plans.quotes import read_closes, read_returns
+from markbook.plans.inputs import read_closes, read_returns
 from markbook.sources.catalog import read_table, read_tables
 
 

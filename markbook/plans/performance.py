@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markbook.analytics import anomalies, clusters, estimates, forecast, performance, risk
 from markbook.operators import quality
-from markbook.plans.quotes import read_returns
+from markbook.plans.inputs import read_returns
 from markbook.sources.catalog import read_table, read_tables
 
 

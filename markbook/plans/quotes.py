@@ -5,20 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from markbook.analytics import estimates, factors, market, neighbours
 from markbook.jobs import feeds
 from markbook.operators import messages, prices, quality, trading_days
-from markbook.operators.skew import spread
+from markbook.plans.inputs import read_closes, read_returns
 from markbook.sources.catalog import read_table, read_tables
 from markbook.sources.feeds import FolderFeed
 from markbook.sources.folders import work_folder
 
 
-def read_closes(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.closes(read_table(spark, folder, "ticks"))
-
-
-def read_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.log_returns(read_closes(spark, folder))
-
-
 def closing_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The last price received per ticker and date, which is the one that values portfolios."""
     return prices.closing_quotes(read_table(spark, folder, "ticks"))
@@ -83,7 +75,7 @@ def exchange_feed_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the trading-day quotes as JSON messages on one feed, and decode what was published."""
     feed = FolderFeed(spark, work_folder(spark, "tick_feed"))
     feeds.publish_ticks(read_table(spark, folder, "ticks"), feed)
-    return messages.decode_ticks(spread(feed.read())).drop("sent_at", "reason")
+    return messages.read_published(feed.read(), messages.TICK_FIELDS).drop("sent_at")
 
 
 def price_archive_merge(spark: SparkSession, folder: str) -> DataFrame:

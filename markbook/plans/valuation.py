@@ -6,7 +6,6 @@ from markbook.jobs import feeds
 from markbook.operators import completeness, messages, positions, prices, statistics, valuation
 from markbook.operators.skew import spread
 from markbook.operators.trading_days import on_trading_days
-from markbook.plans.quotes import read_closes
 from markbook.sources.catalog import read_table, read_tables
 from markbook.sources.feeds import FolderFeed
 from markbook.sources.folders import checkpoint, work_folder
@@ -30,7 +29,7 @@ def blocking_tickers(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every position's value on every date on which its ticker has a close."""
-    return positions.position_values(read_closes(spark, folder), read_table(spark, folder, "holdings"))
+    return positions.position_values(*read_tables(spark, folder, "ticks", "holdings"))
 
 
 def batch_portfolio_valuation(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,27 +40,27 @@ def batch_portfolio_valuation(spark: SparkSession, folder: str) -> DataFrame:
 
 def investor_total_value(spark: SparkSession, folder: str) -> DataFrame:
     """All of an investor's portfolios as one daily value, with its change."""
-    return valuation.value_investors(read_closes(spark, folder), read_table(spark, folder, "holdings"))
+    return valuation.value_investors(*read_tables(spark, folder, "ticks", "holdings"))
 
 
 def carried_forward_valuation(spark: SparkSession, folder: str) -> DataFrame:
     """Value portfolios despite missing quotes, from closes that are up to a week old."""
-    return valuation.value_with_stale_prices(read_closes(spark, folder), read_table(spark, folder, "holdings"))
+    return valuation.value_with_stale_prices(*read_tables(spark, folder, "ticks", "holdings"))
 
 
 def monthly_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each portfolio's monthly gain or loss, split over the positions that caused it."""
-    return valuation.attribute_monthly_changes(read_closes(spark, folder), read_table(spark, folder, "holdings"))
+    return valuation.attribute_monthly_changes(*read_tables(spark, folder, "ticks", "holdings"))
 
 
 def yearly_extremes_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Each portfolio's best and worst daily moves per year, straight from the quotes of trading days."""
     ticks, holdings = read_tables(spark, folder, "ticks", "holdings")
-    return statistics.yearly_extremes(valuation.value_portfolios(prices.closes(on_trading_days(ticks)), holdings))
+    return statistics.yearly_extremes(valuation.value_portfolios(on_trading_days(ticks), holdings))
 
 
 def valuation_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The past valuations that the live feed's back-dated prices change or newly make possible."""
-    raw, holdings = read_tables(spark, folder, "tick_messages", "holdings")
+    ticks, raw, holdings = read_tables(spark, folder, "ticks", "tick_messages", "holdings")
     corrections = checkpoint(prices.closes(messages.accepted(messages.decode_ticks(spread(raw)))))
-    return valuation.restated_values(read_closes(spark, folder), corrections, holdings)
+    return valuation.restated_values(ticks, corrections, holdings)

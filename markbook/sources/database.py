@@ -1,14 +1,15 @@
 """NAV history in a relational database, through Spark's JDBC source."""
 
 from collections.abc import Iterable, Mapping
+from contextlib import closing
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from markbook.schemas import NAV_HISTORY, PORTFOLIO
-from markbook.sources.folders import Folder, is_local
+from markbook.sources.folders import Folder, checkpoint, is_local
 
 SETTINGS_PREFIX = "spark.markbook.jdbc."
 
@@ -22,50 +23,98 @@ PORTFOLIO_TABLE_COLUMNS = {
 
 
 class NavDatabase:
-    """`options` are those of Spark's JDBC source: `url`, `user`, `password` and so on.
+    """One table for all portfolios. `options` are those of Spark's JDBC source: `url`, `user` and so on.
 
-    All portfolios share one table. Its `shard` column is a hash of the portfolio, so that any number
-    of `connections` get even slices, however unevenly the rows fall on investors and dates.
+    Databases differ in whether case and trailing spaces tell two ids apart, so rows are matched on a
+    `digest` of the ids. `shard`, another hash of them, gives any number of `connections` even slices.
     """
 
     SHARDS = 1024
 
     def __init__(
-        self, spark: SparkSession, options: Mapping[str, str], table: str = "nav_history", connections: int = 4
+        self, spark: SparkSession, options: Mapping[str, str], table: str = "nav_history", connections: int = 8
     ):
         self.spark = spark
         self.options = {"batchsize": "10000", "fetchsize": "10000", **options}
-        self.table = table
+        self.table = _plain_name(table)
         self.connections = connections
 
-    def replace(self, nav: DataFrame) -> None:
-        """Make `nav` the table's content. A table that exists is emptied, and keeps its definition."""
-        shard = F.pmod(F.hash(*PORTFOLIO), F.lit(self.SHARDS))
-        id_types = ", ".join(f"{name} varchar(4000)" for name in PORTFOLIO)
-        rows = _as_nav_history(nav).withColumn("shard", shard).repartition(self.connections, "shard")
-        writer = rows.write.format("jdbc").mode("overwrite").options(truncate=True, createTableColumnTypes=id_types)
-        writer.options(**self.options).save(dbtable=self.table)
-
-    def read(self) -> DataFrame:
-        """The stored history. Filters and column choices are pushed to the database."""
+    def history(self) -> DataFrame:
+        """The stored rows. Filters and column choices are pushed to the database."""
         slices = {"lowerBound": 0, "upperBound": self.SHARDS, "numPartitions": self.connections}
         return _as_nav_history(self._load(self.table, partitionColumn="shard", **slices))
 
+    def start_from(self, history: DataFrame) -> "NavDatabase":
+        """Make `history` the table's content. A table that exists is emptied, and keeps its definition."""
+        self._fill(self.table, _as_nav_history(history, F.lit(None).cast("bigint").alias("seq")))
+        return self
+
+    def merge(self, latest: DataFrame, batch: str | None = None) -> None:
+        """Upsert one row per key, except where a later `seq` is stored. Doing it twice changes nothing.
+
+        Spark can only insert, so the executors fill a staging table and one transaction merges that.
+        """
+        staging, rows = f"{self.table}_staging", _as_nav_history(latest, "seq")
+        self._write(self.table, rows.limit(0), "append")
+        self._fill(staging, rows)
+        seq, columns = self._quoted("seq"), ", ".join(map(self._quoted, [*rows.columns, "digest", "shard"]))
+        same_key = " and ".join(f"{staging}.{name} = {self.table}.{name}" for name in self._key())
+        is_outdated = f"({self.table}.{seq} is null or {self.table}.{seq} <= {staging}.{seq})"
+        self._execute(
+            f"delete from {self.table} where exists (select 1 from {staging} where {same_key} and {is_outdated})",
+            f"insert into {self.table} ({columns}) select {columns} from {staging}"
+            f" where not exists (select 1 from {self.table} where {same_key})",
+        )
+
+    def create_index(self) -> None:
+        """Index the key, once, after the first load. Without it each merge scans the whole table."""
+        self._execute(f"create index {self.table}_key on {self.table} ({', '.join(self._key())})")
+
     def read_portfolio_tables(self, portfolios: Iterable[tuple[str, str]]) -> DataFrame:
         """The histories of some portfolios from the older layout, each row tagged with its portfolio."""
         return reduce(DataFrame.unionByName, (self._portfolio_table(*ids) for ids in portfolios))
 
     def _portfolio_table(self, investor_id: str, portfolio_id: str) -> DataFrame:
-        name = f"{investor_id}_{portfolio_id}"
-        if not (name.isascii() and name.isidentifier()):
-            raise ValueError(f"{name!r} is not a plain table name")
-        rows = self._load(name).withColumnsRenamed(PORTFOLIO_TABLE_COLUMNS)
+        rows = self._load(_plain_name(f"{investor_id}_{portfolio_id}")).withColumnsRenamed(PORTFOLIO_TABLE_COLUMNS)
         ids = {"investor_id": F.lit(investor_id), "portfolio_id": F.lit(portfolio_id)}
         return _as_nav_history(rows.withColumns(ids))
 
     def _load(self, table: str, **options: str | int) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self.options).load(dbtable=table, **options)
 
+    def _fill(self, table: str, rows: DataFrame, attempts: int = 3) -> None:
+        """Replace a table's rows. A task that is lost just after its commit inserts twice, so they are counted."""
+        rows = checkpoint(rows.repartition(self.connections, *PORTFOLIO))
+        for _ in range(attempts):
+            self._write(table, rows, "overwrite")
+            if self._load(f"(select count(*) as written from {table}) counted").first()[0] == rows.count():
+                return
+        raise OSError(f"{table} doesn't hold the rows that were written: is another job writing there?")
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        hashes = {"digest": F.md5(F.to_json(F.array(*PORTFOLIO))), "shard": F.pmod(F.hash(*PORTFOLIO), self.SHARDS)}
+        types = "investor_id varchar(4000), portfolio_id varchar(4000), digest char(32)"
+        writer = rows.withColumns(hashes).write.format("jdbc").mode(mode)
+        writer.options(truncate=True, createTableColumnTypes=types).options(**self.options).save(dbtable=table)
+
+    def _key(self) -> list[str]:
+        return [self._quoted("digest"), self._quoted("as_of")]
+
+    def _quoted(self, column: str) -> str:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        return dialect.quoteIdentifier(column)
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        with closing(_connect(self.spark, self.options)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
 
 def configured_options(spark: SparkSession) -> dict[str, str]:
     """The JDBC options that the session holds as `spark.markbook.jdbc.<option>`."""
@@ -74,15 +123,44 @@ def configured_options(spark: SparkSession) -> dict[str, str]:
 
 
 def embedded_options(spark: SparkSession, folder: str) -> dict[str, str]:
-    """JDBC options for a Derby database in `folder` that runs inside a local session, without a server."""
+    """Open a Derby database in `folder` inside a local session, without a server, and give its JDBC options."""
     if not is_local(spark):
         raise ValueError(f"only one process can open an embedded database: set {SETTINGS_PREFIX}url")
     Folder(spark, folder).create()
     path = folder.removeprefix("file:")
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-    return {"url": f"jdbc:derby:{path}/nav;create=true"}
-
-
-def _as_nav_history(rows: DataFrame) -> DataFrame:
+    options = {"url": f"jdbc:derby:{path}/nav;create=true"}
+    # Derby reads these when it opens a database. Its writers are faster taking turns than sharing pages.
+    settings = {
+        "derby.stream.error.file": f"{path}/derby.log",
+        "derby.storage.logBufferSize": "1000000",
+        "derby.storage.rowLocking": "false",
+        "derby.locks.waitTimeout": "3600",
+    }
+    properties = spark._jvm.java.lang.System.getProperties()
+    added = [name for name, value in settings.items() if properties.putIfAbsent(name, value) is None]
+    try:
+        _connect(spark, options).close()
+    finally:
+        for name in added:
+            properties.remove(name)
+    return options
+
+
+def _connect(spark: SparkSession, options: Mapping[str, str]):
+    """A JDBC connection, opened the way Spark opens its own, so that it finds the same libraries."""
+    sql = spark._jvm.org.apache.spark.sql
+    as_scala = spark._jvm.PythonUtils.toScalaMap({"dbtable": "none", **options})
+    parsed = sql.execution.datasources.jdbc.JDBCOptions(as_scala)
+    return sql.jdbc.JdbcDialects.get(options["url"]).createConnectionFactory(parsed).apply(-1)
+
+
+def _plain_name(table: str) -> str:
+    if not (table.isascii() and table.isidentifier()):
+        raise ValueError(f"{table!r} is not a plain table name")
+    return table
+
+
+def _as_nav_history(rows: DataFrame, *extra: Column | str) -> DataFrame:
     fields = StructType.fromDDL(NAV_HISTORY)
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name, metadata={}) for field in fields))
+    typed = (F.col(field.name).cast(field.dataType).alias(field.name, metadata={}) for field in fields)
+    return rows.select(*typed, *extra)

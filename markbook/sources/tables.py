@@ -6,7 +6,7 @@ and can be read as it was without that batch, which is what a retried micro-batc
 one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,16 +61,21 @@ class KeyedTable(_Table):
     """A table with one row per non-null `key`: a snapshot, and the upserts made since.
 
     An upsert writes only its own rows, so restating one old day doesn't rewrite a year of history.
-    `part` is an optional text expression over the key. Each of its values gets its own directory,
-    which `read_part` reads alone.
+    `partitions` optionally names text expressions over the key. Their values become directories, which
+    `read_partition` reads alone.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], part: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partitions: Mapping[str, Column] | None = None,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self.part = part
+        self.partitions = dict(partitions or {})
 
     def exists(self, without: str | None = None) -> bool:
         return any(self._live_versions(without))
@@ -86,9 +91,10 @@ class KeyedTable(_Table):
         """The rows that the batch of this name wrote."""
         return self._scan(self._versions_of(batch), self.schema)
 
-    def read_part(self, value: str) -> DataFrame:
-        """The current rows whose `part` is `value`. No other part's files are listed or opened."""
-        folders = ([f"{name}/part={value}" for name in names] for names in self._live_versions())
+    def read_partition(self, values: Sequence[str]) -> DataFrame:
+        """The current rows with these `values` of the partitions. No other partition is listed or opened."""
+        directory = "/".join(f"{name}={value}" for name, value in zip(self.partitions, values))
+        folders = ([f"{name}/{directory}" for name in names] for names in self._live_versions())
         return self._merge(*([name for name in names if self.folder.has(name)] for names in folders))
 
     def replace(self, rows: DataFrame) -> None:
@@ -150,11 +156,11 @@ class KeyedTable(_Table):
         return changed.unionByName(self._scan(snapshot, self.schema).join(changed, self.key, "left_anti"))
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        writer = rows.write
-        if self.part is not None:
+        if self.partitions:
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            writer = rows.withColumn("part", self.part).repartition(tasks, "part").write.partitionBy("part")
-        self.folder.publish(name, writer.parquet)
+            outermost = next(iter(self.partitions.values()))
+            rows = rows.repartition(tasks, outermost).withColumns(self.partitions)
+        self.folder.publish(name, rows.write.partitionBy(*self.partitions).parquet)
 
 
 def fingerprint(rows: DataFrame) -> str:

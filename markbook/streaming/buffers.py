@@ -5,8 +5,8 @@ completes when it has them all, empties, and may fill again. No such buffer is s
 just the tickers whose latest quote came after the date's last completion, so all investors share one
 table of latest quotes, and each of them adds only the `seq` of their completions.
 
-In this module `quotes` are the new ones, `known` the latest earlier quote per ticker and date, and
-`earlier` the completions that these earlier quotes led to.
+In this module `quotes` are the new ones, and `fresh` is their summary per ticker and date. `known` has
+the latest earlier quote per ticker and date, and `earlier` the completions that earlier quotes led to.
 """
 
 from collections.abc import Iterator
@@ -15,29 +15,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from markbook.functions import day_masks
+from markbook.functions.calendar import month_start
+from markbook.functions.money import AMOUNT, TOTAL
 from markbook.operators.completeness import deliver, subscriptions
 from markbook.operators.positions import market_value
 from markbook.operators.sequences import with_earlier_max
-from markbook.operators.skew import crowded_keys, salted_join, shuffle_partitions
-from markbook.schemas import INVESTOR_DAY, PORTFOLIO, TICKER_DAY
+from markbook.operators.skew import fan_out, salted_join, shuffle_partitions
+from markbook.operators.valuation import daily_values
+from markbook.schemas import INVESTOR_DAY, PORTFOLIO, QUOTES, TICKER_DAY
 
 COMPLETION = [*INVESTOR_DAY, "seq"]
+COMPLETIONS = "investor_id string, trade_date date, seq bigint"
+LATEST_QUOTES = f"{QUOTES}, first_seq bigint, known_seq bigint"
 
 
-def first_completions(quotes: DataFrame, known: DataFrame, earlier: DataFrame, holdings: DataFrame) -> DataFrame:
+def summarise_quotes(quotes: DataFrame, known: DataFrame) -> DataFrame:
+    """The latest new quote per ticker and date, with the `seq` of the first new one and of the known one."""
+    days = quotes.groupBy(*TICKER_DAY).agg(
+        F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price"), F.min("seq").alias("first_seq")
+    )
+    return days.join(known.selectExpr(*TICKER_DAY, "seq as known_seq"), TICKER_DAY, "left")
+
+
+def first_completions(fresh: DataFrame, known: DataFrame, earlier: DataFrame, holdings: DataFrame) -> DataFrame:
     """The first new completion of each investor-day, and whether it `completes_again` after that.
 
-    Only a ticker's first and last quote of a date matter here, so those are all that fan out.
+    Only a ticker's first and last quote of a date matter here, so a busy ticker fans out as one row.
     """
-    spans = quotes.groupBy(*TICKER_DAY).agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
-    known = known.selectExpr(*TICKER_DAY, "seq as known_seq")
-    arrived = deliver(holdings, spans.join(known, TICKER_DAY, "left"))
-    touched = salted_join(subscriptions(holdings), arrived.select(*INVESTOR_DAY).distinct(), ["investor_id"])
-    waiting = touched.join(known.join(spans, TICKER_DAY, "left_anti"), TICKER_DAY)
+    slots = deliver(holdings, fresh.selectExpr(*TICKER_DAY, "known_seq", "first_seq", "seq as last_seq"))
+    if not known.isEmpty():
+        touched = fan_out(subscriptions(holdings), slots.select(*INVESTOR_DAY).distinct(), ["investor_id"], holdings)
+        unchanged = known.join(fresh, TICKER_DAY, "left_anti").selectExpr(*TICKER_DAY, "seq as known_seq")
+        slots = slots.unionByName(touched.join(unchanged, TICKER_DAY), allowMissingColumns=True)
     entered = "if(known_seq is not null and coalesce(known_seq > emptied_seq, true), known_seq, first_seq)"
     return (
-        arrived.unionByName(waiting, allowMissingColumns=True)
-        .join(_last_completions(earlier), INVESTOR_DAY, "left")
+        slots.join(_last_completions(earlier), INVESTOR_DAY, "left")
         .groupBy(*INVESTOR_DAY, "required_count")
         .agg(
             F.expr(f"count({entered}) as buffered_count"),
@@ -50,8 +63,8 @@ def first_completions(quotes: DataFrame, known: DataFrame, earlier: DataFrame, h
 
 def later_completions(first: DataFrame, quotes: DataFrame, holdings: DataFrame) -> DataFrame:
     """The completions after the `first` ones, as when a whole day is sent again. Only these need every quote."""
-    again = first.where("completes_again").selectExpr(*INVESTOR_DAY, "seq as emptied_seq")
-    wanted = salted_join(subscriptions(holdings), again, ["investor_id"])
+    again = first.where("completes_again").selectExpr(*INVESTOR_DAY, "required_count", "seq as emptied_seq")
+    wanted = holdings.select("investor_id", "ticker").distinct().join(again, "investor_id")
     arrivals = salted_join(quotes.select(*TICKER_DAY, "seq"), wanted, TICKER_DAY).where("seq > emptied_seq")
     # With a single required ticker every quote completes the date, so its quotes needn't stay together.
     apart = F.expr("if(required_count = 1, seq, 0)")
@@ -59,32 +72,38 @@ def later_completions(first: DataFrame, quotes: DataFrame, holdings: DataFrame)
         arrivals.select(*COMPLETION, "ticker", "required_count")
         .repartition(shuffle_partitions(quotes), *INVESTOR_DAY, apart)
         .sortWithinPartitions(*COMPLETION)
-        .mapInArrow(_keep_completing, "investor_id string, trade_date date, seq bigint")
+        .mapInArrow(_keep_completing, COMPLETIONS)
     )
 
 
-def values_at(completions: DataFrame, quotes: DataFrame, holdings: DataFrame) -> DataFrame:
+def overtaken_prices(completions: DataFrame, fresh: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each completion with those of its tickers that were quoted again after it, and their latest `price`."""
+    requoted = fresh.where("coalesce(known_seq, first_seq) < seq").selectExpr(*TICKER_DAY, "price", "seq as last_seq")
+    overtaken = deliver(holdings, requoted).join(completions, INVESTOR_DAY).where("seq < last_seq")
+    return overtaken.select(*COMPLETION, "ticker", "price")
+
+
+def values_at(completions: DataFrame, overtaken: DataFrame, history: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each portfolio's `total_value` at each completion of its investor, from the prices of that moment.
 
-    `quotes` are the known and the new ones together. A price is looked up in arrival order only where
-    its ticker was quoted again after the completion.
+    That is its value at the latest prices in `history`, the known and the new quotes together, set
+    right for the few `overtaken` ones. Only those are looked up in arrival order.
     """
-    days = quotes.groupBy(*TICKER_DAY).agg(
-        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.max_by("price", "seq").alias("price")
-    )
-    overtaken = (
-        deliver(holdings, days.where("first_seq < last_seq"))
-        .join(completions, INVESTOR_DAY)
-        .where("seq < last_seq")
-        .select(*TICKER_DAY, "seq")
-        .distinct()
+    released = completions.groupBy("investor_id", month_start("trade_date"))
+    released = released.agg(day_masks.mask_of("trade_date").alias("complete_days"))
+    latest = daily_values(history, holdings, released, value_type=TOTAL)
+    moment = [*TICKER_DAY, "seq"]
+    differences = overtaken.join(_prices_at(overtaken.select(*moment).distinct(), history), moment)
+    adjustments = (
+        fan_out(holdings, differences.where("price_then != price"), ["investor_id", "ticker"], holdings)
+        .groupBy(*PORTFOLIO, "seq")
+        .agg(market_value("(price_then - price)").alias("adjustment"))
     )
-    positions = salted_join(holdings, completions, ["investor_id"])
+    total = F.expr("total_value + coalesce(adjustment, 0)").try_cast(AMOUNT)
     return (
-        salted_join(positions, days, TICKER_DAY, crowded=crowded_keys(holdings, ["ticker"]))
-        .join(_prices_at(overtaken, quotes), [*TICKER_DAY, "seq"], "left")
-        .groupBy(*PORTFOLIO, "seq", F.col("trade_date").alias("as_of"))
-        .agg(market_value("coalesce(price_then, price)").alias("total_value"))
+        latest.join(completions.withColumnRenamed("trade_date", "as_of"), ["investor_id", "as_of"])
+        .join(adjustments, [*PORTFOLIO, "seq"], "left")
+        .select(*PORTFOLIO, "seq", "as_of", total.alias("total_value"))
     )
 
 

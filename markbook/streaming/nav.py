@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.calendar import month_start
 from markbook.functions.money import AMOUNT, NAV_MEASURE
-from markbook.jobs.nav import NavTable
+from markbook.jobs.nav import NavStore, NavTable
 from markbook.jobs.quarantine import cached
 from markbook.operators import statistics
 from markbook.operators.messages import decode_valuations
@@ -22,7 +22,7 @@ from markbook.streaming.job import Batch, FeedJob
 class NavLoader(FeedJob):
     """Converts valuation messages to NAV per share and upserts them. The highest `seq` of a date wins."""
 
-    def __init__(self, source: Source, shares: DataFrame, nav: NavTable, folder: str):
+    def __init__(self, source: Source, shares: DataFrame, nav: NavStore, folder: str):
         super().__init__(source, folder)
         self.shares = shares
         self.nav = nav

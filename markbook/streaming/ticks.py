@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.money import AMOUNT, daily_changes
+from markbook.jobs.quarantine import cached
 from markbook.operators.completeness import deliver
 from markbook.operators.messages import decode_ticks
 from markbook.operators.prices import latest_per_key
@@ -153,7 +154,10 @@ class CrossExchangeSpreads(TickJob):
         )
 
     def process(self, batch: Batch) -> None:
-        self.spreads.append(self._pairs(batch.after(batch.before_on_its_dates(self.quotes))), batch.name)
+        quotes = batch.after(batch.before_on_its_dates(self.quotes))
+        listed_twice = quotes.groupBy("ticker").agg(F.count_distinct("exchange_id").alias("senders"))
+        with cached(quotes.join(listed_twice.where("senders > 1"), "ticker", "left_semi")) as candidates:
+            self.spreads.append(self._pairs(candidates), batch.name)
         self.quotes.upsert(batch.rows.where("exchange_id is not null"), batch.name)
 
     def result(self) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from markbook.functions.money import AMOUNT, daily_changes
 from markbook.jobs.quarantine import cached
 from markbook.operators.completeness import INVESTOR_MONTH, complete_days, deliver, priced_days
-from markbook.operators.messages import accepted, decode_valuations, encode_valuations
+from markbook.operators.messages import VALUATION_FIELDS, encode_valuations, read_published
 from markbook.operators.prices import latest_per_key
 from markbook.operators.sequences import with_previous
-from markbook.operators.skew import spread
 from markbook.operators.valuation import daily_values, reconcile, value_portfolios, with_changes
 from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY, QUOTES, TICKER_DAY
 from markbook.sources.feeds import Feed, MergedFeeds, Source
@@ -29,17 +28,16 @@ class OpenDates(TickJob):
     def __init__(self, source: Source, holdings: DataFrame, folder: str):
         super().__init__(source, folder)
         self.holdings = holdings
-        self.prices = self.keyed_table("prices", QUOTES, TICKER_DAY)
-        self.completions = self.keyed_table(
-            "completions", "investor_id string, trade_date date, seq bigint", buffers.COMPLETION
-        )
+        self.prices = self.keyed_table("prices", buffers.LATEST_QUOTES, TICKER_DAY)
+        self.completions = self.keyed_table("completions", buffers.COMPLETIONS, buffers.COMPLETION)
 
     def process(self, batch: Batch) -> None:
         known, earlier = map(batch.before_on_its_dates, (self.prices, self.completions))
-        with cached(buffers.first_completions(batch.rows, known, earlier, self.holdings)) as first:
+        self.prices.upsert(buffers.summarise_quotes(batch.rows, known), batch.name)
+        fresh = self.prices.read_batch(batch.name)
+        with cached(buffers.first_completions(fresh, known, earlier, self.holdings)) as first:
             later = buffers.later_completions(first, batch.rows, self.holdings)
             self.completions.upsert(first.select(*buffers.COMPLETION).unionByName(later), batch.name)
-        self.prices.upsert(latest_per_key(batch.rows, TICKER_DAY), batch.name)
 
     def open_dates(self) -> DataFrame:
         return buffers.open_buffers(self.prices.read(), self.completions.read(), self.holdings)
@@ -64,8 +62,12 @@ class LiveValuation(OpenDates):
 
     def process(self, batch: Batch) -> None:
         super().process(batch)
-        quotes = batch.after(batch.before_on_its_dates(self.prices))
-        with cached(buffers.values_at(self.completions.read_batch(batch.name), quotes, self.holdings)) as values:
+        completions, fresh = (table.read_batch(batch.name) for table in (self.completions, self.prices))
+        history = batch.after(batch.before_on_its_dates(self.prices))
+        with (
+            cached(buffers.overtaken_prices(completions, fresh, self.holdings)) as overtaken,
+            cached(buffers.values_at(completions, overtaken, history, self.holdings)) as values,
+        ):
             series = Batch(values, batch.name).after(batch.before(self.last_values))
             changes = daily_changes(F.col("total_value"), F.expr("if(previous is null, 0, previous.total_value)"))
             valuations = with_previous(series, PORTFOLIO, ["total_value"]).where("is_new").withColumns(changes)
@@ -74,12 +76,12 @@ class LiveValuation(OpenDates):
 
     def result(self) -> DataFrame:
         """The valuations as the destination's consumers see them."""
-        published = accepted(decode_valuations(spread(self.destination.read())))
+        published = read_published(self.destination.read(), VALUATION_FIELDS)
         return published.select(*PORTFOLIO, "seq", "as_of", "total_value", "daily_change", "daily_change_pct")
 
     def differences_from_batch(self) -> DataFrame:
         """Where the last published valuation of a date differs from one made from the final prices."""
-        recomputed = value_portfolios(self.prices.read().drop("seq"), self.holdings)
+        recomputed = value_portfolios(self.prices.read(), self.holdings)
         return reconcile(latest_per_key(self.result(), PORTFOLIO_DAY), recomputed)
 
 
@@ -102,7 +104,7 @@ class MultiFeedValuation(TickJob):
     def process(self, batch: Batch) -> None:
         offers = batch.after(batch.before_on_its_dates(self.offers)).select(*self.offers.columns, "is_new")
         with cached(latest_per_key(offers, self.offers.key)) as offers:
-            closes = offers.groupBy(*TICKER_DAY).agg(F.max_by("price", F.struct("sent_at", "feed")).alias("price"))
+            ranked = offers.withColumn("seq", F.struct("sent_at", "feed"))
             touched = deliver(self.holdings, priced_days(offers.where("is_new"))).groupBy(*INVESTOR_MONTH)
             due = (
                 complete_days(offers, self.holdings)
@@ -110,7 +112,7 @@ class MultiFeedValuation(TickJob):
                 .selectExpr(*INVESTOR_MONTH, "complete_days & touched_days as complete_days")
                 .where("complete_days != 0")
             )
-            self.values.upsert(daily_values(closes, self.holdings, due), batch.name)
+            self.values.upsert(daily_values(ranked, self.holdings, due), batch.name)
             self.offers.upsert(offers.where("is_new"), batch.name)
 
     def result(self) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from markbook.schemas import INPUT_TABLES
+from markbook.plans import sql
+from markbook.schemas import INPUT_TABLES, MESSAGES
 
 MORNING = datetime(2024, 10, 1, 9, tzinfo=UTC)
 
@@ -83,3 +84,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         elif not ours.equals(theirs):
             for row, (one, other) in enumerate(zip(ours.to_pylist(), theirs.to_pylist())):
                 assert one == other, f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+
+
+def assert_matches_sql(rows: DataFrame, name: str, folder) -> None:
+    expected = duckdb_over(folder).sql(sql.statement(name)).to_arrow_table()
+    assert expected.num_rows, "the tables give this query nothing to find"
+    assert_same_rows(rows.toArrow(), expected)
+
+
+def send(feed: Path, messages) -> None:
+    """Add one file of messages to a folder feed."""
+    feed.mkdir(exist_ok=True)
+    table = messages if isinstance(messages, pa.Table) else arrow_table(MESSAGES, messages)
+    pq.write_table(table, feed / f"{len(list(feed.iterdir())):04d}.parquet")
