@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.schemas import PORTFOLIO
-from markbook.sources.folders import checkpoint
+from markbook.sources.scratch import checkpoint
 
 AXES = ["volatility", "typical_move"]
 GRID_SIDE = 128

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.money import AMOUNT, TOTAL
+from markbook.functions.money import AMOUNT, TOTAL, to_cents
 from markbook.operators.positions import position_months, total_per_day
 from markbook.operators.prices import price_moves
 from markbook.operators.skew import salted_join
@@ -63,11 +63,11 @@ def stress_test(closes: DataFrame, holdings: DataFrame) -> DataFrame:
     moves = price_moves(closes)
     whole = Window.partitionBy("ticker").orderBy("trade_date")
     whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_cents = moves.withColumn("newest", F.last("price").over(whole)).selectExpr(
+    in_cents = moves.select(
         *TICKER_DAY,
-        "cast(newest * 100 as long) as newest",
-        "cast((price - previous_price) * 100 as long) as rise",
-        "cast(previous_price * 100 as long) as base",
+        F.last(to_cents("price")).over(whole).alias("newest"),
+        (to_cents("price") - to_cents("previous_price")).alias("rise"),
+        to_cents("previous_price").alias("base"),
     )
     gains = total_per_day(position_months(holdings, in_cents), PORTFOLIO, [F.sum(_gain_in_cents()).alias("gain")])
     moved = gains.groupBy(*PORTFOLIO).agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.analytics.series import all_days, pack_series, to_matrix
-from markbook.sources.folders import checkpoint
+from markbook.sources.scratch import checkpoint
 
 SCHEMA = "ticker string, factor int, loading double, singular_value double, explained_share double"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.calendar import month_start
 from markbook.schemas import PORTFOLIO
-from markbook.sources.folders import checkpoint
+from markbook.sources.scratch import checkpoint
 
 MIN_DAYS = 10
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from markbook.analytics.series import all_days, pack_series, to_matrix
 from markbook.operators.skew import shuffle_partitions
-from markbook.sources.folders import checkpoint
+from markbook.sources.scratch import checkpoint
 
 # These two bound what is collected and sent to every task.
 MAX_LANDMARKS = 8_192

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.operators.skew import ROWS_PER_SALT, shuffle_partitions
+from markbook.operators.skew import salted_join, salts_for
 from markbook.schemas import PORTFOLIO
-from markbook.sources.folders import checkpoint
+from markbook.sources.scratch import cached, checkpoint
 
 # Iterations between two checkpoints, which bound both the plan's size and the work a lost executor costs.
 CHECKPOINT_EVERY = 5
@@ -16,9 +16,9 @@ def ownership_groups(investors: DataFrame, ownership: DataFrame) -> DataFrame:
     owned = ownership.select(*PORTFOLIO).join(investors, "investor_id", "left_semi")
     # Linking co-owners through the portfolio's first owner takes one edge each, not one per pair.
     first_owners = owned.groupBy("portfolio_id").agg(F.min("investor_id").alias("low"))
-    links = owned.join(first_owners, "portfolio_id").selectExpr("investor_id as high", "low")
+    links = salted_join(owned, first_owners, ["portfolio_id"]).selectExpr("investor_id as high", "low")
     first_owned = first_owners.groupBy(F.col("low").alias("investor_id")).count()
-    members = (
+    members = checkpoint(
         investors.join(connected_components(links).toDF("investor_id", "root"), "investor_id", "left")
         .join(first_owned, "investor_id", "left")
         .selectExpr("investor_id", "coalesce(root, investor_id) as group_id", "coalesce(count, 0) as count")
@@ -26,7 +26,8 @@ def ownership_groups(investors: DataFrame, ownership: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("investor_count"), F.sum("count").alias("portfolio_count")
     )
-    return members.join(groups, "group_id").select("investor_id", "group_id", "investor_count", "portfolio_count")
+    sized = salted_join(members, groups, ["group_id"])
+    return sized.select("investor_id", "group_id", "investor_count", "portfolio_count")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,21 +38,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = checkpoint(edges.where("high != low").distinct())
     while not _is_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        with cached(_large_star(edges)) as shortened:
+            edges = checkpoint(_small_star(shortened))
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on its lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) as low")
+    return salted_join(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) as low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = edges.join(lowest, "high").selectExpr("if(low = lowest, high, low) as high", "lowest as low")
-    return moved.distinct()
+    edges = salted_join(edges, lowest, ["high"])
+    return edges.selectExpr("if(low = lowest, high, low) as high", "lowest as low").distinct()
 
 
 def _is_stars(edges: DataFrame) -> bool:
@@ -78,10 +80,10 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     A hub's links are dealt over several salts once, and its score is copied to each in every iteration.
     """
-    salts = f"cast(least(ceil(neighbour_count / {ROWS_PER_SALT}), {4 * shuffle_partitions(links)}) as int)"
+    salts = salts_for("neighbour_count", links)
     nodes = checkpoint(links.groupBy("node").agg(F.count("*").alias("neighbour_count")))
-    links = links.join(nodes, "node").selectExpr("node", "neighbour", f"pmod(hash(neighbour), {salts}) as salt")
-    links = checkpoint(links)
+    links = salted_join(links, nodes, ["node"])
+    links = checkpoint(links.selectExpr("node", "neighbour", f"pmod(hash(neighbour), {salts}) as salt"))
     even_share = 1 / max(nodes.count(), 1)
     scores = nodes.withColumn("score", F.lit(even_share))
     received = (1 - damping) * even_share + damping * F.sum("offer")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from markbook.operators.skew import join_across, salted_join
 from markbook.schemas import PORTFOLIO
-from markbook.sources.folders import checkpoint
+from markbook.sources.scratch import checkpoint
 
 # Up to this size, baskets meet on two tickers at once, which far fewer of them share than one.
 # The number of such signatures is quadratic in the size, so larger baskets meet on single tickers.

@@ -86,18 +86,18 @@ def top_movers(nav: DataFrame, places: int = 5) -> DataFrame:
 def assets_by_city(nav: DataFrame, shares: DataFrame, investors: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Month-end assets by the investor's city and the portfolio's flag, with subtotals and totals."""
     assets = F.col("closing_nav") * F.coalesce("share_count", F.lit(DEFAULT_SHARES))
-    details = (
+    by_investor = (
         month_ends(nav)
         .join(shares, PORTFOLIO, "left")
         .join(portfolios, "portfolio_id", "left")
-        .join(investors, "investor_id", "left")
-        .groupBy("month_start", "city", "cumulative")
+        .groupBy("month_start", "investor_id", "cumulative")
         .agg(F.count("*").alias("portfolio_count"), F.sum(assets).alias("total_assets"))
+        .join(investors, "investor_id", "left")
     )
     grains = [["month_start", "city", "cumulative"], ["month_start", "city"], ["month_start"]]
     grain = F.when(F.grouping("city") == 1, "total").when(F.grouping("cumulative") == 1, "city")
     return (
-        details.groupingSets(grains, *grains[0])
+        by_investor.groupingSets(grains, *grains[0])
         .agg(
             grain.otherwise("detail").alias("grain"),
             F.sum("portfolio_count").alias("portfolio_count"),

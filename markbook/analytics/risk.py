@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.money import NAV_MEASURE, percent_of
+from markbook.functions.money import NAV_MEASURE, from_cents, percent_of, to_cents
 from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY
 
 
@@ -13,16 +13,13 @@ def rolling_statistics(nav: DataFrame) -> DataFrame:
     """Mean and deviation of the NAV over the last 20 rows, and its range over the last 52 weeks."""
     by_day = Window.partitionBy(*PORTFOLIO).orderBy("day")
     last_20, last_52_weeks = by_day.rowsBetween(-19, 0), by_day.rangeBetween(-363, 0)
-    # A sliding frame is aggregated anew for every row, which is several times faster on whole cents.
-    rows = nav.selectExpr(*PORTFOLIO_DAY, "unix_date(as_of) as day", "cast(nav_per_share * 100 as long) as cents")
     is_full = F.row_number().over(by_day) >= 20
-    cent = F.expr("0.01")
-    return rows.select(
+    return nav.withColumns({"day": F.unix_date("as_of"), "cents": to_cents("nav_per_share")}).select(
         *PORTFOLIO_DAY,
         F.when(is_full, F.avg("cents").over(last_20) / 100).alias("mean_20"),
         F.when(is_full, F.stddev_samp("cents").over(last_20) / 100).alias("stddev_20"),
-        (F.max("cents").over(last_52_weeks) * cent).cast(NAV_MEASURE).alias("high_52w"),
-        (F.min("cents").over(last_52_weeks) * cent).cast(NAV_MEASURE).alias("low_52w"),
+        from_cents(F.max("cents").over(last_52_weeks), NAV_MEASURE).alias("high_52w"),
+        from_cents(F.min("cents").over(last_52_weeks), NAV_MEASURE).alias("low_52w"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.operators.skew import shuffle_partitions
-from markbook.sources.folders import checkpoint
+from markbook.sources.scratch import checkpoint
 
 # Rows of work given to one call of a kernel, which bounds the series that it holds in memory.
 ROWS_PER_BUCKET = 2_000

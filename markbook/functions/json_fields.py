@@ -5,7 +5,8 @@ value, and it turns numbers into text and back. So fields are read as variants,
 type and every decimal digit, and text has to match a pattern before it is cast.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,66 +19,73 @@ _STRICT_JSON = {
 _NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _DATE = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 
+# JSON values whose text needs no decoding: strings without escapes, and numbers without an exponent.
+_PLAIN_STRING = r'"([^"\\\x00-\x1f]*+)"'
+_PLAIN_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?)"
 
-def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly `columns` so that later filters use their values.
+
+def evaluate_once(rows: DataFrame, kept: Sequence[str], costly: Column) -> DataFrame:
+    """Select the columns `kept` and the fields of the struct `costly`, so that later filters use their values.
 
     Catalyst pushes a filter through a projection by copying the projected expressions into it, which
     would parse a payload once for every test on it. It does not push filters through a generator.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(values)))
+    return rows.select(*kept, F.inline_outer(F.array(costly)))
 
 
-def with_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add `fields`, a struct of the payload's top-level fields, or null unless it is one JSON object.
+def with_texts(
+    messages: DataFrame, names: Sequence[str], numbers: Collection[str], only_strings: Collection[str]
+) -> DataFrame:
+    """Add `texts`: the payload's top-level fields `names` as an array, or null unless it is one JSON object.
 
-    The payload is parsed as the first item of a list whose second item holds the payload's own hash.
-    That item comes out in second place only if the payload ended exactly where its object did.
+    An entry is null if its field is absent or null, or if it is in `only_strings` and of another JSON
+    type. Nearly all payloads are just these fields in this order, with `numbers` as plain numbers and the
+    rest as plain strings. One pattern reads those several times faster than the parser that gets the others.
     """
-    fields = ", ".join(f"`{name}`: variant" for name in [*names, "_end"])
-    listed = F.expr("""concat('{"items":[', payload, ',{"_end":', xxhash64(payload), '}]}')""")
-    parsed = F.from_json(listed, f"items array<struct<{fields}>>, corrupt string", _STRICT_JSON)
-    is_whole = F.expr(
-        "parsed.corrupt is null and size(parsed.items) = 2"
-        " and try_cast(get(parsed.items, 1)._end as bigint) = xxhash64(payload)"
-    )
-    return (
-        evaluate_once(messages, {"parsed": parsed})
-        .withColumn("fields", F.when(is_whole, F.expr("get(parsed.items, 0)")))
-        .drop("parsed")
-    )
-
-
-def field_text(name: str) -> Column:
-    """A field of any JSON type as text; null if it is absent or null."""
-    return F.expr(f"try_cast(fields.`{name}` as string)")
-
+    values = (f'"{re.escape(name)}": ?{_PLAIN_NUMBER if name in numbers else _PLAIN_STRING}' for name in names)
+    usual = r"^\{" + ", ?".join(values) + r"\}\z"
+    between_quotes = '"'.join(f"${group + 1}" for group in range(len(names)))
+    rows = messages.withColumn("bare", F.regexp_replace("payload", usual, between_quotes))
+    rows = rows.withColumn("parsed", F.when(F.expr("bare = payload"), _parse(names)))
 
-def field_string(name: str) -> Column:
-    """A field that is a JSON string; null if it is anything else."""
-    return F.when(F.expr(f"schema_of_variant(fields.`{name}`) = 'STRING'"), field_text(name))
+    def text(name: str) -> str:
+        field = f"parsed.items[0].`{name}`"
+        usable = f"schema_of_variant({field}) = 'STRING'" if name in only_strings else "true"
+        return f"if({usable}, try_cast({field} as string), null)"
 
-
-def is_blank(text: str) -> Column:
-    return F.expr(f"coalesce({text}, '') = ''")
+    texts = f"""case when bare != payload then split(bare, '"')
+                     when parsed.corrupt is null and size(parsed.items) = 2 and get(parsed.items, 0) is not null
+                         and try_cast(get(parsed.items, 1)._end as bigint) = xxhash64(payload)
+                     then array({", ".join(map(text, names))}) end"""
+    return rows.withColumn("texts", F.expr(texts)).drop("bare", "parsed")
 
 
 def is_bad_number(text: str) -> Column:
-    """Whether the column holds text that doesn't spell a finite number. Null is not bad."""
+    """Whether the expression gives text that doesn't spell a finite number. Null is not bad."""
     return F.expr(f"coalesce({text} not rlike r'{_NUMBER}', false)")
 
 
 def to_amount(text: str, decimal_type: str) -> Column:
-    """The number that the column spells, rounded to `decimal_type`; null if it is none or too large."""
+    """The number that the expression spells, rounded to `decimal_type`; null if it is none or too large."""
     # An extreme exponent makes even try_cast fail, so the magnitude is checked as a double first.
     return F.expr(
-        f"""case when {text} not rlike r'{_NUMBER}' then null
+        f"""case when {text} rlike r'^{_PLAIN_NUMBER}\\z' then try_cast({text} as {decimal_type})
+                 when {text} not rlike r'{_NUMBER}' then null
                  when abs(cast({text} as double)) < 1e-9 then cast(0 as {decimal_type})
                  when abs(cast({text} as double)) < 1e38 then try_cast({text} as {decimal_type}) end"""
     )
 
 
 def to_day(text: str) -> Column:
-    """The real yyyy-M-d date that the column spells, with nothing around it; else null."""
+    """The real yyyy-M-d date that the expression spells, with nothing around it; else null."""
     return F.expr(f"case when {text} rlike r'{_DATE}' then try_cast({text} as date) end")
+
+
+def _parse(names: Sequence[str]) -> Column:
+    """The payload as the first of two `items`, of which the second holds the payload's own hash.
+
+    That item comes out in second place only if the payload ended exactly where its object did.
+    """
+    fields = ", ".join(f"`{name}`: variant" for name in [*names, "_end"])
+    listed = F.expr("""concat('{"items":[', payload, ',{"_end":', xxhash64(payload), '}]}')""")
+    return F.from_json(listed, f"items array<struct<{fields}>>, corrupt string", _STRICT_JSON)

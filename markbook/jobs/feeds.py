@@ -11,7 +11,7 @@ from markbook.operators.trading_days import on_trading_days
 from markbook.operators.valuation import value_portfolios
 from markbook.schemas import TICKER_DAY, VALUATIONS
 from markbook.sources.feeds import Feed
-from markbook.sources.folders import checkpoint
+from markbook.sources.scratch import checkpoint
 from markbook.sources.tables import AppendTable, KeyedTable, fingerprint
 
 

@@ -7,18 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markbook.operators.messages import accepted, rejected
 from markbook.schemas import REJECTED_MESSAGES
+from markbook.sources.scratch import cached
 from markbook.sources.tables import AppendTable
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several uses. Their lineage stays, so lost partitions are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class Quarantine(AppendTable):
     def __init__(self, spark: SparkSession, path: str, schema: str = REJECTED_MESSAGES):
         super().__init__(spark, path, schema)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from markbook import schemas
 from markbook.jobs.quarantine import Quarantine
 from markbook.operators.messages import accepted, rejected
-from markbook.operators.prices import latest_per_key
 from markbook.operators.registry import ATTRIBUTES, ENTITIES, check_updates, flag_unknown_ids
+from markbook.operators.sequences import latest_per_key
 from markbook.schemas import PORTFOLIO
 from markbook.sources.tables import KeyedTable
 

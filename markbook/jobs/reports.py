@@ -7,7 +7,7 @@ from markbook.functions.calendar import REPORT_PERIOD, Period
 from markbook.functions.labels import portfolio_digest
 from markbook.operators.reports import render_reports
 from markbook.operators.statistics import analyse
-from markbook.sources.folders import checkpoint
+from markbook.sources.scratch import checkpoint
 from markbook.sources.text_files import write_text_files
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from markbook.functions import day_masks
 from markbook.functions.calendar import month_start
 from markbook.operators.prices import usable_quotes
-from markbook.operators.skew import fan_out
+from markbook.operators.skew import fan_out, salted_join
 
 INVESTOR_MONTH = ["investor_id", "month_start"]
 
@@ -21,7 +21,7 @@ def required_tickers(holdings: DataFrame) -> DataFrame:
         F.count("*").alias("portfolio_count"), F.sum("quantity").alias("total_quantity")
     )
     counts = positions.groupBy("investor_id").agg(F.count("*").alias("required_count"))
-    return positions.join(counts, "investor_id")
+    return salted_join(positions, counts, ["investor_id"], like=holdings)
 
 
 def subscriptions(holdings: DataFrame) -> DataFrame:

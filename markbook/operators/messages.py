@@ -26,10 +26,6 @@ class Field:
     type: str
     required: bool = True
 
-    @property
-    def text(self) -> str:
-        return f"{self.column}_text"
-
     @property
     def is_number(self) -> bool:
         return self.type.startswith("decimal")
@@ -73,8 +69,8 @@ def encode_valuations(valuations: DataFrame) -> DataFrame:
 def read_published(messages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Add the typed columns to messages that this module encoded. They need none of the costly checks."""
     body = F.from_json("payload", ", ".join(f"`{name}` {field.type}" for name, field in fields.items()))
-    columns = (F.col("body")[name].alias(field.column) for name, field in fields.items())
-    return json_fields.evaluate_once(messages, {"body": body}).select(*messages.columns, *columns)
+    columns = (field.column for field in fields.values())
+    return json_fields.evaluate_once(messages, messages.columns, body).toDF(*messages.columns, *columns)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -93,34 +89,31 @@ def _encode(rows: DataFrame, fields: Mapping[str, Field], key: Column) -> DataFr
 
 
 def _decode(messages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-    texts = {
-        field.text: json_fields.field_string(name) if field.type == "string" else json_fields.field_text(name)
-        for name, field in fields.items()
-    }
-    values = {field.column: _typed(field) for field in fields.values()}
-    rows = json_fields.with_fields(messages, list(fields))
-    for columns in (texts, values, {"reason": _reason(list(fields.values()))}):
-        rows = json_fields.evaluate_once(rows, columns)
-    return rows.select(*messages.columns, *values, "reason")
+    numbers = [name for name, field in fields.items() if field.is_number]
+    strings = [name for name, field in fields.items() if field.type == "string"]
+    texts = {f"texts[{index}]": field for index, field in enumerate(fields.values())}
+    values = {field.column: _typed(text, field) for text, field in texts.items()}
+    rows = json_fields.with_texts(messages, list(fields), numbers, strings).withColumns(values)
+    return json_fields.evaluate_once(rows, messages.columns, F.struct(*values, _reason(texts).alias("reason")))
 
 
-def _typed(field: Field) -> Column:
+def _typed(text: str, field: Field) -> Column:
     if field.is_number:
-        return json_fields.to_amount(field.text, field.type)
-    return json_fields.to_day(field.text) if field.type == "date" else F.col(field.text)
+        return json_fields.to_amount(text, field.type)
+    return json_fields.to_day(text) if field.type == "date" else F.expr(text)
 
 
-def _reason(fields: list[Field]) -> Column:
-    numbers = [field for field in fields if field.is_number]
+def _reason(texts: Mapping[str, Field]) -> Column:
+    no_number = {text: F.isnull(field.column) for text, field in texts.items() if field.is_number}
     faults = {
-        "bad_json": [F.isnull("fields")],
+        "bad_json": [F.isnull("texts")],
         "missing_field": [
-            F.isnull(field.text) if field.is_number else json_fields.is_blank(field.text)
-            for field in fields
+            F.expr(f"{text} is null" if field.is_number else f"coalesce({text}, '') = ''")
+            for text, field in texts.items()
             if field.required
         ],
-        "bad_number": [F.isnull(field.column) & json_fields.is_bad_number(field.text) for field in numbers],
-        "bad_date": [F.isnull(field.column) for field in fields if field.type == "date"],
-        "overflow": [F.expr(f"{field.column} is null and {field.text} is not null") for field in numbers],
+        "bad_number": [failed & json_fields.is_bad_number(text) for text, failed in no_number.items()],
+        "bad_date": [F.isnull(field.column) for field in texts.values() if field.type == "date"],
+        "overflow": [failed & F.expr(f"{text} is not null") for text, failed in no_number.items()],
     }
     return F.coalesce(*(F.when(reduce(or_, tests), reason) for reason, tests in faults.items()))

@@ -1,10 +1,10 @@
 """From quotes to closing prices and returns."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from markbook.functions.money import to_cents
+from markbook.operators.sequences import latest_per_key
 from markbook.schemas import TICKER_DAY
 
 
@@ -13,13 +13,6 @@ def usable_quotes(ticks: DataFrame) -> DataFrame:
     return ticks.where("ticker is not null and trade_date is not null and price is not null")
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The row with the highest `seq` for each key. A busy key is reduced before the shuffle."""
-    others = [name for name in rows.columns if name not in (*key, "seq")]
-    latest = (F.max_by(name, "seq").alias(name) for name in others)
-    return rows.groupBy(*key).agg(F.max("seq").alias("seq"), *latest)
-
-
 def closes(ticks: DataFrame) -> DataFrame:
     """`(ticker, trade_date, price)`: the last price received for each ticker and date, from any exchange."""
     return latest_per_key(usable_quotes(ticks).select(*TICKER_DAY, "seq", "price"), TICKER_DAY).drop("seq")
@@ -60,8 +53,8 @@ def price_moves(daily_closes: DataFrame) -> DataFrame:
 def log_returns(daily_closes: DataFrame) -> DataFrame:
     """`(ticker, trade_date, log_return)` between successive positive closes, however far apart."""
     # Whole cents are exact as doubles, so equal price ratios give exactly equal returns.
-    ratio = "cast(price * 100 as double) / cast(previous_price * 100 as double)"
-    return price_moves(daily_closes).selectExpr(*TICKER_DAY, f"ln({ratio}) as log_return")
+    log_return = F.ln(to_cents("price") / to_cents("previous_price"))
+    return price_moves(daily_closes).select(*TICKER_DAY, log_return.alias("log_return"))
 
 
 def compare_closes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -31,7 +31,12 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores) if 2 * partitions <= cores else rows
+    return rows.repartition(cores, *rows.columns) if 2 * partitions <= cores else rows
+
+
+def salts_for(count: str, rows: DataFrame) -> str:
+    """SQL for the number of salts of a key with `count` rows. More than a few per task would gain nothing."""
+    return f"cast(least(ceil({count} / {ROWS_PER_SALT}), {4 * shuffle_partitions(rows)}) as int)"
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -41,20 +46,23 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     answers, keys = _counted.setdefault(rows, {}), tuple(keys)
     if keys not in answers:
-        salts = f"cast(least(ceil(count / {ROWS_PER_SALT}), {4 * shuffle_partitions(rows)}) as int) as salts"
+        salts = f"{salts_for('count', rows)} as salts"
         counts = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
         found = counts.orderBy(F.desc("count")).limit(MAX_CROWDED_KEYS).selectExpr(*keys, salts).toArrow()
         answers[keys] = F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
     return answers[keys]
 
 
-def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join in which one key may have a large share of the rows of `many`.
 
     The rows of a crowded key are dealt over several salts, and their partners in `few` are copied to
-    each. The partners of other keys are not copied.
+    each. The partners of other keys are not copied. `like` is a table with the same crowded keys as
+    `many` that is cheaper to count.
     """
-    many, few, on = _salted(many, few, on, crowded_keys(many, on))
+    many, few, on = _salted(many, few, on, crowded_keys(many if like is None else like, on))
     return many.join(few, on, how).drop("salt")
 
 

@@ -10,7 +10,7 @@ from markbook.operators.nav import to_nav
 from markbook.operators.skew import spread
 from markbook.sources import database
 from markbook.sources.catalog import read_table, read_tables
-from markbook.sources.folders import work_folder
+from markbook.sources.scratch import work_folder
 
 
 def read_closes(spark: SparkSession, folder: str) -> DataFrame:

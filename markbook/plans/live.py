@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from markbook.jobs.nav import NavTable
 from markbook.sources.catalog import open_feed, read_table, read_tables
 from markbook.sources.feeds import FolderFeed
-from markbook.sources.folders import work_folder
+from markbook.sources.scratch import work_folder
 from markbook.streaming import monitors, nav, ticks, valuation
 from markbook.streaming.network import run_network
 

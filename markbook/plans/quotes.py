@@ -8,7 +8,7 @@ from markbook.operators import messages, prices, quality, trading_days
 from markbook.plans.inputs import read_closes, read_returns
 from markbook.sources.catalog import read_table, read_tables
 from markbook.sources.feeds import FolderFeed
-from markbook.sources.folders import work_folder
+from markbook.sources.scratch import work_folder
 
 
 def closing_prices(spark: SparkSession, folder: str) -> DataFrame:

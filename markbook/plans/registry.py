@@ -6,7 +6,7 @@ from markbook.analytics import networks
 from markbook.jobs.registry import Registry
 from markbook.operators import registry
 from markbook.sources.catalog import read_table, read_tables
-from markbook.sources.folders import work_folder
+from markbook.sources.scratch import work_folder
 
 
 def registry_load(spark: SparkSession, folder: str) -> DataFrame:

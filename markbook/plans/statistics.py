@@ -7,7 +7,7 @@ from markbook.jobs.reports import write_reports
 from markbook.operators import statistics
 from markbook.schemas import PORTFOLIO
 from markbook.sources.catalog import read_table, read_tables
-from markbook.sources.folders import work_folder
+from markbook.sources.scratch import work_folder
 
 
 def overall_extremes(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from markbook.operators.skew import spread
 from markbook.operators.trading_days import on_trading_days
 from markbook.sources.catalog import read_table, read_tables
 from markbook.sources.feeds import FolderFeed
-from markbook.sources.folders import checkpoint, work_folder
+from markbook.sources.scratch import checkpoint, work_folder
 
 
 def required_tickers(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where that costs a shuffle; one investor can have a third of the rows.
+    # Split a skewed join even where that costs a shuffle, or its result is cached.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Let Spark clear its own checkpoints, which a long stream would otherwise pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Quotes compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # One micro-batch of live valuation has more generated classes than the default cache holds.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from markbook.schemas import NAV_HISTORY, PORTFOLIO
-from markbook.sources.folders import Folder, checkpoint, is_local
+from markbook.sources.folders import Folder
+from markbook.sources.scratch import checkpoint, is_local
 
 SETTINGS_PREFIX = "spark.markbook.jdbc."
 

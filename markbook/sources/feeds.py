@@ -30,8 +30,9 @@ class Feed(Source, Protocol):
 class FolderFeed:
     """Parquet files of messages, read in the order in which they were written.
 
-    Each batch is published exactly once. `options` go to Spark's file stream source, for example
-    `maxBytesPerTrigger` to work off a backlog in several steps.
+    Each batch is published exactly once, and appears as a whole. `options` go to Spark's file stream
+    source. A limit such as `maxBytesPerTrigger` may split a batch, so for a job that needs arrival order
+    set one only if the files were written one by one, in that order.
     """
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):

@@ -1,10 +1,9 @@
-"""Folders on any file system that Spark can reach, and scratch space in the cluster's shared folder."""
+"""Folders on any file system that Spark can reach."""
 
-import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -12,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._as_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,7 +26,10 @@ class Folder:
         """The sorted names in the folder, without those that Spark treats as hidden."""
         if not self._fs.exists(self._root):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
+        # One call for all paths: a stream's folders have an entry for every batch.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._root))
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (line.rpartition("/")[2] for line in lines.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size_of(self, name: str) -> int:
@@ -45,33 +48,3 @@ class Folder:
         write(staging)
         if self.has(name) or not self._fs.rename(self._as_path(staging), self._as_path(self.child(name))):
             raise OSError(f"could not publish {self.child(name)}: is another job writing there?")
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which lies under `spark.checkpoint.dir`.
-
-    Only a local session may do without the setting; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not is_local(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="markbook-"))
-    return context.getCheckpointDir()
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks run in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

@@ -2,15 +2,15 @@
 
 Every write adds one new subfolder and leaves the others alone, so an interrupted job loses nothing and
 no reader has files taken from under it. A write may carry a `batch` name. A table takes each name once,
-and can be read as it was without that batch, which is what a retried micro-batch needs. Each table has
-one writer at a time.
+and a keyed one can be read as it was before that batch, which is what a retried micro-batch needs. Each
+table has one writer at a time.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from markbook.sources.folders import Folder
 
@@ -47,14 +47,8 @@ class AppendTable(_Table):
         if not self.folder.has(name):
             self.folder.publish(name, rows.write.parquet)
 
-    def exists(self, without: str | None = None) -> bool:
-        return bool(self._batches(without))
-
-    def read(self, without: str | None = None) -> DataFrame:
-        return self._scan(self._batches(without), self.schema)
-
-    def _batches(self, without: str | None) -> list[str]:
-        return [name for name in self.folder.names() if name != f"batch={without}"]
+    def read(self) -> DataFrame:
+        return self._scan(self.folder.names(), self.schema)
 
 
 class KeyedTable(_Table):
@@ -113,8 +107,10 @@ class KeyedTable(_Table):
         self._write(name, rows.select(*self.columns, F.lit(version).alias("version")))
 
     def compact(self) -> None:
-        """Fold the upserts into a new snapshot."""
-        self.replace(self.read())
+        """Fold the upserts into a new snapshot, ordered by date so that a filter on it skips most files."""
+        rows = self.read()
+        order = sorted(self.key, key=lambda name: rows.schema[name].dataType != DateType())
+        self.replace(rows.orderBy(*order))
 
     def superseded(self) -> list[str]:
         """The paths that new readers no longer use. Removing them is left to a retention policy."""

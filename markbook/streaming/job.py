@@ -32,27 +32,32 @@ class Batch:
     rows: DataFrame
     name: str
 
-    def before(self, table: AppendTable | KeyedTable) -> DataFrame:
+    def before(self, table: KeyedTable) -> DataFrame:
         """The table as it was when this batch was first tried."""
         return table.read(without=self.name)
 
-    def before_on_its_dates(self, table: AppendTable | KeyedTable) -> DataFrame:
+    def before_for_its_keys(self, table: KeyedTable) -> DataFrame:
+        """The same, but only the rows whose key occurs in the batch."""
+        return self.before(table).join(self.rows.select(*table.key).distinct(), table.key, "left_semi")
+
+    def before_on_its_dates(self, table: KeyedTable) -> DataFrame:
         """The same, but only the trade dates that occur in the batch. The filter reaches the scan."""
         if not table.exists(without=self.name):
             return table.empty()
         dates = ", ".join(["null", *(f"date'{day}'" for day in self.trade_dates)])
         return self.before(table).where(f"trade_date in ({dates})")
 
-    def after(self, stored: DataFrame) -> DataFrame:
-        """The batch's rows together with `stored` ones, which may lack columns. `is_new` tells them apart."""
-        new, old = (rows.withColumn("is_new", F.lit(rows is self.rows)) for rows in (self.rows, stored))
-        return new.unionByName(old, allowMissingColumns=True)
-
     @cached_property
     def trade_dates(self) -> list[date]:
         return self.rows.agg(F.collect_set("trade_date")).first()[0]
 
 
+def new_and_stored(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of both, told apart by `is_new`. Columns that only one of them has are null in the other."""
+    new, stored = new.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))
+    return new.unionByName(stored, allowMissingColumns=True)
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its own tables in `folder`.
 
@@ -145,5 +150,7 @@ class FeedJob(StreamJob):
         reached = self.progress.read(without=name).select("seq")
         newest = messages.select("seq").unionByName(reached).agg(F.max("seq").alias("seq"))
         self.progress.upsert(newest.withColumn("feed", F.lit(0)), name)
-        out_of_order = F.when(F.col("seq") <= reached.agg(F.max("seq")).scalar(), "out_of_order")
+        if not self.progress.exists(without=name):
+            return checked
+        out_of_order = F.when(F.col("seq") <= reached.first()[0], "out_of_order")
         return checked.withColumn("reason", F.coalesce("reason", out_of_order))

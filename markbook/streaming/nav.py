@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from markbook.functions.calendar import month_start
 from markbook.functions.money import AMOUNT, NAV_MEASURE
 from markbook.jobs.nav import NavStore, NavTable
-from markbook.jobs.quarantine import cached
 from markbook.operators import statistics
 from markbook.operators.messages import decode_valuations
 from markbook.operators.nav import latest_rows, to_nav
@@ -16,7 +15,8 @@ from markbook.operators.sequences import with_earlier_max
 from markbook.operators.statistics import PORTFOLIO_MONTH
 from markbook.schemas import INVESTOR_PORTFOLIOS, PORTFOLIO
 from markbook.sources.feeds import Source
-from markbook.streaming.job import Batch, FeedJob
+from markbook.sources.scratch import cached
+from markbook.streaming.job import Batch, FeedJob, new_and_stored
 
 
 class NavLoader(FeedJob):
@@ -97,8 +97,8 @@ class DrawdownAlerts(FeedJob):
         return decode_valuations(messages)
 
     def process(self, batch: Batch) -> None:
-        past = statistics.of_portfolios(batch.before(self.peaks), batch.rows.select(*PORTFOLIO).distinct())
-        dated = with_earlier_max(batch.after(past), PORTFOLIO, F.col("as_of"), "newest_date")
+        past = batch.before_for_its_keys(self.peaks)
+        dated = with_earlier_max(new_and_stored(batch.rows, past), PORTFOLIO, F.col("as_of"), "newest_date")
         with cached(dated.where("coalesce(as_of >= newest_date, true)").select(*self.peaks.columns)) as current:
             peak = F.greatest("total_value", "earlier_peak")
             is_breach = (peak > 0) & (F.col("total_value") <= peak * (1 - self.fall))

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.money import AMOUNT, daily_changes
-from markbook.jobs.quarantine import cached
 from markbook.operators.completeness import deliver
 from markbook.operators.messages import decode_ticks
-from markbook.operators.prices import latest_per_key
-from markbook.operators.sequences import with_earlier_max, with_previous
-from markbook.operators.skew import join_across
+from markbook.operators.sequences import latest_per_key, with_earlier_max, with_previous
+from markbook.operators.skew import join_across, salted_join
 from markbook.schemas import INVESTOR_DAY, QUOTES, TICKER_DAY, TICKS
 from markbook.sources.feeds import Source
-from markbook.streaming.job import Batch, FeedJob
+from markbook.sources.scratch import cached
+from markbook.streaming.job import Batch, FeedJob, new_and_stored
 
 
 class TickJob(FeedJob):
@@ -47,7 +46,8 @@ class TickDedup(TickJob):
         self.prices = self.keyed_table("prices", QUOTES, TICKER_DAY)
 
     def process(self, batch: Batch) -> None:
-        quotes = with_previous(batch.after(batch.before_on_its_dates(self.prices)), TICKER_DAY, ["price"])
+        quotes = new_and_stored(batch.rows, batch.before_on_its_dates(self.prices))
+        quotes = with_previous(quotes, TICKER_DAY, ["price"])
         self.kept.append(quotes.where("is_new and not price <=> previous.price"), batch.name)
         self.prices.upsert(latest_per_key(batch.rows, TICKER_DAY), batch.name)
 
@@ -66,7 +66,7 @@ class LateTicks(TickJob):
         self.newest = self.keyed_table("newest", "ticker string, seq bigint, trade_date date", ["ticker"])
 
     def process(self, batch: Batch) -> None:
-        quotes = batch.after(batch.before(self.newest).join(batch.rows.select("ticker").distinct(), "ticker"))
+        quotes = new_and_stored(batch.rows, batch.before_for_its_keys(self.newest))
         late = (
             with_earlier_max(quotes, ["ticker"], F.col("trade_date"), "newest_date")
             .where("trade_date < newest_date")
@@ -91,8 +91,7 @@ class PriceBoard(TickJob):
     def process(self, batch: Batch) -> None:
         both_dates = "stack(2, seq, trade_date, price, previous_seq, previous_date, previous_price)"
         shown = (
-            batch.before(self.board)
-            .join(batch.rows.select("ticker").distinct(), "ticker")
+            batch.before_for_its_keys(self.board)
             .selectExpr("ticker", f"{both_dates} as (seq, trade_date, price)")
             .where("trade_date is not null")
         )
@@ -100,7 +99,7 @@ class PriceBoard(TickJob):
         previous = {"previous_seq": "seq", "previous_date": "trade_date", "previous_price": "price"}
         change = daily_changes(F.col("price"), F.zeroifnull("previous_price"))["daily_change_pct"]
         board = (
-            latest_per_key(batch.after(shown), TICKER_DAY)
+            latest_per_key(new_and_stored(batch.rows, shown), TICKER_DAY)
             .withColumns({name: F.lead(column).over(newest_first) for name, column in previous.items()})
             .withColumn("place", F.row_number().over(newest_first))
             .where("place = 1")
@@ -130,7 +129,7 @@ class InvestorFanOut(TickJob):
         # Ticks are counted before they fan out, so a busy ticker costs its holders one row a day.
         ticks = batch.rows.selectExpr(*TICKER_DAY, "1 as tick_count", "seq as first_seq", "seq as last_seq")
         delivered = deliver(self.holdings, ticks.groupBy(*TICKER_DAY).agg(*totals))
-        both = Batch(delivered, batch.name).after(batch.before_on_its_dates(self.deliveries))
+        both = new_and_stored(delivered, batch.before_on_its_dates(self.deliveries))
         changed = both.groupBy(*INVESTOR_DAY).agg(*totals, F.bool_or("is_new").alias("is_new")).where("is_new")
         self.deliveries.upsert(changed, batch.name)
 
@@ -154,9 +153,9 @@ class CrossExchangeSpreads(TickJob):
         )
 
     def process(self, batch: Batch) -> None:
-        quotes = batch.after(batch.before_on_its_dates(self.quotes))
+        quotes = new_and_stored(batch.rows, batch.before_on_its_dates(self.quotes))
         listed_twice = quotes.groupBy("ticker").agg(F.count_distinct("exchange_id").alias("senders"))
-        with cached(quotes.join(listed_twice.where("senders > 1"), "ticker", "left_semi")) as candidates:
+        with cached(salted_join(quotes, listed_twice.where("senders > 1"), ["ticker"])) as candidates:
             self.spreads.append(self._pairs(candidates), batch.name)
         self.quotes.upsert(batch.rows.where("exchange_id is not null"), batch.name)
 

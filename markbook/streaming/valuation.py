@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.money import AMOUNT, daily_changes
-from markbook.jobs.quarantine import cached
 from markbook.operators.completeness import INVESTOR_MONTH, complete_days, deliver, priced_days
 from markbook.operators.messages import VALUATION_FIELDS, encode_valuations, read_published
-from markbook.operators.prices import latest_per_key
-from markbook.operators.sequences import with_previous
+from markbook.operators.sequences import latest_per_key, with_previous
 from markbook.operators.valuation import daily_values, reconcile, value_portfolios, with_changes
 from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY, QUOTES, TICKER_DAY
 from markbook.sources.feeds import Feed, MergedFeeds, Source
+from markbook.sources.scratch import cached
 from markbook.streaming import buffers
-from markbook.streaming.job import Batch
+from markbook.streaming.job import Batch, new_and_stored
 from markbook.streaming.ticks import TickJob
 
 
@@ -63,12 +62,12 @@ class LiveValuation(OpenDates):
     def process(self, batch: Batch) -> None:
         super().process(batch)
         completions, fresh = (table.read_batch(batch.name) for table in (self.completions, self.prices))
-        history = batch.after(batch.before_on_its_dates(self.prices))
+        history = new_and_stored(batch.rows, batch.before_on_its_dates(self.prices))
         with (
             cached(buffers.overtaken_prices(completions, fresh, self.holdings)) as overtaken,
             cached(buffers.values_at(completions, overtaken, history, self.holdings)) as values,
         ):
-            series = Batch(values, batch.name).after(batch.before(self.last_values))
+            series = new_and_stored(values, batch.before(self.last_values))
             changes = daily_changes(F.col("total_value"), F.expr("if(previous is null, 0, previous.total_value)"))
             valuations = with_previous(series, PORTFOLIO, ["total_value"]).where("is_new").withColumns(changes)
             self.destination.publish(encode_valuations(valuations), batch.name)
@@ -102,8 +101,9 @@ class MultiFeedValuation(TickJob):
         )
 
     def process(self, batch: Batch) -> None:
-        offers = batch.after(batch.before_on_its_dates(self.offers)).select(*self.offers.columns, "is_new")
+        offers = new_and_stored(batch.rows, batch.before_on_its_dates(self.offers))
         with cached(latest_per_key(offers, self.offers.key)) as offers:
+            # Among the feeds' winners, this order takes the place of an arrival order.
             ranked = offers.withColumn("seq", F.struct("sent_at", "feed"))
             touched = deliver(self.holdings, priced_days(offers.where("is_new"))).groupBy(*INVESTOR_MONTH)
             due = (

@@ -23,7 +23,8 @@ def return_matrix(folder: str) -> pd.DataFrame:
 def as_returns(spark, matrix: np.ndarray):
     days = pd.date_range("2024-01-01", periods=matrix.shape[1]).date
     table = pd.DataFrame(matrix, index=[f"T{n}" for n in range(len(matrix))], columns=days)
-    return table, spark.createDataFrame(table.stack().reset_index(), "ticker string, trade_date date, log_return double")
+    rows = table.stack().reset_index()
+    return table, spark.createDataFrame(rows, "ticker string, trade_date date, log_return double")
 
 
 def assert_good_neighbours(found: pd.DataFrame, matrix: pd.DataFrame) -> None:

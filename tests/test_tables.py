@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from markbook.sources import tables
-from markbook.sources.folders import shared_folder, work_folder
+from markbook.sources.scratch import shared_folder, work_folder
 from markbook.sources.tables import AppendTable, KeyedTable
 from tests.support import frame, plain
 
@@ -60,7 +60,7 @@ def test_a_folder_with_other_files_is_refused(spark, tmp_path):
 
 def test_work_folders_are_new_and_shared(spark):
     first, second = work_folder(spark, "job"), work_folder(spark, "job")
-    assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
+    assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir", shared_folder(spark)))
 
 
 def test_a_cluster_must_name_its_shared_folder():
