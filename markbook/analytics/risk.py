@@ -10,16 +10,36 @@ from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY
 
 
 def rolling_statistics(nav: DataFrame) -> DataFrame:
-    """Mean and deviation of the NAV over the last 20 rows, and its range over the last 52 weeks."""
-    by_day = Window.partitionBy(*PORTFOLIO).orderBy("day")
-    last_20, last_52_weeks = by_day.rowsBetween(-19, 0), by_day.rangeBetween(-363, 0)
-    is_full = F.row_number().over(by_day) >= 20
-    return nav.withColumns({"day": F.unix_date("as_of"), "cents": to_cents("nav_per_share")}).select(
-        *PORTFOLIO_DAY,
-        F.when(is_full, F.avg("cents").over(last_20) / 100).alias("mean_20"),
-        F.when(is_full, F.stddev_samp("cents").over(last_20) / 100).alias("stddev_20"),
-        from_cents(F.max("cents").over(last_52_weeks), NAV_MEASURE).alias("high_52w"),
-        from_cents(F.min("cents").over(last_52_weeks), NAV_MEASURE).alias("low_52w"),
+    """Mean and deviation of the NAV over the last 20 rows, and its range over the last 52 weeks.
+
+    Spark aggregates a sliding frame anew for every row, which is slow for a year of rows. So the range
+    is taken from a slice of an array with one NAV per calendar day. A day without a row repeats the next
+    row, which lies in every range that ends on a row and has that day.
+    """
+    by_date = Window.partitionBy(*PORTFOLIO).orderBy("as_of")
+    last_20, is_full = by_date.rowsBetween(-19, 0), F.row_number().over(by_date) >= 20
+    rows = nav.withColumn("cents", to_cents("nav_per_share")).withColumns(
+        {
+            "mean_20": F.when(is_full, F.avg("cents").over(last_20) / 100),
+            "stddev_20": F.when(is_full, F.stddev_samp("cents").over(last_20) / 100),
+            "days_covered": F.coalesce(F.datediff("as_of", F.lag("as_of").over(by_date)), F.lit(1)),
+        }
+    )
+    point = F.struct("as_of", "cents", "days_covered", "mean_20", "stddev_20")
+    return (
+        rows.groupBy(*PORTFOLIO)
+        .agg(F.sort_array(F.collect_list(point)).alias("points"), F.min("as_of").alias("first_date"))
+        .withColumn("daily", F.expr("flatten(transform(points, row -> array_repeat(row.cents, row.days_covered)))"))
+        .selectExpr(*PORTFOLIO, "daily", "first_date", "inline(points)")
+        .withColumn("day", F.expr("datediff(as_of, first_date) + 1"))
+        .withColumn("weeks", F.expr("slice(daily, greatest(day - 363, 1), least(day, 364))"))
+        .select(
+            *PORTFOLIO_DAY,
+            "mean_20",
+            "stddev_20",
+            from_cents(F.array_max("weeks"), NAV_MEASURE).alias("high_52w"),
+            from_cents(F.array_min("weeks"), NAV_MEASURE).alias("low_52w"),
+        )
     )
 
 

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from markbook.functions.calendar import HOLIDAYS, REPORT_PERIOD, Holidays, Period
 from markbook.jobs import feeds as feed_jobs
 from markbook.jobs import nav as nav_jobs
+from markbook.jobs.nav import NavStore
 from markbook.jobs.registry import Registry
 from markbook.jobs.reports import write_reports
 from markbook.plans.index import all_queries
 from markbook.schemas import INPUT_TABLES
 from markbook.session import build_session
+from markbook.sources.catalog import read_input
 from markbook.sources.database import NavDatabase, configured_options
 from markbook.sources.feeds import Feed, FolderFeed, KafkaFeed, MergedFeeds
 from markbook.streaming import monitors, nav, ticks, valuation
@@ -64,15 +66,17 @@ class Commands:
         source = MergedFeeds(self.spark, {address: open_feed(self.spark, address) for address in feeds})
         return valuation.MultiFeedValuation(source, holdings, state).run(every).result()
 
-    def load_nav(self, source: Feed, portfolio_shares: DataFrame, nav_table, state: str, every: str | None = None):
+    def load_nav(
+        self, source: Feed, portfolio_shares: DataFrame, nav_table: NavStore, state: str, every: str | None = None
+    ):
         """Follow the valuation feed and upsert the NAV table."""
         nav.NavLoader(source, portfolio_shares, nav_table, state).run(every)
 
-    def load_backlog(self, source: Feed, portfolio_shares: DataFrame, nav_table, quarantine: str):
+    def load_backlog(self, source: Feed, portfolio_shares: DataFrame, nav_table: NavStore, quarantine: str):
         """Merge all messages of a valuation feed into the NAV table in one step."""
         return nav_jobs.load_backlog(source.read(), portfolio_shares, nav_table, quarantine)
 
-    def import_nav(self, nav_history: DataFrame, nav_table):
+    def import_nav(self, nav_history: DataFrame, nav_table: NavStore):
         """Start the NAV table from an existing history."""
         nav_table.start_from(nav_history)
 
@@ -81,7 +85,7 @@ class Commands:
         ticks: DataFrame,
         holdings: DataFrame,
         portfolio_shares: DataFrame,
-        nav_table,
+        nav_table: NavStore,
         quarantine: str,
         holidays: Holidays = HOLIDAYS,
     ):
@@ -94,7 +98,7 @@ class Commands:
         tables.load(registry_updates)
         return tables.records()
 
-    def report(self, nav_table, investor_portfolios: DataFrame, reports: str, period: Period = REPORT_PERIOD):
+    def report(self, nav_table: NavStore, investor_portfolios: DataFrame, reports: str, period: Period = REPORT_PERIOD):
         """Write a text report for each listed portfolio."""
         return write_reports(nav_table.history(), investor_portfolios, reports, period).drop("report")
 
@@ -140,7 +144,7 @@ def open_feed(spark: SparkSession, address: str) -> Feed:
     return FolderFeed(spark, location, options)
 
 
-def open_nav_table(spark: SparkSession, address: str) -> nav_jobs.NavStore:
+def open_nav_table(spark: SparkSession, address: str) -> NavStore:
     if address.startswith("jdbc:"):
         return NavDatabase(spark, configured_options(spark), address.removeprefix("jdbc:"))
     return nav_jobs.NavTable(spark, address)
@@ -210,7 +214,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _open(spark: SparkSession, option: str, value):
     if option in INPUT_TABLES:
-        return spark.read.schema(INPUT_TABLES[option]).parquet(value)
+        return read_input(spark, value, option)
     return OPENERS[option](spark, value) if option in OPENERS else value
 
 

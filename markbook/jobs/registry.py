@@ -1,11 +1,12 @@
 """Loading the registry of investors, portfolios and ownership."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook import schemas
+from markbook.jobs.concurrency import together
 from markbook.jobs.quarantine import Quarantine
 from markbook.operators.messages import accepted, rejected
 from markbook.operators.registry import ATTRIBUTES, ENTITIES, check_updates, flag_unknown_ids
@@ -18,6 +19,7 @@ class Registry:
     """The three registry tables and their quarantine, in one folder. Each is made on its first write."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.tables = {
             entity: KeyedTable(spark, f"{folder}/{name}", schemas.INPUT_TABLES[name], ENTITIES[entity].key)
             for entity, name in zip(ENTITIES, ("investors", "portfolios", "investor_portfolios"))
@@ -26,8 +28,8 @@ class Registry:
 
     def start_from(self, investors: DataFrame, portfolios: DataFrame, ownership: DataFrame) -> "Registry":
         """Replace the content with tables that already meet the rules."""
-        for table, rows in zip(self.tables.values(), (investors, portfolios, ownership)):
-            table.replace(rows)
+        contents = zip(self.tables.values(), (investors, portfolios, ownership))
+        together(self.spark, *(partial(table.replace, rows) for table, rows in contents))
         return self
 
     def load(self, updates: DataFrame) -> None:
@@ -37,11 +39,11 @@ class Registry:
         and a load that is cut short leaves no orphan behind.
         """
         checked = check_updates(updates)
-        for entity in ("investor", "portfolio"):
-            table = self.tables[entity]
-            records = accepted(checked).where(F.col("entity") == entity)
-            table.upsert(latest_per_key(records, table.key).withColumnRenamed("entity_name", f"{entity}_name"))
-
+        together(
+            self.spark,
+            lambda: self._upsert_records("investor", accepted(checked)),
+            lambda: self._upsert_records("portfolio", accepted(checked)),
+        )
         claims = accepted(checked).where("entity = 'ownership'")
         claims = flag_unknown_ids(claims, self.tables["investor"].read(), self.tables["portfolio"].read())
         unknown = F.coalesce(*(F.when(F.col(flag), flag) for flag in ("unknown_investor", "unknown_portfolio")))
@@ -57,3 +59,8 @@ class Registry:
         )
         records = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), labelled)
         return records.select("entity", *PORTFOLIO, *ATTRIBUTES)
+
+    def _upsert_records(self, entity: str, updates: DataFrame) -> None:
+        table = self.tables[entity]
+        latest = latest_per_key(updates.where(F.col("entity") == entity), table.key)
+        table.upsert(latest.withColumnRenamed("entity_name", f"{entity}_name"))

@@ -53,3 +53,11 @@ INPUT_TABLES = {
     "registry_updates": REGISTRY_UPDATES,
     "report_requests": REPORT_REQUESTS,
 }
+
+# The keys of the input tables that this library's own jobs can maintain.
+MAINTAINED_KEYS = {
+    "nav_history": PORTFOLIO_DAY,
+    "investors": ["investor_id"],
+    "portfolios": ["portfolio_id"],
+    "investor_portfolios": PORTFOLIO,
+}

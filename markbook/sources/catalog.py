@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.schemas import INPUT_TABLES
+from markbook.schemas import INPUT_TABLES, MAINTAINED_KEYS
 from markbook.sources.feeds import FolderFeed
+from markbook.sources.tables import KeyedTable, is_keyed_table
+
+
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The input table `name` from plain Parquet, or from the keyed table that a job keeps at `path`."""
+    if name in MAINTAINED_KEYS and is_keyed_table(spark, path):
+        return KeyedTable(spark, path, INPUT_TABLES[name], MAINTAINED_KEYS[name]).read()
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    return read_input(spark, f"{folder}/{name}.parquet", name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -16,6 +16,10 @@ class Folder:
         self._root = self._as_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which is that of the default file system if none was given."""
+        return self._fs.makeQualified(self._root).toString()
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 

@@ -6,6 +6,7 @@ and a keyed one can be read as it was before that batch, which is what a retried
 table has one writer at a time.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +20,8 @@ from markbook.sources.folders import Folder
 COMPACT_EVERY = 16
 COMPACT_SHARE = 0.25
 
+_VERSION = re.compile(r"\d{10}-(snapshot$|changes-)")
+
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -55,7 +58,7 @@ class KeyedTable(_Table):
     """A table with one row per non-null `key`: a snapshot, and the upserts made since.
 
     An upsert writes only its own rows, so restating one old day doesn't rewrite a year of history.
-    `partitions` optionally names text expressions over the key. Their values become directories, which
+    `partitions` optionally names expressions over the key. Their values become directories, which
     `read_partition` reads alone.
     """
 
@@ -120,7 +123,7 @@ class KeyedTable(_Table):
     def _live_versions(self, without: str | None = None) -> tuple[list[str], list[str]]:
         """The newest snapshot, if there is one, and the changes after it."""
         names = [name for name in self.folder.names() if not name.endswith(f"-changes-{without}")]
-        if not all(name[:10].isdigit() for name in names):
+        if not all(map(_VERSION.match, names)):
             raise ValueError(f"{self.folder.path} holds other files than those of a keyed table")
         snapshot = [name for name in names if name[10:] == "-snapshot"][-1:]
         return snapshot, [name for name in names if name > max(snapshot, default="")]
@@ -159,6 +162,10 @@ class KeyedTable(_Table):
         self.folder.publish(name, rows.write.partitionBy(*self.partitions).parquet)
 
 
+def is_keyed_table(spark: SparkSession, path: str) -> bool:
+    return any(map(_VERSION.match, Folder(spark, path).names()))
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A batch name that depends on the content of `rows` and not on their order."""
     nulls = (F.isnull(column) for column in rows.columns)

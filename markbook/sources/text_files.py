@@ -4,15 +4,15 @@ Spark's own text sink chooses file names itself, so this goes through Arrow's fi
 mount, `hdfs://`, `s3://` or `gs://`.
 """
 
-import os
 import uuid
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from markbook.sources.folders import Folder
+
 
 def write_text_files(rows: DataFrame, folder: str, path: str, text: str) -> DataFrame:
     """Pass `rows` through, writing the column `text` to the relative `path` under `folder` on the way.
@@ -20,12 +20,13 @@ def write_text_files(rows: DataFrame, folder: str, path: str, text: str) -> Data
     Nothing is written until the result is used. A file appears whole or not at all, and takes the place
     of an earlier one, so a retried task or a second run does no harm.
     """
-    location = urlsplit(folder)
-    is_mounted = location.scheme in ("", "file")
-    root = os.path.abspath(folder.removeprefix("file:")) if is_mounted else folder.replace("s3a://", "s3://", 1)
+    root = Folder(rows.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = (fs.LocalFileSystem(), root) if is_mounted else fs.FileSystem.from_uri(root)
+        if root.startswith("file:"):
+            system, base = fs.LocalFileSystem(), root.removeprefix("file:")
+        else:
+            system, base = fs.FileSystem.from_uri(root)
         system.create_dir(base)
         for batch in batches:
             for name, content in zip(batch[path].to_pylist(), batch[text].to_pylist()):

@@ -65,7 +65,8 @@ def later_completions(first: DataFrame, quotes: DataFrame, holdings: DataFrame)
     """The completions after the `first` ones, as when a whole day is sent again. Only these need every quote."""
     again = first.where("completes_again").selectExpr(*INVESTOR_DAY, "required_count", "seq as emptied_seq")
     wanted = holdings.select("investor_id", "ticker").distinct().join(again, "investor_id")
-    arrivals = salted_join(quotes.select(*TICKER_DAY, "seq"), wanted, TICKER_DAY).where("seq > emptied_seq")
+    arrivals = salted_join(quotes.select(*TICKER_DAY, "seq"), wanted, TICKER_DAY, like=quotes)
+    arrivals = arrivals.where("seq > emptied_seq")
     # With a single required ticker every quote completes the date, so its quotes needn't stay together.
     apart = F.expr("if(required_count = 1, seq, 0)")
     return (
@@ -83,17 +84,21 @@ def overtaken_prices(completions: DataFrame, fresh: DataFrame, holdings: DataFra
     return overtaken.select(*COMPLETION, "ticker", "price")
 
 
-def values_at(completions: DataFrame, overtaken: DataFrame, history: DataFrame, holdings: DataFrame) -> DataFrame:
+def values_at(
+    completions: DataFrame, overtaken: DataFrame, quotes: DataFrame, known: DataFrame, holdings: DataFrame
+) -> DataFrame:
     """Each portfolio's `total_value` at each completion of its investor, from the prices of that moment.
 
-    That is its value at the latest prices in `history`, the known and the new quotes together, set
-    right for the few `overtaken` ones. Only those are looked up in arrival order.
+    That is its value at the latest prices, set right for the few `overtaken` ones. Only those are
+    looked up in arrival order.
     """
+    history = quotes.unionByName(known, allowMissingColumns=True).select(*TICKER_DAY, "seq", "price")
     released = completions.groupBy("investor_id", month_start("trade_date"))
     released = released.agg(day_masks.mask_of("trade_date").alias("complete_days"))
     latest = daily_values(history, holdings, released, value_type=TOTAL)
     moment = [*TICKER_DAY, "seq"]
-    differences = overtaken.join(_prices_at(overtaken.select(*moment).distinct(), history), moment)
+    requotes = salted_join(history, overtaken.select(*TICKER_DAY).distinct(), TICKER_DAY, like=quotes)
+    differences = overtaken.join(_prices_at(overtaken.select(*moment).distinct(), requotes), moment)
     adjustments = (
         fan_out(holdings, differences.where("price_then != price"), ["investor_id", "ticker"], holdings)
         .groupBy(*PORTFOLIO, "seq")
@@ -128,10 +133,10 @@ def _last_completions(completions: DataFrame) -> DataFrame:
 
 def _prices_at(moments: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add `price_then` to `(ticker, trade_date, seq)` moments: the price of the last quote up to that `seq`."""
-    relevant = quotes.join(moments.select(*TICKER_DAY).distinct(), TICKER_DAY, "left_semi")
     # A quote counts from its own `seq` on, so it is placed just before it.
-    events = relevant.selectExpr(*TICKER_DAY, "struct(seq, price) as quote", "seq - 1 as seq")
-    events = with_earlier_max(events.unionByName(moments, True), TICKER_DAY, F.col("quote"), "last_quote")
+    events = quotes.selectExpr(*TICKER_DAY, "struct(seq, price) as quote", "seq - 1 as seq")
+    events = events.unionByName(moments, allowMissingColumns=True)
+    events = with_earlier_max(events, TICKER_DAY, F.col("quote"), "last_quote")
     return events.where("quote is null").selectExpr(*TICKER_DAY, "seq", "last_quote.price as price_then")
 
 

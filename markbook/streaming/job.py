@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from markbook.jobs.concurrency import together
 from markbook.jobs.quarantine import Quarantine
 from markbook.operators.skew import spread
 from markbook.sources.feeds import Source
@@ -141,16 +142,20 @@ class FeedJob(StreamJob):
 
     def write_batch(self, rows: DataFrame, name: str) -> None:
         checked = self.check(spread(rows))
-        if self.needs_order:
-            checked = self._check_order(checked, rows, name)
+        if not self.needs_order:
+            self._screen_and_process(checked, name)
+            return
+        reached = self.progress.read(without=name).select("seq")
+        if self.progress.exists(without=name):
+            out_of_order = F.when(F.col("seq") <= reached.first()[0], "out_of_order")
+            checked = checked.withColumn("reason", F.coalesce("reason", out_of_order))
+        newest = rows.select("seq").union(reached).selectExpr("0 as feed", "max(seq) as seq")
+        together(
+            self.spark,
+            lambda: self._screen_and_process(checked, name),
+            lambda: self.progress.upsert(newest, name),
+        )
+
+    def _screen_and_process(self, checked: DataFrame, name: str) -> None:
         with self.quarantine.screen(checked, name) as usable:
             self.process(Batch(usable, name))
-
-    def _check_order(self, checked: DataFrame, messages: DataFrame, name: str) -> DataFrame:
-        reached = self.progress.read(without=name).select("seq")
-        newest = messages.select("seq").unionByName(reached).agg(F.max("seq").alias("seq"))
-        self.progress.upsert(newest.withColumn("feed", F.lit(0)), name)
-        if not self.progress.exists(without=name):
-            return checked
-        out_of_order = F.when(F.col("seq") <= reached.first()[0], "out_of_order")
-        return checked.withColumn("reason", F.coalesce("reason", out_of_order))

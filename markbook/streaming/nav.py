@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.calendar import month_start
 from markbook.functions.money import AMOUNT, NAV_MEASURE
+from markbook.jobs.concurrency import together
 from markbook.jobs.nav import NavStore, NavTable
 from markbook.operators import statistics
 from markbook.operators.messages import decode_valuations
@@ -114,8 +115,11 @@ class DrawdownAlerts(FeedJob):
                 *(F.max(name).alias(name) for name in ("seq", "as_of", "total_value")),
                 F.max(F.coalesce("peak_value", "alerted_peak")).alias("alerted_peak"),
             )
-            self.alerts.append(alerts, batch.name)
-            self.peaks.upsert(peaks, batch.name)
+            together(
+                self.spark,
+                lambda: self.alerts.append(alerts, batch.name),
+                lambda: self.peaks.upsert(peaks, batch.name),
+            )
 
     def result(self) -> DataFrame:
         return self.alerts.read()

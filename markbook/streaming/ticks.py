@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.money import AMOUNT, daily_changes
+from markbook.jobs.concurrency import together
 from markbook.operators.completeness import deliver
 from markbook.operators.messages import decode_ticks
 from markbook.operators.sequences import latest_per_key, with_earlier_max, with_previous
@@ -48,8 +49,11 @@ class TickDedup(TickJob):
     def process(self, batch: Batch) -> None:
         quotes = new_and_stored(batch.rows, batch.before_on_its_dates(self.prices))
         quotes = with_previous(quotes, TICKER_DAY, ["price"])
-        self.kept.append(quotes.where("is_new and not price <=> previous.price"), batch.name)
-        self.prices.upsert(latest_per_key(batch.rows, TICKER_DAY), batch.name)
+        together(
+            self.spark,
+            lambda: self.kept.append(quotes.where("is_new and not price <=> previous.price"), batch.name),
+            lambda: self.prices.upsert(latest_per_key(batch.rows, TICKER_DAY), batch.name),
+        )
 
     def result(self) -> DataFrame:
         return self.kept.read()
@@ -73,8 +77,11 @@ class LateTicks(TickJob):
             .withColumn("days_late", F.datediff("newest_date", "trade_date"))
         )
         newest = quotes.groupBy("ticker").agg(F.max("seq").alias("seq"), F.max("trade_date").alias("trade_date"))
-        self.late.append(late, batch.name)
-        self.newest.upsert(newest, batch.name)
+        together(
+            self.spark,
+            lambda: self.late.append(late, batch.name),
+            lambda: self.newest.upsert(newest, batch.name),
+        )
 
     def result(self) -> DataFrame:
         return self.late.read()
@@ -154,14 +161,20 @@ class CrossExchangeSpreads(TickJob):
 
     def process(self, batch: Batch) -> None:
         quotes = new_and_stored(batch.rows, batch.before_on_its_dates(self.quotes))
-        listed_twice = quotes.groupBy("ticker").agg(F.count_distinct("exchange_id").alias("senders"))
-        with cached(salted_join(quotes, listed_twice.where("senders > 1"), ["ticker"])) as candidates:
-            self.spreads.append(self._pairs(candidates), batch.name)
-        self.quotes.upsert(batch.rows.where("exchange_id is not null"), batch.name)
+        together(
+            self.spark,
+            lambda: self._add_pairs(quotes, batch.name),
+            lambda: self.quotes.upsert(batch.rows.where("exchange_id is not null"), batch.name),
+        )
 
     def result(self) -> DataFrame:
         return self.spreads.read()
 
+    def _add_pairs(self, quotes: DataFrame, batch_name: str) -> None:
+        senders = quotes.groupBy("ticker").agg(F.count_distinct("exchange_id").alias("senders"))
+        with cached(salted_join(quotes, senders.where("senders > 1"), ["ticker"])) as candidates:
+            self.spreads.append(self._pairs(candidates), batch_name)
+
     def _pairs(self, quotes: DataFrame) -> DataFrame:
         """The pairs with a new quote. Partners lie in its own time slot or in one of the two beside it."""
         slotted = quotes.selectExpr(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.money import AMOUNT, daily_changes
+from markbook.jobs.concurrency import together
 from markbook.operators.completeness import INVESTOR_MONTH, complete_days, deliver, priced_days
 from markbook.operators.messages import VALUATION_FIELDS, encode_valuations, read_published
 from markbook.operators.sequences import latest_per_key, with_previous
@@ -62,16 +63,19 @@ class LiveValuation(OpenDates):
     def process(self, batch: Batch) -> None:
         super().process(batch)
         completions, fresh = (table.read_batch(batch.name) for table in (self.completions, self.prices))
-        history = new_and_stored(batch.rows, batch.before_on_its_dates(self.prices))
+        known = batch.before_on_its_dates(self.prices)
         with (
             cached(buffers.overtaken_prices(completions, fresh, self.holdings)) as overtaken,
-            cached(buffers.values_at(completions, overtaken, history, self.holdings)) as values,
+            cached(buffers.values_at(completions, overtaken, batch.rows, known, self.holdings)) as values,
         ):
             series = new_and_stored(values, batch.before(self.last_values))
             changes = daily_changes(F.col("total_value"), F.expr("if(previous is null, 0, previous.total_value)"))
             valuations = with_previous(series, PORTFOLIO, ["total_value"]).where("is_new").withColumns(changes)
-            self.destination.publish(encode_valuations(valuations), batch.name)
-            self.last_values.upsert(latest_per_key(values, PORTFOLIO), batch.name)
+            together(
+                self.spark,
+                lambda: self.destination.publish(encode_valuations(valuations), batch.name),
+                lambda: self.last_values.upsert(latest_per_key(values, PORTFOLIO), batch.name),
+            )
 
     def result(self) -> DataFrame:
         """The valuations as the destination's consumers see them."""
@@ -112,8 +116,11 @@ class MultiFeedValuation(TickJob):
                 .selectExpr(*INVESTOR_MONTH, "complete_days & touched_days as complete_days")
                 .where("complete_days != 0")
             )
-            self.values.upsert(daily_values(ranked, self.holdings, due), batch.name)
-            self.offers.upsert(offers.where("is_new"), batch.name)
+            together(
+                self.spark,
+                lambda: self.values.upsert(daily_values(ranked, self.holdings, due), batch.name),
+                lambda: self.offers.upsert(offers.where("is_new"), batch.name),
+            )
 
     def result(self) -> DataFrame:
         """The values, with changes by date, since there is no one order in which they were made."""

@@ -30,6 +30,21 @@ def test_from_quotes_to_a_report(run, tmp_path):
     assert "(2024-2024) Statistics:\n   Average NAV per Share: 24.00" in report
 
 
+def test_batch_commands_and_queries_on_the_tables_they_maintain(spark, run, tmp_path):
+    updates = [(1, "investor", "I", None, "Name", "Oslo", None), (2, "portfolio", None, "P", "Fund", None, True)]
+    write_table(tmp_path, "registry_updates", [*updates, (3, "ownership", "I", "P", None, None, None)])
+    write_table(tmp_path, "nav_history", [("I", "P", "2023-12-29", 14, 0, 0), ("I", "P", "2024-01-02", 1, 0, 0)])
+    nav = "--nav-table @db/nav_history.parquet"
+    run("load-registry --registry-updates @registry_updates.parquet --registry @db")
+    run(f"import-nav --nav-history @nav_history.parquet {nav}")
+    run("publish-valuations --ticks @ticks.parquet --holdings @holdings.parquet --destination @values")
+    run(f"load-backlog --source @values --portfolio-shares @portfolio_shares.parquet {nav} --quarantine @bad")
+    run(f"report {nav} --investor-portfolios @db/investor_portfolios --reports @out")
+    run("query --name nav_mean_stddev --tables @db --output @levels")
+    assert plain(spark.read.parquet(str(tmp_path / "levels")), "nav_days", "mean_nav") == [(4, 20.0)]
+    assert "Average NAV per Share: 20.00" in (tmp_path / "out/I_P_stats.txt").read_text()
+
+
 def test_watching_a_feed(spark, run, tmp_path):
     run("publish-ticks --ticks @ticks.parquet --destination @ticks")
     run("watch --job price-board --source @ticks --state @board --output @result")
