@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.calendar import HOLIDAYS, Holidays, trading_days_between
+from markbook.functions.calendar import HOLIDAYS, Holidays, is_trading_day, trading_days_between
 from markbook.functions.money import PRICE, from_cents, percent_change, to_cents
 from markbook.operators.positions import by_ticker
 from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY
@@ -50,6 +50,62 @@ def price_spikes(closes: DataFrame, lookback: int = 21, tolerance: Decimal = Dec
     )
 
 
+def frozen_prices(closes: DataFrame, min_closes: int = 3) -> DataFrame:
+    """The runs of at least `min_closes` successive closes of a ticker that all have the same price."""
+    by_date = Window.partitionBy("ticker").orderBy("trade_date")
+    return (
+        closes.withColumn("moved", F.col("price") != F.lag("price").over(by_date))
+        .withColumn("run", F.count_if("moved").over(by_date))
+        .groupBy("ticker", "run", "price")
+        .agg(
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+            F.count("*").alias("close_count"),
+        )
+        .where(F.col("close_count") >= min_closes)
+        .select("ticker", "first_date", "last_date", "close_count", "price")
+    )
+
+
+def unlisted_tickers(ticks: DataFrame, holdings: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The quoted or held tickers that no exchange lists, with their numbers of rows.
+
+    `likely_ticker` is the listed one that differs only in case and padding, if there is exactly one.
+    """
+    spelling = F.upper(F.trim("ticker")).alias("spelling")
+    listed = instruments.groupBy(spelling).agg(F.expr("if(count(*) = 1, min(ticker), null) as likely_ticker"))
+    return (
+        ticks.selectExpr("ticker", "true as is_quote")
+        .union(holdings.selectExpr("ticker", "false"))
+        .where("ticker is not null")
+        .groupBy("ticker")
+        .agg(F.expr("count_if(is_quote) as quote_rows"), F.expr("count_if(not is_quote) as position_count"))
+        .join(instruments, "ticker", "left_anti")
+        .select("*", spelling)
+        .join(listed, "spelling", "left")
+        .drop("spelling")
+    )
+
+
+def lagging_portfolios(
+    nav: DataFrame, portfolios: DataFrame, holdings: DataFrame, holidays: Holidays = HOLIDAYS
+) -> DataFrame:
+    """Those of `portfolios` whose history is empty or stops short of the newest trading day in `nav`.
+
+    Their reports are missing or out of date. One without positions can't be expected to catch up.
+    """
+    newest = nav.where(is_trading_day("as_of", holidays)).agg(F.max("as_of")).scalar()
+    last_dates = nav.groupBy(*PORTFOLIO).agg(F.max("as_of").alias("last_date"))
+    sizes = holdings.groupBy(*PORTFOLIO).count()
+    return (
+        portfolios.join(last_dates, PORTFOLIO, "left")
+        .withColumn("days_behind", F.datediff(newest, "last_date"))
+        .where("last_date is null or days_behind > 0")
+        .join(sizes, PORTFOLIO, "left")
+        .select(*PORTFOLIO, "last_date", "days_behind", F.zeroifnull("count").alias("position_count"))
+    )
+
+
 def history_gaps(nav: DataFrame, holidays: Holidays = HOLIDAYS) -> DataFrame:
     """The runs of trading days that are missing between two consecutive rows of a portfolio."""
     previous = F.lag("as_of").over(Window.partitionBy(*PORTFOLIO).orderBy("as_of"))

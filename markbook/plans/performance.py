@@ -13,6 +13,11 @@ def nav_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.history_gaps(read_table(spark, folder, "nav_history"))
 
 
+def lagging_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    """The registered portfolios that would get no report, or one from a history that has stopped."""
+    return quality.lagging_portfolios(*read_tables(spark, folder, "nav_history", "investor_portfolios", "holdings"))
+
+
 def nav_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored percent changes that disagree with the NAV series, as after a sender's restart or a lost row."""
     return quality.inconsistent_changes(read_table(spark, folder, "nav_history"))

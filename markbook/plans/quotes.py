@@ -46,6 +46,16 @@ def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.price_spikes(read_closes(spark, folder))
 
 
+def frozen_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more equal closes, as when a feed keeps repeating a price that it no longer updates."""
+    return quality.frozen_prices(read_closes(spark, folder))
+
+
+def unlisted_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Quoted or held tickers that no exchange lists, each with the listed one that it probably misspells."""
+    return quality.unlisted_tickers(*read_tables(spark, folder, "ticks", "holdings", "instruments"))
+
+
 def monthly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Open, high, low and close per ticker and month."""
     return market.monthly_bars(read_table(spark, folder, "ticks"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from markbook.schemas import NAV_HISTORY, PORTFOLIO
+from markbook.schemas import NAV_HISTORY, PORTFOLIO, PORTFOLIO_DAY
 from markbook.sources.folders import Folder
 from markbook.sources.scratch import checkpoint, is_local
 
@@ -26,12 +26,11 @@ PORTFOLIO_TABLE_COLUMNS = {
 class NavDatabase:
     """One table for all portfolios. `options` are those of Spark's JDBC source: `url`, `user` and so on.
 
-    Databases differ in whether case and trailing spaces tell two ids apart, so rows are matched on a
-    `digest` of the ids. `shard`, another hash of them, gives any number of `connections` even slices.
+    Each row has a `digest`, a 62-bit hash of its ids. Ranges of it give any number of `connections` even
+    slices, and it tells apart ids that a database takes for equal, such as those that differ only in
+    case or trailing spaces.
     """
 
-    SHARDS = 1024
-
     def __init__(
         self, spark: SparkSession, options: Mapping[str, str], table: str = "nav_history", connections: int = 8
     ):
@@ -42,8 +41,8 @@ class NavDatabase:
 
     def history(self) -> DataFrame:
         """The stored rows. Filters and column choices are pushed to the database."""
-        slices = {"lowerBound": 0, "upperBound": self.SHARDS, "numPartitions": self.connections}
-        return _as_nav_history(self._load(self.table, partitionColumn="shard", **slices))
+        slices = {"lowerBound": 0, "upperBound": 2**62, "numPartitions": self.connections}
+        return _as_nav_history(self._load(self.table, partitionColumn="digest", **slices))
 
     def start_from(self, history: DataFrame) -> "NavDatabase":
         """Make `history` the table's content. A table that exists is emptied, and keeps its definition."""
@@ -58,8 +57,11 @@ class NavDatabase:
         staging, rows = f"{self.table}_staging", _as_nav_history(latest, "seq")
         self._write(self.table, rows.limit(0), "append")
         self._fill(staging, rows)
-        seq, columns = self._quoted("seq"), ", ".join(map(self._quoted, [*rows.columns, "digest", "shard"]))
-        same_key = " and ".join(f"{staging}.{name} = {self.table}.{name}" for name in self._key())
+        for table in (self.table, staging):
+            self._index_key(table)
+        seq, columns = self._quoted("seq"), ", ".join(map(self._quoted, [*rows.columns, "digest"]))
+        key = map(self._quoted, ["digest", *PORTFOLIO_DAY])
+        same_key = " and ".join(f"{staging}.{name} = {self.table}.{name}" for name in key)
         is_outdated = f"({self.table}.{seq} is null or {self.table}.{seq} <= {staging}.{seq})"
         self._execute(
             f"delete from {self.table} where exists (select 1 from {staging} where {same_key} and {is_outdated})",
@@ -67,10 +69,6 @@ class NavDatabase:
             f" where not exists (select 1 from {self.table} where {same_key})",
         )
 
-    def create_index(self) -> None:
-        """Index the key, once, after the first load. Without it each merge scans the whole table."""
-        self._execute(f"create index {self.table}_key on {self.table} ({', '.join(self._key())})")
-
     def read_portfolio_tables(self, portfolios: Iterable[tuple[str, str]]) -> DataFrame:
         """The histories of some portfolios from the older layout, each row tagged with its portfolio."""
         return reduce(DataFrame.unionByName, (self._portfolio_table(*ids) for ids in portfolios))
@@ -93,13 +91,21 @@ class NavDatabase:
         raise OSError(f"{table} doesn't hold the rows that were written: is another job writing there?")
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        hashes = {"digest": F.md5(F.to_json(F.array(*PORTFOLIO))), "shard": F.pmod(F.hash(*PORTFOLIO), self.SHARDS)}
-        types = "investor_id varchar(4000), portfolio_id varchar(4000), digest char(32)"
-        writer = rows.withColumns(hashes).write.format("jdbc").mode(mode)
+        digest = F.shiftrightunsigned(F.xxhash64(*PORTFOLIO), 2)
+        types = "investor_id varchar(4000), portfolio_id varchar(4000)"
+        writer = rows.withColumn("digest", digest).write.format("jdbc").mode(mode)
         writer.options(truncate=True, createTableColumnTypes=types).options(**self.options).save(dbtable=table)
 
-    def _key(self) -> list[str]:
-        return [self._quoted("digest"), self._quoted("as_of")]
+    def _index_key(self, table: str) -> None:
+        """Index the key unless that was done. Without it, a database may compare every two rows of a merge."""
+        name, found = f"{table}_key", set()
+        with closing(_connect(self.spark, self.options)) as connection:
+            for spelling in {table, table.upper(), table.lower()}:
+                indexes = connection.getMetaData().getIndexInfo(connection.getCatalog(), None, spelling, False, True)
+                while indexes.next():
+                    found.add(str(indexes.getString("INDEX_NAME")).lower())
+        if name.lower() not in found:
+            self._execute(f"create index {name} on {table} ({self._quoted('digest')}, {self._quoted('as_of')})")
 
     def _quoted(self, column: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])

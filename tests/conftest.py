@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "2",
+            "spark.default.parallelism": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,5 +1,7 @@
 """NAV history in an embedded database."""
 
+import time
+
 import pytest
 
 from markbook.schemas import NAV_HISTORY
@@ -35,6 +37,15 @@ def test_merge_matches_ids_exactly_and_keeps_the_highest_seq(spark, options):
         ]
 
 
+def test_large_merges_do_not_compare_every_two_rows(spark, options):
+    store, started = NavDatabase(spark, options, "large", connections=2), time.monotonic()
+    for first in (0, 15_000):
+        rows = spark.range(first, first + 30_000).selectExpr("'I'", "id", f"'{DAY}'", "1", "1", "1", f"{first}L")
+        store.merge(rows.toDF(*frame(UPDATES, []).columns))
+    assert store.history().count() == 45_000
+    assert time.monotonic() - started < 120
+
+
 def test_rows_that_a_repeated_task_inserted_twice_are_noticed(spark, options, monkeypatch):
     write, repeats = NavDatabase._write, iter([True])
 
