@@ -140,7 +140,8 @@ def open_feed(spark: SparkSession, address: str) -> Feed:
     location, _, query = address.partition("?")
     options = dict(parse_qsl(query))
     if location.startswith("kafka://"):
-        return KafkaFeed(spark, *location.removeprefix("kafka://").split("/", 1), options)
+        by_offset = options.pop("seq", None) == "offset"
+        return KafkaFeed(spark, *location.removeprefix("kafka://").split("/", 1), options, by_offset)
     return FolderFeed(spark, location, options)
 
 

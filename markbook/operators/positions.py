@@ -1,6 +1,6 @@
 """Joining positions to daily figures of their tickers.
 
-Positions times dates is the largest intermediate result in the library, so it is never shuffled. A
+Positions times dates is the largest intermediate result in the library, so it is not shuffled here. A
 ticker's days travel packed into one row per month, and are unpacked only in the task that sums them.
 """
 

@@ -59,29 +59,39 @@ class FolderFeed:
 
 
 class KafkaFeed:
-    """A Kafka topic. Needs the `spark-sql-kafka` connector on the class path.
+    """A Kafka topic. Needs the `spark-sql-kafka` connector on the class path, which gets the `options`.
 
-    Publishing is at least once. A repeated message has the same `seq`, so the NAV loader is not
-    affected. `options` go to the connector, for example `maxOffsetsPerTrigger` or security settings.
+    Publishing is at least once. `seq` travels in a header, so a repeated message has the same one and
+    doesn't affect the NAV loader. With `by_offset`, the offset is taken instead. That is the arrival
+    order of a topic with one partition, and suits a consumer that runs beside several producers.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        topic: str,
+        options: Mapping[str, str] | None = None,
+        by_offset: bool = False,
+    ):
         self.spark = spark
         self.topic = topic
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self.by_offset = by_offset
 
     @property
     def read_options(self) -> dict[str, str]:
         return {"subscribe": self.topic, "startingOffsets": "earliest", "includeHeaders": "true", **self.options}
 
     def read(self) -> DataFrame:
-        return from_kafka_records(self.spark.read.format("kafka").options(**self.read_options).load())
+        return from_kafka_records(self.spark.read.format("kafka").load(**self.read_options), self.by_offset)
 
     def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options).load())
+        return from_kafka_records(self.spark.readStream.format("kafka").load(**self.read_options), self.by_offset)
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        to_kafka_records(messages).write.format("kafka").options(topic=self.topic, **self.options).save()
+        records = to_kafka_records(messages.sortWithinPartitions("seq"))
+        records.write.format("kafka").options(topic=self.topic, **self.options).save()
 
 
 class MergedFeeds:
@@ -104,14 +114,14 @@ class MergedFeeds:
         return reduce(DataFrame.unionByName, tagged)
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def from_kafka_records(records: DataFrame, by_offset: bool = False) -> DataFrame:
     """Kafka records as messages. `seq` is the header of that name, or else the offset.
 
     Offsets order one partition only, so producers to a topic with several must set the header.
     """
     header = "cast(get(filter(headers, header -> header.key = 'seq'), 0).value as string)"
     return records.selectExpr(
-        f"coalesce(try_cast({header} as bigint), offset) as seq",
+        "offset as seq" if by_offset else f"coalesce(try_cast({header} as bigint), offset) as seq",
         "cast(value as string) as payload",
         "timestamp as sent_at",
     )

@@ -81,6 +81,11 @@ class KeyedTable(_Table):
         """The current rows, or the rows as they were before the batch named `without`."""
         return self._merge(*self._live_versions(without))
 
+    def read_unmerged(self) -> DataFrame:
+        """The current rows and those replaced since the last snapshot. Any filter on this reaches the scan."""
+        snapshot, changes = self._live_versions()
+        return self._scan(snapshot + changes, self.schema)
+
     def has_batch(self, batch: str) -> bool:
         return bool(self._versions_of(batch))
 

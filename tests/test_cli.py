@@ -61,6 +61,6 @@ def test_listing_and_running_queries(run, capsys):
 
 
 def test_kafka_addresses(spark):
-    feed = open_feed(spark, "kafka://a.invalid:9092,b.invalid:9092/ticks?maxOffsetsPerTrigger=5")
-    assert feed.topic == "ticks"
+    feed = open_feed(spark, "kafka://a.invalid:9092,b.invalid:9092/ticks?maxOffsetsPerTrigger=5&seq=offset")
+    assert feed.topic == "ticks" and feed.by_offset
     assert feed.options == {"kafka.bootstrap.servers": "a.invalid:9092,b.invalid:9092", "maxOffsetsPerTrigger": "5"}

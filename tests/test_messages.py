@@ -110,4 +110,5 @@ def test_kafka_records_carry_seq_in_a_header_and_fall_back_on_the_offset(spark):
     as_read = ["cast(value as binary) as value", "7L as offset", "current_timestamp() as timestamp"]
     records = sent.selectExpr(*as_read, "explode(array(headers, null)) as headers")
     assert plain(from_kafka_records(records), "seq", "payload") == [(7, "Ø"), (2**40, "Ø")]
+    assert plain(from_kafka_records(records, by_offset=True), "seq") == [(7,), (7,)]
     assert KafkaFeed(spark, "broker.invalid:9092", "ticks").read_options["startingOffsets"] == "earliest"

@@ -6,6 +6,7 @@ import pytest
 
 from markbook.jobs.nav import NavTable
 from markbook.schemas import HOLDINGS, PORTFOLIO_SHARES
+from markbook.sources.database import NavDatabase, embedded_options
 from markbook.sources.feeds import FolderFeed, MergedFeeds
 from markbook.streaming.monitors import FeedSessions
 from markbook.streaming.nav import DrawdownAlerts, NavLoader
@@ -67,6 +68,14 @@ def test_replay_into_the_nav_table_undoes_nothing(spark, tmp_path):
     ]
 
 
+def test_the_loader_can_write_to_a_database(spark, feed, tmp_path):
+    store = NavDatabase(spark, embedded_options(spark, str(tmp_path / "derby")), connections=2)
+    job = NavLoader(feed, frame(PORTFOLIO_SHARES, [("I", "P", 2)]), store, str(tmp_path / "job"))
+    for seq, value in enumerate([10, 12]):
+        send(tmp_path / "feed", [valuation_message(seq, "I", "P", D1, value)])
+        assert plain(job.run().result(), "as_of", "nav_per_share") == [(D1, f"{value / 2:.2f}")]
+
+
 def test_one_alert_per_peak(feed, tmp_path):
     job = DrawdownAlerts(feed, str(tmp_path / "job"))
     values = [(D2, 100), (D1, 10), (D2, 95.01), (D2, 95), (D2, 100), (D2, 90), (D3, 101), (D3, 90)]

@@ -28,6 +28,15 @@ def test_keyed_table_behaves_like_a_dict(spark, tmp_path, monkeypatch):
     assert len(table.superseded()) == 7
 
 
+def test_a_filter_on_the_key_reaches_every_scan(spark, tmp_path, capsys):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["id"])
+    for write in (table.replace, table.upsert, table.upsert):
+        write(frame(SCHEMA, [(1, "a")]))
+    table.read().where("id in (null, 1, 2)").explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) == 3 and all("In(id" in line for line in pushed)
+
+
 def test_a_batch_is_taken_once(spark, tmp_path):
     keyed, appended = KeyedTable(spark, tmp_path / "k", SCHEMA, ["id"]), AppendTable(spark, tmp_path / "a", SCHEMA)
     for text in ("first", "second"):
