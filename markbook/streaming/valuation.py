@@ -14,6 +14,7 @@ from markbook.sources.feeds import Feed, MergedFeeds, Source
 from markbook.sources.scratch import cached
 from markbook.streaming import buffers
 from markbook.streaming.job import Batch, new_and_stored
+from markbook.streaming.refills import later_completions
 from markbook.streaming.ticks import TickJob
 
 
@@ -36,7 +37,7 @@ class OpenDates(TickJob):
         self.prices.upsert(buffers.summarise_quotes(batch.rows, known), batch.name)
         fresh = self.prices.read_batch(batch.name)
         with cached(buffers.first_completions(fresh, known, earlier, self.holdings)) as first:
-            later = buffers.later_completions(first, batch.rows, self.holdings)
+            later = later_completions(first, batch.rows, self.holdings)
             self.completions.upsert(first.select(*buffers.COMPLETION).unionByName(later), batch.name)
 
     def open_dates(self) -> DataFrame:
