@@ -13,7 +13,7 @@ SETTINGS = {
     # Let Spark clear its own checkpoints, which a long stream would otherwise pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Quotes compress to a few bytes each, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
     # Every sort and aggregate clears a whole memory page before its first row, by default up to 64 MB.
     "spark.buffer.pageSize": "4m",
     # One micro-batch of live valuation has more generated classes than the default cache holds.

@@ -11,15 +11,19 @@ from markbook.analytics import estimates
 from markbook.analytics.clusters import AXES, cluster_points
 from markbook.analytics.forecast import forecast_volatility
 from markbook.analytics.risk import ewma_volatility
-from markbook.plans import performance
+from markbook.plans import performance, quotes
 from markbook.schemas import NAV_HISTORY, PORTFOLIO
 from markbook.sources.catalog import read_table
 from tests.support import frame, plain
 
 
-@pytest.fixture(scope="module")
-def history(sample_tables) -> pd.DataFrame:
-    rows = pd.read_parquet(f"{sample_tables}/nav_history.parquet")
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def read_history(folder: str) -> pd.DataFrame:
+    rows = pd.read_parquet(f"{folder}/nav_history.parquet")
     return rows.assign(
         change=rows["daily_change_pct"].astype(float),
         month=[day.replace(day=1) for day in rows["as_of"]],
@@ -39,8 +43,9 @@ def best_of_many_k_means(points: np.ndarray) -> float:
     return min(costs)
 
 
-def test_risk_clusters_are_settled_ordered_and_near_the_best(spark, sample_tables, history):
-    found = performance.portfolio_risk_clusters(spark, sample_tables).toPandas().set_index(PORTFOLIO).sort_index()
+def test_risk_clusters_are_settled_ordered_and_near_the_best(spark, tables):
+    history = read_history(tables)
+    found = performance.portfolio_risk_clusters(spark, tables).toPandas().set_index(PORTFOLIO).sort_index()
     expected = history.groupby(PORTFOLIO)["change"].agg(["count", "std", lambda changes: changes.abs().mean()])
     points = found[AXES].to_numpy()
     np.testing.assert_allclose(points, np.log1p(expected[expected["count"] >= 30].iloc[:, 1:]), atol=1e-12)
@@ -60,7 +65,8 @@ def test_as_many_clusters_as_distinct_points_allow(values, ids):
     assert [row[2] for row in plain(cluster_points(points))] == ids
 
 
-def test_forecast_beats_repeating_last_month(spark, sample_tables, history):
+def test_forecast_beats_repeating_last_month(spark, sample_tables):
+    history = read_history(sample_tables)
     found = performance.volatility_forecast(spark, sample_tables).toPandas()
     months = history.groupby([*PORTFOLIO, "month"])["change"].agg(["count", "std"])
     months = months.query("count >= 10")["std"].to_dict()
@@ -95,9 +101,10 @@ def test_ewma_of_a_history_longer_than_its_scaling_could_take(decay):
     np.testing.assert_allclose([row[3] for row in plain(ewma_volatility(nav, decay))], expected, rtol=1e-10)
 
 
-def test_quantile_estimates_are_close_in_rank(spark, sample_tables, history):
+def test_quantile_estimates_are_close_in_rank(spark, tables):
+    history = read_history(tables)
     years = {year.year: np.sort(changes) for year, changes in history.dropna(subset="change").groupby("year")["change"]}
-    found = plain(performance.approx_change_quantiles(spark, sample_tables))
+    found = plain(performance.approx_change_quantiles(spark, tables))
     assert [row[:2] for row in found] == [(year, len(values)) for year, values in years.items()]
     for year, count, *values in found:
         for share, value in zip(estimates.QUANTILES.values(), values):
@@ -105,7 +112,31 @@ def test_quantile_estimates_are_close_in_rank(spark, sample_tables, history):
             assert np.abs(positions - share * count).min() <= 0.001 * count + 1
 
 
-def test_distinct_estimates_are_within_five_percent(spark):
+def test_active_portfolios_against_exact_counts(spark, tables):
+    history = read_history(tables)
+    found = {row[:2]: row[2:] for row in plain(performance.approx_active_portfolios(spark, tables))}
+    for grain in ("month", "year"):
+        for start, rows in history.groupby(grain):
+            row_count, *estimated = found.pop((grain, str(start)))
+            exact = [rows["investor_id"].nunique(), rows.groupby(PORTFOLIO).ngroups]
+            assert row_count == len(rows) and estimated == pytest.approx(exact, rel=0.05)
+    assert not found
+
+
+def test_busiest_tickers_against_exact_counts(spark, tables):
+    ticks = pd.read_parquet(f"{tables}/ticks.parquet").dropna(subset=["ticker", "trade_date"])
+    found = {row[:2]: row[2:] for row in plain(quotes.approx_busiest_tickers(spark, tables))}
+    for month, tickers in ticks.groupby([str(day.replace(day=1)) for day in ticks["trade_date"]])["ticker"]:
+        for ticker, count in tickers.value_counts().items():
+            if (reported := found.pop((month, ticker), None)) is None:
+                assert count < 0.01 * len(tickers)
+            else:
+                assert count >= 0.005 * len(tickers)
+                assert reported == (len(tickers), pytest.approx(count, abs=0.001 * len(tickers)))
+    assert not found
+
+
+def test_large_distinct_estimates_are_within_five_percent(spark):
     columns = ["string(id % 9000) as investor_id", "string(id % 27000) as portfolio_id"]
     nav = spark.range(81_000).selectExpr(*columns, "make_date(2024, 1 + id div 27000, 1) as as_of")
     found = plain(estimates.active_portfolios(nav))
