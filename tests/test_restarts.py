@@ -7,14 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from markbook.jobs.nav import NavTable
+from markbook.schemas import HOLDINGS
 from markbook.sources import tables
 from markbook.sources.catalog import read_table, read_tables
-from markbook.sources.feeds import FolderFeed
+from markbook.sources.feeds import FolderFeed, MergedFeeds
 from markbook.sources.folders import Folder
 from markbook.streaming import monitors, nav, ticks, valuation
 from markbook.streaming.job import StreamJob
 from markbook.streaming.network import run_network
-from tests.support import assert_matches_sql, send
+from tests.support import assert_matches_sql, frame, plain, send, tick_message
 
 # Per query: the job, its feed, its side inputs, and the table whose write is cut short.
 JOBS = {
@@ -98,6 +99,18 @@ def test_live_valuation_resumes(spark, awkward_tables, everything_crowded, tmp_p
     assert_matches_sql(job.quarantine.read(), "tick_rejects", awkward_tables)
 
 
+def test_multi_feed_valuation_resumes(spark, tmp_path):
+    holdings = frame(HOLDINGS, [("I", "P", "X", 1), ("I", "P", "Y", 2)])
+    feeds = MergedFeeds(spark, {name: FolderFeed(spark, tmp_path / name).create() for name in ("east", "west")})
+    job = valuation.MultiFeedValuation(feeds, holdings, str(tmp_path / "job"))
+    send(tmp_path / "east", [tick_message(1, "X", 10, "2024-10-01")])
+    for price, failing_table in enumerate(["values", "offers"], 1):
+        send(tmp_path / "west", [tick_message(price, "Y", price, "2024-10-01")])
+        with failing(failing_table):
+            job.run()
+        assert plain(job.run().result(), "total_value") == [(f"{10 + 2 * price}.00",)]
+
+
 def test_nav_loader_resumes(spark, awkward_tables, tmp_path):
     shares, history = read_tables(spark, awkward_tables, "portfolio_shares", "nav_history")
     feed, table = FolderFeed(spark, tmp_path / "feed"), NavTable(spark, tmp_path / "nav").start_from(history)
