@@ -10,6 +10,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # A key gets one salt for this many rows. Each of them may meet hundreds of dates in a join.
 ROWS_PER_SALT = 1_000
@@ -48,11 +49,17 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if keys not in answers:
         salts = f"{salts_for('count', rows)} as salts"
         counts = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
-        found = counts.orderBy(F.desc("count")).limit(MAX_CROWDED_KEYS).selectExpr(*keys, salts).toArrow()
-        answers[keys] = F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+        answers[keys] = _as_literal(counts.orderBy(F.desc("count")).limit(MAX_CROWDED_KEYS).selectExpr(*keys, salts))
     return answers[keys]
 
 
+def _as_literal(rows: DataFrame) -> DataFrame | None:
+    """A few rows, computed once and ready to be broadcast, or None if there are none."""
+    found = [row[0] for row in rows.select(F.to_json(F.struct("*"))).collect()]
+    listed = F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(rows.schema))
+    return F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(F.inline(listed))) if found else None
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
