@@ -1,19 +1,22 @@
 """Looking back and ahead in arrival order, for keys that may have any number of messages.
 
-A window over the key would sort all of its rows in one task. So a crowded key is cut into stretches of
-`seq` values. Each is handled on its own, and only one summary row per stretch meets the key's other
-stretches. Keys must not be null. The rows are read up to three times, so they should be cached or stored.
+A window over the key would sort all of its rows in one task. So a crowded key is cut into stretches at
+the quantiles of its own `seq`. Each is handled on its own, and only one summary row per stretch meets the
+key's other stretches. Keys must not be null. The rows are read several times, so they should be cached or stored.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from markbook.operators.skew import crowded_keys
+from markbook.functions.arrays import array_literal, rank_among
+from markbook.operators import skew
+from markbook.sources.scratch import checkpoint
 
-# A stretch spans 2 ** STRETCH_BITS values of `seq`, so it has at most that many messages.
-STRETCH_BITS = 20
+# The most stretches of one key. With the number of crowded keys, this bounds the cuts that are broadcast.
+MAX_STRETCHES = 1024
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -23,9 +26,25 @@ def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.max("seq").alias("seq"), *latest)
 
 
-def with_earlier_max(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add `name`: the largest `value` among the rows with the same `keys` and a lower `seq`."""
-    cut = _cut_crowded(rows, keys)
+def with_rank(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
+    """The rows, stored, with their `rank` from 1 in `order`, and their number. Only a count per task is collected."""
+    ordered = checkpoint(rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()))
+    # Such an id has the task's number above its 33 lowest bits, and the row's number within the task in them.
+    task, within = F.shiftright("rank", 33).cast("int"), F.col("rank") % 2**33
+    counts = dict(ordered.groupBy(task).count().collect())
+    firsts = list(accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=1))
+    return ordered.withColumn("rank", array_literal(firsts, "bigint")[task] + within), sum(counts.values())
+
+
+def with_earlier_max(
+    rows: DataFrame, keys: Sequence[str], value: Column, name: str, most_per_key: int | None = None
+) -> DataFrame:
+    """Add `name`: the largest `value` among the rows with the same `keys` and a lower `seq`.
+
+    A caller who knows that no key has more than `most_per_key` rows may save the keys from being counted.
+    """
+    uncrowded = most_per_key is not None and most_per_key <= skew.ROWS_PER_SALT
+    cut = None if uncrowded else cut_crowded(rows, keys)
     if cut is None:
         return rows.withColumn(name, F.max(value).over(_earlier(keys, "seq")))
     stretch = [*keys, "stretch"]
@@ -42,14 +61,16 @@ def with_earlier_max(rows: DataFrame, keys: Sequence[str], value: Column, name:
     )
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], most_per_key: int | None = None
+) -> DataFrame:
     """Add `previous`: a struct of `seq` and `columns` from the key's preceding row, null for its first."""
-    return with_earlier_max(rows, keys, F.struct("seq", *columns), "previous")
+    return with_earlier_max(rows, keys, F.struct("seq", *columns), "previous", most_per_key)
 
 
 def with_number_and_next(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `number`, which counts a key's rows from 1 by `seq`, and `next_seq`, null for its last row."""
-    cut = _cut_crowded(rows, keys)
+    cut = cut_crowded(rows, keys)
     if cut is None:
         return _numbered(rows, keys)
     stretch = [*keys, "stretch"]
@@ -67,6 +88,25 @@ def with_number_and_next(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _numbered(cut, stretch).join(around, stretch, "left").selectExpr(*rows.columns, *whole)
 
 
+def cut_crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The rows with their `stretch`, which is 0 unless the key `is_cut`; None if no key is crowded."""
+    crowded = skew.crowded_keys(rows, keys)
+    if crowded is None:
+        return None
+    shares = array_literal([number / MAX_STRETCHES for number in range(MAX_STRETCHES)], "double")
+    stretches = F.least("salts", F.lit(MAX_STRETCHES)).alias("stretches")
+    cuts = skew.as_literal(
+        rows.join(crowded, list(keys))
+        .groupBy(*keys, stretches)
+        .agg(F.percentile_approx("seq", shares).alias("quantiles"))
+        .selectExpr(*keys, f"transform(sequence(1, stretches - 1), n -> quantiles[n * {MAX_STRETCHES} div stretches])")
+        .toDF(*keys, "cuts")
+    )
+    is_cut = F.col("cuts").isNotNull()
+    stretch = F.when(is_cut, rank_among(F.col("cuts"), F.col("seq"), MAX_STRETCHES)).otherwise(0)
+    return rows.join(cuts, list(keys), "left").select(*rows.columns, is_cut.alias("is_cut"), stretch.alias("stretch"))
+
+
 def _numbered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     by_seq = Window.partitionBy(*keys).orderBy("seq")
     return rows.withColumns({"number": F.row_number().over(by_seq), "next_seq": F.lead("seq").over(by_seq)})
@@ -74,12 +114,3 @@ def _numbered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-
-
-def _cut_crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The rows with their `stretch`, which is 0 unless the key `is_cut`; None if no key is crowded."""
-    crowded = crowded_keys(rows, keys)
-    if crowded is None:
-        return None
-    stretch = f"if(is_cut, shiftright(seq, {STRETCH_BITS}), 0) as stretch"
-    return rows.join(crowded, list(keys), "left").selectExpr(*rows.columns, "salts is not null as is_cut", stretch)

@@ -2,7 +2,8 @@
 
 One ticker is re-quoted all day, a few are held by almost everybody, and one investor owns a large part
 of all portfolios. None of these helpers changes a result: they only decide where the work is done.
-They count keys when they are called, and fall back on the plain join if none is crowded.
+They count keys when they are called, and fall back on the plain join if none is crowded. A join with a side
+that Spark will broadcast shuffles nothing, so nothing is counted for it.
 """
 
 from collections.abc import Sequence
@@ -35,6 +36,12 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores, *rows.columns) if 2 * partitions <= cores else rows
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of `rows` is within the session's threshold for broadcast joins."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(plan.stats().sizeInBytes()) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def salts_for(count: str, rows: DataFrame) -> str:
     """SQL for the number of salts of a key with `count` rows. More than a few per task would gain nothing."""
     return f"cast(least(ceil({count} / {ROWS_PER_SALT}), {4 * shuffle_partitions(rows)}) as int)"
@@ -49,11 +56,11 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if keys not in answers:
         salts = f"{salts_for('count', rows)} as salts"
         counts = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
-        answers[keys] = _as_literal(counts.orderBy(F.desc("count")).limit(MAX_CROWDED_KEYS).selectExpr(*keys, salts))
+        answers[keys] = as_literal(counts.orderBy(F.desc("count")).limit(MAX_CROWDED_KEYS).selectExpr(*keys, salts))
     return answers[keys]
 
 
-def _as_literal(rows: DataFrame) -> DataFrame | None:
+def as_literal(rows: DataFrame) -> DataFrame | None:
     """A few rows, computed once and ready to be broadcast, or None if there are none."""
     found = [row[0] for row in rows.select(F.to_json(F.struct("*"))).collect()]
     listed = F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(rows.schema))
@@ -63,25 +70,24 @@ def _as_literal(rows: DataFrame) -> DataFrame | None:
 def salted_join(
     many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join in which one key may have a large share of the rows of `many`.
+    """An inner or left join in which one key, null included, may have a large share of the rows of `many`.
 
     The rows of a crowded key are dealt over several salts, and their partners in `few` are copied to
     each. The partners of other keys are not copied. `like` is a table with the same crowded keys as
-    `many` that is cheaper to count.
+    `many` that is cheaper to count; it may lack some of the columns `on`.
     """
-    many, few, on = _salted(many, few, on, crowded_keys(many if like is None else like, on))
-    return many.join(few, on, how).drop("salt")
+    like = many if like is None else like
+    crowded = None if fits_broadcast(few) else crowded_keys(like, [name for name in on if name in like.columns])
+    return _join_salted(many, few, on, how, crowded)
 
 
 def fan_out(many: DataFrame, few: DataFrame, on: Sequence[str], holdings: DataFrame) -> DataFrame:
     """A salted inner join that multiplies rows made from `holdings` by dates.
 
-    The first column of `on` is the ticker or the investor, and `holdings` show which are crowded. Spark
-    sizes tasks and broadcasts by their input, so left alone it would run such a join in too few tasks.
+    The first column of `on` is the ticker or the investor, and `holdings` show which are crowded.
     """
-    many, few, on = _salted(many, few, on, crowded_keys(holdings, on[:1]))
-    many, few = (side.repartition(shuffle_partitions(many), *on) for side in (many, few))
-    return many.hint("merge").join(few, on).drop("salt")
+    crowded = None if fits_broadcast(holdings) else crowded_keys(holdings, on[:1])
+    return _join_salted(many, few, on, "inner", crowded)
 
 
 def join_across(left: DataFrame, right: DataFrame, on: Sequence[str], party: str, differs: Column) -> DataFrame:
@@ -95,16 +101,16 @@ def join_across(left: DataFrame, right: DataFrame, on: Sequence[str], party: str
     return salted_join(right, addressed, [*on, party])
 
 
-def _salted(
-    many: DataFrame, few: DataFrame, on: Sequence[str], crowded: DataFrame | None
-) -> tuple[DataFrame, DataFrame, list[str]]:
+def _join_salted(many: DataFrame, few: DataFrame, on: Sequence[str], how: str, crowded: DataFrame | None) -> DataFrame:
     if crowded is None:
-        return many, few, list(on)
-    keys = crowded.columns[:-1]
+        return many.join(few, list(on), how)
+    # Unlike their fields, structs with nulls in them are equal.
+    key = F.struct(*crowded.columns[:-1])
+    crowded = crowded.select(key.alias("crowded_key"), "salts")
     dealt = F.coalesce(F.pmod(F.hash(*many.columns), F.col("salts")), F.lit(0))
     every = F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
     many, few = (
-        side.join(crowded, keys, "left").withColumn("salt", salt).drop("salts")
+        side.join(crowded, key == F.col("crowded_key"), "left").withColumn("salt", salt).drop(*crowded.columns)
         for side, salt in ((many, dealt), (few, every))
     )
-    return many, few, [*on, "salt"]
+    return many.join(few, [*on, "salt"], how).drop("salt")

@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -35,6 +36,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_noting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, bool]]:
+    """A checkpoint, and from the same pass whether any row meets each of the named `conditions`."""
+    seen = Observation()
+    kept = checkpoint(rows.observe(seen, *(F.expr(f"any({test}) as {name}") for name, test in conditions.items())))
+    return kept, {name: bool(found) for name, found in seen.get.items()}
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like a checkpoint, but as Parquet: Spark then knows the size, and filters skip what they rule out."""
+    path = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several uses. Their lineage stays, so lost partitions are computed again."""

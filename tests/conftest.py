@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from markbook.operators import sequences, skew
+from markbook.operators import skew
 from markbook.session import build_session
+from markbook.sources.scratch import shared_folder
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -21,11 +22,14 @@ def spark(tmp_path_factory):
         }
     )
     session.sparkContext.setLogLevel("ERROR")
+    shared_folder(session)
     return session
 
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -41,4 +45,4 @@ def everything_crowded(monkeypatch):
     """Make small tables take the paths that are meant for very frequent keys."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(skew, "MAX_CROWDED_KEYS", 5)
-    monkeypatch.setattr(sequences, "STRETCH_BITS", 6)
+    monkeypatch.setattr(skew, "fits_broadcast", lambda rows: False)
