@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -26,12 +26,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._as_path(self.child(name)))
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without those that Spark treats as hidden."""
-        if not self._fs.exists(self._root):
+    def names(self, inside: str = "") -> list[str]:
+        """The sorted names in the folder or in a subfolder, without those that Spark treats as hidden."""
+        listed = self._as_path(self.child(inside)) if inside else self._root
+        if not self._fs.exists(listed):
             return []
         # One call for all paths: a stream's folders have an entry for every batch.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._root))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(listed))
         lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         names = (line.rpartition("/")[2] for line in lines.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
@@ -39,8 +40,9 @@ class Folder:
     def size_of(self, name: str) -> int:
         return self._fs.getContentSummary(self._as_path(self.child(name))).getLength()
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._root)
+    def create(self, name: str = "") -> None:
+        """Make the folder or a subfolder. An empty subfolder serves as a marker that appears all at once."""
+        self._fs.mkdirs(self._as_path(self.child(name)))
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Have `write` fill a hidden folder, then rename that to `name`.
@@ -52,3 +54,19 @@ class Folder:
         write(staging)
         if self.has(name) or not self._fs.rename(self._as_path(staging), self._as_path(self.child(name))):
             raise OSError(f"could not publish {self.child(name)}: is another job writing there?")
+
+    def publish_first_free(self, names: Iterable[str], write: Callable[[str], None]) -> None:
+        """Like `publish`, for writers who compete: the folder gets the first of `names` that no other has taken."""
+        staging = own = f"_staging-{uuid.uuid4().hex}"
+        write(self.child(staging))
+        for name in names:
+            if self.has(name):
+                continue
+            if self._fs.rename(self._as_path(self.child(staging)), self._as_path(self.child(name))):
+                # A rename onto a folder that has just appeared moves into it, where it is still hidden.
+                staging = f"{name}/{own}"
+                if not self.has(staging):
+                    return
+            elif not self.has(name):
+                break
+        raise OSError(f"could not publish {self.child(staging)}")

@@ -7,7 +7,7 @@ table has one writer at a time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,12 +15,14 @@ from pyspark.sql.types import DateType, StructType
 
 from markbook.sources.folders import Folder
 
-# Changes are folded into a new snapshot when there are this many and they have reached this share of
-# the old snapshot's size, so the cost of compacting stays proportional to what was upserted.
+# After this many upserts, the changes are folded together. Only when they have reached this share of the
+# snapshot's size is that rewritten too, so the cost of tidying stays proportional to what was upserted.
 COMPACT_EVERY = 16
 COMPACT_SHARE = 0.25
 
-_VERSION = re.compile(r"\d{10}-(snapshot$|changes-)")
+_VERSION = re.compile(r"\d{10}-(snapshot$|changes-|folded-)")
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class _Table:
@@ -54,12 +56,38 @@ class AppendTable(_Table):
         return self._scan(self.folder.names(), self.schema)
 
 
+class Ledger(_Table):
+    """The `seq` and a `digest` of every message that was taken, which tell a replay from a late message.
+
+    Each batch's folder is named after its range of `seq`, so a batch of new messages opens no file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "seq bigint, digest bigint")
+
+    def add(self, messages: DataFrame, low: int, high: int, batch: str) -> None:
+        if not self.folder.has(name := f"{low}_{high}_{batch}"):
+            self.folder.publish(name, messages.select(*self.columns).write.parquet)
+
+    def between(self, low: int, high: int, without: str | None = None) -> DataFrame:
+        """The entries in a range of `seq`, but for those of the batch named `without`."""
+        names = [name for name, first, last in self._ranges(without) if first <= high and last >= low]
+        return self._scan(names, self.schema).where(F.col("seq").between(low, high))
+
+    def highest(self, without: str | None = None) -> int | None:
+        return max((last for _, _, last in self._ranges(without)), default=None)
+
+    def _ranges(self, without: str | None) -> list[tuple[str, int, int]]:
+        parts = ((name, *name.split("_", 2)) for name in self.folder.names())
+        return [(name, int(low), int(high)) for name, low, high, batch in parts if batch != without]
+
+
 class KeyedTable(_Table):
     """A table with one row per non-null `key`: a snapshot, and the upserts made since.
 
     An upsert writes only its own rows, so restating one old day doesn't rewrite a year of history.
     `partitions` optionally names expressions over the key. Their values become directories, which
-    `read_partition` reads alone.
+    `read_partitions` reads alone.
     """
 
     def __init__(
@@ -77,14 +105,12 @@ class KeyedTable(_Table):
     def exists(self, without: str | None = None) -> bool:
         return any(self._live_versions(without))
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the batch named `without`."""
-        return self._merge(*self._live_versions(without))
+    def read(self, without: str | None = None, only: Narrowing | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the batch named `without`.
 
-    def read_unmerged(self) -> DataFrame:
-        """The current rows and those replaced since the last snapshot. Any filter on this reaches the scan."""
-        snapshot, changes = self._live_versions()
-        return self._scan(snapshot + changes, self.schema)
+        `only` narrows each scan to the wanted keys, so that no other row is shuffled to merge versions.
+        """
+        return self._merge(*self._live_versions(without), only)
 
     def has_batch(self, batch: str) -> bool:
         return bool(self._versions_of(batch))
@@ -93,11 +119,17 @@ class KeyedTable(_Table):
         """The rows that the batch of this name wrote."""
         return self._scan(self._versions_of(batch), self.schema)
 
-    def read_partition(self, values: Sequence[str]) -> DataFrame:
-        """The current rows with these `values` of the partitions. No other partition is listed or opened."""
-        directory = "/".join(f"{name}={value}" for name, value in zip(self.partitions, values))
-        folders = ([f"{name}/{directory}" for name in names] for names in self._live_versions())
-        return self._merge(*([name for name in names if self.folder.has(name)] for names in folders))
+    def read_partitions(self, wanted: Iterable[Sequence], only: Narrowing | None = None) -> DataFrame:
+        """The current rows with any of the `wanted` values of the partitions. No other partition is opened."""
+        paths = {"/".join(f"{name}={value}" for name, value in zip(self.partitions, values)) for values in wanted}
+
+        def present(version: str) -> list[str]:
+            if len(self.partitions) == 1 and len(paths) > 1:
+                return [f"{version}/{path}" for path in self.folder.names(version) if path in paths]
+            return [f"{version}/{path}" for path in paths if self.folder.has(f"{version}/{path}")]
+
+        snapshot, changes = ([path for name in names for path in present(name)] for names in self._live_versions())
+        return self._merge(snapshot, changes, only)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole content of the table."""
@@ -107,18 +139,15 @@ class KeyedTable(_Table):
         """Add or replace `rows`, one per key, unless the table has `batch` already."""
         if batch and self.has_batch(batch):
             return
-        # Compacting comes first, so that no snapshot ever holds a batch that may still be retried.
-        if self._needs_compacting():
-            self.compact()
-        version = self._next_version()
-        name = f"{version:010d}-changes-{batch or 'unnamed'}"
-        self._write(name, rows.select(*self.columns, F.lit(version).alias("version")))
+        # Tidying comes first, so that it never takes in a batch that may still be retried.
+        self._tidy()
+        self._write_changes(f"changes-{batch or 'unnamed'}", rows)
 
     def compact(self) -> None:
         """Fold the upserts into a new snapshot, ordered by date so that a filter on it skips most files."""
         rows = self.read()
         order = sorted(self.key, key=lambda name: rows.schema[name].dataType != DateType())
-        self.replace(rows.orderBy(*order))
+        self.replace(rows if self.partitions else rows.orderBy(*order))
 
     def superseded(self) -> list[str]:
         """The paths that new readers no longer use. Removing them is left to a retention policy."""
@@ -126,12 +155,18 @@ class KeyedTable(_Table):
         return [self.folder.child(name) for name in self.folder.names() if name not in snapshot + changes]
 
     def _live_versions(self, without: str | None = None) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if there is one, and the changes after it."""
+        """The newest snapshot, if there is one, and the changes after it that no later fold has taken in."""
         names = [name for name in self.folder.names() if not name.endswith(f"-changes-{without}")]
         if not all(map(_VERSION.match, names)):
             raise ValueError(f"{self.folder.path} holds other files than those of a keyed table")
-        snapshot = [name for name in names if name[10:] == "-snapshot"][-1:]
-        return snapshot, [name for name in names if name > max(snapshot, default="")]
+        changes, newest_left = [], max(names, default="")[:10]
+        for name in reversed(names):
+            if name[10:] == "-snapshot":
+                return [name], changes
+            if name[:10] <= newest_left:
+                changes.insert(0, name)
+                newest_left = name[-10:] if name[10:].startswith("-folded-") else newest_left
+        return [], changes
 
     def _versions_of(self, batch: str) -> list[str]:
         return [name for name in self.folder.names() if name.endswith(f"-changes-{batch}")]
@@ -140,30 +175,44 @@ class KeyedTable(_Table):
         snapshot, changes = self._live_versions()
         return max((int(name[:10]) for name in snapshot + changes), default=0) + 1
 
-    def _needs_compacting(self) -> bool:
+    def _tidy(self) -> None:
+        """Fold the latest upserts, and the earlier folds that are not much larger: their number stays logarithmic."""
         snapshot, changes = self._live_versions()
-        if not changes or len(changes) % COMPACT_EVERY:
-            return False
-        old, new = (sum(map(self.folder.size_of, names)) for names in (snapshot, changes))
-        return new >= COMPACT_SHARE * old
+        first = sum(name[10:].startswith("-folded-") for name in changes)
+        if len(changes) - first < COMPACT_EVERY:
+            return
+        sizes = [self.folder.size_of(name) for name in changes]
+        if sum(sizes) >= COMPACT_SHARE * sum(map(self.folder.size_of, snapshot)):
+            self.compact()
+            return
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        self._write_changes(f"folded-after-{[*snapshot, *changes][first][:10]}", self._merge([], changes[first:]))
 
-    def _merge(self, snapshot: list[str], changes: list[str]) -> DataFrame:
+    def _merge(self, snapshot: list[str], changes: list[str], only: Narrowing | None = None) -> DataFrame:
+        only = only or (lambda rows: rows)
         if not changes:
-            return self._scan(snapshot, self.schema)
-        changed = self._scan(changes, f"{self.schema}, version int")
-        if len(changes) > 1:
+            return only(self._scan(snapshot, self.schema)).select(*self.columns)
+        changed = only(self._scan(changes, f"{self.schema}, version int"))
+        if len({name[:10] for name in changes}) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
             changed = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         changed = changed.select(*self.columns)
         if not snapshot:
             return changed
-        return changed.unionByName(self._scan(snapshot, self.schema).join(changed, self.key, "left_anti"))
+        return changed.unionByName(only(self._scan(snapshot, self.schema)).join(changed, self.key, "left_anti"))
+
+    def _write_changes(self, label: str, rows: DataFrame) -> None:
+        version = self._next_version()
+        self._write(f"{version:010d}-{label}", rows.select(*self.columns, F.lit(version).alias("version")))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows of a partitioned table, dealt out so that each directory is written by few tasks."""
+        return rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), next(iter(self.partitions)))
 
     def _write(self, name: str, rows: DataFrame) -> None:
         if self.partitions:
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            outermost = next(iter(self.partitions.values()))
-            rows = rows.repartition(tasks, outermost).withColumns(self.partitions)
+            rows = self._arranged(rows.withColumns(self.partitions))
         self.folder.publish(name, rows.write.partitionBy(*self.partitions).parquet)
 
 

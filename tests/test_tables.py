@@ -28,6 +28,20 @@ def test_keyed_table_behaves_like_a_dict(spark, tmp_path, monkeypatch):
     assert len(table.superseded()) == 7
 
 
+def test_small_upserts_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["id"]), {}
+    table.replace(spark.range(100_000).selectExpr("int(id)", "md5(string(id)) as text"))
+    table.upsert(spark.range(3_000).selectExpr("int(id)", "'new' || md5(string(id)) as text"))
+    for step in range(14):
+        table.upsert(frame(SCHEMA, [(step % 5, str(step))]), f"b{step}")
+        expected[step % 5] = str(step)
+        assert len(table.folder.names()) - len(table.superseded()) <= 5
+    assert sum("snapshot" in name for name in table.folder.names()) == 1
+    assert plain(table.read().where("id < 5")) == sorted(expected.items())
+    assert table.read().where("text like 'new%'").count() == 2_995 and table.read().count() == 100_000
+
+
 def test_a_filter_on_the_key_reaches_every_scan(spark, tmp_path, capsys):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["id"])
     for write in (table.replace, table.upsert, table.upsert):
