@@ -1,7 +1,8 @@
 """Portfolio valuation, NAV bookkeeping and reports on Spark.
 
-Input tables are Parquet files or folders. A FEED is a folder or kafka://servers/topic. A NAV table is a
-folder that these commands maintain, or jdbc:TABLE in the database that spark.markbook.jdbc.url names.
+Input tables are Parquet files or folders. A FEED is a folder or kafka://servers/topic; independent
+producers share a folder by publishing to FOLDER?producer=NAME. A NAV table is a folder that these commands
+maintain, or jdbc:TABLE in the database that spark.markbook.jdbc.url names.
 """
 
 import argparse
@@ -23,8 +24,9 @@ from markbook.schemas import INPUT_TABLES
 from markbook.session import build_session
 from markbook.sources.catalog import read_input
 from markbook.sources.database import NavDatabase, configured_options
-from markbook.sources.feeds import Feed, FolderFeed, KafkaFeed, MergedFeeds
+from markbook.sources.feeds import Feed, FolderFeed, KafkaFeed, MergedFeeds, SharedFeed, is_shared_feed
 from markbook.streaming import monitors, nav, ticks, valuation
+from markbook.streaming.handover import Handover
 from markbook.streaming.network import run_network
 
 # The streaming jobs that keep their result in their own folder, with the side inputs that each needs.
@@ -49,22 +51,45 @@ class Commands:
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
-    def publish_ticks(self, ticks: DataFrame, destination: Feed, holidays: Holidays = HOLIDAYS):
+    def publish_ticks(
+        self, ticks: DataFrame, destination: Feed, holidays: Holidays = HOLIDAYS, batch: str | None = None
+    ):
         """Send the trading-day quotes of a table to the tick feed."""
-        feed_jobs.publish_ticks(ticks, destination, holidays)
+        feed_jobs.publish_ticks(ticks, destination, holidays, batch)
 
-    def publish_valuations(self, ticks: DataFrame, holdings: DataFrame, destination: Feed):
+    def publish_valuations(self, ticks: DataFrame, holdings: DataFrame, destination: Feed, batch: str | None = None):
         """Value all portfolios from a table of quotes and send the valuations."""
-        feed_jobs.publish_valuations(ticks, holdings, destination)
+        feed_jobs.publish_valuations(ticks, holdings, destination, batch)
 
     def value(self, source: Feed, holdings: DataFrame, destination: Feed, state: str, every: str | None = None):
         """Follow the tick feed and send valuations as dates become fully priced."""
         valuation.LiveValuation(source, holdings, destination, state).run(every)
 
-    def value_feeds(self, feeds: list[str], holdings: DataFrame, state: str, every: str | None = None):
-        """Follow several tick feeds side by side and keep a table of values."""
+    def value_feeds(
+        self,
+        feeds: list[str],
+        holdings: DataFrame,
+        state: str,
+        destination: Feed | None = None,
+        every: str | None = None,
+    ):
+        """Follow several tick feeds side by side, keep a table of values, and optionally send them."""
         source = MergedFeeds(self.spark, {address: open_feed(self.spark, address) for address in feeds})
-        return valuation.MultiFeedValuation(source, holdings, state).run(every).result()
+        return valuation.MultiFeedValuation(source, holdings, state, destination).run(every).result()
+
+    def go_live(
+        self,
+        ticks: DataFrame,
+        source: Feed,
+        holdings: DataFrame,
+        portfolio_shares: DataFrame,
+        nav_table: NavStore,
+        state: str,
+        holidays: Holidays = HOLIDAYS,
+        every: str | None = None,
+    ):
+        """Rebuild the NAV table from a table of quotes once, and continue it from the tick feed."""
+        Handover(ticks, source, holdings, portfolio_shares, nav_table, state, holidays).run(every)
 
     def load_nav(
         self, source: Feed, portfolio_shares: DataFrame, nav_table: NavStore, state: str, every: str | None = None
@@ -74,7 +99,7 @@ class Commands:
 
     def load_backlog(self, source: Feed, portfolio_shares: DataFrame, nav_table: NavStore, quarantine: str):
         """Merge all messages of a valuation feed into the NAV table in one step."""
-        return nav_jobs.load_backlog(source.read(), portfolio_shares, nav_table, quarantine)
+        return nav_jobs.load_backlog(source.read(), portfolio_shares, nav_table, quarantine, source.name)
 
     def import_nav(self, nav_history: DataFrame, nav_table: NavStore):
         """Start the NAV table from an existing history."""
@@ -142,6 +167,8 @@ def open_feed(spark: SparkSession, address: str) -> Feed:
     if location.startswith("kafka://"):
         by_offset = options.pop("seq", None) == "offset"
         return KafkaFeed(spark, *location.removeprefix("kafka://").split("/", 1), options, by_offset)
+    if "producer" in options or is_shared_feed(spark, location):
+        return SharedFeed(spark, location, options.pop("producer", None), options)
     return FolderFeed(spark, location, options)
 
 
@@ -167,6 +194,7 @@ OPTIONS = {
     "feeds": {"metavar": "FEED", "nargs": "+", "help": "the feeds to read"},
     "nav_table": {"metavar": "NAV", "help": "the NAV table"},
     "state": {"metavar": "FOLDER", "help": "where the job keeps its tables, and from where it resumes"},
+    "batch": {"metavar": "NAME", "help": "names what is sent, so that it is sent once; by default its content does"},
     "every": {"metavar": "INTERVAL", "help": 'keep running, for example every "10 seconds"'},
     "quarantine": {"metavar": "FOLDER", "help": "the table for rejected rows"},
     "registry": {"metavar": "FOLDER", "help": "where the three registry tables are kept"},

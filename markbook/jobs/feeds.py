@@ -15,21 +15,33 @@ from markbook.sources.scratch import checkpoint
 from markbook.sources.tables import AppendTable, KeyedTable, fingerprint
 
 
-def publish_ticks(ticks: DataFrame, feed: Feed, holidays: Holidays = HOLIDAYS) -> None:
-    """Send each distinct, complete trading-day quote of all exchanges to one feed."""
+def publish_ticks(ticks: DataFrame, feed: Feed, holidays: Holidays = HOLIDAYS, batch: str | None = None) -> None:
+    """Send each distinct, complete trading-day quote of all exchanges to one feed.
+
+    The feed takes each `batch` name once. Without one, a further pass names the quotes after their content.
+    """
     quotes = on_trading_days(prices.usable_quotes(ticks), holidays)
-    feed.publish(messages.encode_ticks(quotes.distinct()), fingerprint(quotes))
+    feed.publish(messages.encode_ticks(quotes.distinct()), batch or fingerprint(quotes))
+
+
+def publish_valuations(ticks: DataFrame, holdings: DataFrame, feed: Feed, batch: str | None = None) -> DataFrame:
+    """Value every portfolio on every fully priced date, send the valuations, and return them."""
+    return publish_by_date(value_portfolios(ticks, holdings), feed, batch)
 
 
-def publish_valuations(ticks: DataFrame, holdings: DataFrame, feed: Feed) -> DataFrame:
-    """Value every portfolio on every fully priced date, send the valuations, and return them.
+def publish_by_date(valuations: DataFrame, feed: Feed, batch: str | None = None) -> DataFrame:
+    """Send valuations and return them. Each has its own `seq`, which rises with its date and follows the feed's last.
 
-    All messages carry the highest `seq` among the quotes, so those of a later run on more quotes win.
+    Every date gets a range of `seq` with room for all rows, so numbering them takes no sort.
     """
-    valuations = checkpoint(value_portfolios(ticks, holdings))
-    numbered = valuations.withColumn("seq", F.lit(ticks.agg(F.max("seq")).first()[0]).cast("bigint"))
-    feed.publish(messages.encode_valuations(numbered), fingerprint(numbered))
-    return valuations
+    kept = checkpoint(valuations.withColumn("row", F.monotonically_increasing_id()))
+    # Such an id has the task's number above its 33 lowest bits, and the row's number within the task in them.
+    task, within = F.shiftright("row", 33), F.col("row") % 2**33
+    first_day, tasks, most = kept.agg(F.min("as_of"), F.max(task) + 1, F.max(within) + 1).first()
+    day = F.datediff("as_of", F.lit(first_day)).cast("bigint")
+    numbered = kept.withColumn("seq", (day * tasks + task) * most + within + (feed.last_seq() + 1))
+    feed.publish(messages.encode_valuations(numbered), batch or fingerprint(kept.drop("row")))
+    return kept.drop("row")
 
 
 def land_valuations(raw: DataFrame, path: str, quarantine_path: str) -> AppendTable:

@@ -42,8 +42,13 @@ def priced_days(quotes: DataFrame) -> DataFrame:
 
 def complete_days(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
     """`(investor_id, month_start, complete_days)`: the non-empty masks of fully priced days."""
+    return complete_among(priced_days(quotes), holdings)
+
+
+def complete_among(months: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The same from the tickers' `priced_days` in each month."""
     return (
-        deliver(holdings, priced_days(quotes))
+        deliver(holdings, months.select("ticker", "month_start", "priced_days"))
         .groupBy(*INVESTOR_MONTH, "required_count")
         .agg(F.count("*").alias("quoted_count"), F.bit_and("priced_days").alias("complete_days"))
         .where("quoted_count = required_count and complete_days != 0")

@@ -61,9 +61,9 @@ def encode_ticks(quotes: DataFrame) -> DataFrame:
     return _encode(quotes, TICK_FIELDS, F.col("ticker"))
 
 
-def encode_valuations(valuations: DataFrame) -> DataFrame:
-    """Valuations as `(seq, key, payload)`, keyed by portfolio."""
-    return _encode(valuations, VALUATION_FIELDS, portfolio_key())
+def encode_valuations(valuations: DataFrame, *kept: str) -> DataFrame:
+    """Valuations as `(seq, key, payload)`, keyed by portfolio, and any `kept` columns."""
+    return _encode(valuations, VALUATION_FIELDS, portfolio_key(), *kept)
 
 
 def read_published(messages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
@@ -82,10 +82,10 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason is not null")
 
 
-def _encode(rows: DataFrame, fields: Mapping[str, Field], key: Column) -> DataFrame:
+def _encode(rows: DataFrame, fields: Mapping[str, Field], key: Column, *kept: str) -> DataFrame:
     body = F.struct(*(F.col(field.column).alias(name) for name, field in fields.items()))
     payload = F.to_json(body, {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
-    return rows.select("seq", key.alias("key"), payload.alias("payload"))
+    return rows.select("seq", key.alias("key"), payload.alias("payload"), *kept)
 
 
 def _decode(messages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joining positions to daily figures of their tickers.
 
-Positions times dates is the largest intermediate result in the library, so it is not shuffled here. A
-ticker's days travel packed into one row per month, and are unpacked only in the task that sums them.
+Positions times dates is the largest intermediate result in the library. It is shuffled once, as one row
+per position and month with the ticker's days packed into it, and unpacked only in the task that sums it.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.calendar import month_start
-from markbook.functions.money import AMOUNT
+from markbook.functions.money import AMOUNT, to_cents
 from markbook.operators.prices import closes
 from markbook.operators.skew import fan_out, shuffle_partitions
 from markbook.schemas import PORTFOLIO
@@ -22,6 +22,16 @@ def pack_months(daily: DataFrame) -> DataFrame:
     return daily.groupBy("ticker", month_start("trade_date")).agg(F.collect_list(day).alias("days"))
 
 
+def price_months(daily: DataFrame) -> DataFrame:
+    """Closes as `(ticker, month_start, priced_days, cents)`: a mask of days, and their prices in that order."""
+    day = F.struct(F.expr("shiftleft(1, dayofmonth(trade_date) - 1) as bit"), to_cents("price").alias("cents"))
+    months = by_ticker(daily).groupBy("ticker", month_start("trade_date"))
+    # Since the mask comes from the same array as the prices, plans that need either share one scan.
+    return months.agg(F.sort_array(F.collect_list(day)).alias("days")).where("month_start is not null").selectExpr(
+        "ticker", "month_start", "aggregate(days.bit, 0, (mask, bit) -> mask | bit) as priced_days", "days.cents"
+    )
+
+
 def by_ticker(daily: DataFrame) -> DataFrame:
     """Bring each ticker's days together, so that they are packed once and not on both sides of a shuffle."""
     return daily.repartition(shuffle_partitions(daily), "ticker")

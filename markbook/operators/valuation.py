@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from markbook.functions import day_masks
 from markbook.functions.calendar import HOLIDAYS, Holidays, days_between, is_trading_day
-from markbook.functions.money import AMOUNT, daily_changes
-from markbook.operators.completeness import INVESTOR_MONTH, complete_days
-from markbook.operators.positions import by_ticker, market_value, pack_months, position_months, total_per_day
+from markbook.functions.money import AMOUNT, PRICE, daily_changes, from_cents
+from markbook.operators.completeness import INVESTOR_MONTH, complete_among, complete_days
+from markbook.operators.positions import (
+    by_ticker,
+    market_value,
+    pack_months,
+    position_months,
+    price_months,
+    total_per_day,
+)
 from markbook.operators.prices import closes, compare_closes, usable_quotes
-from markbook.operators.skew import fan_out
+from markbook.operators.skew import fan_out, shuffle_partitions
 from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY, TICKER_DAY
 
 
@@ -24,22 +31,27 @@ def value_portfolios(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
     One missing price withholds all of that investor's portfolios. Changes compare with the portfolio's
     preceding valued date, however far back that is.
     """
-    return with_changes(daily_values(quotes, holdings, complete_days(quotes, holdings)))
+    months = price_months(closes(quotes))
+    return with_changes(daily_values(months, holdings, complete_among(months, holdings)))
 
 
 def daily_values(
-    quotes: DataFrame,
+    months: DataFrame,
     holdings: DataFrame,
     released: DataFrame,
     owner: Sequence[str] = tuple(PORTFOLIO),
     value_type: str = AMOUNT,
 ) -> DataFrame:
-    """Each owner's `total_value` on the days that `released` has as `complete_days` of its investor."""
-    return total_per_day(
-        _released_months(closes(quotes), holdings, released),
-        owner,
-        [market_value().try_cast(value_type).alias("total_value")],
-        only=day_masks.has_day("complete_days", "trade_date"),
+    """Each owner's `total_value` by `price_months`, on the days that `released` has as its investor's."""
+    positions = fan_out(holdings, released, ["investor_id"], holdings)
+    priced = fan_out(positions, months, ["ticker", "month_start"], holdings)
+    together = priced.repartition(shuffle_partitions(priced), *owner)
+    cents = F.expr("cents[bit_count(priced_days & (shiftleft(1, datediff(as_of, month_start)) - 1))]")
+    return (
+        day_masks.explode_days(together, "complete_days", "as_of")
+        .withColumn("price", from_cents(cents, PRICE))
+        .groupBy(*owner, "as_of")
+        .agg(market_value().try_cast(value_type).alias("total_value"))
     )
 
 
@@ -54,7 +66,8 @@ def value_investors(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
     """The same as `value_portfolios`, with all of an investor's portfolios taken as one."""
     consolidated = holdings.groupBy("investor_id", "ticker").agg(F.sum("quantity").alias("quantity"))
     counts = holdings.groupBy("investor_id").agg(F.count_distinct("portfolio_id").alias("portfolio_count"))
-    values = daily_values(quotes, consolidated, complete_days(quotes, holdings), ["investor_id"])
+    months = price_months(closes(quotes))
+    values = daily_values(months, consolidated, complete_among(months, holdings), ["investor_id"])
     return (
         with_changes(values, ["investor_id"])
         .join(counts, "investor_id")

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.jobs.nav import NavTable
+from markbook.schemas import EXCHANGE_FEEDS
 from markbook.sources.catalog import open_feed, read_table, read_tables
-from markbook.sources.feeds import FolderFeed
+from markbook.sources.feeds import FolderFeed, SharedFeed
 from markbook.sources.scratch import work_folder
 from markbook.streaming import monitors, nav, ticks, valuation
+from markbook.streaming.handover import Handover
 from markbook.streaming.network import run_network
+from markbook.streaming.producers import FeedRecorder, relay
 
 
 def tick_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,6 +102,20 @@ def feed_to_reports_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return run_network(open_feed(spark, folder, "tick_messages"), *tables, work_folder(spark, "network"))
 
 
+def archive_to_live_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill NAV from the quote archive, continue it from the live feed, and read the one table back."""
+    archive, holdings, shares = read_tables(spark, folder, "ticks", "holdings", "portfolio_shares")
+    feed, work = open_feed(spark, folder, "tick_messages"), work_folder(spark, "handover")
+    return Handover(archive, feed, holdings, shares, NavTable(spark, f"{work}/nav"), work).run().result()
+
+
+def multi_producer_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What a consumer receives when independent exchanges publish to one feed that orders them by arrival."""
+    outboxes = {name: read_table(spark, folder, name) for name in EXCHANGE_FEEDS}
+    work = work_folder(spark, "shared_feed")
+    return relay(outboxes, FeedRecorder(SharedFeed(spark, f"{work}/feed"), work)).result()
+
+
 def _live_valuation(spark: SparkSession, folder: str) -> valuation.LiveValuation:
     feed, holdings = open_feed(spark, folder, "tick_messages"), read_table(spark, folder, "holdings")
     work = work_folder(spark, "live_valuation")

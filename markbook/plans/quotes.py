@@ -84,7 +84,7 @@ def return_factors(spark: SparkSession, folder: str) -> DataFrame:
 def exchange_feed_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the trading-day quotes as JSON messages on one feed, and decode what was published."""
     feed = FolderFeed(spark, work_folder(spark, "tick_feed"))
-    feeds.publish_ticks(read_table(spark, folder, "ticks"), feed)
+    feeds.publish_ticks(read_table(spark, folder, "ticks"), feed, batch="archive")
     return messages.read_published(feed.read(), messages.TICK_FIELDS).drop("sent_at")
 
 

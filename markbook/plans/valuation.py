@@ -35,7 +35,7 @@ def position_values(spark: SparkSession, folder: str) -> DataFrame:
 def batch_portfolio_valuation(spark: SparkSession, folder: str) -> DataFrame:
     """Value every portfolio on every fully priced date, with daily changes, and publish the valuations."""
     feed = FolderFeed(spark, work_folder(spark, "valuation_feed"))
-    return feeds.publish_valuations(*read_tables(spark, folder, "ticks", "holdings"), feed)
+    return feeds.publish_valuations(*read_tables(spark, folder, "ticks", "holdings"), feed, batch="archive")
 
 
 def investor_total_value(spark: SparkSession, folder: str) -> DataFrame:

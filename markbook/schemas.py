@@ -39,9 +39,13 @@ REPORT_REQUESTS = (
     "request_id bigint, investor_id string, portfolio_id string, period_start date, period_end date"
 )
 
+# The outgoing messages of independent exchanges, each with a `seq` of its own.
+EXCHANGE_FEEDS = ["feed_exa", "feed_exb", "feed_exc", "feed_rest"]
+
 INPUT_TABLES = {
     "ticks": TICKS,
     "tick_messages": MESSAGES,
+    **dict.fromkeys(EXCHANGE_FEEDS, MESSAGES),
     "valuation_messages": MESSAGES,
     "nav_history": NAV_HISTORY,
     "holdings": HOLDINGS,

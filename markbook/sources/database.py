@@ -1,16 +1,19 @@
 """NAV history in a relational database, through Spark's JDBC source."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
+from datetime import date
 from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from markbook.schemas import NAV_HISTORY, PORTFOLIO, PORTFOLIO_DAY
 from markbook.sources.folders import Folder
 from markbook.sources.scratch import checkpoint, is_local
+from markbook.sources.tables import Narrowing
 
 SETTINGS_PREFIX = "spark.markbook.jdbc."
 
@@ -31,6 +34,8 @@ class NavDatabase:
     case or trailing spaces.
     """
 
+    max_id_bytes = 4000
+
     def __init__(
         self, spark: SparkSession, options: Mapping[str, str], table: str = "nav_history", connections: int = 8
     ):
@@ -41,34 +46,44 @@ class NavDatabase:
 
     def history(self) -> DataFrame:
         """The stored rows. Filters and column choices are pushed to the database."""
-        slices = {"lowerBound": 0, "upperBound": 2**62, "numPartitions": self.connections}
-        return _as_nav_history(self._load(self.table, partitionColumn="digest", **slices))
+        return _as_nav_history(self._load_in_slices(self.table))
 
     def start_from(self, history: DataFrame) -> "NavDatabase":
         """Make `history` the table's content. A table that exists is emptied, and keeps its definition."""
-        self._fill(self.table, _as_nav_history(history, F.lit(None).cast("bigint").alias("seq")))
+        self.ledger().clear()
+        self._fill(self.table, _as_nav_history(history).selectExpr("*", "bigint(null) seq", "string(null) origin"))
         return self
 
-    def merge(self, latest: DataFrame, batch: str | None = None) -> None:
-        """Upsert one row per key, except where a later `seq` is stored. Doing it twice changes nothing.
+    def read_months(self, months: Sequence[date], only: Narrowing | None = None) -> DataFrame:
+        """The rows of some months, and of those between them in the same year. The database does the filtering."""
+        self._write(self.table, _no_rows(self.spark, f"{NAV_HISTORY}, seq bigint, origin string"), "append")
+        # One span a year keeps the filter short enough for any database.
+        years = (list(own) for _, own in groupby(sorted(months), key=lambda month: month.year))
+        spans = (f"as_of between date'{own[0]}' and last_day(date'{own[-1]}')" for own in years)
+        rows = _as_nav_history(self._load_in_slices(self.table).where(" or ".join(["false", *spans])), "seq", "origin")
+        return only(rows) if only else rows
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add or replace rows, one per key.
 
         Spark can only insert, so the executors fill a staging table and one transaction merges that.
         """
-        staging, rows = f"{self.table}_staging", _as_nav_history(latest, "seq")
+        staging, rows = f"{self.table}_staging", _as_nav_history(rows, "seq", "origin")
         self._write(self.table, rows.limit(0), "append")
         self._fill(staging, rows)
         for table in (self.table, staging):
-            self._index_key(table)
-        seq, columns = self._quoted("seq"), ", ".join(map(self._quoted, [*rows.columns, "digest"]))
+            self._index_key(table, "digest", "as_of")
+        columns = ", ".join(map(self._quoted, [*rows.columns, "digest"]))
         key = map(self._quoted, ["digest", *PORTFOLIO_DAY])
         same_key = " and ".join(f"{staging}.{name} = {self.table}.{name}" for name in key)
-        is_outdated = f"({self.table}.{seq} is null or {self.table}.{seq} <= {staging}.{seq})"
         self._execute(
-            f"delete from {self.table} where exists (select 1 from {staging} where {same_key} and {is_outdated})",
-            f"insert into {self.table} ({columns}) select {columns} from {staging}"
-            f" where not exists (select 1 from {self.table} where {same_key})",
+            f"delete from {self.table} where exists (select 1 from {staging} where {same_key})",
+            f"insert into {self.table} ({columns}) select {columns} from {staging}",
         )
 
+    def ledger(self) -> "_DatabaseLedger":
+        return _DatabaseLedger(self)
+
     def read_portfolio_tables(self, portfolios: Iterable[tuple[str, str]]) -> DataFrame:
         """The histories of some portfolios from the older layout, each row tagged with its portfolio."""
         return reduce(DataFrame.unionByName, (self._portfolio_table(*ids) for ids in portfolios))
@@ -81,6 +96,10 @@ class NavDatabase:
     def _load(self, table: str, **options: str | int) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self.options).load(dbtable=table, **options)
 
+    def _load_in_slices(self, table: str) -> DataFrame:
+        slices = {"lowerBound": 0, "upperBound": 2**62, "numPartitions": self.connections}
+        return self._load(table, partitionColumn="digest", **slices)
+
     def _fill(self, table: str, rows: DataFrame, attempts: int = 3) -> None:
         """Replace a table's rows. A task that is lost just after its commit inserts twice, so they are counted."""
         rows = checkpoint(rows.repartition(self.connections, *PORTFOLIO))
@@ -92,11 +111,11 @@ class NavDatabase:
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         digest = F.shiftrightunsigned(F.xxhash64(*PORTFOLIO), 2)
-        types = "investor_id varchar(4000), portfolio_id varchar(4000)"
+        types = ", ".join(f"{name} varchar({self.max_id_bytes})" for name in [*PORTFOLIO, "origin"])
         writer = rows.withColumn("digest", digest).write.format("jdbc").mode(mode)
         writer.options(truncate=True, createTableColumnTypes=types).options(**self.options).save(dbtable=table)
 
-    def _index_key(self, table: str) -> None:
+    def _index_key(self, table: str, *columns: str) -> None:
         """Index the key unless that was done. Without it, a database may compare every two rows of a merge."""
         name, found = f"{table}_key", set()
         with closing(_connect(self.spark, self.options)) as connection:
@@ -105,7 +124,7 @@ class NavDatabase:
                 while indexes.next():
                     found.add(str(indexes.getString("INDEX_NAME")).lower())
         if name.lower() not in found:
-            self._execute(f"create index {name} on {table} ({self._quoted('digest')}, {self._quoted('as_of')})")
+            self._execute(f"create index {name} on {table} ({', '.join(map(self._quoted, columns))})")
 
     def _quoted(self, column: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
@@ -123,6 +142,30 @@ class NavDatabase:
                 connection.rollback()
 
 
+class _DatabaseLedger:
+    """The merged messages, in a table beside the NAV table. An entry that is inserted twice does no harm."""
+
+    def __init__(self, database: NavDatabase):
+        self.database, self.table = database, f"{database.table}_merged"
+        self.empty = _no_rows(database.spark, "seq bigint, digest bigint")
+        self._write(self.empty, "append")
+        database._index_key(self.table, "seq")
+
+    def add(self, messages: DataFrame, low: int, high: int, batch: str) -> None:
+        self._write(messages.select(*self.empty.columns), "append")
+
+    def between(self, low: int, high: int) -> DataFrame:
+        slices = {"lowerBound": low, "upperBound": high, "numPartitions": self.database.connections}
+        return self.database._load(self.table, partitionColumn="seq", **slices).where(F.col("seq").between(low, high))
+
+    def clear(self) -> None:
+        self._write(self.empty, "overwrite")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        options = {"truncate": True, "numPartitions": self.database.connections, **self.database.options}
+        rows.write.format("jdbc").mode(mode).options(**options).save(dbtable=self.table)
+
+
 def configured_options(spark: SparkSession) -> dict[str, str]:
     """The JDBC options that the session holds as `spark.markbook.jdbc.<option>`."""
     settings = spark.conf.getAll.items()
@@ -167,7 +210,11 @@ def _plain_name(table: str) -> str:
     return table
 
 
-def _as_nav_history(rows: DataFrame, *extra: Column | str) -> DataFrame:
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def _as_nav_history(rows: DataFrame, *extra: str) -> DataFrame:
     fields = StructType.fromDDL(NAV_HISTORY)
     typed = (F.col(field.name).cast(field.dataType).alias(field.name, metadata={}) for field in fields)
     return rows.select(*typed, *extra)

@@ -1,19 +1,31 @@
 """Message feeds. Jobs read `(seq, payload, sent_at)` from one and publish `(seq, key, payload)` to one."""
 
+import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from copy import copy
 from functools import reduce
-from typing import Protocol
+from itertools import count
+from typing import Protocol, Self
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markbook.operators.sequences import with_rank
 from markbook.schemas import MESSAGES
+from markbook.sources.folders import Folder
 from markbook.sources.tables import AppendTable, fingerprint
 
+# A position on a shared feed is the delivery's number, followed by this many bits for the place within it.
+DELIVERY_BITS = 36
+
 
 class Source(Protocol):
+    """`name` tells feeds apart, since `seq` can be compared only within one."""
+
     spark: SparkSession
+    name: str
 
     def read(self) -> DataFrame:
         """All messages so far."""
@@ -21,27 +33,39 @@ class Source(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream. A job without a checkpoint starts at the first one."""
 
+    def stream_in_order(self) -> tuple[DataFrame, int | None]:
+        """A stream that holds back no stored message, and the most messages that a job should take at once."""
+        return self.stream(), None
+
 
 class Feed(Source, Protocol):
+    def create(self) -> Self:
+        """Prepare the feed, so that consumers can start before anything is published."""
+        return self
+
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Send `messages`. `batch` names them, so that a second attempt can be recognised."""
 
+    def last_seq(self) -> int:
+        """The highest `seq` that was published, or 0."""
+        return self.read().agg(F.max("seq")).first()[0] or 0
 
-class FolderFeed:
+
+class FolderFeed(Feed):
     """Parquet files of messages, read in the order in which they were written.
 
-    Each batch is published exactly once, and appears as a whole. `options` go to Spark's file stream
-    source. A limit such as `maxBytesPerTrigger` may split a batch, so for a job that needs arrival order
-    set one only if the files were written one by one, in that order.
+    Each batch is published exactly once, and appears as a whole. `options` go to Spark's file stream source.
+    Files may overlap in `seq`, so a job that needs arrival order takes `maxFilesPerTrigger` and
+    `maxBytesPerTrigger` to mean as many messages, lowest `seq` first.
     """
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.options = {"recursiveFileLookup": "true", **(options or {})}
         self.table = AppendTable(spark, path, f"{MESSAGES}, key string")
+        self.name = self.table.folder.uri()
 
-    def create(self) -> "FolderFeed":
-        """Make the folder, so that consumers can start before anything is published."""
+    def create(self) -> Self:
         self.table.folder.create()
         return self
 
@@ -53,12 +77,107 @@ class FolderFeed:
         pattern = re.sub(r"([^/]+\.parquet)$", r"{\1}", self.table.folder.path)
         return self.spark.readStream.schema(MESSAGES).options(**self.options).parquet(pattern)
 
+    def stream_in_order(self) -> tuple[DataFrame, int | None]:
+        unlimited = copy(self)
+        unlimited.options = {name.lower(): value for name, value in self.options.items()}
+        files, size = (unlimited.options.pop(f"max{unit}pertrigger", None) for unit in ("files", "bytes"))
+        if files is None and size is None or not (stored := self.read().inputFiles()):
+            return unlimited.stream(), None
+        share = int(files) / len(stored) if files else int(size) / self.table.folder.size_of("")
+        return unlimited.stream(), math.ceil(share * self.read().count()) or None
+
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         batch = batch or fingerprint(messages)
         self.table.append(messages.withColumn("sent_at", F.current_timestamp()), batch)
 
+    def last_seq(self) -> int:
+        return super().last_seq() if self.table.folder.names() else 0
+
+
+class SharedFeed(FolderFeed):
+    """A folder to which independent producers publish, even at the same time, and which orders them by arrival.
+
+    Each delivery takes the next free number by a rename. Consumers get a message's position on the feed as its
+    `seq`, beside its `producer` and the `producer_seq` that it was sent with. To publish, name the `producer`;
+    each name has one writer at a time.
+    """
+
+    STORED = "producer string, producer_seq bigint, rank bigint, key string, payload string, sent_at timestamp"
+
+    def __init__(
+        self, spark: SparkSession, path: str, producer: str | None = None, options: Mapping[str, str] | None = None
+    ):
+        super().__init__(spark, path, options)
+        self.producer = producer
+        self.folder = self.table.folder
+        self.folder.create("_producers")
 
-class KafkaFeed:
+    def read(self) -> DataFrame:
+        return self._positioned(self.spark.read)
+
+    def stream(self) -> DataFrame:
+        return self._positioned(self.spark.readStream)
+
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Deliver `messages` in the order of their `seq`, but for those that this producer has delivered before."""
+        claims, receipt = self._claims(), f"_receipt/{self._producer_folder()}/{batch}"
+        if batch and any(name == batch and self.folder.has(f"{number}/{receipt}") for _, _, number, name in claims):
+            return
+        low, high = messages.agg(F.min("seq"), F.max("seq")).first()
+        if low is None:
+            return
+        suspects = {number for first, last, number, _ in claims if first <= high and last >= low}
+        delivery, size = with_rank(self._not_in(suspects, messages), "seq", "payload")
+
+        def write(path: str) -> None:
+            defaults = {"key": F.lit(None).cast("string"), "sent_at": F.current_timestamp()}
+            rows = delivery.withColumns({name: defaults[name] for name in defaults.keys() - set(delivery.columns)})
+            rows = rows.withColumns({"producer": F.lit(self.producer), "producer_seq": F.col("seq")})
+            rows.select("producer", "producer_seq", "rank", "key", "payload", "sent_at").write.parquet(path)
+            Folder(self.spark, path).create(receipt)
+
+        def numbers() -> Iterator[str]:
+            for number in count(int(max(self.folder.names(), default=-1)) + 1):
+                # The claim comes first. One whose delivery then fails or loses the number only costs a look.
+                self.folder.create(f"{self._producer_folder()}/{low}_{high}_{number:09d}_{batch or ''}")
+                yield f"{number:09d}"
+
+        if size:
+            self.folder.publish_first_free(numbers(), write)
+
+    def last_seq(self) -> int:
+        return max((last for _, last, _, _ in self._claims()), default=0)
+
+    def _producer_folder(self) -> str:
+        if not self.producer:
+            raise ValueError(f"name the producer to publish to the shared feed {self.name}")
+        return f"_producers/name={quote(self.producer, safe='')}"
+
+    def _claims(self) -> list[tuple[int, int, str, str]]:
+        """The range of `seq`, the number and the batch name of each delivery that the producer has tried."""
+        parts = (name.split("_", 3) for name in self.folder.names(self._producer_folder()))
+        return [(int(low), int(high), number, batch) for low, high, number, batch in parts]
+
+    def _not_in(self, deliveries: set[str], messages: DataFrame) -> DataFrame:
+        messages = messages.dropDuplicates(["seq", "payload"])
+        if not (paths := [self.folder.child(number) for number in deliveries if self.folder.has(number)]):
+            return messages
+        sent = self.spark.read.schema(self.STORED).parquet(*paths).where(F.col("producer") == self.producer)
+        sent = sent.selectExpr("producer_seq as sent_seq", "payload as sent_payload")
+        return messages.join(sent, F.expr("seq = sent_seq and payload <=> sent_payload"), "left_anti")
+
+    def _positioned(self, reader) -> DataFrame:
+        delivery = "bigint(regexp_extract(_metadata.file_path, '([0-9]+)/[^/]+$'))"
+        rows = reader.schema(self.STORED).options(**self.options).parquet(self.folder.path)
+        position = f"shiftleft({delivery}, {DELIVERY_BITS}) + rank as seq"
+        return rows.selectExpr(position, "payload", "sent_at", "producer", "producer_seq")
+
+
+def is_shared_feed(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).has("_producers")
+
+
+class KafkaFeed(Feed):
     """A Kafka topic. Needs the `spark-sql-kafka` connector on the class path, which gets the `options`.
 
     Publishing is at least once. `seq` travels in a header, so a repeated message has the same one and
@@ -75,6 +194,7 @@ class KafkaFeed:
         by_offset: bool = False,
     ):
         self.spark = spark
+        self.name = f"kafka://{servers}/{topic}"
         self.topic = topic
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
         self.by_offset = by_offset
@@ -94,11 +214,12 @@ class KafkaFeed:
         records.write.format("kafka").options(topic=self.topic, **self.options).save()
 
 
-class MergedFeeds:
+class MergedFeeds(Source):
     """Several feeds read side by side. Each message names its `feed`, and `seq` orders it within that only."""
 
     def __init__(self, spark: SparkSession, feeds: Mapping[str, Source]):
         self.spark = spark
+        self.name = ",".join(sorted(feeds))
         self.feeds = feeds
 
     def read(self) -> DataFrame:

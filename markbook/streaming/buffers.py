@@ -7,6 +7,7 @@ table of latest quotes, and each of them adds only the `seq` of their completion
 
 In this module `quotes` are the new ones, and `fresh` is their summary per ticker and date. `known` has
 the latest earlier quote per ticker and date, and `earlier` the completions that earlier quotes led to.
+`wanted` are the investors' subscriptions.
 """
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 
 from markbook.functions import day_masks
 from markbook.functions.calendar import month_start
-from markbook.functions.money import AMOUNT, TOTAL
-from markbook.operators.completeness import deliver, subscriptions
-from markbook.operators.positions import market_value
+from markbook.functions.money import TOTAL
+from markbook.operators.positions import market_value, price_months
 from markbook.operators.sequences import with_earlier_max
 from markbook.operators.skew import fan_out, salted_join
 from markbook.operators.valuation import daily_values
 from markbook.schemas import INVESTOR_DAY, PORTFOLIO, QUOTES, TICKER_DAY
+from markbook.sources.scratch import checkpoint
 
 COMPLETION = [*INVESTOR_DAY, "seq"]
 COMPLETIONS = "investor_id string, trade_date date, seq bigint"
@@ -35,79 +36,87 @@ def summarise_quotes(quotes: DataFrame, known: DataFrame) -> DataFrame:
     return days.join(known.selectExpr(*TICKER_DAY, "seq as known_seq"), TICKER_DAY, "left")
 
 
-def first_completions(fresh: DataFrame, known: DataFrame, earlier: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The first new completion of each investor-day, and whether it `completes_again` after that.
+def first_completions(fresh: DataFrame, known: DataFrame, earlier: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The first new completion of each investor-day, whether it `is_overtaken` by a quote, and `completes_again`.
 
     Only a ticker's first and last quote of a date matter here, so a busy ticker fans out as one row.
     """
-    slots = deliver(holdings, fresh.selectExpr(*TICKER_DAY, "known_seq", "first_seq", "seq as last_seq"))
-    if not known.isEmpty():
-        touched = fan_out(subscriptions(holdings), slots.select(*INVESTOR_DAY).distinct(), ["investor_id"], holdings)
-        unchanged = known.join(fresh, TICKER_DAY, "left_anti").selectExpr(*TICKER_DAY, "seq as known_seq")
-        slots = slots.unionByName(touched.join(unchanged, TICKER_DAY), allowMissingColumns=True)
+    slots = _delivered(fresh.selectExpr(*TICKER_DAY, "known_seq", "first_seq", "seq as last_seq"), wanted)
+    touched = slots.select(*INVESTOR_DAY).distinct()
+    unchanged = _unchanged(known, fresh).selectExpr(*TICKER_DAY, "seq as known_seq")
+    others = salted_join(fan_out(wanted, touched, ["investor_id"], wanted), unchanged, TICKER_DAY, like=wanted)
+    emptied = _last_completions(earlier.join(touched, INVESTOR_DAY, "left_semi"))
     entered = "if(known_seq is not null and coalesce(known_seq > emptied_seq, true), known_seq, first_seq)"
     return (
-        slots.join(_last_completions(earlier), INVESTOR_DAY, "left")
+        slots.unionByName(others, allowMissingColumns=True)
+        .join(emptied, INVESTOR_DAY, "left")
         .groupBy(*INVESTOR_DAY, "required_count")
         .agg(
             F.expr(f"count({entered}) as buffered_count"),
             F.expr(f"max({entered}) as seq"),
+            F.expr(f"max(last_seq) > max({entered}) as is_overtaken"),
             F.expr(f"count(last_seq) = required_count and min(last_seq) > max({entered}) as completes_again"),
         )
         .where("buffered_count = required_count")
     )
 
 
-def overtaken_prices(completions: DataFrame, fresh: DataFrame, holdings: DataFrame) -> DataFrame:
+def latest_values(completions: DataFrame, fresh: DataFrame, known: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each portfolio's exact `total_value` for each completion of its investor, at the date's latest prices."""
+    prices = fresh.select(*TICKER_DAY, "price").union(_unchanged(known, fresh).select(*TICKER_DAY, "price"))
+    released = completions.groupBy("investor_id", month_start("trade_date"))
+    released = released.agg(day_masks.mask_of("trade_date").alias("complete_days"))
+    latest = daily_values(price_months(prices), holdings, released, value_type=TOTAL)
+    return fan_out(latest, completions.withColumnRenamed("trade_date", "as_of"), ["investor_id", "as_of"], holdings)
+
+
+def overtaken_prices(completions: DataFrame, fresh: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each completion with those of its tickers that were quoted again after it, and their latest `price`."""
     requoted = fresh.where("coalesce(known_seq, first_seq) < seq").selectExpr(*TICKER_DAY, "price", "seq as last_seq")
-    overtaken = deliver(holdings, requoted).join(completions, INVESTOR_DAY).where("seq < last_seq")
+    overtaken = _delivered(requoted, wanted).join(completions, INVESTOR_DAY).where("seq < last_seq")
     return overtaken.select(*COMPLETION, "ticker", "price")
 
 
-def values_at(
-    completions: DataFrame, overtaken: DataFrame, quotes: DataFrame, known: DataFrame, holdings: DataFrame
+def values_then(
+    latest: DataFrame, overtaken: DataFrame, quotes: DataFrame, known: DataFrame, holdings: DataFrame
 ) -> DataFrame:
-    """Each portfolio's `total_value` at each completion of its investor, from the prices of that moment.
-
-    That is its value at the latest prices, set right for the few `overtaken` ones. Only those are
-    looked up in arrival order.
-    """
+    """Set `latest` values right for the few `overtaken` prices. Only those are looked up in arrival order."""
     history = quotes.unionByName(known, allowMissingColumns=True).select(*TICKER_DAY, "seq", "price")
-    released = completions.groupBy("investor_id", month_start("trade_date"))
-    released = released.agg(day_masks.mask_of("trade_date").alias("complete_days"))
-    latest = daily_values(history, holdings, released, value_type=TOTAL)
     moment = [*TICKER_DAY, "seq"]
     requotes = salted_join(history, overtaken.select(*TICKER_DAY).distinct(), TICKER_DAY, like=quotes)
-    differences = overtaken.join(_prices_at(overtaken.select(*moment).distinct(), requotes), moment)
+    differences = salted_join(overtaken, _prices_at(overtaken.select(*moment).distinct(), requotes), moment)
     adjustments = (
         fan_out(holdings, differences.where("price_then != price"), ["investor_id", "ticker"], holdings)
         .groupBy(*PORTFOLIO, "seq")
         .agg(market_value("(price_then - price)").alias("adjustment"))
     )
-    total = F.expr("total_value + coalesce(adjustment, 0)").try_cast(AMOUNT)
-    return (
-        latest.join(completions.withColumnRenamed("trade_date", "as_of"), ["investor_id", "as_of"])
-        .join(adjustments, [*PORTFOLIO, "seq"], "left")
-        .select(*PORTFOLIO, "seq", "as_of", total.alias("total_value"))
-    )
+    adjusted = latest.join(adjustments, [*PORTFOLIO, "seq"], "left")
+    return adjusted.withColumn("total_value", F.expr("total_value + coalesce(adjustment, 0)")).drop("adjustment")
 
 
-def open_buffers(known: DataFrame, earlier: DataFrame, holdings: DataFrame) -> DataFrame:
+def open_buffers(known: DataFrame, earlier: DataFrame, wanted: DataFrame) -> DataFrame:
     """The investor-days whose buffer is not empty, with the tickers that they still wait for."""
-    waiting = (
-        deliver(holdings, known)
-        .join(_last_completions(earlier), INVESTOR_DAY, "left")
-        .where("coalesce(seq > emptied_seq, true)")
+    is_buffered, known = "seq is not null and coalesce(seq > emptied_seq, true)", known.select(*TICKER_DAY, "seq")
+    newest = _delivered(known, wanted).groupBy(*INVESTOR_DAY).agg(F.max("seq").alias("seq"))
+    waiting = newest.join(_last_completions(earlier), INVESTOR_DAY, "left").where(is_buffered).drop("seq")
+    return (
+        salted_join(fan_out(wanted, waiting, ["investor_id"], wanted), known, TICKER_DAY, "left", like=wanted)
         .groupBy(*INVESTOR_DAY, F.zeroifnull("completions").alias("completions"))
-        .agg(F.count("*").alias("buffered_count"), F.collect_list("ticker").alias("buffered"))
-    )
-    required = holdings.groupBy("investor_id").agg(F.sort_array(F.collect_set("ticker")).alias("required"))
-    return waiting.join(required, "investor_id").select(
-        *INVESTOR_DAY, "completions", "buffered_count", F.array_except("required", "buffered").alias("missing_tickers")
+        .agg(
+            F.expr(f"count_if({is_buffered}) as buffered_count"),
+            F.expr(f"sort_array(collect_list(if({is_buffered}, null, ticker))) as missing_tickers"),
+        )
     )
 
 
+def _delivered(by_ticker: DataFrame, wanted: DataFrame) -> DataFrame:
+    return fan_out(wanted, by_ticker, ["ticker"], wanted)
+
+
+def _unchanged(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    return known.join(fresh, TICKER_DAY, "left_anti")
+
+
 def _last_completions(completions: DataFrame) -> DataFrame:
     return completions.groupBy(*INVESTOR_DAY).agg(F.max("seq").alias("emptied_seq"), F.count("*").alias("completions"))
 
@@ -116,6 +125,6 @@ def _prices_at(moments: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add `price_then` to `(ticker, trade_date, seq)` moments: the price of the last quote up to that `seq`."""
     # A quote counts from its own `seq` on, so it is placed just before it.
     events = quotes.selectExpr(*TICKER_DAY, "struct(seq, price) as quote", "seq - 1 as seq")
-    events = events.unionByName(moments, allowMissingColumns=True)
+    events = checkpoint(events.unionByName(moments, allowMissingColumns=True))
     events = with_earlier_max(events, TICKER_DAY, F.col("quote"), "last_quote")
     return events.where("quote is null").selectExpr(*TICKER_DAY, "seq", "last_quote.price as price_then")

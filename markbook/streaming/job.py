@@ -19,27 +19,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from markbook.jobs.concurrency import together
 from markbook.jobs.quarantine import Quarantine
 from markbook.operators.skew import spread
 from markbook.sources.feeds import Source
-from markbook.sources.tables import AppendTable, KeyedTable
+from markbook.sources.tables import AppendTable, KeyedTable, Narrowing
+from markbook.streaming.arrivals import Arrivals
+
+# A batch of at most this many messages is decoded and summed up in one task, which saves its shuffles.
+SMALL_BATCH = 1_000
 
 
 @dataclass
 class Batch:
-    """The usable rows of one micro-batch, and the name under which its writes are made."""
+    """The usable rows of one micro-batch, the name under which its writes are made, and a bound on its size."""
 
     rows: DataFrame
     name: str
+    size: int | None = None
 
-    def before(self, table: KeyedTable) -> DataFrame:
-        """The table as it was when this batch was first tried."""
-        return table.read(without=self.name)
+    def before(self, table: KeyedTable, only: Narrowing | None = None) -> DataFrame:
+        """The table, or `only` a part of it, as it was when this batch was first tried."""
+        return table.read(without=self.name, only=only)
 
     def before_for_its_keys(self, table: KeyedTable) -> DataFrame:
         """The same, but only the rows whose key occurs in the batch."""
-        return self.before(table).join(self.rows.select(*table.key).distinct(), table.key, "left_semi")
+        keys = self.rows.select(*table.key).distinct()
+        return self.before(table, lambda rows: rows.join(keys, table.key, "left_semi"))
 
     def before_on_its_dates(self, table: KeyedTable) -> DataFrame:
         """The same, but only the trade dates that occur in the batch. The filter reaches the scan."""
@@ -120,9 +125,8 @@ class StreamJob(ABC):
 class FeedJob(StreamJob):
     """A job that decodes messages, quarantines the bad ones and processes the rest.
 
-    Where the result depends on arrival order, set `needs_order`. Within a batch, order comes from `seq`.
-    A message that doesn't come after all those of earlier batches is a replay or a fault of the feed,
-    and is quarantined as `out_of_order`.
+    Where the result depends on arrival order, set `needs_order`. Each batch that `process` gets then comes
+    after all earlier ones in `seq`, and messages that were taken before are quarantined as a `replay`.
     """
 
     needs_order = False
@@ -130,7 +134,14 @@ class FeedJob(StreamJob):
     def __init__(self, source: Source, folder: str):
         super().__init__(source, folder)
         self.quarantine = Quarantine(self.spark, f"{folder}/quarantine")
-        self.progress = self.keyed_table("progress", "feed int, seq bigint", ["feed"])
+        self.arrivals = Arrivals(self.spark, folder)
+        self.most_at_once: int | None = None
+
+    def stream(self) -> DataFrame:
+        if not self.needs_order:
+            return super().stream()
+        messages, self.most_at_once = self.source.stream_in_order()
+        return messages
 
     @abstractmethod
     def check(self, messages: DataFrame) -> DataFrame:
@@ -141,21 +152,14 @@ class FeedJob(StreamJob):
         """Update the job's tables from the usable rows of one micro-batch."""
 
     def write_batch(self, rows: DataFrame, name: str) -> None:
-        checked = self.check(spread(rows))
         if not self.needs_order:
-            self._screen_and_process(checked, name)
+            self._screen_and_process(self.check(spread(rows)), name)
             return
-        reached = self.progress.read(without=name).select("seq")
-        if self.progress.exists(without=name):
-            out_of_order = F.when(F.col("seq") <= reached.first()[0], "out_of_order")
-            checked = checked.withColumn("reason", F.coalesce("reason", out_of_order))
-        newest = rows.select("seq").union(reached).selectExpr("0 as feed", "max(seq) as seq")
-        together(
-            self.spark,
-            lambda: self._screen_and_process(checked, name),
-            lambda: self.progress.upsert(newest, name),
-        )
-
-    def _screen_and_process(self, checked: DataFrame, name: str) -> None:
+        for messages, step, size in self.arrivals.steps(rows, name, self.most_at_once):
+            checked = self.check(messages if size <= SMALL_BATCH else spread(messages))
+            checked = checked.withColumn("reason", F.expr("if(is_replay, 'replay', reason)")).drop("is_replay")
+            self._screen_and_process(checked, step, size)
+
+    def _screen_and_process(self, checked: DataFrame, name: str, size: int | None = None) -> None:
         with self.quarantine.screen(checked, name) as usable:
-            self.process(Batch(usable, name))
+            self.process(Batch(usable.coalesce(1) if size and size <= SMALL_BATCH else usable, name, size))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from markbook.functions.calendar import month_start
 from markbook.functions.money import AMOUNT, NAV_MEASURE
 from markbook.jobs.concurrency import together
-from markbook.jobs.nav import NavStore, NavTable
+from markbook.jobs.nav import NavStore, NavTable, merge
 from markbook.operators import statistics
 from markbook.operators.messages import decode_valuations
-from markbook.operators.nav import latest_rows, to_nav
+from markbook.operators.nav import to_nav
 from markbook.operators.sequences import with_earlier_max
 from markbook.operators.statistics import PORTFOLIO_MONTH
 from markbook.schemas import INVESTOR_PORTFOLIOS, PORTFOLIO
@@ -32,7 +32,7 @@ class NavLoader(FeedJob):
         return to_nav(decode_valuations(messages), self.shares)
 
     def process(self, batch: Batch) -> None:
-        self.nav.merge(latest_rows(batch.rows), batch.name)
+        merge(self.nav, batch.rows, self.source.name, self.quarantine, batch.name)
 
     def result(self) -> DataFrame:
         return self.nav.history()
@@ -60,17 +60,17 @@ class LiveStatistics(NavLoader):
 
     def process(self, batch: Batch) -> None:
         super().process(batch)
-        touched = self.nav.read_batch(batch.name).select(*PORTFOLIO, month_start("as_of")).distinct()
-        days = (
-            self.nav.read()
-            .where(F.col("as_of") >= touched.agg(F.min("month_start")).scalar())
-            .select("*", month_start("as_of"))
-            .join(touched, PORTFOLIO_MONTH, "left_semi")
-        )
-        months = days.groupBy(*PORTFOLIO_MONTH).agg(*statistics.extremes(), *statistics.moments())
+        touched = batch.rows.select(*PORTFOLIO, month_start("as_of")).distinct()
+
+        def of_touched_months(rows: DataFrame) -> DataFrame:
+            return rows.select("*", month_start("as_of")).join(touched, PORTFOLIO_MONTH, "semi").drop("month_start")
+
+        days = self.nav.read_months(touched.agg(F.collect_set("month_start")).first()[0], of_touched_months)
+        months = days.groupBy(*PORTFOLIO, month_start("as_of")).agg(*statistics.extremes(), *statistics.moments())
         self.months.upsert(months, batch.name)
 
-        histories = statistics.of_portfolios(self.months.read(), self.months.read_batch(batch.name))
+        changed = self.months.read_batch(batch.name)
+        histories = self.months.read(only=lambda rows: statistics.of_portfolios(rows, changed))
         totals = histories.groupBy(*PORTFOLIO).agg(*statistics.merged_extremes(), *statistics.merged_moments())
         self.statistics.upsert(totals.select("*", statistics.mean_nav(), statistics.stddev_nav()), batch.name)
 
@@ -99,11 +99,11 @@ class DrawdownAlerts(FeedJob):
 
     def process(self, batch: Batch) -> None:
         past = batch.before_for_its_keys(self.peaks)
-        dated = with_earlier_max(new_and_stored(batch.rows, past), PORTFOLIO, F.col("as_of"), "newest_date")
+        dated = with_earlier_max(new_and_stored(batch.rows, past), PORTFOLIO, F.col("as_of"), "newest_date", batch.size)
         with cached(dated.where("coalesce(as_of >= newest_date, true)").select(*self.peaks.columns)) as current:
             peak = F.greatest("total_value", "earlier_peak")
             is_breach = (peak > 0) & (F.col("total_value") <= peak * (1 - self.fall))
-            rows = with_earlier_max(current, PORTFOLIO, F.col("total_value"), "earlier_peak")
+            rows = with_earlier_max(current, PORTFOLIO, F.col("total_value"), "earlier_peak", batch.size)
             rows = rows.withColumn("peak_value", F.when(is_breach, peak))
             alerts = (
                 rows.where("peak_value is not null")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.operators.sequences import with_earlier_max
-from markbook.operators.skew import crowded_keys, salted_join, shuffle_partitions
+from markbook.operators.skew import crowded_keys, fan_out, salted_join, shuffle_partitions
 from markbook.schemas import INVESTOR_DAY, TICKER_DAY
 from markbook.sources.scratch import checkpoint
 from markbook.streaming.buffers import COMPLETION, COMPLETIONS
@@ -18,46 +18,48 @@ from markbook.streaming.buffers import COMPLETION, COMPLETIONS
 _ARRIVAL = [*COMPLETION, "ticker", "required_count"]
 
 
-def later_completions(first: DataFrame, quotes: DataFrame, holdings: DataFrame) -> DataFrame:
+def later_completions(first: DataFrame, quotes: DataFrame, wanted: DataFrame) -> DataFrame:
     """The completions that `quotes` lead to after the `first` ones."""
     # With a single required ticker every quote completes the date, so its quotes needn't stay together.
     apart = F.expr("if(required_count = 1, seq, 0)")
     return (
-        deciding_arrivals(first.where("completes_again"), quotes, holdings)
+        deciding_arrivals(first.where("completes_again"), quotes, wanted)
         .repartition(shuffle_partitions(quotes), *INVESTOR_DAY, apart)
         .sortWithinPartitions(*COMPLETION)
         .mapInArrow(_keep_completing, COMPLETIONS)
     )
 
 
-def deciding_arrivals(emptied: DataFrame, quotes: DataFrame, holdings: DataFrame) -> DataFrame:
+def deciding_arrivals(emptied: DataFrame, quotes: DataFrame, wanted: DataFrame) -> DataFrame:
     """The quotes that reach each `emptied` buffer afterwards, without those that can't make a difference.
 
-    Of several quotes of one ticker in a row, the first may complete the buffer and the last then starts
-    the next. So an investor who waits for other tickers too gets only those two of its busiest one.
+    Between two quotes of its rarest ticker, a buffer completes at most once. Of a busy ticker's quotes in such
+    a gap, the first may complete it and the last then starts the next, so only those two are delivered.
     """
     days = emptied.selectExpr(*INVESTOR_DAY, "required_count", "seq as emptied_seq")
-    wanted = holdings.select("investor_id", "ticker").distinct().join(days, "investor_id")
+    awaited = fan_out(wanted.select("investor_id", "ticker"), days, ["investor_id"], wanted)
     crowded = crowded_keys(quotes, TICKER_DAY)
     if crowded is None:
-        return _all_arrivals(wanted, quotes).select(*_ARRIVAL)
-
-    busy = wanted.where("required_count > 1").join(crowded, TICKER_DAY).groupBy(*INVESTOR_DAY)
-    wanted = wanted.join(busy.agg(F.expr("max(struct(salts, ticker)).ticker as busiest")), INVESTOR_DAY, "left")
-    others = checkpoint(_all_arrivals(wanted.where("not ticker <=> busiest"), quotes))
-    breaks = others.where("busiest is not null").selectExpr(
-        *INVESTOR_DAY, "required_count", "emptied_seq", "busiest as ticker", "explode(array(emptied_seq, seq)) as seq"
-    )
+        return _all_arrivals(awaited, quotes).select(*_ARRIVAL)
+
+    counts = quotes.groupBy(*TICKER_DAY).count().join(crowded, TICKER_DAY, "left")
+    awaited = checkpoint(fan_out(awaited, counts, TICKER_DAY, wanted).withColumnRenamed("salts", "busy"))
+    rarest = awaited.groupBy(*INVESTOR_DAY).agg(F.expr("min(struct(count, ticker)).ticker as rarest"))
+    awaited, is_thinned = fan_out(awaited, rarest, INVESTOR_DAY, wanted), "(busy is not null and ticker != rarest)"
+    whole = checkpoint(_all_arrivals(awaited.where(f"not {is_thinned}"), quotes))
+    gaps = whole.where("ticker = rarest").selectExpr(*INVESTOR_DAY, "explode(array(emptied_seq, seq)) as seq")
+    breaks = checkpoint(fan_out(awaited.where(is_thinned), gaps.distinct(), INVESTOR_DAY, wanted))
+    moment = [*TICKER_DAY, "seq"]
     ends = (
-        breaks.join(_quotes_around(breaks.select(*TICKER_DAY, "seq").distinct(), quotes), [*TICKER_DAY, "seq"])
+        fan_out(breaks, _quotes_around(breaks.select(*moment).distinct(), quotes), moment, wanted)
         .withColumn("seq", F.col("quote_seq"))
         .where("seq > emptied_seq")
     )
-    return others.select(*_ARRIVAL).union(ends.select(*_ARRIVAL).distinct())
+    return whole.select(*_ARRIVAL).union(ends.select(*_ARRIVAL).distinct())
 
 
-def _all_arrivals(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
-    return salted_join(quotes.select(*TICKER_DAY, "seq"), wanted, TICKER_DAY, like=quotes).where("seq > emptied_seq")
+def _all_arrivals(awaited: DataFrame, quotes: DataFrame) -> DataFrame:
+    return salted_join(quotes.select(*TICKER_DAY, "seq"), awaited, TICKER_DAY, like=quotes).where("seq > emptied_seq")
 
 
 def _quotes_around(moments: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def _quotes_around(moments: DataFrame, quotes: DataFrame) -> DataFrame:
     quoted = salted_join(quotes.selectExpr(*TICKER_DAY, "seq", "true as is_quote"), days, TICKER_DAY, like=quotes)
     # Looking ahead is looking back with the order mirrored.
     events = quoted.unionByName(moments, allowMissingColumns=True).selectExpr("*", "explode(array(1, -1)) as sign")
-    events = events.withColumn("seq", F.expr("sign * seq"))
+    events = checkpoint(events.withColumn("seq", F.expr("sign * seq")))
     events = with_earlier_max(events, [*TICKER_DAY, "sign"], F.expr("if(is_quote, seq, null)"), "nearest")
     return events.where("is_quote is null").selectExpr(*TICKER_DAY, "sign * seq as seq", "sign * nearest as quote_seq")
 

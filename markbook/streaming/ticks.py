@@ -48,7 +48,7 @@ class TickDedup(TickJob):
 
     def process(self, batch: Batch) -> None:
         quotes = new_and_stored(batch.rows, batch.before_on_its_dates(self.prices))
-        quotes = with_previous(quotes, TICKER_DAY, ["price"])
+        quotes = with_previous(quotes, TICKER_DAY, ["price"], batch.size)
         together(
             self.spark,
             lambda: self.kept.append(quotes.where("is_new and not price <=> previous.price"), batch.name),
@@ -72,7 +72,7 @@ class LateTicks(TickJob):
     def process(self, batch: Batch) -> None:
         quotes = new_and_stored(batch.rows, batch.before_for_its_keys(self.newest))
         late = (
-            with_earlier_max(quotes, ["ticker"], F.col("trade_date"), "newest_date")
+            with_earlier_max(quotes, ["ticker"], F.col("trade_date"), "newest_date", batch.size)
             .where("trade_date < newest_date")
             .withColumn("days_late", F.datediff("newest_date", "trade_date"))
         )
@@ -151,7 +151,7 @@ class CrossExchangeSpreads(TickJob):
         super().__init__(source, folder)
         self.within_micros = within // timedelta(microseconds=1)
         self.quotes = self.keyed_table(
-            "quotes", f"{QUOTES}, exchange_id string, sent_at timestamp", ["trade_date", "seq"]
+            "quotes", f"{QUOTES}, exchange_id string, sent_at timestamp, slot bigint", [*TICKER_DAY, "slot", "seq"]
         )
         self.spreads = self.append_table(
             "spreads",
@@ -160,13 +160,24 @@ class CrossExchangeSpreads(TickJob):
         )
 
     def process(self, batch: Batch) -> None:
-        quotes = new_and_stored(batch.rows, batch.before_on_its_dates(self.quotes))
+        slot = F.expr(f"unix_micros(sent_at) div {self.within_micros}")
+        new = batch.rows.where("exchange_id is not null").withColumn("slot", slot)
+        quotes = new_and_stored(new, self.stored_partners(new, batch))
         together(
             self.spark,
             lambda: self._add_pairs(quotes, batch.name),
-            lambda: self.quotes.upsert(batch.rows.where("exchange_id is not null"), batch.name),
+            lambda: self.quotes.upsert(new, batch.name),
         )
 
+    def stored_partners(self, new: DataFrame, batch: Batch) -> DataFrame:
+        """The earlier quotes of the same tickers and dates in the time slots at or beside those of `new` ones."""
+        if not self.quotes.exists(without=batch.name):
+            return self.quotes.empty()
+        first, last = new.selectExpr("min(slot) - 1", "max(slot) + 1").first()
+        near = new.selectExpr(*TICKER_DAY, "explode(sequence(slot - 1, slot + 1)) as slot").distinct()
+        in_range = F.col("slot").between(first, last) & F.col("trade_date").isin(batch.trade_dates)
+        return batch.before(self.quotes, lambda rows: rows.where(in_range).join(near, near.columns, "left_semi"))
+
     def result(self) -> DataFrame:
         return self.spreads.read()
 
@@ -182,7 +193,7 @@ class CrossExchangeSpreads(TickJob):
             "is_new",
             "exchange_id",
             "struct(exchange_id, seq, price, unix_micros(sent_at) as micros) as quote",
-            f"unix_micros(sent_at) div {self.within_micros} as slot",
+            "slot",
         )
         seekers = slotted.where("is_new").selectExpr(
             *TICKER_DAY, "quote as own", "explode(sequence(slot - 1, slot + 1)) as slot"

@@ -1,17 +1,24 @@
 """Live valuation: the jobs that turn the tick feed into portfolio values."""
 
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.money import AMOUNT, daily_changes
 from markbook.jobs.concurrency import together
-from markbook.operators.completeness import INVESTOR_MONTH, complete_days, deliver, priced_days
-from markbook.operators.messages import VALUATION_FIELDS, encode_valuations, read_published
+from markbook.jobs.feeds import publish_by_date
+from markbook.operators.completeness import INVESTOR_MONTH, complete_days, deliver, priced_days, subscriptions
+from markbook.operators.messages import VALUATION_FIELDS, accepted, decode_ticks, encode_valuations, read_published
+from markbook.operators.positions import price_months
+from markbook.operators.prices import closes
 from markbook.operators.sequences import latest_per_key, with_previous
+from markbook.operators.skew import spread
 from markbook.operators.valuation import daily_values, reconcile, value_portfolios, with_changes
 from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY, QUOTES, TICKER_DAY
 from markbook.sources.feeds import Feed, MergedFeeds, Source
-from markbook.sources.scratch import cached
+from markbook.sources.scratch import cached, checkpoint, checkpoint_noting, stored
 from markbook.streaming import buffers
 from markbook.streaming.job import Batch, new_and_stored
 from markbook.streaming.refills import later_completions
@@ -32,51 +39,78 @@ class OpenDates(TickJob):
         self.prices = self.keyed_table("prices", buffers.LATEST_QUOTES, TICKER_DAY)
         self.completions = self.keyed_table("completions", buffers.COMPLETIONS, buffers.COMPLETION)
 
+    @cached_property
+    def wanted(self) -> DataFrame:
+        """The investors' subscriptions, worked out once for all batches."""
+        return stored(subscriptions(self.holdings), "subscriptions")
+
     def process(self, batch: Batch) -> None:
         known, earlier = map(batch.before_on_its_dates, (self.prices, self.completions))
         self.prices.upsert(buffers.summarise_quotes(batch.rows, known), batch.name)
         fresh = self.prices.read_batch(batch.name)
-        with cached(buffers.first_completions(fresh, known, earlier, self.holdings)) as first:
-            later = later_completions(first, batch.rows, self.holdings)
-            self.completions.upsert(first.select(*buffers.COMPLETION).unionByName(later), batch.name)
+        first = buffers.first_completions(fresh, known, earlier, self.wanted)
+        first, found = checkpoint_noting(first, completed="true", again="completes_again", overtaken="is_overtaken")
+        completions = first.select(*buffers.COMPLETION)
+        if found["again"]:
+            completions = completions.unionByName(later_completions(first, batch.rows, self.wanted))
+        if found["completed"]:
+            self.completions.upsert(completions, batch.name)
+            self.on_completions(batch, fresh, known, found["overtaken"])
+
+    def on_completions(self, batch: Batch, fresh: DataFrame, known: DataFrame, any_overtaken: bool) -> None:
+        """Called once the completions of a batch are stored, if it has any."""
 
     def open_dates(self) -> DataFrame:
-        return buffers.open_buffers(self.prices.read(), self.completions.read(), self.holdings)
+        return buffers.open_buffers(self.prices.read(), self.completions.read(), self.wanted)
 
     def result(self) -> DataFrame:
         return self.open_dates()
 
 
-class LiveValuation(OpenDates):
-    """Values all of an investor's portfolios each time a date completes, and publishes the valuations.
+class CompletionValues(OpenDates):
+    """Values all of an investor's portfolios each time a date completes, and hands the valuations to `emit`.
 
     A valuation carries the `seq` of the tick that completed its date. Its changes compare with the
-    portfolio's last published value, whatever date that was for.
+    portfolio's last emitted value, whatever date that was for.
     """
 
-    def __init__(self, source: Source, holdings: DataFrame, destination: Feed, folder: str):
+    def __init__(self, source: Source, holdings: DataFrame, folder: str):
         super().__init__(source, holdings, folder)
-        self.destination = destination
         self.last_values = self.keyed_table(
             "last_values", f"investor_id string, portfolio_id string, seq bigint, total_value {AMOUNT}", PORTFOLIO
         )
 
-    def process(self, batch: Batch) -> None:
-        super().process(batch)
-        completions, fresh = (table.read_batch(batch.name) for table in (self.completions, self.prices))
-        known = batch.before_on_its_dates(self.prices)
-        with (
-            cached(buffers.overtaken_prices(completions, fresh, self.holdings)) as overtaken,
-            cached(buffers.values_at(completions, overtaken, batch.rows, known, self.holdings)) as values,
-        ):
-            series = new_and_stored(values, batch.before(self.last_values))
-            changes = daily_changes(F.col("total_value"), F.expr("if(previous is null, 0, previous.total_value)"))
-            valuations = with_previous(series, PORTFOLIO, ["total_value"]).where("is_new").withColumns(changes)
-            together(
-                self.spark,
-                lambda: self.destination.publish(encode_valuations(valuations), batch.name),
-                lambda: self.last_values.upsert(latest_per_key(values, PORTFOLIO), batch.name),
-            )
+    @abstractmethod
+    def emit(self, valuations: DataFrame, batch_name: str) -> None:
+        """Pass on one batch's valuations. After a failure it is called again with the same arguments."""
+
+    def on_completions(self, batch: Batch, fresh: DataFrame, known: DataFrame, any_overtaken: bool) -> None:
+        completions = self.completions.read_batch(batch.name)
+        values = buffers.latest_values(completions, fresh, known, self.holdings)
+        if any_overtaken:
+            overtaken = checkpoint(buffers.overtaken_prices(completions, fresh, self.wanted))
+            values = buffers.values_then(values, overtaken, batch.rows, known, self.holdings)
+        last = batch.before(self.last_values, lambda rows: rows.join(completions, "investor_id", "left_semi"))
+        values = values.withColumn("total_value", F.col("total_value").try_cast(AMOUNT))
+        series = checkpoint(new_and_stored(values, last))
+        changes = daily_changes(F.col("total_value"), F.expr("if(previous is null, 0, previous.total_value)"))
+        valuations = with_previous(series, PORTFOLIO, ["total_value"], batch.size).where("is_new").withColumns(changes)
+        together(
+            self.spark,
+            lambda: self.emit(valuations.drop("previous", "is_new"), batch.name),
+            lambda: self.last_values.upsert(latest_per_key(series, PORTFOLIO), batch.name),
+        )
+
+
+class LiveValuation(CompletionValues):
+    """Publishes each valuation to a feed."""
+
+    def __init__(self, source: Source, holdings: DataFrame, destination: Feed, folder: str):
+        super().__init__(source, holdings, folder)
+        self.destination = destination.create()
+
+    def emit(self, valuations: DataFrame, batch_name: str) -> None:
+        self.destination.publish(encode_valuations(valuations), batch_name)
 
     def result(self) -> DataFrame:
         """The valuations as the destination's consumers see them."""
@@ -84,8 +118,9 @@ class LiveValuation(OpenDates):
         return published.select(*PORTFOLIO, "seq", "as_of", "total_value", "daily_change", "daily_change_pct")
 
     def differences_from_batch(self) -> DataFrame:
-        """Where the last published valuation of a date differs from one made from the final prices."""
-        recomputed = value_portfolios(self.prices.read(), self.holdings)
+        """Where the last published valuation of a date differs from one made afresh from the whole source."""
+        quotes = latest_per_key(accepted(decode_ticks(spread(self.source.read()))), TICKER_DAY)
+        recomputed = value_portfolios(checkpoint(quotes.select(*TICKER_DAY, "seq", "price")), self.holdings)
         return reconcile(latest_per_key(self.result(), PORTFOLIO_DAY), recomputed)
 
 
@@ -95,10 +130,12 @@ class MultiFeedValuation(TickJob):
     So that the result doesn't depend on how the feeds interleave, a price is chosen by rule: within a
     feed the highest `seq` wins, and among the feeds' winners the latest `sent_at`, then the feed's name.
     A date is valued once it is fully priced, and valued again whenever one of its prices is sent anew.
+    A `destination` gets each such valuation, and that of the following date, whose change it alters.
     """
 
-    def __init__(self, source: MergedFeeds, holdings: DataFrame, folder: str):
+    def __init__(self, source: MergedFeeds, holdings: DataFrame, folder: str, destination: Feed | None = None):
         super().__init__(source, folder)
+        self.destination = destination
         self.holdings = holdings
         self.offers = self.keyed_table("offers", f"{QUOTES}, feed string, sent_at timestamp", [*TICKER_DAY, "feed"])
         self.values = self.keyed_table(
@@ -109,7 +146,7 @@ class MultiFeedValuation(TickJob):
         offers = new_and_stored(batch.rows, batch.before_on_its_dates(self.offers))
         with cached(latest_per_key(offers, self.offers.key)) as offers:
             # Among the feeds' winners, this order takes the place of an arrival order.
-            ranked = offers.withColumn("seq", F.struct("sent_at", "feed"))
+            months = price_months(closes(offers.withColumn("seq", F.struct("sent_at", "feed"))))
             touched = deliver(self.holdings, priced_days(offers.where("is_new"))).groupBy(*INVESTOR_MONTH)
             due = (
                 complete_days(offers, self.holdings)
@@ -119,9 +156,18 @@ class MultiFeedValuation(TickJob):
             )
             together(
                 self.spark,
-                lambda: self.values.upsert(daily_values(ranked, self.holdings, due), batch.name),
+                lambda: self.values.upsert(daily_values(months, self.holdings, due), batch.name),
                 lambda: self.offers.upsert(offers.where("is_new"), batch.name),
             )
+        if self.destination:
+            publish_by_date(self._changed_by(batch), self.destination, batch.name)
+
+    def _changed_by(self, batch: Batch) -> DataFrame:
+        new = self.values.read_batch(batch.name).selectExpr(*PORTFOLIO_DAY, "true as is_new")
+        histories = with_changes(self.values.read(only=lambda rows: rows.join(new, PORTFOLIO, "left_semi")))
+        follows_new = F.lag("is_new").over(Window.partitionBy(*PORTFOLIO).orderBy("as_of"))
+        marked = histories.join(new, PORTFOLIO_DAY, "left").withColumn("follows_new", follows_new)
+        return marked.where("is_new or follows_new").select(*histories.columns)
 
     def result(self) -> DataFrame:
         """The values, with changes by date, since there is no one order in which they were made."""

@@ -8,6 +8,7 @@ import random
 from datetime import date, timedelta
 from pathlib import Path
 
+from markbook.schemas import EXCHANGE_FEEDS
 from tests.support import MORNING, write_table
 
 # Ids that differ only in case, padding or Unicode form, that sort differently as UTF-16, or whose labels clash.
@@ -36,6 +37,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "registry_updates": [_registry_update(rng, seq) for seq in range(-50, 250)],
         "report_requests": _requests(rng, pairs),
     }
+    for name, size in zip(EXCHANGE_FEEDS, [300, 40, 1, 0]):
+        tables[name] = tables["tick_messages"][:size]
     for name, rows in tables.items():
         rng.shuffle(rows)
         write_table(folder, name, rows)

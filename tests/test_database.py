@@ -4,12 +4,14 @@ import time
 
 import pytest
 
-from markbook.schemas import NAV_HISTORY
+from markbook.jobs.nav import load_backlog
+from markbook.jobs.quarantine import Quarantine
+from markbook.schemas import MESSAGES, NAV_HISTORY, PORTFOLIO_SHARES
 from markbook.sources.database import NavDatabase, embedded_options
-from tests.support import frame, plain
+from tests.support import frame, plain, valuation_message
 
 DAY = "2024-03-31"
-UPDATES = f"{NAV_HISTORY}, seq bigint"
+UPDATES = f"{NAV_HISTORY}, seq bigint, origin string"
 
 
 @pytest.fixture(scope="module")
@@ -24,12 +26,17 @@ def test_loading_twice_adds_no_duplicates(spark, options):
     assert plain(store.history()) == plain(history)
 
 
-def test_merge_matches_ids_exactly_and_keeps_the_highest_seq(spark, options):
+def test_merge_matches_ids_exactly_and_keeps_the_highest_seq(spark, options, tmp_path):
     store = NavDatabase(spark, options, "merged", connections=2)
-    store.merge(frame(UPDATES, [("I", "P", DAY, 1, 1, 1, 5), ("I", "Q", DAY, 1, 1, 1, 5)]))
-    later = frame(UPDATES, [("I", "P", DAY, 2, None, 2, 6), ("I", "P ", DAY, 3, 3, 3, 7), ("I", "Q", DAY, 4, 4, 4, 4)])
+
+    def merge(*updates):
+        messages = [valuation_message(seq, "I", portfolio, DAY, *measures) for seq, portfolio, *measures in updates]
+        load_backlog(frame(MESSAGES, messages), frame(PORTFOLIO_SHARES, []), store, tmp_path, origin="feed")
+
+    merge((5, "P", 1000, 1), (6, "Q", 1000, 1))
     for _ in range(2):
-        store.merge(later)
+        merge((7, "P", 2000, None), (8, "P ", 3000, 3), (4, "Q", 4000, 4), (9, "x" * 4001, 1, 1))
+        assert plain(Quarantine(spark, tmp_path).read(), "seq", "reason") == [(4, "superseded"), (9, "too_long")]
         assert plain(store.history(), "portfolio_id", "nav_per_share", "daily_change") == [
             ("P", "2.00", None),
             ("P ", "3.00", "3.00"),
@@ -41,7 +48,7 @@ def test_large_merges_do_not_compare_every_two_rows(spark, options):
     store, started = NavDatabase(spark, options, "large", connections=2), time.monotonic()
     for first in (0, 15_000):
         rows = spark.range(first, first + 30_000).selectExpr("'I'", "id", f"'{DAY}'", "1", "1", "1", f"{first}L")
-        store.merge(rows.toDF(*frame(UPDATES, []).columns))
+        store.upsert(rows.selectExpr("*", "'feed'").toDF(*frame(UPDATES, []).columns))
     assert store.history().count() == 45_000
     assert time.monotonic() - started < 120
 

@@ -11,10 +11,11 @@ from markbook.operators.nav import latest_rows
 from markbook.plans import sql
 from markbook.plans.inputs import read_checked_valuations
 from markbook.plans.quotes import exchange_feed_publish
-from markbook.schemas import NAV_HISTORY, REGISTRY_UPDATES, TICKS
+from markbook.schemas import MESSAGES, NAV_HISTORY, PORTFOLIO_SHARES, REGISTRY_UPDATES, TICKS
 from markbook.sources.catalog import read_table, read_tables
 from markbook.sources.feeds import FolderFeed
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, frame, plain
+from markbook.streaming.nav import DrawdownAlerts
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, frame, plain, valuation_message
 
 
 def test_published_ticks_are_the_distinct_trading_day_quotes(spark, awkward_tables):
@@ -40,6 +41,48 @@ def test_published_valuations_are_those_returned(spark, awkward_tables, tmp_path
     assert published.where("key != investor_id || '_' || portfolio_id").isEmpty()
 
 
+def test_published_valuations_are_numbered_by_date(spark, sample_tables, tmp_path):
+    ticks, holdings = read_tables(spark, sample_tables, "ticks", "holdings")
+    feed = FolderFeed(spark, tmp_path / "feed")
+    for _ in range(2):
+        count = feeds.publish_valuations(ticks, holdings, feed).count()
+    numbers, days = zip(*plain(messages.read_published(feed.read(), messages.VALUATION_FIELDS), "seq", "as_of"))
+    assert len(set(numbers)) == len(numbers) == count and list(days) == sorted(days)
+    assert DrawdownAlerts(feed, str(tmp_path / "alerts")).run().result().count() == 395
+    later = feeds.publish_valuations(ticks, holdings.where("quantity % 2 = 0"), feed)
+    assert feed.read().where(f"seq > {max(numbers)}").count() == later.count()
+
+
+def test_outcomes_are_what_the_table_holds(spark, tmp_path):
+    table, shares = jobs.NavTable(spark, tmp_path / "nav"), frame(PORTFOLIO_SHARES, [])
+    steps = [
+        (None, 900, 5000, "5.00", "inserted"),
+        (None, 1, 7000, "7.00", "updated"),
+        (None, 900, 5000, "7.00", "unchanged"),
+        ("feed", 20, 8000, "8.00", "updated"),
+        ("feed", 19, 9000, "8.00", "unchanged"),
+    ]
+    for origin, seq, value, held, outcome in steps:
+        backlog = frame(MESSAGES, [valuation_message(seq, "I", "P", "2024-01-02", value)])
+        outcomes = jobs.load_backlog(backlog, shares, table, tmp_path / "bad", origin)
+        assert plain(outcomes, "nav_per_share", "outcome") == [(held, outcome)]
+        assert plain(table.history(), "nav_per_share") == [(held,)]
+    assert plain(Quarantine(spark, tmp_path / "bad").read(), "seq", "reason") == [(19, "superseded")]
+    jobs.load_backlog(backlog, shares, table.start_from(frame(NAV_HISTORY, [])), tmp_path / "bad")
+    assert plain(table.history(), "nav_per_share") == [("9.00",)]
+
+
+def test_an_old_restatement_opens_only_the_touched_months(spark, tmp_path, monkeypatch):
+    history = [("I", "P", f"{year}-{month:02d}-10", 1, 0, 0) for year in (2020, 2024) for month in range(1, 13)]
+    table, opened = jobs.NavTable(spark, tmp_path / "nav").start_from(frame(NAV_HISTORY, history)), []
+    scan = table._scan
+    monkeypatch.setattr(table, "_scan", lambda names, schema: opened.extend(names) or scan(names, schema))
+    backlog = [valuation_message(seq, "I", "P", day, 2000) for seq, day in enumerate(["2020-03-10", "2024-12-11"])]
+    outcomes = jobs.load_backlog(frame(MESSAGES, backlog), frame(PORTFOLIO_SHARES, []), table, tmp_path / "bad")
+    assert plain(outcomes, "as_of", "outcome") == [("2020-03-10", "updated"), ("2024-12-11", "inserted")]
+    assert sorted(name.partition("/")[2] for name in opened) == ["month=2020-03-01", "month=2024-12-01"]
+
+
 def test_loading_a_backlog_twice(spark, awkward_tables, tmp_path):
     raw, shares, history = read_tables(spark, awkward_tables, "valuation_messages", "portfolio_shares", "nav_history")
     table = jobs.NavTable(spark, tmp_path / "nav").start_from(history)

@@ -36,6 +36,9 @@ STEPWISE = [
     "batch_portfolio_valuation",
     "nav_portfolio_routing",
     "feed_to_reports_end_to_end",
+    "archive_to_live_handover",
+    "multi_producer_feed",
+    "nav_batch_upsert",
 ]
 
 
@@ -59,6 +62,14 @@ def test_valuation_pushes_filters_and_skips_unused_columns(plan_of):
     assert "exchange_id" not in plan
 
 
+def test_valuation_reads_the_quotes_once(spark, sample_tables, capsys):
+    values = QUERIES["yearly_extremes_from_ticks"](spark, sample_tables)
+    values.collect()
+    values.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*trade_date", executed)) == 1
+
+
 def test_analysis_scans_the_history_once(plan_of):
     assert plan_of("portfolio_analysis").count("nav_history.parquet") == 1
 

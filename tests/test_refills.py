@@ -1,33 +1,34 @@
-"""Repeated completions when a ticker that everybody holds has most of the quotes."""
+"""Repeated completions when two tickers that everybody holds have most of the quotes."""
 
 import random
 
 import pytest
 
-from markbook.operators import sequences
+from markbook.operators.completeness import subscriptions
 from markbook.schemas import HOLDINGS, QUOTES
 from markbook.sources.scratch import checkpoint
 from markbook.streaming import buffers, refills
 from tests.support import frame, plain
 
 DAY = "2024-10-01"
-REQUIRED = {"a": "H", "b": "HX", "c": "HXY", "d": "XY", "e": "HXYZ"}
+REQUIRED = {"a": "H", "b": "HX", "c": "HXY", "d": "XY", "e": "GHXYZ", "f": "GHX", "g": "GH"}
 
 
 @pytest.fixture(scope="module")
 def flood():
-    """Runs of the busy ticker H of every length, none included, between quotes of the others."""
+    """Runs of the busy tickers G and H of every length, none included, between quotes of the others."""
     rng = random.Random(9)
-    tickers = "".join("H" * rng.choice([0, 0, 0, 1, 2, 3, 400]) + rng.choice("XYZ") for _ in range(80)) + "HH"
+    runs = ("".join(rng.choices("GHH", k=rng.choice([0, 0, 0, 1, 2, 3, 600]))) for _ in range(80))
+    tickers = "".join(run + rng.choice("XYZ") for run in runs) + "HH"
     quotes = frame(QUOTES, [(seq, ticker, DAY, 1) for seq, ticker in enumerate(tickers, -500)])
     holdings = frame(HOLDINGS, [(investor, "P", ticker, 1) for investor, held in REQUIRED.items() for ticker in held])
     known, earlier = frame(QUOTES, []), frame(buffers.COMPLETIONS, [])
-    first = buffers.first_completions(buffers.summarise_quotes(quotes, known), known, earlier, holdings)
-    return checkpoint(first), quotes, holdings
+    wanted = checkpoint(subscriptions(holdings))
+    first = buffers.first_completions(buffers.summarise_quotes(quotes, known), known, earlier, wanted)
+    return checkpoint(first), quotes, wanted
 
 
-def test_completions_are_those_of_a_plain_buffer(flood, monkeypatch):
-    monkeypatch.setattr(sequences, "STRETCH_BITS", 7)
+def test_completions_are_those_of_a_plain_buffer(flood):
     first, quotes, _ = flood
     expected, arrivals = [], plain(quotes, "seq", "ticker")
     for investor, held in REQUIRED.items():
@@ -44,4 +45,5 @@ def test_the_flood_is_not_copied_to_investors_who_wait_for_other_tickers(flood):
     counts = dict(plain(refills.deciding_arrivals(*flood).groupBy("investor_id").count()))
     busy_quotes = flood[1].where("ticker = 'H'").count()
     assert counts.pop("a") == busy_quotes - 1
+    assert counts.pop("g") > 1000
     assert max(counts.values()) <= 3 * 80

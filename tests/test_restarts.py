@@ -13,6 +13,7 @@ from markbook.sources.catalog import read_table, read_tables
 from markbook.sources.feeds import FolderFeed, MergedFeeds
 from markbook.sources.folders import Folder
 from markbook.streaming import monitors, nav, ticks, valuation
+from markbook.streaming.handover import Handover
 from markbook.streaming.job import StreamJob
 from markbook.streaming.network import run_network
 from tests.support import assert_matches_sql, frame, plain, send, tick_message
@@ -132,3 +133,53 @@ def test_whole_network_resumes(spark, awkward_tables, tmp_path):
     summary = run_in_three_parts(run, f"{awkward_tables}/tick_messages.parquet", tmp_path / "feed", "valuation_feed")
     assert_matches_sql(summary, "feed_to_reports_end_to_end", awkward_tables)
     assert len(list((tmp_path / "network/reports").rglob("*stats.txt"))) == summary.count()
+
+
+def test_handover_resumes(spark, awkward_tables, tmp_path):
+    archive, *sides = read_tables(spark, awkward_tables, "ticks", "holdings", "portfolio_shares")
+    feed, table = FolderFeed(spark, tmp_path / "feed"), NavTable(spark, tmp_path / "nav")
+
+    def run():
+        return Handover(archive, feed, *sides, table, str(tmp_path / "job")).run()
+
+    job = run_in_three_parts(run, f"{awkward_tables}/tick_messages.parquet", tmp_path / "feed", "nav")
+    assert_matches_sql(job.result(), "archive_to_live_handover", awkward_tables)
+
+
+def interleaved(spark, messages_path, feed_path, files=2) -> FolderFeed:
+    """The messages dealt in turn over files, of which a micro-batch may take one."""
+    messages = pq.read_table(messages_path).sort_by("seq")
+    for first in range(files):
+        send(feed_path, messages[first::files])
+    return FolderFeed(spark, feed_path, {"maxFilesPerTrigger": "1"})
+
+
+@pytest.mark.parametrize("name", [name for name, (kind, *_) in JOBS.items() if getattr(kind, "needs_order", False)])
+def test_files_that_overlap_in_seq_are_taken_in_order_even_across_a_failure(spark, awkward_tables, tmp_path, name):
+    kind, messages, *_ = JOBS[name]
+    feed, sizes = interleaved(spark, f"{awkward_tables}/{messages}.parquet", tmp_path / "feed", files=4), []
+
+    class FailingOnce(kind):
+        def process(self, batch):
+            super().process(batch)
+            sizes.append(batch.size)
+            if len(sizes) == 2:
+                raise RuntimeError("made-up failure")
+
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        FailingOnce(feed, str(tmp_path / "job")).run()
+    job = FailingOnce(FolderFeed(spark, tmp_path / "feed"), str(tmp_path / "job")).run()
+    assert [size / sizes[0] for size in sizes] == [1, 1, 1, 2]
+    assert_matches_sql(job.result(), name, awkward_tables)
+
+
+def test_valuation_from_files_that_overlap_in_seq(spark, sample_tables, tmp_path):
+    feed = interleaved(spark, f"{sample_tables}/tick_messages.parquet", tmp_path / "feed")
+    holdings, *sides = read_tables(spark, sample_tables, "holdings", "portfolio_shares", "investor_portfolios")
+    assert_matches_sql(run_network(feed, holdings, *sides, str(tmp_path)), "feed_to_reports_end_to_end", sample_tables)
+    published = FolderFeed(spark, tmp_path / "valuation_feed")
+    job = valuation.LiveValuation(feed, holdings, published, str(tmp_path / "valuation"))
+    assert len(published.table.folder.names()) == 2
+    assert_matches_sql(job.result(), "stream_portfolio_valuation", sample_tables)
+    assert_matches_sql(job.open_dates(), "stream_open_dates", sample_tables)
+    assert_matches_sql(job.differences_from_batch(), "stream_batch_reconciliation", sample_tables)

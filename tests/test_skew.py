@@ -5,6 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from markbook.operators import sequences, skew
+from markbook.operators.nav import to_nav
+from markbook.schemas import PORTFOLIO_SHARES
 from tests.support import frame, plain
 
 
@@ -15,20 +17,54 @@ def lopsided(spark):
     return spark.range(600).selectExpr(*columns)
 
 
+@pytest.fixture
+def shuffled_joins(spark):
+    """Plan as for large tables: broadcast nothing unasked, and keep small tasks apart."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def rows_per_task(rows):
+    return [size for _, size in plain(rows.groupBy(F.spark_partition_id()).count())]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join(spark, lopsided, everything_crowded, how):
     few = spark.range(30).selectExpr("id % 10 as key", "id as other")
     assert plain(skew.salted_join(lopsided, few, ["key"], how)) == plain(lopsided.join(few, "key", how))
 
 
-def test_fan_out_spreads_one_key_over_the_tasks():
+def test_fan_out_spreads_one_key_over_the_tasks(shuffled_joins):
     holdings = frame("investor_id int, ticker string", [(number, "X") for number in range(40_000)])
     days = frame("ticker string, day int", [("X", day) for day in range(3)])
     joined = skew.fan_out(holdings, days, ["ticker"], holdings)
-    sizes = [size for _, size in plain(joined.groupBy(F.spark_partition_id()).count())]
+    sizes = rows_per_task(joined)
     assert sum(sizes) == 120_000 and max(sizes) < 40_000
 
 
+def test_share_counts_are_looked_up_evenly_for_a_busy_portfolio_and_undecodable_messages(spark, shuffled_joins):
+    ids = ["if(id % 3 = 0, null, 'I') as investor_id", "array(null, 'busy', string(id))[id % 3] as portfolio_id"]
+    measures = [f"1.00 as {name}" for name in ("total_value", "daily_change", "daily_change_pct")]
+    rows = to_nav(spark.range(90_000).selectExpr("id", *ids, *measures), frame(PORTFOLIO_SHARES, [("I", "busy", 4)]))
+    assert max(rows_per_task(rows)) < 22_000 and rows.where("share_count = 4").count() == 30_000
+
+
+def test_stretches_are_even_however_sparse_seq_is(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 0, -9000000000000000000, id * id * id * id) as seq", "0 as key")
+    sizes = [size for _, size in plain(sequences.cut_crowded(rows, ["key"]).groupBy("stretch").count())]
+    assert len(sizes) == 20 and max(sizes) < 1_100
+
+
+def test_ranks_run_through_all_tasks(lopsided, shuffled_joins):
+    ranked, count = sequences.with_rank(lopsided, "key", "seq")
+    assert [rank for *_, rank in plain(ranked, "key", "seq", "rank")] == list(range(1, count + 1))
+    assert count == 600 and max(rows_per_task(ranked)) < 150
+
+
 def test_join_across(lopsided, everything_crowded):
     left, right = (lopsided.selectExpr("key", f"seq as seq_{side}", f"seq % 4 as party_{side}") for side in "ab")
     differs = F.expr("party_a < party_b")

@@ -5,12 +5,13 @@ import json
 import pytest
 
 from markbook.jobs.nav import NavTable
-from markbook.schemas import HOLDINGS, PORTFOLIO_SHARES
+from markbook.schemas import HOLDINGS, PORTFOLIO_SHARES, TICKS
 from markbook.sources.database import NavDatabase, embedded_options
 from markbook.sources.feeds import FolderFeed, MergedFeeds
+from markbook.streaming.handover import Handover
 from markbook.streaming.monitors import FeedSessions
 from markbook.streaming.nav import DrawdownAlerts, NavLoader
-from markbook.streaming.ticks import TickDedup, TickIngest
+from markbook.streaming.ticks import CrossExchangeSpreads, TickDedup, TickIngest
 from markbook.streaming.valuation import LiveValuation, MultiFeedValuation
 from tests.support import frame, plain, send, tick_message, valuation_message
 
@@ -51,7 +52,59 @@ def test_replayed_messages_are_quarantined_where_order_matters(feed, tmp_path):
     send(tmp_path / "feed", [tick_message(0, "X", 1, D1), tick_message(3, "X", 2, D1), tick_message(4, "X", 1, D1)])
     job.run()
     assert plain(job.result(), "seq") == [(0,), (2,), (4,)]
-    assert plain(job.quarantine.read(), "seq", "reason") == [(0, "out_of_order")]
+    assert plain(job.quarantine.read(), "seq", "reason") == [(0, "replay")]
+
+
+def test_an_unseen_message_behind_the_others_is_taken_as_it_arrives(feed, tmp_path):
+    job = TickDedup(feed, str(tmp_path / "job"))
+    for part in ([(10, 1), (900, "broken")], [(5, 2), (10, 3), (2000, 4)], [(5, 2), (7, 4), (7, 4), (8, 5)]):
+        send(tmp_path / "feed", [tick_message(seq, "X", price, D1) for seq, price in part])
+        job.run()
+    assert plain(job.result().selectExpr("seq", "int(price)")) == [(10, 1), (901, 2), (902, 3), (2000, 4), (2002, 5)]
+    assert plain(job.quarantine.read(), "seq", "reason") == [(5, "replay"), (900, "bad_number")]
+
+
+def test_a_small_batch_costs_few_jobs_and_touches_only_its_own_portfolios(spark, feed, tmp_path):
+    rows = [("I", "P", "X", 1), ("I", "P", "Y", 1), *((f"other{n}", "P", "Z", 1) for n in range(3000))]
+    frame(HOLDINGS, rows).write.parquet(str(tmp_path / "holdings"))
+    holdings = spark.read.parquet(str(tmp_path / "holdings"))
+    job = LiveValuation(feed, holdings, FolderFeed(spark, tmp_path / "out"), str(tmp_path / "job"))
+    send(tmp_path / "feed", [tick_message(seq, ticker, 1, D1) for seq, ticker in enumerate("XYZ")])
+    job.run()
+    send(tmp_path / "feed", [tick_message(seq, ticker, 2, D2) for seq, ticker in enumerate("XY", 10)])
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    job.run()
+    assert scheduler.numTotalJobs() - before <= 25
+    assert spark.read.parquet(str(max((tmp_path / "job/last_values").iterdir()))).count() == 1
+
+
+def test_spreads_fetch_only_the_stored_quotes_that_can_pair(feed, tmp_path, monkeypatch):
+    job, fetched, fetch = CrossExchangeSpreads(feed, str(tmp_path / "job")), [], CrossExchangeSpreads.stored_partners
+
+    def noting(*arguments):
+        fetched.append(plain(fetch(*arguments), "seq"))
+        return fetch(*arguments)
+
+    monkeypatch.setattr(CrossExchangeSpreads, "stored_partners", noting)
+    for part in ([(1, "X", "EXA", 0), (2, "X", "EXA", 95), (3, "Y", "EXA", 99)], [(4, "X", "EXB", 101)]):
+        send(tmp_path / "feed", [tick_message(seq, ticker, seq, D1, *sent) for seq, ticker, *sent in part])
+        job.run()
+    assert fetched == [[], [(2,)]] and plain(job.result(), "seq_a", "seq_b", "spread") == [(2, 4, "2.00")]
+
+
+def test_live_valuation_continues_the_archive(spark, feed, one_of_each, tmp_path):
+    archive = frame(TICKS, [(90, "X", 10, D1, None), (91, "Y", 10, D1, None), (92, "X", 11, D2, None)])
+    arrivals = [("X", 99, D1), ("Y", 14, D2), ("X", 15, D3), ("Y", 15, D3)]
+    send(tmp_path / "feed", [tick_message(seq, *tick) for seq, tick in enumerate(arrivals)])
+    shares, table = frame(PORTFOLIO_SHARES, [("I", "P", 10)]), NavTable(spark, tmp_path / "nav")
+    for _ in range(2):
+        job = Handover(archive, feed, one_of_each, shares, table, str(tmp_path / "job")).run()
+        assert plain(job.result().drop("investor_id", "portfolio_id")) == [
+            (D1, "2.00", "0.00", "0.00"),
+            (D2, "2.50", "5.00", "25.00"),
+            (D3, "3.00", "5.00", "20.00"),
+        ]
 
 
 def test_replay_into_the_nav_table_undoes_nothing(spark, tmp_path):
@@ -124,3 +177,17 @@ def test_several_feeds_give_one_result_however_they_interleave(spark, one_of_eac
         job.run()
     values = plain(job.result(), "as_of", "total_value", "daily_change")
     assert values == [(D1, "20.00", "0.00"), (D2, "60.00", "40.00")]
+
+
+def test_valuations_from_several_feeds_reach_the_nav_table(spark, feed, one_of_each, tmp_path):
+    feeds = MergedFeeds(spark, {name: FolderFeed(spark, tmp_path / name).create() for name in "XY"})
+    job = MultiFeedValuation(feeds, one_of_each, str(tmp_path / "job"), destination=feed)
+    shares, table = frame(PORTFOLIO_SHARES, [("I", "P", 1)]), NavTable(spark, tmp_path / "nav")
+    for ticker in "XY":
+        send(tmp_path / ticker, [tick_message(seq, ticker, 10 + seq, day) for seq, day in enumerate([D1, D2, D3])])
+    job.run()
+    send(tmp_path / "X", [tick_message(5, "X", 5, D1)])
+    job.run()
+    loaded = NavLoader(feed, shares, table, str(tmp_path / "loader")).run().result()
+    assert plain(loaded, "nav_per_share", "daily_change") == [("15.00", "0.00"), ("22.00", "7.00"), ("24.00", "2.00")]
+    assert feed.read().count() == 5
