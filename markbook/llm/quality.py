@@ -112,22 +112,25 @@ def path_posteriors(texts: DataFrame) -> DataFrame:
     host_strength = _strength(hosts)
     worth = F.col("n") / (F.col("n") + host_strength)
     overall = hosts.agg(F.coalesce(F.sum(worth * F.col("rate")) / F.sum(worth), F.lit(0.5))).first()[0]
-    host_rate = f"""({host_strength * overall}D + host_n * host_rate - worth * rate)
-        / ({host_strength}D + host_n - worth)"""
+    others = f"({host_strength}D + host_n - worth)"
+    host_rate = f"({host_strength * overall}D + host_n * host_rate - worth * rate) / {others}"
+    # A path's prior is its host's posterior from the other paths, and no surer than that is.
+    strength = f"({path_strength}D * {others} / ({path_strength}D + {others} + 1))"
     return salted_join(paths, hosts.toDF("host", "host_n", "host_rate"), ["host"]).selectExpr(
-        "host", "path", f"{path_strength}D * {host_rate} + n * rate as good", f"{path_strength}D + n as total"
+        "host", "path", f"{strength} * {host_rate} + n * rate as good", f"{strength} + n as total"
     )
 
 
 def _strength(groups: DataFrame, *parent: str) -> float:
-    """The concentration of the Beta prior behind the `rate` of groups of `n` documents, by the method of moments.
+    """The concentration of the Beta prior behind the `rate` of groups of `n` documents, by weighted moments.
 
-    Rates scatter around their parent's by chance alone; what they scatter beyond that is a real difference.
+    Rates scatter around their parent's by chance alone; what they scatter beyond that is a real difference
+    (Kleinman, 1973). Weights level off, so that one huge site can't decide for all.
     """
-    sums = ["count(*) as k", "sum(n) as total", "sum(double(n) * n) as squares", "sum(n * rate) / sum(n) as mean"]
-    parents = groups.groupBy(*parent).agg(*map(F.expr, [*sums, "sum(n * rate * rate) as moment"]))
-    excess = "sum(moment - total * mean * mean - (k - 1) * mean * (1 - mean))"
-    most = "sum(mean * (1 - mean) * (total - squares / total - (k - 1)))"
+    sums = ["sum(w * rate) / sum(w) as mean", "sum(w * rate * rate) - pow(sum(w * rate), 2) / sum(w) as scatter"]
+    sums += ["sum(w / n) - sum(w * w / n) / sum(w) as by_chance", "sum(w) - sum(w * w) / sum(w) as at_most"]
+    parents = groups.withColumn("w", F.expr("n / (n + 10)")).groupBy(*parent).agg(*map(F.expr, sums))
+    excess, most = "sum(scatter - mean * (1 - mean) * by_chance)", "sum(mean * (1 - mean) * (at_most - by_chance))"
     correlation = parents.selectExpr(f"if({most} > 1e-6, {excess} / {most}, 0)").first()[0]
     return min(max(1 / correlation - 1, STRENGTHS[0]), STRENGTHS[1]) if correlation > 0 else STRENGTHS[1]
 
