@@ -7,7 +7,6 @@ A shard is cut into several parts in the same way, so that all tasks share the s
 there are. The histogram knows how many rows precede each part, which makes positions gapless for free.
 """
 
-import json
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -16,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from markbook.functions.arrays import array_literal, rank_among
 from markbook.llm.rows import carry, restore
 from markbook.operators.skew import shuffle_partitions
 from markbook.sources.scratch import checkpoint
@@ -49,7 +49,7 @@ def shard(docs: DataFrame, shards: int, tolerance: float = 0.005, order: Sequenc
     placed = (
         rows.withColumn("part", _rank_among(splitters))
         .repartitionById(shards * parts_each, "part")
-        .withColumn("slot", _literal(first_slots, "array<long>")[F.col("part")] + place)
+        .withColumn("slot", array_literal(first_slots, "bigint")[F.col("part")] + place)
         .withColumn("shard", F.expr(f"int(part div {parts_each})"))
     )
     return restore(placed, "size", "shard", "slot")
@@ -101,15 +101,5 @@ def _between(lowest: list[int], highest: list[int]) -> list[tuple[int, ...]]:
 
 
 def _rank_among(keys: list) -> Column:
-    """How many of the sorted `keys` are at most a row's `key`, by binary search."""
-    listed = _literal(keys, "array<array<long>>")
-    steps = _literal([1 << bit for bit in reversed(range(len(keys).bit_length()))], "array<int>")
-
-    def advance(rank: Column, step: Column) -> Column:
-        return F.when(F.get(listed, rank + step - 1) <= F.col("key"), rank + step).otherwise(rank)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
-def _literal(values: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), data_type)
+    """How many of the sorted `keys` are at most a row's `key`."""
+    return rank_among(array_literal(keys, "array<bigint>"), F.col("key"), len(keys))
