@@ -9,7 +9,9 @@ The texts are read once and never shuffled.
 """
 
 import math
+import operator
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +60,7 @@ def scan(
         F.concat(*(_pattern_spans(kind) for kind in PATTERNS)).alias("known"),
         _matches(token, 0).alias("tokens"),
     )
-    unknown = F.expr("filter(tokens, t -> not exists(known, k -> k.start <= t.start and t.end <= k.end))")
-    tested = F.filter(F.transform(unknown, _tested), lambda token: token["p"] >= significance)
+    tested = F.filter(F.transform(_outside_known_spans(), _tested), lambda token: token["p"] >= significance)
     found = checkpoint(found.select("doc_id", "known", tested.alias("tokens")))
     cutoffs = _cutoffs(found.select(F.inline("tokens")), false_discovery_rate)
     discovered = F.transform(
@@ -107,7 +108,7 @@ def _matches(pattern: str, group: int) -> Column:
     matches, groups = (F.regexp_extract_all("text", F.lit(pattern), number) for number in (0, group))
 
     def located(parts: Column) -> Column:
-        ends = _running_sums(F.transform(parts, lambda part: F.length(part["gap"]) + F.length(part["match"])))
+        ends = _running(operator.add, F.transform(parts, lambda part: F.length(part["gap"]) + F.length(part["match"])))
         spans = F.zip_with(
             parts,
             ends,
@@ -122,14 +123,26 @@ def _matches(pattern: str, group: int) -> Column:
     return F.when(F.col("text").rlike(pattern), let(parts, located)).otherwise(F.array())
 
 
-def _running_sums(values: Column) -> Column:
-    """Prefix sums in log(n) sweeps. Appending to an array would be quadratic in a text full of matches."""
+def _outside_known_spans() -> Column:
+    """The `tokens` that end after all `known` spans that start no later."""
 
-    def sweep(sums: Column, power: Column) -> Column:
+    def outside(spans: Column) -> Column:
+        reach = _running(F.greatest, F.transform(spans, lambda s: F.when(s["text"].isNull(), s["end"]).otherwise(0)))
+        return F.array_compact(F.zip_with(spans, reach, lambda span, covered: F.when(span["end"] > covered, span)))
+
+    known = "transform(known, k -> struct(k.start as start, string(null) as text, k.end as end))"
+    tokens = "transform(tokens, t -> struct(t.start as start, t.text as text, t.end as end))"
+    return let(F.expr(f"sort_array(concat({known}, {tokens}))"), outside)
+
+
+def _running(combine: Callable[[Column, Column], Column], values: Column) -> Column:
+    """Running sums or maxima in log(n) sweeps. Appending to an array would be quadratic in a text full of matches."""
+
+    def sweep(so_far: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(so_far, lambda value, at: combine(value, F.coalesce(F.get(so_far, at - reach), F.lit(0))))
 
-    return let(values, lambda first: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(first)))), first, sweep))
+    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, sweep))
 
 
 def _tested(match: Column) -> Column:

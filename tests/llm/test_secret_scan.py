@@ -38,7 +38,7 @@ def test_patterns_match_plain_regular_expressions(spark, tmp_path):
     parts = ["token", "ApiKey", "api_key", "SECRET", "toKen", "=", ": ", '"', " ", "\n", "\U0001d400", "é", "AKIA"]
     parts += ["0123456789ab", "cdef", "ZZZZ9999ZZ", "AKIA0123456789ABC", "x.y-z", "passwd=", "password' : '"]
     rows = [(n, "".join(rng.choices(parts, k=rng.randint(1, 60)))) for n in range(300)]
-    rows += [(800, "0123456789abcdef \U0001d400" * 20_000), (801, "f" * 300_000), *(row[:2] for row in ODD_ROWS)]
+    rows += [(800, "0123456789abcdef0123 \U0001d400" * 100_000), (801, "f" * 300_000), *(row[:2] for row in ODD_ROWS)]
     documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = plain(queries.document_secrets(spark, str(tmp_path)))
     assert [row[:-1] for row in found] == in_order(expected_row(*row) for row in rows)
@@ -60,6 +60,14 @@ def test_random_tokens_of_every_encoding_are_found_and_orderly_ones_are_not():
     assert all(kind == f"random_{names[n]}" for n, kind, _, end in found if end > 200 and "64" not in names[n])
 
 
+def test_a_token_inside_a_known_span_is_not_reported_again():
+    token = "".join(random.Random(4).choices(ENCODINGS["base62"], k=30))
+    assert spans_of(documents([(1, f"token={token}.{token} {token}")])) == [
+        (1, "assign", 0, 67),
+        (1, "random_base62", 68, 98),
+    ]
+
+
 def test_p_values_of_random_tokens_are_roughly_uniform():
     rng, alphabet = random.Random(3), ENCODINGS["base62"]
     tokens = frame("token string", [("".join(rng.choices(alphabet, k=40)),) for _ in range(2000)])
