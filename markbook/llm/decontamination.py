@@ -74,8 +74,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     found = find_items(docs, benchmark, matching).groupBy("key")
     found = found.agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
     return (
-        docs.select(document_key().alias("key"))
-        .join(found, "key", "left")
+        salted_join(checkpoint(docs.select(document_key().alias("key"))), found, ["key"], "left")
         .fillna(0, ["n_items", "similarity"])
         .selectExpr("key.doc_id", "n_items > 0 as contaminated", "n_items", "similarity")
     )

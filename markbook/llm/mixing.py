@@ -8,6 +8,7 @@
 4. Slots and blocks are joined by index.
 
 All of that works on sizes alone. Texts move only if `Mix.documents` or `Mix.blocks` asks for them.
+The table of sources, with one row each, is all that ever passes through a single task.
 """
 
 from dataclasses import dataclass
