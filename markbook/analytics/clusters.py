@@ -15,6 +15,7 @@ AXES = ["volatility", "typical_move"]
 GRID_SIDE = 128
 RESTARTS = 20
 MAX_ITERATIONS = 100
+MAX_MISPLACED = 0.01
 
 
 def risk_points(nav: DataFrame, min_rows: int = 30) -> DataFrame:
@@ -32,7 +33,10 @@ def risk_points(nav: DataFrame, min_rows: int = 30) -> DataFrame:
 
 
 def cluster_points(points: DataFrame, clusters: int = 4) -> DataFrame:
-    """Add `cluster_id`, numbered by rising mean volatility. All are used if there are enough distinct points."""
+    """Add `cluster_id`, numbered by rising mean volatility. All are used if there are enough distinct points.
+
+    Fails rather than return groups in which more than `MAX_MISPLACED` of the points are nearer to another's mean.
+    """
     points = checkpoint(points)
     cells, weights = _group_means(points, _grid_cell(points))
     if not len(cells):
@@ -46,6 +50,11 @@ def cluster_points(points: DataFrame, clusters: int = 4) -> DataFrame:
         centres = moved
         if settled:
             break
+    else:
+        own = _nearest(centres)["index"]
+        misplaced = points.agg(F.avg((own != _nearest(_group_means(points, own)[0])["index"]).cast("int"))).first()[0]
+        if misplaced > MAX_MISPLACED:
+            raise RuntimeError(f"{misplaced:.1%} of the points still change groups after {MAX_ITERATIONS} iterations")
     return points.withColumn("cluster_id", _nearest(centres)["index"])
 
 

@@ -2,7 +2,10 @@
 
 Comparing all pairs is quadratic, so the market is cut into cells around sampled landmark tickers, and a
 ticker searches only the cells nearest to it. A sample of tickers is also searched exactly, and the
-number of cells searched grows until the answers for that sample are good enough.
+search takes in further cells until the answers for that sample are good enough. No cell is searched twice.
+
+The landmarks are themselves grouped into regions, so that a ticker finds its cells without meeting them all.
+With n tickers there are about n^(1/3) regions, cells in a region and tickers in a cell.
 """
 
 import math
@@ -18,9 +21,8 @@ from markbook.analytics.series import all_days, pack_series, to_matrix
 from markbook.operators.skew import shuffle_partitions
 from markbook.sources.scratch import checkpoint
 
-# These two bound what is collected and sent to every task.
-MAX_LANDMARKS = 8_192
-AUDITED_TICKERS = 200
+# A ticker ranks the cells of this many regions together, and those of the next nearest regions after them.
+REGIONS_AT_ONCE = 8
 
 # A crowded cell is cut into tiles of about this many residents by this many visitors.
 TILE_SIDE = 2_000
@@ -29,31 +31,43 @@ _MATCHES = "ticker string, neighbour string, similarity double"
 
 
 def similar_tickers(
-    returns: DataFrame, places: int = 5, probes: int = 5, tolerance: float = 0.05, good_share: float = 0.96
+    returns: DataFrame,
+    places: int = 5,
+    probes: int = 10,
+    tolerance: float = 0.05,
+    good_share: float = 0.9,
+    audited_tickers: int = 500,
+    max_landmarks: int = 16_384,
 ) -> DataFrame:
     """`(ticker, place, neighbour, similarity)` by the cosine of return vectors, 0 where a return is missing.
 
-    Similarities are exact; the choice of neighbours is not. Each ticker starts by searching `probes`
-    cells. The search widens until `good_share` of the audited rows come within `tolerance` of their
-    ticker's true last place.
+    Similarities are exact; the choice of neighbours is not. Each ticker starts by searching `probes` cells.
+    The search widens until `good_share` of the rows come within `tolerance` of their ticker's true last place,
+    by an audit of `audited_tickers` and with three standard errors to spare. That number and `max_landmarks`
+    bound what is collected and sent to every task; fewer landmarks only make the cells larger.
     """
     series = checkpoint(pack_series(returns.where("log_return != 0")))
-    search = _Search(all_days(series), places)
-    # Landmarks are candidates for everybody, so with more of them than places no ticker comes up short.
-    cells = min(max(math.isqrt(series.count()), places + 1), MAX_LANDMARKS)
-    landmarks, audited = _sample(series, cells, seed=1), _sample(series, AUDITED_TICKERS, seed=2)
+    search, count = _Search(all_days(series), places), series.count()
+    cells = min(max(round(count ** (2 / 3)), places + 1), max_landmarks)
+    landmarks, audited = _sample(series, cells, count, seed=1), _sample(series, audited_tickers, count, seed=2)
     exact = _best(search.exactly(series, audited), places)
-    bars = exact.groupBy("ticker").agg((F.min("similarity") - tolerance).alias("bar"))
+    bars = checkpoint(exact.groupBy("ticker").agg((F.min("similarity") - tolerance).alias("bar")))
+    # A few candidates for everybody make sure that no ticker comes up short.
+    found, searched = search.among(series, landmarks[: places + 1]), 0
     while True:
-        found = checkpoint(_best(search.nearby(series, landmarks, probes), places))
-        good = found.join(bars, "ticker").agg(F.expr("coalesce(avg(int(similarity >= bar)), 1)"))
-        if probes >= len(landmarks) or good.first()[0] >= good_share:
+        matches = found.unionByName(search.nearby(series, landmarks, searched, probes), allowMissingColumns=True)
+        found = checkpoint(_best(matches.dropDuplicates(["ticker", "neighbour"]), places))
+        shares = found.join(bars, "ticker").groupBy("ticker").agg(F.expr("avg(int(similarity >= bar)) as share"))
+        assured = shares.selectExpr("coalesce(avg(share) - 3 * stddev_pop(share) / sqrt(count(*)), 1)")
+        if probes >= len(landmarks) or assured.first()[0] >= good_share:
             return found
-        probes *= 3
+        searched, probes = probes, 2 * probes
 
 
-def _sample(series: DataFrame, size: int, seed: int) -> pd.DataFrame:
-    return series.orderBy(F.xxhash64("ticker", F.lit(seed)), "ticker").limit(size).toArrow().to_pandas()
+def _sample(series: DataFrame, size: int, count: int, seed: int) -> pd.DataFrame:
+    """`size` of the `count` series. A cutoff comes first, or every task would hand in that many."""
+    draw = F.xxhash64("ticker", F.lit(seed)) / 2.0**64 + 0.5
+    return series.where(draw * count <= 2 * size + 100).orderBy(draw, "ticker").limit(size).toArrow().to_pandas()
 
 
 def _best(matches: DataFrame, places: int) -> DataFrame:
@@ -70,23 +84,29 @@ class _Search:
         """Matches that include the true best ones for each of a `few` tickers."""
         return series.mapInPandas(lambda batches: (self.matches(few, batch) for batch in batches), _MATCHES)
 
-    def nearby(self, series: DataFrame, landmarks: pd.DataFrame, probes: int) -> DataFrame:
-        """Each ticker's matches among the landmarks and among the residents of its nearest cells."""
+    def among(self, series: DataFrame, few: pd.DataFrame) -> DataFrame:
+        """Each ticker's matches among a `few` tickers."""
+        return series.mapInPandas(lambda batches: (self.matches(batch, few) for batch in batches), _MATCHES)
+
+    def nearby(self, series: DataFrame, landmarks: pd.DataFrame, searched: int, probes: int) -> DataFrame:
+        """Each ticker's matches in its nearest `probes` cells, but for the `searched` nearest of all."""
 
         def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             centres = self.directions(landmarks)
+            capitals = centres[: math.isqrt(len(centres))]
+            regions = np.argsort(-centres @ capitals.T, axis=1, kind="stable")[:, :1]
+            members = [np.flatnonzero(regions == region) for region in range(len(capitals))]
             for batch in batches:
-                nearest = np.argsort(-self.directions(batch) @ centres.T, axis=1, kind="stable")
-                yield batch.assign(cells=list(nearest[:, :probes]))
+                own = self.directions(batch)
+                nearest = np.argsort(-own @ capitals.T, axis=1, kind="stable")
+                cells = [_nearest_cells(*ticker, centres, members, probes) for ticker in zip(own, nearest)]
+                yield batch.assign(home=[ranked[0] for ranked in cells], cells=[ranked[searched:] for ranked in cells])
 
         def search_tile(tile: pd.DataFrame) -> pd.DataFrame:
             return self.matches(tile[~tile["resident"]], tile[tile["resident"]])
 
-        located = series.mapInPandas(locate, f"{series.schema.toDDL()}, cells array<bigint>")
-        tiles = _tiles(checkpoint(located), list(landmarks["ticker"]), self.places)
-        in_cells = tiles.groupBy("tile").applyInPandas(search_tile, _MATCHES)
-        to_landmarks = series.mapInPandas(lambda rows: (self.matches(batch, landmarks) for batch in rows), _MATCHES)
-        return in_cells.unionByName(to_landmarks)
+        located = series.mapInPandas(locate, f"{series.schema.toDDL()}, home bigint, cells array<bigint>")
+        return _tiles(checkpoint(located), self.places).groupBy("tile").applyInPandas(search_tile, _MATCHES)
 
     def directions(self, series: pd.DataFrame) -> np.ndarray:
         matrix = to_matrix(series, self.days)
@@ -106,17 +126,29 @@ class _Search:
         return found[found["ticker"] != found["neighbour"]]
 
 
-def _tiles(located: DataFrame, landmarks: list[str], places: int) -> DataFrame:
+def _nearest_cells(
+    direction: np.ndarray, regions: np.ndarray, centres: np.ndarray, members: list[np.ndarray], count: int
+) -> list[int]:
+    """A ticker's first `count` cells, given its `regions` from the nearest. A larger count extends the same list."""
+    cells = []
+    for first in range(0, len(regions), REGIONS_AT_ONCE):
+        together = np.concatenate([members[region] for region in regions[first : first + REGIONS_AT_ONCE]])
+        cells += together[np.argsort(-centres[together] @ direction, kind="stable")].tolist()
+        if len(cells) >= count:
+            break
+    return cells[:count]
+
+
+def _tiles(located: DataFrame, places: int) -> DataFrame:
     """Copy residents and visitors into tiles, so that a visitor meets each resident of a cell once."""
     # Of tickers with identical returns, more than a result can list add nothing as candidates.
     copy = F.row_number().over(Window.partitionBy("days", "returns").orderBy("ticker"))
-    residents = located.where(~F.col("ticker").isin(landmarks)).withColumn("copy", copy)
-    residents = residents.where(f"copy <= {places + 1}").drop("copy")
-    rows = residents.selectExpr("*", "true as resident", "cells[0] as cell").unionByName(
+    residents = located.withColumn("copy", copy).where(f"copy <= {places + 1}").drop("copy")
+    rows = residents.selectExpr("*", "true as resident", "home as cell").unionByName(
         located.selectExpr("*", "false as resident", "explode(cells) as cell")
     )
     sizes = (
-        located.selectExpr("posexplode(cells) as (probe, cell)")
+        located.selectExpr("posexplode(array_prepend(cells, home)) as (probe, cell)")
         .groupBy("cell")
         .agg(
             F.expr(f"1 + count_if(probe = 0) div {TILE_SIDE} as columns"),

@@ -2,12 +2,13 @@
 
 Joining on tickers would pair up all holders of a popular one. Instead, identical portfolios are merged
 into one basket, and baskets meet only on signatures made of their rarest tickers. Prefix filtering
-(Chaudhuri, Ganti and Kaushik, 2006) guarantees that two similar baskets share a signature.
+(Chaudhuri, Ganti and Kaushik, 2006) guarantees that two similar baskets share a signature. A signature also
+names both baskets' sizes, so baskets whose common tickers come too late to be enough never meet.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.operators.skew import join_across, salted_join
@@ -18,6 +19,9 @@ from markbook.sources.scratch import checkpoint
 # The number of such signatures is quadratic in the size, so larger baskets meet on single tickers.
 MAX_SIZE_FOR_DOUBLES = 24
 
+# Signatures name sizes exactly up to this one, and beyond it in this many classes per doubling.
+EXACT_SIZES = 8
+
 
 def overlapping_portfolios(holdings: DataFrame, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
     """Every two portfolios of different investors whose ticker sets have Jaccard similarity >= `threshold`."""
@@ -47,10 +51,8 @@ def _portfolio_baskets(holdings: DataFrame) -> DataFrame:
 
 def _similar_baskets(baskets: DataFrame, threshold: Fraction) -> DataFrame:
     """Similar baskets in both orders, unless they belong to one and the same investor alone."""
-    signed = _with_signatures(baskets, threshold)
-    may_differ = F.expr("sole_owner_a != sole_owner_b or size(sole_owner_a) = 0")
     return (
-        join_across(_side(signed, "a"), _side(signed, "b"), ["signature"], "sole_owner_b", may_differ)
+        candidate_baskets(baskets, threshold)
         .selectExpr(
             "basket_a",
             "basket_b",
@@ -62,25 +64,52 @@ def _similar_baskets(baskets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def candidate_baskets(baskets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of baskets that have to be compared, once for each signature on which they meet."""
+    signed = checkpoint(_with_signatures(baskets, threshold))
+    left, right = (
+        _side(signed.select("basket", "sole_owner", F.xxhash64("tickers", *sizes).alias("signature")), side)
+        for side, sizes in (("a", ["own_class", "partner_class"]), ("b", ["partner_class", "own_class"]))
+    )
+    may_differ = F.expr("sole_owner_a != sole_owner_b or size(sole_owner_a) = 0")
+    return join_across(left, right, ["signature"], "sole_owner_b", may_differ)
+
+
 def _with_signatures(baskets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per basket and signature.
+    """One row per basket, choice of rarest shared `tickers`, and class of size that a partner could then have.
 
     A partner shares at least `threshold` of a basket, so at most `spare` tickers are not shared. The
     rarest shared ticker is thus among the first `spare + 1`, and the two rarest among the first
     `spare + 2`. Single tickers are needed where one shared ticker is enough, or the partner may be large.
+    Beside those tickers only later ones can be shared, `most` in all, and that bounds the partner's size.
     """
     part, whole = threshold.as_integer_ratio()
     singles = f"""if(size * {part} <= {whole} or size * {whole} > {MAX_SIZE_FOR_DOUBLES * part},
-                     transform(slice(basket, 1, spare + 1), ticker -> xxhash64(ticker)), array())"""
+                     transform(slice(basket, 1, spare + 1), (ticker, i) ->
+                         struct(xxhash64(ticker) as tickers, size - i as most)), array())"""
     doubles = f"""if(size <= {MAX_SIZE_FOR_DOUBLES},
                      flatten(transform(slice(basket, 1, spare + 2), (second, i) ->
-                         transform(slice(basket, 1, i), first -> xxhash64(first, second)))), array())"""
+                         transform(slice(basket, 1, i), first ->
+                             struct(xxhash64(first, second) as tickers, size - i + 1 as most)))), array())"""
     return (
         baskets.withColumn("size", F.size("basket"))
         .withColumn("spare", F.expr(f"cast(size * {whole - part} div {whole} as int)"))
-        .selectExpr("basket", "sole_owner", f"explode(concat({singles}, {doubles})) as signature")
+        .selectExpr("*", f"inline(concat({singles}, {doubles}))")
+        .selectExpr("*", "size - spare as smallest", f"most * {whole + part} div {part} - size as largest")
+        .where("smallest <= largest")
+        .select(
+            "basket",
+            "sole_owner",
+            "tickers",
+            _size_class("size").alias("own_class"),
+            F.explode(F.sequence(_size_class("smallest"), _size_class("largest"))).alias("partner_class"),
+        )
     )
 
 
+def _size_class(size: str) -> Column:
+    return F.expr(f"if({size} <= {EXACT_SIZES}, {size}, ceil({EXACT_SIZES} * (1 + log2({size} / {EXACT_SIZES}))))")
+
+
 def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != "signature"})

@@ -31,6 +31,13 @@ def test_overlap_misses_no_pair(monkeypatch, everything_crowded, threshold):
     assert plain(overlap.overlapping_portfolios(holdings, threshold).drop("similarity")) == sorted(expected)
 
 
+def test_baskets_that_share_only_popular_tickers_never_meet():
+    baskets = [([f"a{n}", f"b{n}", "POPULAR", "TOO"], [f"i{n}"]) for n in range(2000)]
+    baskets.append((["c", "b0", "POPULAR", "TOO"], ["twin"]))
+    table = frame("basket array<string>, sole_owner array<string>", baskets)
+    assert overlap.candidate_baskets(table, Fraction(1, 2)).count() == 2
+
+
 def test_groups_span_a_long_chain_and_a_hub():
     chain, hub = [f"c{n:03d}" for n in range(300)], [f"h{n:03d}" for n in range(200)]
     random.Random(8).shuffle(chain)

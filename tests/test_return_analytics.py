@@ -113,3 +113,11 @@ def test_correlations_with_buckets_that_have_no_series(spark, awkward_tables, mo
     monkeypatch.setattr(series, "ROWS_PER_BUCKET", 1)
     found = holdings.coheld_ticker_correlations(spark, awkward_tables)
     assert_matches_sql(found, "coheld_ticker_correlations", awkward_tables)
+
+
+def test_a_wider_search_only_adds_cells():
+    rng = np.random.default_rng(5)
+    centres, members = rng.normal(size=(400, 6)), np.array_split(np.arange(400), 20)
+    ticker = rng.normal(size=6), rng.permutation(20)
+    narrow, wide, whole = (neighbours._nearest_cells(*ticker, centres, members, count) for count in (10, 200, 400))
+    assert narrow == wide[:10] and wide == whole[:200] and sorted(whole) == list(range(400))
