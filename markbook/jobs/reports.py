@@ -1,13 +1,15 @@
 """Writing each portfolio's statistics report as a text file."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.calendar import REPORT_PERIOD, Period
 from markbook.functions.labels import portfolio_digest
 from markbook.operators.reports import render_reports
 from markbook.operators.statistics import analyse
-from markbook.sources.scratch import checkpoint
+from markbook.schemas import INVESTOR_PORTFOLIOS, PORTFOLIO
+from markbook.sources.scratch import checkpoint_noting
+from markbook.sources.tables import KeyedTable
 from markbook.sources.text_files import write_text_files
 
 
@@ -16,6 +18,7 @@ def write_reports(nav: DataFrame, portfolios: DataFrame, folder: str, period: Pe
 
     A report lies directly in `folder` under its `file_name`, where a later run replaces it. If two
     portfolios have the same name, or a name can't be a file's, each goes into a subfolder of its own.
+    `report_index` then leads from every name to its path.
     """
     # The ids of all portfolios with one name are cut from that name, so its length bounds this window.
     is_unique = F.count("*").over(Window.partitionBy("file_name")) == 1
@@ -25,4 +28,14 @@ def write_reports(nav: DataFrame, portfolios: DataFrame, folder: str, period: Pe
         F.concat_ws("/", portfolio_digest(), usable)
     )
     reports = render_reports(analyse(nav, portfolios, period), period).withColumn("path", path)
-    return checkpoint(write_text_files(reports, folder, path="path", text="report"))
+    written = write_text_files(reports, folder, path="path", text="report")
+    written, found = checkpoint_noting(written, displaced="path != file_name")
+    index = report_index(nav.sparkSession, folder)
+    if found["displaced"] or index.exists():
+        index.upsert(written)
+    return written
+
+
+def report_index(spark: SparkSession, folder: str) -> KeyedTable:
+    """The `file_name` of each report in `folder`, and its `path` there."""
+    return KeyedTable(spark, f"{folder}/_index", f"{INVESTOR_PORTFOLIOS}, file_name string, path string", PORTFOLIO)

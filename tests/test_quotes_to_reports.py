@@ -8,7 +8,7 @@ import pytest
 from markbook.functions.calendar import Period
 from markbook.jobs.nav import REJECTED_VALUES, NavTable, backfill
 from markbook.jobs.quarantine import Quarantine
-from markbook.jobs.reports import write_reports
+from markbook.jobs.reports import report_index, write_reports
 from markbook.plans import sql
 from markbook.plans.statistics import portfolio_report_files
 from markbook.schemas import HOLDINGS, INVESTOR_PORTFOLIOS, NAV_HISTORY, PORTFOLIO_SHARES, TICKS
@@ -104,6 +104,8 @@ def test_clashing_and_unsafe_names_each_get_a_file_inside_the_folder(tmp_path):
     files = {str(file.relative_to(tmp_path / "out")): file.read_text() for file in tmp_path.rglob("*.txt")}
     assert files == dict(plain(written, "path", "report"))
     assert len(set(files.values())) == len(pairs)
+    index = report_index(written.sparkSession, str(tmp_path / "out")).read()
+    assert plain(index) == plain(written, *index.columns)
 
 
 def test_backfill_quarantines_what_does_not_fit_and_can_be_repeated(spark, tmp_path):
