@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.html_tree import CELLS, LISTS, PARAGRAPHS, ROW_GROUPS, Element, parse
-from markbook.llm.texts import decoded
+from markbook.llm.texts import decoded, for_python
 
 # A row with a wider cell, or with more columns, arranges a page rather than data. Its cells become blocks.
 MAX_CELL_WIDTH, MAX_COLUMNS = 80, 64
@@ -32,7 +32,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def rendered(htmls: pa.Array) -> pa.Array:
         return pa.array(map(render, decoded(htmls)), pa.string(), size=len(htmls))
 
-    return pages.withColumn("text", rendered(F.col("html").cast("binary")))
+    return pages.withColumn("text", rendered(for_python(pages, "html")))
 
 
 def render(html: str) -> str:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.llm.texts import decoded, slices_of
+from markbook.llm.texts import decoded, for_python, slices_of
 
 UNDETERMINED = "und"
 
@@ -38,7 +38,8 @@ class LanguageModel:
 
 def train(docs: DataFrame, longest_ngram: int = 3, hash_bits: int = 17, smoothing: float = 0.1) -> LanguageModel:
     """Learn from the whole `text` of every row that has both a text and a `lang`. Repeated rows count again."""
-    labelled = docs.where("lang is not null and text is not null").selectExpr("string(lang)", "binary(text)")
+    labelled = docs.where("lang is not null and text is not null")
+    labelled = labelled.select(F.col("lang").cast("string"), for_python(labelled))
     most = MAX_MODEL_CELLS >> hash_bits
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(most + 1))
     if len(languages) > most:
@@ -90,7 +91,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), scores], ["lang_pred", "score"])
 
-    prediction = predict(F.col("text").cast("binary"))
+    prediction = predict(for_python(docs))
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
 
 

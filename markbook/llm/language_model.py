@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.llm import ngram_trie
-from markbook.llm.texts import slices_of
+from markbook.llm.texts import for_python, slices_of
 from markbook.sources.folders import Folder
 from markbook.sources.scratch import checkpoint
 
@@ -95,7 +95,7 @@ def train(
     c times the probability `(c - discount + (strength + discount * t) * shorter) / (n + strength)`, where
     `shorter` is that after the next shorter context. The last two arguments never change a score.
     """
-    spark, texts = docs.sparkSession, docs.selectExpr("binary(text)")
+    spark, texts = docs.sparkSession, docs.select(for_python(docs))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, tokens, _ in _tokenised(batches):
@@ -199,7 +199,8 @@ def _encode(docs: DataFrame, model: LanguageModel) -> DataFrame:
             members = pa.StructArray.from_arrays(fields, ["row", "doc_id", "n_tokens", "known", "unigram"])
             yield pa.record_batch({"docs": pa.ListArray.from_arrays([0, len(rows)], members), "ids": [_pack([ids])]})
 
-    return docs.selectExpr("monotonically_increasing_id() as row", "bigint(doc_id)", "binary(text)").mapInArrow(
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), for_python(docs))
+    return numbered.mapInArrow(
         encode, "docs array<struct<row long, doc_id long, n_tokens long, known long, unigram double>>, ids binary"
     )
 

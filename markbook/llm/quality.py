@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.rows import bounded_sample, carry, document_key, restore, without
+from markbook.llm.texts import for_python
 from markbook.operators.skew import salted_join
 from markbook.sources.scratch import checkpoint
 
@@ -70,7 +71,7 @@ def assess(
     once under a path, so they can't vouch for each other, and repeated rows get the same result.
     """
     site = [F.struct(level.cast("string").alias("name")) for level in (host, path)]
-    measured = docs.select(document_key(host, path), *site, F.xxhash64("text"), _measures())
+    measured = docs.select(document_key(host, path), *site, F.xxhash64("text"), _measures(for_python(docs)))
     measured = checkpoint(measured.toDF("key", "host", "path", "content", "measures"))
     classifier = fit(measured, labels, max_examples)
 
@@ -167,7 +168,7 @@ def _basis(measures: np.ndarray, knots: list[np.ndarray]) -> np.ndarray:
     return np.stack(hats, axis=1)
 
 
-def _measures() -> Column:
+def _measures(text: Column) -> Column:
     """Length, repetition and symbol statistics of the whole `text`, which mean the same in any language."""
     members = [list(characters.encode()) for characters in BYTE_CLASSES]
 
@@ -190,7 +191,7 @@ def _measures() -> Column:
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array([of_text(text.as_py() or b"") for text in texts], pa.list_(pa.float32()))
 
-    return of_texts(F.col("text").cast("binary"))
+    return of_texts(text)
 
 
 def _sigmoid(log_odds: Column) -> Column:

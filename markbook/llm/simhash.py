@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from markbook.llm.components import stars, with_component_ids
 from markbook.llm.rows import carry, document_key, restore, without
+from markbook.llm.texts import for_python
 from markbook.sources.scratch import checkpoint
 
 SHINGLES_AT_ONCE = 2**15
@@ -37,7 +38,8 @@ def near_duplicates(
     are. Null and wordless texts have fingerprint 0 and so form a group. Repeated rows stay repeated.
     `bucket_limit` decides where the work is done, never the result.
     """
-    members = checkpoint(docs.select(document_key().alias("key"), "doc_id", fingerprint(shingle_words).alias("node")))
+    node = fingerprint(for_python(docs), shingle_words)
+    members = checkpoint(docs.select(document_key().alias("key"), "doc_id", node.alias("node")))
     links = linking_fingerprints(members.select("node").distinct(), max_distance, bucket_limit)
     grouped = with_component_ids(members, links, "doc_id")
     return grouped.selectExpr("key", "doc_id", "node as fingerprint", "root", "component_id")
@@ -58,8 +60,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return restore(kept)
 
 
-def fingerprint(shingle_words: int) -> Column:
-    """The SimHash of `text`: a bit is 1 if it is set in more than half of the shingles' XXH64 hashes.
+def fingerprint(text: Column, shingle_words: int) -> Column:
+    """The SimHash of a binary `text`: a bit is 1 if it is set in more than half of the shingles' XXH64 hashes.
 
     Words are split at ASCII white space and A-Z is lower-cased. A text with too few words is one shingle.
     """
@@ -78,7 +80,7 @@ def fingerprint(shingle_words: int) -> Column:
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array([of_text(text.as_py() or b"") for text in texts], pa.int64())
 
-    return of_texts(F.col("text").cast("binary"))
+    return of_texts(text)
 
 
 def linking_fingerprints(nodes: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:

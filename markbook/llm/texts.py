@@ -1,4 +1,4 @@
-"""Arrow batches of UTF-8 texts inside Python tasks. They arrive as binary, so invalid bytes can't fail a task."""
+"""Handing texts to Python tasks, and reading the Arrow batches there."""
 
 from collections.abc import Iterator
 from itertools import pairwise
@@ -6,6 +6,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_python(rows: DataFrame, name: str = "text") -> Column:
+    """A column of texts as binary, so that invalid UTF-8 can't fail a task.
+
+    Unless the session sets a size for Arrow batches, this makes it 4 MB. With Spark's 64 MB, the buffers in the
+    JVM and in every Python worker, idle ones too, take hundreds of megabytes outside the heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES, "4m")
+    return rows[name].cast("binary").alias(name)
 
 
 def decoded(texts: pa.Array) -> Iterator[str]:
@@ -16,5 +30,6 @@ def decoded(texts: pa.Array) -> Iterator[str]:
 def slices_of(texts: pa.Array, size: int) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts with about `size` bytes, each with the index of its first text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
-    firsts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
+    total = ends.max(initial=0) + 1
+    firsts = np.flatnonzero(np.diff(ends * max(round(total / size), 1) // total, prepend=-1)).tolist()
     return ((first, texts[first:stop]) for first, stop in pairwise([*firsts, len(texts)]))
