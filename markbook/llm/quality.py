@@ -139,8 +139,8 @@ def _strength(groups: DataFrame, *parent: str) -> float:
 def fit(measured: DataFrame, labels: DataFrame, max_examples: int) -> Classifier:
     """Ridge logistic regression on a bounded sample of the labelled rows' measures."""
     verdicts = labels.selectExpr("doc_id", "double(quality)").dropna().groupBy("doc_id").avg("quality")
-    examples = measured.where("measures is not null").select("key", "key.doc_id", "measures").join(verdicts, "doc_id")
-    sample = bounded_sample(checkpoint(examples.distinct()), max_examples, "key").toArrow()
+    examples = measured.where("measures is not null").select("key", "key.doc_id", "measures").distinct()
+    sample = bounded_sample(checkpoint(examples.join(verdicts, "doc_id")), max_examples, "key").toArrow()
     measures = sample["measures"].combine_chunks().flatten().to_numpy().reshape(-1, MEASURES)
     good = sample["avg(quality)"].to_numpy()
     classes = [rows for rows in (measures[good >= 0.5], measures[good < 0.5]) if len(rows)] or [np.zeros((1, MEASURES))]
