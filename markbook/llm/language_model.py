@@ -19,12 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.llm import ngram_trie
+from markbook.llm.parcels import by_shard, pack, unpack, unpacked_together
 from markbook.llm.texts import for_python, slices_of
 from markbook.sources.folders import Folder
 from markbook.sources.scratch import checkpoint
@@ -113,13 +113,13 @@ def train(
             ngrams, counts = _ngrams(model, model.ids(hashes)[tokens], lengths), np.ones(len(tokens), np.int64)
             for length in range(order, 1, -1):
                 ngrams, counts = ngram_trie.summed(ngrams[-length:], counts)
-                yield _parcels(np.vstack([ngrams, counts]), model.shards(ngrams[:-1]), length)
+                yield by_shard(np.vstack([ngrams, counts]), model.shards(ngrams[:-1]), length)
 
     def write_trie(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length, shard = (part.as_py() for part in key)
         ngrams, counts = np.empty((length, 0), np.int64), np.empty(0, np.int64)
         parcels = ((shard, parcel) for batch in batches for parcel in batch["parcel"].drop_null().to_pylist())
-        for _, arrived in _unpacked_together(parcels, 2 * shard_tokens):
+        for _, arrived in unpacked_together(parcels, 2 * shard_tokens):
             arrived = np.hstack([np.vstack([ngrams, counts]), *arrived])
             ngrams, counts = ngram_trie.summed(arrived[:-1], arrived[-1])
         ngram_trie.save(ngram_trie.build(ngrams, counts, discount, strength), model.trie_uri(length, shard))
@@ -145,7 +145,7 @@ def load(spark: SparkSession, folder: str) -> LanguageModel:
     octaves = vocabulary.groupBy("octave").agg(F.count("*"), F.sum("count")).collect()
     for octave, octave_words, octave_tokens in sorted(octaves, reverse=True):
         words, tokens = words + octave_words, tokens + octave_tokens
-        lowest = octave if words <= most else lowest
+        lowest = octave if words <= min(most, ngram_trie.SHORT_IDS) else lowest
     frequent = vocabulary.where(f"octave >= {lowest}").select("word", "count").toArrow()
     hashes, counts = map(np.asarray, frequent.sort_by([("count", "descending"), ("word", "ascending")]).columns)
     busy = counts[4 * counts > shard_tokens]
@@ -197,7 +197,7 @@ def _encode(docs: DataFrame, model: LanguageModel) -> DataFrame:
             sums = [np.add.reduceat(values, starts) for values in (ids < rare, log_unigrams[np.minimum(ids, rare)])]
             fields = [rows["row"], rows["doc_id"], lengths, *sums]
             members = pa.StructArray.from_arrays(fields, ["row", "doc_id", "n_tokens", "known", "unigram"])
-            yield pa.record_batch({"docs": pa.ListArray.from_arrays([0, len(rows)], members), "ids": [_pack([ids])]})
+            yield pa.record_batch({"docs": pa.ListArray.from_arrays([0, len(rows)], members), "ids": [pack([ids])]})
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), for_python(docs))
     return numbered.mapInArrow(
@@ -210,9 +210,9 @@ def _ask(chunks: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, lengths, ids in _rows(batches):
-            ngrams = _ngrams(model, _unpack(ids)[0], np.array(lengths))
+            ngrams = _ngrams(model, unpack(ids)[0], np.array(lengths))
             owners = np.repeat(np.arange(len(lengths)), lengths)
-            yield _parcels(np.vstack([ngrams, owners]), model.shards(ngrams[: max(model.order - 1, 1)]), chunk)
+            yield by_shard(np.vstack([ngrams, owners]), model.shards(ngrams[: max(model.order - 1, 1)]), chunk)
 
     chunks = chunks.selectExpr("docs[0].row as chunk", "docs.n_tokens", "ids")
     return chunks.mapInArrow(ask, "chunk long, shard long, parcel binary")
@@ -225,7 +225,7 @@ def _answer(questions: DataFrame, model: LanguageModel) -> DataFrame:
         unigrams = np.append(model.unigram(model.frequent.value[2]), 1)
         for shard, rows in groupby(_rows(batches), itemgetter(1)):
             tries = {n: ngram_trie.open_trie(model.trie_uri(n, shard)) for n in range(2, model.order + 1)}
-            for chunks, parcels in _unpacked_together(map(itemgetter(0, 2), rows), NGRAMS_AT_ONCE):
+            for chunks, parcels in unpacked_together(map(itemgetter(0, 2), rows), NGRAMS_AT_ONCE):
                 asked = np.hstack(parcels)
                 words, owners, seen, backoff = asked[-2], asked[-1], np.zeros(asked.shape[1]), np.ones(asked.shape[1])
                 for length, trie in tries.items():
@@ -237,14 +237,14 @@ def _answer(questions: DataFrame, model: LanguageModel) -> DataFrame:
                 sums, rare = [], []
                 for start, stop in pairwise(np.cumsum([0, *(parcel.shape[1] for parcel in parcels)])):
                     firsts = np.flatnonzero(np.diff(owners[start:stop], prepend=-1))
-                    sums.append(_pack([owners[start + firsts], -np.add.reduceat(units[start:stop], firsts)]))
+                    sums.append(pack([owners[start + firsts], -np.add.reduceat(units[start:stop], firsts)]))
                     at = start + np.flatnonzero(is_rare[start:stop])
-                    rare.append(_pack([owners[at], words[at], seen[at].view(np.int64), backoff[at].view(np.int64)]))
+                    rare.append(pack([owners[at], words[at], seen[at].view(np.int64), backoff[at].view(np.int64)]))
                 yield pa.record_batch({"chunk": chunks, "sums": sums, "rare": rare})
 
     # Any number of tasks can map one shard, so Spark may split a shard that is asked very often.
-    by_shard = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-    return by_shard.mapInArrow(answer, "chunk long, sums binary, rare binary")
+    arranged = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
+    return arranged.mapInArrow(answer, "chunk long, sums binary, rare binary")
 
 
 def _add_up(answers: DataFrame) -> DataFrame:
@@ -252,7 +252,7 @@ def _add_up(answers: DataFrame) -> DataFrame:
 
     def add_up(answers: pa.Table) -> pa.Table:
         chunk = answers["chunk"][0].as_py()
-        sums, rare = (np.hstack([*map(_unpack, answers[name].to_pylist())]) for name in ("sums", "rare"))
+        sums, rare = (np.hstack([*map(unpack, answers[name].to_pylist())]) for name in ("sums", "rare"))
         units = -np.bincount(sums[0], sums[1])
         # A row number is no word's hash, and unlike a null it spreads the documents over the join.
         rows = chunk + np.arange(len(units))
@@ -294,38 +294,5 @@ def _ngrams(model: LanguageModel, ids: np.ndarray, lengths: np.ndarray) -> np.nd
     return ngrams
 
 
-def _parcels(columns: np.ndarray, shards: np.ndarray, label: int) -> pa.RecordBatch:
-    """`(label, shard, parcel)` for each shard that has any of `columns`, which keep their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), stable=True)
-    starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-    parcels = [_pack(columns.take(own, axis=1)) for own in np.split(order, starts[1:])]
-    return pa.record_batch([[label] * len(starts), shards[order[starts]], parcels], ["label", "shard", "parcel"])
-
-
-def _pack(rows) -> bytes:
-    """Compress rows of 64-bit integers plane by plane: the bytes of one significance are much alike."""
-    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1)
-    return bytes([len(rows)]) + zstandard.compress(np.ascontiguousarray(planes), 1)
-
-
-def _unpack(parcel: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8).reshape(parcel[0], 8, -1)
-    return np.stack(list(planes.transpose(1, 0, 2)), axis=-1).view(np.int64)[..., 0]
-
-
-def _unpacked_together(labelled: Iterable[tuple[int, bytes]], size: int) -> Iterator[tuple[list, list]]:
-    """The labels and unpacked parcels, about `size` n-grams at a time."""
-    labels, parcels, held = [], [], 0
-    for label, parcel in labelled:
-        if held >= size:
-            yield labels, parcels
-            labels, parcels, held = [], [], 0
-        labels.append(label)
-        parcels.append(_unpack(parcel))
-        held += parcels[-1].shape[1]
-    if parcels:
-        yield labels, parcels
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))

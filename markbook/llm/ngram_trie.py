@@ -21,6 +21,9 @@ from markbook.llm.elias_fano import EliasFano, encode, successors, values_at
 CODES_PER_UNIT = 64
 PROBABILITIES = 10 ** -((np.arange(256) / CODES_PER_UNIT) ** 2)
 
+# Word ids below this are ranks, and those above are hashes. One sequence for both would code all as hashes.
+SHORT_IDS = 2**24
+
 Trie = dict[str, np.ndarray]
 
 
@@ -40,7 +43,8 @@ def summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def build(ngrams: np.ndarray, counts: np.ndarray, discount: float, strength: float) -> Trie:
     """The trie of sorted, distinct n-grams. Each context must come with all its n-grams."""
     words, dense = _renumbered(ngrams)
-    sequences, parents, parent_count = {"words": encode(words)}, dense[0], len(words)
+    sequences = {"ranks": encode(words[words < SHORT_IDS]), "hashes": encode(words[words >= SHORT_IDS])}
+    parents, parent_count = dense[0], len(words)
     for level, column in enumerate(dense[1:], 1):
         is_new = (np.diff(parents, prepend=-1) != 0) | (np.diff(column, prepend=-1) != 0)
         contexts, own = parents[is_new], column[is_new]
@@ -58,7 +62,7 @@ def build(ngrams: np.ndarray, counts: np.ndarray, discount: float, strength: flo
 def look_up(trie: Trie, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """`(seen, backoff)`, such that an n-gram's probability is `seen + backoff * (that without its first word)`."""
     words, dense = _renumbered(ngrams)
-    numbers, known = successors(_sequence(trie, "words"), words)
+    numbers, known = _word_numbers(trie, words)
     alive = np.flatnonzero(known[dense[0]])
     nodes, seen, backoff = numbers[dense[0, alive]], np.zeros(dense.shape[1]), np.ones(dense.shape[1])
     for level, column in enumerate(dense[1:], 1):
@@ -89,6 +93,16 @@ def open_trie(uri: str) -> Trie:
     return {name: batch[name].values.to_numpy() for name in batch.column_names}
 
 
+def _word_numbers(trie: Trie, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's place among the shard's words, and whether it is one of them."""
+    numbers, known, order = np.empty(len(words), np.int64), np.empty(len(words), bool), np.argsort(words)
+    ranks, hashes = np.split(order, [np.count_nonzero(words < SHORT_IDS)])
+    numbers[ranks], known[ranks] = successors(_sequence(trie, "ranks"), words[ranks])
+    numbers[hashes], known[hashes] = successors(_sequence(trie, "hashes"), words[hashes])
+    numbers[hashes] += trie["ranks.ones_before"][-1]
+    return numbers, known
+
+
 def _children(trie: Trie, level: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Each parent's child with the given word, or -1. Equal queries are made once, and all in storage order."""
     queries, repeats = np.unique(parents << 32 | words, return_inverse=True)
