@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Low bits are read with one 8-byte load from any bit offset.
-MAX_LOW_BITS = 57
+# Queries that are answered together, so that their intermediate arrays stay in the processor's cache.
+QUERIES_AT_ONCE = 2**15
 
 # SET_BITS[byte, n] is the position of the byte's n-th set bit.
 SET_BITS = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, stable=True).astype(np.uint8)
@@ -27,13 +27,14 @@ class EliasFano(NamedTuple):
 def encode(values: np.ndarray) -> EliasFano:
     """Code 64-bit integers that start at 0 or above and never fall."""
     largest = int(values.max(initial=0))
-    low_bits = min(max((largest // max(len(values), 1)).bit_length() - 1, 0), MAX_LOW_BITS)
+    low_bits = max((largest // max(len(values), 1)).bit_length() - 1, 0)
     lows = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, count=low_bits, bitorder="little")
     unary = np.zeros((len(values) + (largest >> low_bits)) // 64 * 64 + 128, bool)
     unary[(values >> low_bits) + np.arange(len(values))] = True
     highs = np.packbits(unary, bitorder="little").view(np.uint64)
     ones_before = np.append(0, np.cumsum(np.bitwise_count(highs), dtype=np.int64))
-    lows = np.pad(np.packbits(lows, bitorder="little"), (0, 8))
+    lows = np.packbits(lows, bitorder="little")
+    lows = np.pad(lows, (0, 16 - len(lows) % 8)).view(np.uint64)
     return EliasFano(np.array([low_bits]), lows, highs, ones_before.astype(np.min_scalar_type(len(values))))
 
 
@@ -43,6 +44,9 @@ def values_at(sequence: EliasFano, indexes: np.ndarray) -> np.ndarray:
 
 def successors(sequence: EliasFano, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each target, the index of the first value that is at least as large, and whether that value equals it."""
+    if len(targets) > QUERIES_AT_ONCE:
+        parts = (successors(sequence, some) for some in np.array_split(targets, len(targets) // QUERIES_AT_ONCE + 1))
+        return tuple(map(np.concatenate, zip(*parts)))
     low_bits = sequence.low_bits[0]
     # The n-th clear bit ends the values whose high bits are n. The last one lies beyond them all.
     highs = np.minimum(targets >> low_bits, 64 * len(sequence.highs) - int(sequence.ones_before[-1]) - 1)
@@ -50,20 +54,23 @@ def successors(sequence: EliasFano, targets: np.ndarray) -> tuple[np.ndarray, np
     start = np.where(highs > 0, _select(sequence, np.maximum(highs - 1, 0), 0) - highs + 1, 0)
     wanted, equal = targets & ((1 << low_bits) - 1), np.zeros(len(targets), bool)
     searching = np.flatnonzero(start < stop)
+    first, left, wanted = start[searching], (stop - start)[searching], wanted[searching]
     while len(searching):
-        first, last = start[searching], stop[searching]
-        middle = (first + last) >> 1
-        excess = _lows_at(sequence, middle) - wanted[searching]
-        first, last = np.where(excess < 0, middle + 1, first), np.where(excess < 0, last, middle)
-        start[searching], stop[searching], equal[searching[excess == 0]] = first, last, True
-        searching = searching[first < last]
+        half = left >> 1
+        excess = _lows_at(sequence, first + half) - wanted
+        below = excess < 0
+        first, left = first + below * (half + 1), (left - below) >> 1
+        start[searching], equal[searching[excess == 0]] = first, True
+        going = np.flatnonzero(left > 0)
+        searching, first, left, wanted = searching[going], first[going], left[going], wanted[going]
     return start, equal
 
 
 def _lows_at(sequence: EliasFano, indexes: np.ndarray) -> np.ndarray:
-    loads = np.ndarray(len(sequence.lows) - 7, np.int64, sequence.lows, strides=1)
     offsets = indexes * sequence.low_bits[0]
-    return loads[offsets >> 3] >> (offsets & 7) & ((1 << sequence.low_bits[0]) - 1)
+    words, shifts = offsets >> 6, (offsets & 63).view(np.uint64)
+    bits = sequence.lows[words] >> shifts | sequence.lows[1:][words] << (64 - shifts)
+    return bits.view(np.int64) & ((1 << sequence.low_bits[0]) - 1)
 
 
 def _select(sequence: EliasFano, ranks: np.ndarray, bit: int) -> np.ndarray:

@@ -57,9 +57,11 @@ class LanguageModel:
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """A frequent word's rank, and any other word's hash, which is above all ranks."""
-        listed, ranks, _ = self.frequent.value
-        places = np.searchsorted(listed, hashes)
-        return np.where(np.append(listed, 0)[places] == hashes, np.append(ranks, 0)[places], hashes)
+        (listed, ranks, _), ids, order = self.frequent.value, hashes.copy(), np.argsort(hashes)
+        if len(listed):
+            places = np.searchsorted(listed[:-1], hashes[order])
+            ids[order] = np.where(listed[places] == hashes[order], ranks[places], hashes[order])
+        return ids
 
     def shards(self, contexts: np.ndarray) -> np.ndarray:
         shards, busy = _scattered(contexts[-1]) % self.first_shards[0], contexts[-1] < len(self.first_shards) - 1
@@ -110,9 +112,11 @@ def train(
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, tokens, lengths in _tokenised(batches):
-            ngrams, counts = _ngrams(model, model.ids(hashes)[tokens], lengths), np.ones(len(tokens), np.int64)
-            for length in range(order, 1, -1):
-                ngrams, counts = ngram_trie.summed(ngrams[-length:], counts)
+            ids, numbers = np.unique(model.ids(hashes), return_inverse=True)
+            longest = _ngrams(numbers[tokens], lengths, order)
+            for length in range(2, order + 1):
+                ngrams, counts = ngram_trie.counted(longest[-length:])
+                ngrams = ids[ngrams]
                 yield by_shard(np.vstack([ngrams, counts]), model.shards(ngrams[:-1]), length)
 
     def write_trie(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +124,9 @@ def train(
         ngrams, counts = np.empty((length, 0), np.int64), np.empty(0, np.int64)
         parcels = ((shard, parcel) for batch in batches for parcel in batch["parcel"].drop_null().to_pylist())
         for _, arrived in unpacked_together(parcels, 2 * shard_tokens):
-            arrived = np.hstack([np.vstack([ngrams, counts]), *arrived])
-            ngrams, counts = ngram_trie.summed(arrived[:-1], arrived[-1])
+            arrived = np.hstack(arrived)
+            ngrams, counts = np.hstack([ngrams, ngram_trie.spelled(arrived[:-1])]), np.append(counts, arrived[-1])
+            ngrams, counts = ngram_trie.summed(ngrams, counts)
         ngram_trie.save(ngram_trie.build(ngrams, counts, discount, strength), model.trie_uri(length, shard))
         yield pa.record_batch({"ngrams": [len(counts)]})
 
@@ -210,7 +215,7 @@ def _ask(chunks: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, lengths, ids in _rows(batches):
-            ngrams = _ngrams(model, unpack(ids)[0], np.array(lengths))
+            ngrams = _ngrams(unpack(ids)[0], np.array(lengths), model.order)
             owners = np.repeat(np.arange(len(lengths)), lengths)
             yield by_shard(np.vstack([ngrams, owners]), model.shards(ngrams[: max(model.order - 1, 1)]), chunk)
 
@@ -285,12 +290,12 @@ def _scattered(ids: np.ndarray) -> np.ndarray:
     return (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32).view(np.int64)
 
 
-def _ngrams(model: LanguageModel, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _ngrams(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that ends at each token of texts with these `lengths`, one row for each position."""
-    ngrams = np.tile(ids, (model.order, 1))
-    for row in reversed(range(model.order - 1)):
+    ngrams, end = np.tile(ids, (order, 1)), ids[-1]
+    for row in reversed(range(order - 1)):
         ngrams[row, 1:] = ngrams[row + 1, :-1]
-        ngrams[row, np.cumsum(lengths) - lengths] = model.ids(_hashes([END]))
+        ngrams[row, np.cumsum(lengths) - lengths] = end
     return ngrams
 
 

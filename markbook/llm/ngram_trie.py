@@ -9,6 +9,7 @@ An n-gram holds its discounted probability and a context the weight that is left
 """
 
 import uuid
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,20 @@ SHORT_IDS = 2**24
 Trie = dict[str, np.ndarray]
 
 
+def counted(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in sorted order, and how often each occurs. Small ids sort as one number."""
+    bits = int(ngrams.max(initial=0)).bit_length()
+    if bits * len(ngrams) > 63:
+        return summed(ngrams, np.ones(ngrams.shape[1], np.int64))
+    keys, counts = np.unique(reduce(lambda keys, column: keys << bits | column, ngrams), return_counts=True)
+    return keys >> bits * np.arange(len(ngrams))[::-1, None] & ((1 << bits) - 1), counts
+
+
+def spelled(words: np.ndarray) -> np.ndarray:
+    """Word ids as a trie has them. Ranks are permuted, or a context's children would crowd into one search bucket."""
+    return words ^ (words ^ words * 0x3779B1) & (SHORT_IDS - 1)
+
+
 def summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in sorted order, with their total counts."""
     words, dense = _renumbered(ngrams)
@@ -41,7 +56,7 @@ def summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def build(ngrams: np.ndarray, counts: np.ndarray, discount: float, strength: float) -> Trie:
-    """The trie of sorted, distinct n-grams. Each context must come with all its n-grams."""
+    """The trie of sorted, distinct, `spelled` n-grams. Each context must come with all its n-grams."""
     words, dense = _renumbered(ngrams)
     sequences = {"ranks": encode(words[words < SHORT_IDS]), "hashes": encode(words[words >= SHORT_IDS])}
     parents, parent_count = dense[0], len(words)
@@ -61,16 +76,18 @@ def build(ngrams: np.ndarray, counts: np.ndarray, discount: float, strength: flo
 
 def look_up(trie: Trie, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """`(seen, backoff)`, such that an n-gram's probability is `seen + backoff * (that without its first word)`."""
-    words, dense = _renumbered(ngrams)
-    numbers, known = _word_numbers(trie, words)
+    dense, words = pd.factorize(ngrams.ravel(), size_hint=2**16)
+    dense, (numbers, known) = dense.reshape(ngrams.shape), _word_numbers(trie, spelled(words))
     alive = np.flatnonzero(known[dense[0]])
     nodes, seen, backoff = numbers[dense[0, alive]], np.zeros(dense.shape[1]), np.ones(dense.shape[1])
     for level, column in enumerate(dense[1:], 1):
         if level == len(dense) - 1:
             backoff[alive] = PROBABILITIES[trie["backoff"][nodes]]
-        spelled = known[column[alive]]
-        nodes = _children(trie, level, nodes[spelled], numbers[column[alive[spelled]]])
-        alive, nodes = alive[spelled][nodes >= 0], nodes[nodes >= 0]
+        going = np.flatnonzero(known[column[alive]])
+        alive = alive[going]
+        nodes = _children(trie, level, nodes[going], numbers[column[alive]])
+        going = np.flatnonzero(nodes >= 0)
+        alive, nodes = alive[going], nodes[going]
     seen[alive] = PROBABILITIES[trie["seen"][nodes]]
     return seen, backoff
 
