@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.llm import ngram_trie
-from markbook.llm.parcels import by_shard, pack, unpack, unpacked_together
+from markbook.llm.parcels import PARCELS, by_shard, pack, unpack, unpacked_together
 from markbook.llm.texts import for_python, slices_of
 from markbook.sources.folders import Folder
 from markbook.sources.scratch import checkpoint
@@ -117,25 +117,30 @@ def train(
             for length in range(2, order + 1):
                 ngrams, counts = ngram_trie.counted(longest[-length:])
                 ngrams = ids[ngrams]
-                yield by_shard(np.vstack([ngrams, counts]), model.shards(ngrams[:-1]), length)
+                # A busy word's bigrams are dealt over its shards by their second word, and summed up there.
+                deciding = ngrams[::-1] if length == 2 else ngrams[:-1]
+                yield by_shard(np.vstack([ngrams, counts]), model.shards(deciding), length)
 
     def write_trie(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length, shard = (part.as_py() for part in key)
+        length, shard, is_whole = (part.as_py() for part in key)
         ngrams, counts = np.empty((length, 0), np.int64), np.empty(0, np.int64)
         parcels = ((shard, parcel) for batch in batches for parcel in batch["parcel"].drop_null().to_pylist())
         for _, arrived in unpacked_together(parcels, 2 * shard_tokens):
             arrived = np.hstack(arrived)
-            ngrams, counts = np.hstack([ngrams, ngram_trie.spelled(arrived[:-1])]), np.append(counts, arrived[-1])
-            ngrams, counts = ngram_trie.summed(ngrams, counts)
-        ngram_trie.save(ngram_trie.build(ngrams, counts, discount, strength), model.trie_uri(length, shard))
-        yield pa.record_batch({"ngrams": [len(counts)]})
+            words = ngram_trie.spelled(arrived[:-1]) if is_whole else arrived[:-1]
+            ngrams, counts = ngram_trie.summed(np.hstack([ngrams, words]), np.append(counts, arrived[-1]))
+        if is_whole:
+            ngram_trie.save(ngram_trie.build(ngrams, counts, discount, strength), model.trie_uri(length, shard))
+        elif len(counts):
+            yield by_shard(np.vstack([ngrams, counts]), model.shards(ngrams[:-1]), length)
 
     # Even an empty shard gets its file, so that a missing file is always an error.
-    bigram_shards = [*range(model.first_shards[0]), *model.first_shards[:-1]]
-    files = [(n, s) for n in range(2, order + 1) for s in (bigram_shards if n == 2 else range(model.first_shards[-1]))]
-    files = spark.createDataFrame(pa.table(list(np.array(files, np.int64).reshape(-1, 2).T), ["length", "shard"]))
-    parcels = texts.mapInArrow(count_ngrams, "length long, shard long, parcel binary").unionByName(files, True)
-    written = parcels.groupBy("length", "shard").applyInArrow(write_trie, "ngrams long").rdd
+    files = spark.range(int(model.first_shards[-1])).selectExpr(f"explode(sequence(1L, {order})) as label", "id shard")
+    parcels = texts.mapInArrow(count_ngrams, PARCELS).unionByName(files.where("label > 1"), allowMissingColumns=True)
+    for is_whole in (f"label > 2 or shard < {model.first_shards[0]}", "label = 2"):
+        grouped = parcels.selectExpr("*", f"{is_whole} as is_whole").groupBy("label", "shard", "is_whole")
+        parcels = grouped.applyInArrow(write_trie, PARCELS)
+    written = parcels.rdd
     written.count()
     # The counts take as much room as the model. Free it now rather than at some later garbage collection.
     written.cleanShuffleDependencies(blocking=True)

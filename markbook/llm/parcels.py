@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
+PARCELS = "label long, shard long, parcel binary"
+
 # Stands in for a value that doesn't fit three bytes. The value itself follows the others.
 ESCAPE = 2**24 - 1
 
