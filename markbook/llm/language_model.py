@@ -12,6 +12,7 @@ ids; the others are known by their hashes, and their counts come from a join wit
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from markbook.llm import ngram_trie
 from markbook.llm.parcels import PARCELS, by_shard, pack, unpack, unpacked_together
+from markbook.llm.rows import checkpoint_and_free
 from markbook.llm.texts import for_python, slices_of
 from markbook.sources.folders import Folder
 from markbook.sources.scratch import checkpoint
@@ -33,6 +35,9 @@ from markbook.sources.scratch import checkpoint
 CHUNK_BYTES = 2**22
 NGRAMS_AT_ONCE = 2**19
 
+# In transit, n-grams take more room than their texts. So all chunks are scored, but in this many shuffles in turn.
+WAVES = 2
+
 # Scores are added up as multiples of this, so that the order of addition doesn't matter.
 SCORE_UNIT = 2.0**-20
 
@@ -104,7 +109,7 @@ def train(
             yield pa.record_batch({"word": hashes, "count": np.bincount(tokens)})
 
     words = texts.mapInArrow(count_words, "word long, count long")
-    words.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/vocabulary")
+    checkpoint_and_free(words.groupBy("word").agg(F.sum("count").alias("count"))).write.parquet(f"{folder}/vocabulary")
     settings = spark.sql(f"select {order} as `order`, {frequent_words} as frequent_words, {shard_tokens} shard_tokens")
     settings.write.parquet(f"{folder}/settings")
     Folder(spark, f"{folder}/tries").create()
@@ -140,10 +145,7 @@ def train(
     for is_whole in (f"label > 2 or shard < {model.first_shards[0]}", "label = 2"):
         grouped = parcels.selectExpr("*", f"{is_whole} as is_whole").groupBy("label", "shard", "is_whole")
         parcels = grouped.applyInArrow(write_trie, PARCELS)
-    written = parcels.rdd
-    written.count()
-    # The counts take as much room as the model. Free it now rather than at some later garbage collection.
-    written.cleanShuffleDependencies(blocking=True)
+    checkpoint_and_free(parcels)
     return model
 
 
@@ -173,8 +175,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     chunks = checkpoint(_encode(docs, model))
     vocabulary = docs.sparkSession.read.parquet(f"{model.uri}/vocabulary")
     unigram = F.when(F.col("is_rare"), model.unigram(F.coalesce("count", F.lit(0))))
+    waves = (chunks.where(F.pmod(F.expr("hash(docs[0].row)"), F.lit(WAVES)) == wave) for wave in range(WAVES))
     sums = (
-        _add_up(_answer(_ask(chunks, model), model))
+        reduce(DataFrame.union, (checkpoint_and_free(_add_up(_answer(_ask(some, model), model))) for some in waves))
         .join(vocabulary, "word", "left")
         .groupBy("row")
         .agg(

@@ -50,3 +50,10 @@ def bounded_sample(stored: DataFrame, size: int, by: str) -> DataFrame:
     """
     draw = F.xxhash64(by) / 2.0**64 + 0.5
     return stored.where(draw <= (2 * size + 100) / max(stored.count(), 1)).orderBy(draw).limit(size)
+
+
+def checkpoint_and_free(rows: DataFrame) -> DataFrame:
+    """A checkpoint whose shuffle files Spark frees at once, rather than at some later garbage collection."""
+    kept = checkpoint(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return kept
