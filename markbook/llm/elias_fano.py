@@ -1,87 +1,83 @@
-"""Elias-Fano coding of non-decreasing integers, read in place and many queries at a time.
+"""Elias-Fano coding of non-decreasing integers, queried many at a time.
 
 Each value's low bits are packed as they are. Its high bits are unary: value i sets bit `high + i`.
 That takes about 2 + log2(largest / count) bits a value.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 # Queries that are answered together, so that their intermediate arrays stay in the processor's cache.
 QUERIES_AT_ONCE = 2**15
 
-# SET_BITS[byte, n] is the position of the byte's n-th set bit.
-SET_BITS = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, stable=True).astype(np.uint8)
 
+@dataclass(frozen=True)
+class EliasFano:
+    """A coded sequence, whose arrays may be views of a mapped file.
 
-class EliasFano(NamedTuple):
-    """The arrays of a coded sequence. They may be views of a mapped file."""
+    The low bits are always read in place. The two select directories over the high bits are made on first use.
+    """
 
     low_bits: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
-    ones_before: np.ndarray
-
-
-def encode(values: np.ndarray) -> EliasFano:
-    """Code 64-bit integers that start at 0 or above and never fall."""
-    largest = int(values.max(initial=0))
-    low_bits = max((largest // max(len(values), 1)).bit_length() - 1, 0)
-    lows = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, count=low_bits, bitorder="little")
-    unary = np.zeros((len(values) + (largest >> low_bits)) // 64 * 64 + 128, bool)
-    unary[(values >> low_bits) + np.arange(len(values))] = True
-    highs = np.packbits(unary, bitorder="little").view(np.uint64)
-    ones_before = np.append(0, np.cumsum(np.bitwise_count(highs), dtype=np.int64))
-    lows = np.packbits(lows, bitorder="little")
-    lows = np.pad(lows, (0, 16 - len(lows) % 8)).view(np.uint64)
-    return EliasFano(np.array([low_bits]), lows, highs, ones_before.astype(np.min_scalar_type(len(values))))
-
-
-def values_at(sequence: EliasFano, indexes: np.ndarray) -> np.ndarray:
-    return (_select(sequence, indexes, 1) - indexes) << sequence.low_bits[0] | _lows_at(sequence, indexes)
-
-
-def successors(sequence: EliasFano, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each target, the index of the first value that is at least as large, and whether that value equals it."""
-    if len(targets) > QUERIES_AT_ONCE:
-        parts = (successors(sequence, some) for some in np.array_split(targets, len(targets) // QUERIES_AT_ONCE + 1))
-        return tuple(map(np.concatenate, zip(*parts)))
-    low_bits = sequence.low_bits[0]
-    # The n-th clear bit ends the values whose high bits are n. The last one lies beyond them all.
-    highs = np.minimum(targets >> low_bits, 64 * len(sequence.highs) - int(sequence.ones_before[-1]) - 1)
-    stop = _select(sequence, highs, 0) - highs
-    start = np.where(highs > 0, _select(sequence, np.maximum(highs - 1, 0), 0) - highs + 1, 0)
-    wanted, equal = targets & ((1 << low_bits) - 1), np.zeros(len(targets), bool)
-    searching = np.flatnonzero(start < stop)
-    first, left, wanted = start[searching], (stop - start)[searching], wanted[searching]
-    while len(searching):
-        half = left >> 1
-        excess = _lows_at(sequence, first + half) - wanted
-        below = excess < 0
-        first, left = first + below * (half + 1), (left - below) >> 1
-        start[searching], equal[searching[excess == 0]] = first, True
-        going = np.flatnonzero(left > 0)
-        searching, first, left, wanted = searching[going], first[going], left[going], wanted[going]
-    return start, equal
-
-
-def _lows_at(sequence: EliasFano, indexes: np.ndarray) -> np.ndarray:
-    offsets = indexes * sequence.low_bits[0]
-    words, shifts = offsets >> 6, (offsets & 63).view(np.uint64)
-    bits = sequence.lows[words] >> shifts | sequence.lows[1:][words] << (64 - shifts)
-    return bits.view(np.int64) & ((1 << sequence.low_bits[0]) - 1)
-
-
-def _select(sequence: EliasFano, ranks: np.ndarray, bit: int) -> np.ndarray:
-    """The positions of the high bits that equal `bit` and have `ranks` such bits before them."""
-    before = sequence.ones_before.astype(np.int64)
-    before = before if bit else 64 * np.arange(len(before)) - before
-    words = np.searchsorted(before, ranks, "right") - 1
-    bits = sequence.highs[words] if bit else ~sequence.highs[words]
-    left, skipped = (ranks - before[words]).astype(np.uint8), np.zeros(len(ranks), np.uint8)
-    for width, half in ((32, np.uint32), (16, np.uint16), (8, np.uint8)):
-        count = np.bitwise_count(bits.astype(half))
-        beyond = (left >= count).view(np.uint8)
-        bits, left, skipped = (bits >> beyond * width).astype(half), left - beyond * count, skipped + beyond * width
-    return 64 * words + (skipped + SET_BITS[bits, left])
+
+    @classmethod
+    def encode(cls, values: np.ndarray) -> "EliasFano":
+        """Code 64-bit integers that start at 0 or above and never fall."""
+        largest = int(values.max(initial=0))
+        low_bits = max((largest // max(len(values), 1)).bit_length() - 1, 0)
+        lows = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, count=low_bits, bitorder="little")
+        unary = np.zeros(len(values) + (largest >> low_bits) + 2, bool)
+        unary[(values >> low_bits) + np.arange(len(values))] = True
+        lows, highs = (np.packbits(bits, bitorder="little") for bits in (lows, unary))
+        return cls(np.array([low_bits]), np.pad(lows, (0, 16 - len(lows) % 8)).view(np.uint64), highs)
+
+    def values_at(self, indexes: np.ndarray) -> np.ndarray:
+        return self._high_parts[indexes].astype(np.int64) << self.low_bits[0] | self._lows_at(indexes)
+
+    def values(self) -> np.ndarray:
+        return self.values_at(np.arange(len(self._high_parts)))
+
+    def successors(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each target, the index of the first value that is at least as large, and whether that equals it."""
+        if len(targets) > QUERIES_AT_ONCE:
+            parts = map(self.successors, np.array_split(targets, len(targets) // QUERIES_AT_ONCE + 1))
+            return tuple(map(np.concatenate, zip(*parts)))
+        highs = np.minimum(targets >> self.low_bits[0], len(self._bucket_starts) - 2)
+        places, equal = self._bucket_starts[highs].astype(np.int64), np.zeros(len(targets), bool)
+        sizes = self._bucket_starts[1:][highs] - places
+        searching = np.flatnonzero(sizes > 0)
+        first, left, wanted = places[searching], sizes[searching], targets[searching] & ((1 << self.low_bits[0]) - 1)
+        while len(searching):
+            half = left >> 1
+            excess = self._lows_at(first + half) - wanted
+            below = excess < 0
+            first, left = first + below * (half + 1), (left - below) >> 1
+            places[searching], equal[searching[excess == 0]] = first, True
+            going = np.flatnonzero(left > 0)
+            searching, first, left, wanted = searching[going], first[going], left[going], wanted[going]
+        return places, equal
+
+    @cached_property
+    def _high_parts(self) -> np.ndarray:
+        return _clear_before_set(self.highs)
+
+    @cached_property
+    def _bucket_starts(self) -> np.ndarray:
+        """Where the values with each high part begin. The last bucket lies beyond them all."""
+        return np.append(np.int32(0), _clear_before_set(~self.highs))
+
+    def _lows_at(self, indexes: np.ndarray) -> np.ndarray:
+        offsets = indexes * self.low_bits[0]
+        words, shifts = offsets >> 6, (offsets & 63).view(np.uint64)
+        bits = self.lows[words] >> shifts | self.lows[1:][words] << (64 - shifts)
+        return bits.view(np.int64) & ((1 << self.low_bits[0]) - 1)
+
+
+def _clear_before_set(packed: np.ndarray) -> np.ndarray:
+    """For each set bit, the number of clear bits before it."""
+    positions = np.flatnonzero(np.unpackbits(packed, bitorder="little").view(bool)).astype(np.int32)
+    return positions - np.arange(len(positions), dtype=np.int32)

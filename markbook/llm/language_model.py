@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.llm import ngram_trie
+from markbook.llm.ngram_trie import Trie
 from markbook.llm.parcels import PARCELS, by_shard, pack, unpack, unpacked_together
 from markbook.llm.rows import checkpoint_and_free
 from markbook.llm.texts import for_python, slices_of
@@ -118,34 +119,36 @@ def train(
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, tokens, lengths in _tokenised(batches):
             ids, numbers = np.unique(model.ids(hashes), return_inverse=True)
-            longest = _ngrams(numbers[tokens], lengths, order)
-            for length in range(2, order + 1):
-                ngrams, counts = ngram_trie.counted(longest[-length:])
-                ngrams = ids[ngrams]
-                # A busy word's bigrams are dealt over its shards by their second word, and summed up there.
-                deciding = ngrams[::-1] if length == 2 else ngrams[:-1]
-                yield by_shard(np.vstack([ngrams, counts]), model.shards(deciding), length)
-
-    def write_trie(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length, shard, is_whole = (part.as_py() for part in key)
-        ngrams, counts = np.empty((length, 0), np.int64), np.empty(0, np.int64)
+            ngrams, counts = ngram_trie.counted(_ngrams(numbers[tokens], lengths, order))
+            ngrams = ids[ngrams]
+            yield by_shard([*ngrams, counts], model.shards(ngrams[:-1]), order)
+
+    def write_tries(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write a shard's tries, each order from the next higher. Of a busy word's bigrams, it has only some.
+
+        Those are passed on twice: to be summed up by their second word, and then to the word's first shard.
+        """
+        longest, shard, step = (part.as_py() for part in key)
+        ngrams, counts = np.empty((longest, 0), np.int64), np.empty(0, np.int64)
         parcels = ((shard, parcel) for batch in batches for parcel in batch["parcel"].drop_null().to_pylist())
         for _, arrived in unpacked_together(parcels, 2 * shard_tokens):
-            arrived = np.hstack(arrived)
-            words = ngram_trie.spelled(arrived[:-1]) if is_whole else arrived[:-1]
-            ngrams, counts = ngram_trie.summed(np.hstack([ngrams, words]), np.append(counts, arrived[-1]))
-        if is_whole:
-            ngram_trie.save(ngram_trie.build(ngrams, counts, discount, strength), model.trie_uri(length, shard))
-        elif len(counts):
-            yield by_shard(np.vstack([ngrams, counts]), model.shards(ngrams[:-1]), length)
-
-    # Even an empty shard gets its file, so that a missing file is always an error.
-    files = spark.range(int(model.first_shards[-1])).selectExpr(f"explode(sequence(1L, {order})) as label", "id shard")
-    parcels = texts.mapInArrow(count_ngrams, PARCELS).unionByName(files.where("label > 1"), allowMissingColumns=True)
-    for is_whole in (f"label > 2 or shard < {model.first_shards[0]}", "label = 2"):
-        grouped = parcels.selectExpr("*", f"{is_whole} as is_whole").groupBy("label", "shard", "is_whole")
-        parcels = grouped.applyInArrow(write_trie, PARCELS)
-    checkpoint_and_free(parcels)
+            arrived = np.hstack([np.vstack(ngram_trie.summed(ngrams, counts)), *arrived])
+            ngrams, counts = arrived[:-1], arrived[-1]
+        for length in range(longest, 1, -1):
+            if length > 2 or shard < model.first_shards[0] or step == 2:
+                Trie.build(ngrams[-length:], counts, discount, strength).save(model.trie_uri(length, shard))
+            elif len(counts):
+                bigrams, counts = ngram_trie.summed(ngrams[-2:], counts)
+                yield by_shard([*bigrams, counts], model.shards(bigrams[:1] if step else bigrams[::-1]), 2)
+
+    # Even an empty shard gets its files, so that a missing file is always an error.
+    shards = spark.range(int(model.first_shards[-1])).selectExpr(f"{order}L as label", "id as shard")
+    parcels = texts.mapInArrow(count_ngrams, PARCELS).unionByName(shards, allowMissingColumns=True)
+    for step in range(3):
+        grouped = parcels.withColumn("step", F.lit(step)).groupBy("label", "shard", "step")
+        parcels = grouped.applyInArrow(write_tries, PARCELS)
+    if order > 1:
+        checkpoint_and_free(parcels)
     return model
 
 
@@ -225,7 +228,7 @@ def _ask(chunks: DataFrame, model: LanguageModel) -> DataFrame:
         for chunk, lengths, ids in _rows(batches):
             ngrams = _ngrams(unpack(ids)[0], np.array(lengths), model.order)
             owners = np.repeat(np.arange(len(lengths)), lengths)
-            yield by_shard(np.vstack([ngrams, owners]), model.shards(ngrams[: max(model.order - 1, 1)]), chunk)
+            yield by_shard([*ngrams, owners], model.shards(ngrams[: max(model.order - 1, 1)]), chunk)
 
     chunks = chunks.selectExpr("docs[0].row as chunk", "docs.n_tokens", "ids")
     return chunks.mapInArrow(ask, "chunk long, shard long, parcel binary")
@@ -237,12 +240,12 @@ def _answer(questions: DataFrame, model: LanguageModel) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigrams = np.append(model.unigram(model.frequent.value[2]), 1)
         for shard, rows in groupby(_rows(batches), itemgetter(1)):
-            tries = {n: ngram_trie.open_trie(model.trie_uri(n, shard)) for n in range(2, model.order + 1)}
+            tries = {n: Trie.open(model.trie_uri(n, shard)) for n in range(2, model.order + 1)}
             for chunks, parcels in unpacked_together(map(itemgetter(0, 2), rows), NGRAMS_AT_ONCE):
                 asked = np.hstack(parcels)
                 words, owners, seen, backoff = asked[-2], asked[-1], np.zeros(asked.shape[1]), np.ones(asked.shape[1])
                 for length, trie in tries.items():
-                    own, weight = ngram_trie.look_up(trie, asked[-1 - length : -1])
+                    own, weight = trie.look_up(asked[-1 - length : -1])
                     seen, backoff = own + weight * seen, weight * backoff
                 is_rare = words >= len(unigrams) - 1
                 scores = np.log10(seen + backoff * unigrams[np.where(is_rare, -1, words)])

@@ -9,24 +9,23 @@ An n-gram holds its discounted probability and a context the weight that is left
 """
 
 import uuid
-from functools import reduce
+from dataclasses import fields
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from markbook.llm.elias_fano import EliasFano, encode, successors, values_at
+from markbook.llm.elias_fano import EliasFano
 
 # Code c stands for the probability 10^-(c / 64)^2: the steps are finest near 1, and the range is 15 decades.
 CODES_PER_UNIT = 64
 PROBABILITIES = 10 ** -((np.arange(256) / CODES_PER_UNIT) ** 2)
 
-# Word ids below this are ranks, and those above are hashes. One sequence for both would code all as hashes.
+# Word ids below this are ranks, and those above are hashes.
 SHORT_IDS = 2**24
 
-Trie = dict[str, np.ndarray]
-
 
 def counted(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in sorted order, and how often each occurs. Small ids sort as one number."""
@@ -37,102 +36,123 @@ def counted(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys >> bits * np.arange(len(ngrams))[::-1, None] & ((1 << bits) - 1), counts
 
 
-def spelled(words: np.ndarray) -> np.ndarray:
-    """Word ids as a trie has them. Ranks are permuted, or a context's children would crowd into one search bucket."""
-    return words ^ (words ^ words * 0x3779B1) & (SHORT_IDS - 1)
-
-
 def summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in sorted order, with their total counts."""
-    words, dense = _renumbered(ngrams)
-    keys = dense[0]
-    for column in dense[1:]:
-        if (int(keys.max(initial=0)) + 1) * len(words) >= 2**63:
+    words, numbers = _renumbered(ngrams)
+    numbers, counts = _summed_numbers(numbers, counts, len(words))
+    return words[numbers], counts
+
+
+class Trie:
+    """A shard's `arrays`, which are views of its file once it has been saved and opened."""
+
+    def __init__(self, arrays: dict[str, np.ndarray]):
+        self.arrays = arrays
+        self.sequences = {
+            name: EliasFano(*(arrays[f"{name}.{part.name}"] for part in fields(EliasFano)))
+            for name in {name.partition(".")[0] for name in arrays if "." in name}
+        }
+
+    @classmethod
+    def build(cls, ngrams: np.ndarray, counts: np.ndarray, discount: float, strength: float) -> "Trie":
+        """The trie of n-grams, which may repeat. Each context must come with all its n-grams."""
+        words, numbers = _renumbered(ngrams)
+        numbers, counts = _summed_numbers(_scattered(len(words))[numbers], counts, len(words))
+        sequences, parents, parent_count = {"ranks": words[words < SHORT_IDS]}, numbers[0], len(words)
+        for level, column in enumerate(numbers[1:], 1):
+            is_new = _changes(parents) | _changes(column)
+            contexts, own = parents[is_new], column[is_new]
+            fan_outs = np.bincount(contexts, minlength=parent_count)
+            gaps = np.where(_changes(contexts), own + 1, np.diff(own, prepend=0))
+            sequences[f"pointers{level}"] = np.append(0, np.cumsum(fan_outs))
+            sequences[f"children{level}"] = np.append(0, np.cumsum(gaps))
+            parents, parent_count = np.cumsum(is_new) - 1, len(own)
+        totals = np.bincount(contexts, counts, len(fan_outs)) + strength
+        backoffs = np.divide(strength + discount * fan_outs, totals, out=np.ones(len(totals)), where=fan_outs > 0)
+        arrays = {"seen": _quantised((counts - discount) / totals[contexts]), "backoff": _quantised(backoffs)}
+        for name, values in sequences.items():
+            arrays |= {f"{name}.{part}": array for part, array in vars(EliasFano.encode(values)).items()}
+        return cls({**arrays, "hashes": words[words >= SHORT_IDS]})
+
+    @classmethod
+    def open(cls, uri: str) -> "Trie":
+        """Map a shard on a mounted file system. One in a remote store can't be mapped, and is fetched."""
+        files, path = _locate(uri)
+        source = pa.memory_map(path) if isinstance(files, LocalFileSystem) else files.open_input_file(path)
+        batch = pa.ipc.open_file(source).get_batch(0)
+        return cls({name: batch[name].values.to_numpy() for name in batch.column_names})
+
+    def save(self, uri: str) -> None:
+        """Write the file whole or not at all. Its content is the same for every attempt of a task."""
+        files, path = _locate(uri)
+        lists = {name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in self.arrays.items()}
+        batch, staging = pa.record_batch(lists), f"{path}.{uuid.uuid4().hex}"
+        with files.open_output_stream(staging) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
+            writer.write_batch(batch)
+        files.move(staging, path)
+
+    def look_up(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`(seen, backoff)`: an n-gram's probability is `seen + backoff * (that without its first word)`."""
+        numbers, seen, backoff = self._numbers(ngrams), np.zeros(ngrams.shape[1]), np.ones(ngrams.shape[1])
+        alive = np.flatnonzero(numbers[0] >= 0)
+        nodes = numbers[0][alive]
+        for level, column in enumerate(numbers[1:], 1):
+            if level == len(numbers) - 1:
+                backoff[alive] = PROBABILITIES[self.arrays["backoff"][nodes]]
+            going = np.flatnonzero(column[alive] >= 0)
+            alive = alive[going]
+            nodes = self._children(level, nodes[going].astype(np.int64), column[alive])
+            going = np.flatnonzero(nodes >= 0)
+            alive, nodes = alive[going], nodes[going]
+        seen[alive] = PROBABILITIES[self.arrays["seen"][nodes]]
+        return seen, backoff
+
+    def _children(self, level: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Each parent's child with the given word, or -1. Equal queries are made once, and all in storage order."""
+        queries, repeats = np.unique(parents << 32 | words, return_inverse=True)
+        is_new = _changes(queries >> 32)
+        contexts, context_of = queries[is_new] >> 32, np.cumsum(is_new) - 1
+        pointers, children = self.sequences[f"pointers{level}"], self.sequences[f"children{level}"]
+        bases, ends = children.values_at(pointers.values_at(contexts)), pointers.values_at(contexts + 1)
+        places, equal = children.successors(bases[context_of] + (queries & 0xFFFFFFFF) + 1)
+        return np.where(equal & (places <= ends[context_of]), places - 1, -1)[repeats]
+
+    def _numbers(self, ids: np.ndarray) -> np.ndarray:
+        """The words' numbers in this shard, or -1."""
+        by_rank, by_hash = self._numbering
+        numbers, hashed = by_rank.take(ids, mode="clip"), np.nonzero(ids >= SHORT_IDS)
+        first, stop = (np.searchsorted(self.arrays["hashes"], ids[hashed], side) for side in ("left", "right"))
+        numbers[hashed] = by_hash[np.where(first < stop, first, -1)]
+        return numbers
+
+    @cached_property
+    def _numbering(self) -> tuple[np.ndarray, np.ndarray]:
+        ranks = self.sequences["ranks"].values()
+        numbers = _scattered(len(ranks) + len(self.arrays["hashes"]))
+        by_rank = np.full(ranks.max(initial=0) + 2, -1, np.int32)
+        by_rank[ranks] = numbers[: len(ranks)]
+        return by_rank, np.append(numbers[len(ranks) :], -1)
+
+
+def _scattered(count: int) -> np.ndarray:
+    """Numbers for `count` sorted words. In order of frequency, children would crowd into a few search buckets."""
+    return np.arange(count) * 2_654_435_761 % max(count, 1)
+
+
+def _summed_numbers(numbers: np.ndarray, counts: np.ndarray, word_count: int) -> tuple[np.ndarray, np.ndarray]:
+    keys = numbers[0]
+    for column in numbers[1:]:
+        if (int(keys.max(initial=0)) + 1) * word_count >= 2**63:
             keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * len(words) + column
+        keys = keys * word_count + column
     order = np.argsort(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return ngrams.take(order[starts], axis=1), np.add.reduceat(counts[order], starts)
-
-
-def build(ngrams: np.ndarray, counts: np.ndarray, discount: float, strength: float) -> Trie:
-    """The trie of sorted, distinct, `spelled` n-grams. Each context must come with all its n-grams."""
-    words, dense = _renumbered(ngrams)
-    sequences = {"ranks": encode(words[words < SHORT_IDS]), "hashes": encode(words[words >= SHORT_IDS])}
-    parents, parent_count = dense[0], len(words)
-    for level, column in enumerate(dense[1:], 1):
-        is_new = (np.diff(parents, prepend=-1) != 0) | (np.diff(column, prepend=-1) != 0)
-        contexts, own = parents[is_new], column[is_new]
-        fan_outs = np.bincount(contexts, minlength=parent_count)
-        gaps = np.where(np.diff(contexts, prepend=-1) != 0, own + 1, np.diff(own, prepend=0))
-        sequences[f"pointers{level}"] = encode(np.append(0, np.cumsum(fan_outs)))
-        sequences[f"children{level}"] = encode(np.append(0, np.cumsum(gaps)))
-        parents, parent_count = np.cumsum(is_new) - 1, len(own)
-    totals = np.bincount(contexts, counts, len(fan_outs)) + strength
-    backoffs = np.divide(strength + discount * fan_outs, totals, out=np.ones(len(totals)), where=fan_outs > 0)
-    arrays = {f"{name}.{part}": array for name, parts in sequences.items() for part, array in parts._asdict().items()}
-    return {**arrays, "seen": _quantised((counts - discount) / totals[contexts]), "backoff": _quantised(backoffs)}
-
-
-def look_up(trie: Trie, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """`(seen, backoff)`, such that an n-gram's probability is `seen + backoff * (that without its first word)`."""
-    dense, words = pd.factorize(ngrams.ravel(), size_hint=2**16)
-    dense, (numbers, known) = dense.reshape(ngrams.shape), _word_numbers(trie, spelled(words))
-    alive = np.flatnonzero(known[dense[0]])
-    nodes, seen, backoff = numbers[dense[0, alive]], np.zeros(dense.shape[1]), np.ones(dense.shape[1])
-    for level, column in enumerate(dense[1:], 1):
-        if level == len(dense) - 1:
-            backoff[alive] = PROBABILITIES[trie["backoff"][nodes]]
-        going = np.flatnonzero(known[column[alive]])
-        alive = alive[going]
-        nodes = _children(trie, level, nodes[going], numbers[column[alive]])
-        going = np.flatnonzero(nodes >= 0)
-        alive, nodes = alive[going], nodes[going]
-    seen[alive] = PROBABILITIES[trie["seen"][nodes]]
-    return seen, backoff
-
-
-def save(trie: Trie, uri: str) -> None:
-    """Write the file whole or not at all. Its content is the same for every attempt of a task."""
-    files, path = _locate(uri)
-    lists = {name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in trie.items()}
-    batch, staging = pa.record_batch(lists), f"{path}.{uuid.uuid4().hex}"
-    with files.open_output_stream(staging) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
-        writer.write_batch(batch)
-    files.move(staging, path)
-
-
-def open_trie(uri: str) -> Trie:
-    """Map a shard on a mounted file system. One in a remote store can't be mapped, and is fetched."""
-    files, path = _locate(uri)
-    source = pa.memory_map(path) if isinstance(files, LocalFileSystem) else files.open_input_file(path)
-    batch = pa.ipc.open_file(source).get_batch(0)
-    return {name: batch[name].values.to_numpy() for name in batch.column_names}
-
-
-def _word_numbers(trie: Trie, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's place among the shard's words, and whether it is one of them."""
-    numbers, known, order = np.empty(len(words), np.int64), np.empty(len(words), bool), np.argsort(words)
-    ranks, hashes = np.split(order, [np.count_nonzero(words < SHORT_IDS)])
-    numbers[ranks], known[ranks] = successors(_sequence(trie, "ranks"), words[ranks])
-    numbers[hashes], known[hashes] = successors(_sequence(trie, "hashes"), words[hashes])
-    numbers[hashes] += trie["ranks.ones_before"][-1]
-    return numbers, known
-
-
-def _children(trie: Trie, level: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Each parent's child with the given word, or -1. Equal queries are made once, and all in storage order."""
-    queries, repeats = np.unique(parents << 32 | words, return_inverse=True)
-    is_new = np.diff(queries >> 32, prepend=-1) != 0
-    contexts, context_of = queries[is_new] >> 32, np.cumsum(is_new) - 1
-    pointers, children = _sequence(trie, f"pointers{level}"), _sequence(trie, f"children{level}")
-    bases, ends = values_at(children, values_at(pointers, contexts)), values_at(pointers, contexts + 1)
-    places, equal = successors(children, bases[context_of] + (queries & 0xFFFFFFFF) + 1)
-    return np.where(equal & (places <= ends[context_of]), places - 1, -1)[repeats]
-
-
-def _sequence(trie: Trie, name: str) -> EliasFano:
-    return EliasFano(*(trie[f"{name}.{part}"] for part in EliasFano._fields))
+    starts = np.flatnonzero(_changes(keys[order]))
+    return numbers.take(order[starts], axis=1), np.add.reduceat(counts[order], starts)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
 
 
 def _renumbered(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

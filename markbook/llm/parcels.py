@@ -1,6 +1,6 @@
 """Matrices of mostly small 64-bit integers, packed for a shuffle. Spark's rows would take far more room."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +12,15 @@ PARCELS = "label long, shard long, parcel binary"
 ESCAPE = 2**24 - 1
 
 
-def by_shard(columns: np.ndarray, shards: np.ndarray, label: int) -> pa.RecordBatch:
-    """`(label, shard, parcel)` for each shard that has any of the matrix's `columns`, which keep their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), stable=True)
-    sizes = np.bincount(shards)
-    parcels = [pack(columns.take(own, axis=1)) for own in np.split(order, np.cumsum(sizes[sizes > 0])[:-1])]
+def by_shard(rows: Sequence[np.ndarray], shards: np.ndarray, label: int) -> pa.RecordBatch:
+    """`(label, shard, parcel)` for each shard that has any columns of the matrix, which keep their order."""
+    order, sizes = np.argsort(shards.astype(np.min_scalar_type(shards.max())), stable=True), np.bincount(shards)
+    pieces = (np.split(row[order], np.cumsum(sizes[sizes > 0])[:-1]) for row in rows)
+    parcels = [pack(own) for own in zip(*pieces)]
     return pa.record_batch([[label] * len(parcels), np.flatnonzero(sizes), parcels], ["label", "shard", "parcel"])
 
 
-def pack(rows) -> bytes:
+def pack(rows: Sequence[np.ndarray]) -> bytes:
     """Compress each row's bytes of one significance on their own, as they are alike. A rising row goes by its gaps."""
     rows = np.array(rows, np.int64)
     rising = (rows[:, 1:] >= rows[:, :-1]).all(axis=1)

@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from markbook.llm import elias_fano, language_model, ngram_trie, parcels, queries
+from markbook.llm import language_model, ngram_trie, parcels, queries
+from markbook.llm.elias_fano import EliasFano
+from markbook.llm.ngram_trie import Trie
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import plain
 
@@ -51,9 +53,9 @@ def assert_scores(found, expected):
 @settings(deadline=None, database=None)
 @given(st.lists(NUMBERS, max_size=300).map(sorted), st.lists(NUMBERS))
 def test_elias_fano_round_trip_and_successors(values, others):
-    sequence, targets = elias_fano.encode(np.array(values, np.int64)), np.array(values + others, np.int64)
-    assert elias_fano.values_at(sequence, np.arange(len(values))).tolist() == values
-    places, equal = elias_fano.successors(sequence, targets)
+    sequence, targets = EliasFano.encode(np.array(values, np.int64)), np.array(values + others, np.int64)
+    assert sequence.values().tolist() == values
+    places, equal = sequence.successors(targets)
     assert places.tolist() == np.searchsorted(np.array(values, np.int64), targets).tolist()
     assert equal.tolist() == [target in values for target in targets.tolist()]
 
@@ -66,14 +68,14 @@ def test_parcels_round_trip(values):
 
 def test_a_mapped_trie_is_small_and_its_probabilities_sum_to_one(tmp_path):
     ngrams = np.random.default_rng(1).zipf(1.3, (3, 200_000)) % 5000
-    distinct, counts = ngram_trie.counted(ngram_trie.spelled(ngrams))
-    ngram_trie.save(ngram_trie.build(distinct, counts, 0.75, 1), f"file:{tmp_path}/a trie")
+    distinct, counts = ngram_trie.counted(ngrams)
+    Trie.build(distinct, counts, 0.75, 1).save(f"file:{tmp_path}/a trie")
     assert (tmp_path / "a trie").stat().st_size < 5 * len(counts)
-    trie = ngram_trie.open_trie(f"file:{tmp_path}/a trie")
-    assert not any(array.flags.owndata for array in trie.values())
-    assert ngram_trie.look_up(trie, ngrams)[0].all()
+    trie = Trie.open(f"file:{tmp_path}/a trie")
+    assert not any(array.flags.owndata for array in trie.arrays.values())
+    assert trie.look_up(ngrams)[0].all()
     for context in [(1, 1), tuple(ngrams[:2, 7]), (4999, 6000)]:
-        seen, backoff = ngram_trie.look_up(trie, np.array([(*context, word) for word in range(5000)]).T)
+        seen, backoff = trie.look_up(np.array([(*context, word) for word in range(5000)]).T)
         assert (seen + backoff / 5000).sum() == pytest.approx(1, abs=0.03)
 
 
