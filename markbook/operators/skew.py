@@ -36,6 +36,11 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores, *rows.columns) if 2 * partitions <= cores else rows
 
 
+def in_place(rows: DataFrame) -> DataFrame:
+    """Let Spark know if stored `rows` are a single partition anyway, so that it groups them without a shuffle."""
+    return rows.coalesce(1) if rows.rdd.getNumPartitions() == 1 else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size of `rows` is within the session's threshold for broadcast joins."""
     plan = rows._jdf.queryExecution().optimizedPlan()

@@ -36,11 +36,7 @@ def value_portfolios(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def daily_values(
-    months: DataFrame,
-    holdings: DataFrame,
-    released: DataFrame,
-    owner: Sequence[str] = tuple(PORTFOLIO),
-    value_type: str = AMOUNT,
+    months: DataFrame, holdings: DataFrame, released: DataFrame, owner: Sequence[str] = tuple(PORTFOLIO)
 ) -> DataFrame:
     """Each owner's `total_value` by `price_months`, on the days that `released` has as its investor's."""
     positions = fan_out(holdings, released, ["investor_id"], holdings)
@@ -51,7 +47,7 @@ def daily_values(
         day_masks.explode_days(together, "complete_days", "as_of")
         .withColumn("price", from_cents(cents, PRICE))
         .groupBy(*owner, "as_of")
-        .agg(market_value().try_cast(value_type).alias("total_value"))
+        .agg(market_value().try_cast(AMOUNT).alias("total_value"))
     )
 
 

@@ -24,7 +24,7 @@ emptied as (
     having count(*) = max(required_count)
 ),
 emitted as (
-    select investor_id, portfolio_id, null as seq, as_of, total_value from valued
+    select investor_id, portfolio_id, null::bigint as seq, as_of, total_value from valued
     union all
     select c.investor_id, portfolio_id, c.seq, c.trade_date, sum(quantity * price)
     from (from emptied where number > 0) c

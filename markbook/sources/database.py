@@ -51,7 +51,7 @@ class NavDatabase:
     def start_from(self, history: DataFrame) -> "NavDatabase":
         """Make `history` the table's content. A table that exists is emptied, and keeps its definition."""
         self.ledger().clear()
-        self._fill(self.table, _as_nav_history(history).selectExpr("*", "bigint(null) seq", "string(null) origin"))
+        self._fill(self.table, _as_nav_history(history).selectExpr("*", "bigint(null) as seq", "'' as origin"))
         return self
 
     def read_months(self, months: Sequence[date], only: Narrowing | None = None) -> DataFrame:

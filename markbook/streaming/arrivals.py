@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.operators.sequences import with_rank
+from markbook.operators.skew import in_place
 from markbook.sources.folders import Folder
 from markbook.sources.scratch import stored
 from markbook.sources.tables import Ledger
@@ -29,8 +30,7 @@ class Arrivals:
         Replays have `is_replay` set. After a failure, the steps start again with the one that was under way.
         """
         messages = messages.withColumn("digest", F.xxhash64("payload"))
-        counted = messages.coalesce(1) if messages.rdd.getNumPartitions() == 1 else messages
-        figures = counted.selectExpr("min(seq)", "max(seq)", "count(*)", "count(distinct seq)")
+        figures = in_place(messages).selectExpr("min(seq)", "max(seq)", "count(*)", "count(distinct seq)")
         low, high, size, distinct = figures.first()
         if not size:
             return

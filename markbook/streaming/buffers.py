@@ -13,27 +13,23 @@ the latest earlier quote per ticker and date, and `earlier` the completions that
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions import day_masks
-from markbook.functions.calendar import month_start
-from markbook.functions.money import TOTAL
-from markbook.operators.positions import market_value, price_months
+from markbook.operators.positions import market_value
 from markbook.operators.sequences import with_earlier_max
 from markbook.operators.skew import fan_out, salted_join
-from markbook.operators.valuation import daily_values
 from markbook.schemas import INVESTOR_DAY, PORTFOLIO, QUOTES, TICKER_DAY
 from markbook.sources.scratch import checkpoint
 
 COMPLETION = [*INVESTOR_DAY, "seq"]
 COMPLETIONS = "investor_id string, trade_date date, seq bigint"
-LATEST_QUOTES = f"{QUOTES}, first_seq bigint, known_seq bigint"
+LATEST_QUOTES = f"{QUOTES}, first_seq bigint, known_seq bigint, known_price decimal(12,2)"
 
 
 def summarise_quotes(quotes: DataFrame, known: DataFrame) -> DataFrame:
-    """The latest new quote per ticker and date, with the `seq` of the first new one and of the known one."""
+    """The latest new quote per ticker and date, with the `seq` of the first new one, and the known one."""
     days = quotes.groupBy(*TICKER_DAY).agg(
         F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price"), F.min("seq").alias("first_seq")
     )
-    return days.join(known.selectExpr(*TICKER_DAY, "seq as known_seq"), TICKER_DAY, "left")
+    return days.join(known.selectExpr(*TICKER_DAY, "seq as known_seq", "price as known_price"), TICKER_DAY, "left")
 
 
 def first_completions(fresh: DataFrame, known: DataFrame, earlier: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -41,15 +37,15 @@ def first_completions(fresh: DataFrame, known: DataFrame, earlier: DataFrame, wa
 
     Only a ticker's first and last quote of a date matter here, so a busy ticker fans out as one row.
     """
-    slots = _delivered(fresh.selectExpr(*TICKER_DAY, "known_seq", "first_seq", "seq as last_seq"), wanted)
-    touched = slots.select(*INVESTOR_DAY).distinct()
-    unchanged = _unchanged(known, fresh).selectExpr(*TICKER_DAY, "seq as known_seq")
-    others = salted_join(fan_out(wanted, touched, ["investor_id"], wanted), unchanged, TICKER_DAY, like=wanted)
-    emptied = _last_completions(earlier.join(touched, INVESTOR_DAY, "left_semi"))
+    touched = _delivered(fresh, wanted).select(*INVESTOR_DAY).distinct()
+    past = earlier.join(touched, INVESTOR_DAY, "left_semi")
+    days = _last_completions(touched.unionByName(past, allowMissingColumns=True))
+    unchanged = known.join(fresh, TICKER_DAY, "left_anti").selectExpr(*TICKER_DAY, "seq as known_seq")
+    quoted = fresh.selectExpr(*TICKER_DAY, "known_seq", "first_seq", "seq as last_seq")
+    quoted = quoted.unionByName(unchanged, allowMissingColumns=True)
     entered = "if(known_seq is not null and coalesce(known_seq > emptied_seq, true), known_seq, first_seq)"
     return (
-        slots.unionByName(others, allowMissingColumns=True)
-        .join(emptied, INVESTOR_DAY, "left")
+        fan_out(fan_out(wanted, days, ["investor_id"], wanted), quoted, TICKER_DAY, wanted)
         .groupBy(*INVESTOR_DAY, "required_count")
         .agg(
             F.expr(f"count({entered}) as buffered_count"),
@@ -63,11 +59,11 @@ def first_completions(fresh: DataFrame, known: DataFrame, earlier: DataFrame, wa
 
 def latest_values(completions: DataFrame, fresh: DataFrame, known: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each portfolio's exact `total_value` for each completion of its investor, at the date's latest prices."""
-    prices = fresh.select(*TICKER_DAY, "price").union(_unchanged(known, fresh).select(*TICKER_DAY, "price"))
-    released = completions.groupBy("investor_id", month_start("trade_date"))
-    released = released.agg(day_masks.mask_of("trade_date").alias("complete_days"))
-    latest = daily_values(price_months(prices), holdings, released, value_type=TOTAL)
-    return fan_out(latest, completions.withColumnRenamed("trade_date", "as_of"), ["investor_id", "as_of"], holdings)
+    # A known price and its move add up to the latest.
+    prices = known.select(*TICKER_DAY, "price").union(fresh.selectExpr(*TICKER_DAY, "price - zeroifnull(known_price)"))
+    positions = fan_out(holdings, completions, ["investor_id"], holdings)
+    priced = fan_out(positions, prices, TICKER_DAY, holdings)
+    return priced.groupBy(*PORTFOLIO, "seq", F.expr("trade_date as as_of")).agg(market_value().alias("total_value"))
 
 
 def overtaken_prices(completions: DataFrame, fresh: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -113,10 +109,6 @@ def _delivered(by_ticker: DataFrame, wanted: DataFrame) -> DataFrame:
     return fan_out(wanted, by_ticker, ["ticker"], wanted)
 
 
-def _unchanged(known: DataFrame, fresh: DataFrame) -> DataFrame:
-    return known.join(fresh, TICKER_DAY, "left_anti")
-
-
 def _last_completions(completions: DataFrame) -> DataFrame:
     return completions.groupBy(*INVESTOR_DAY).agg(F.max("seq").alias("emptied_seq"), F.count("*").alias("completions"))
 

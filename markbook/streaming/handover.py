@@ -64,7 +64,7 @@ class Handover(CompletionValues):
     def _take_over(self) -> None:
         """Fill the NAV table, and the job's state as if it had just taken the archive's closes."""
         seq = {name: F.lit(ARCHIVE_SEQ) for name in ("seq", "first_seq", "known_seq")}
-        prices = checkpoint(closes(self.archive).withColumns(seq))
+        prices = checkpoint(closes(self.archive).withColumns({**seq, "known_price": F.col("price")}))
         values = checkpoint(value_portfolios(prices, self.holdings))
         valued = day_masks.explode_days(complete_days(prices, self.holdings), "complete_days", "trade_date")
         newest = values.groupBy(*PORTFOLIO).agg(F.max_by("total_value", "as_of").alias("total_value"))

@@ -42,8 +42,8 @@ def deciding_arrivals(emptied: DataFrame, quotes: DataFrame, wanted: DataFrame)
     if crowded is None:
         return _all_arrivals(awaited, quotes).select(*_ARRIVAL)
 
-    counts = quotes.groupBy(*TICKER_DAY).count().join(crowded, TICKER_DAY, "left")
-    awaited = checkpoint(fan_out(awaited, counts, TICKER_DAY, wanted).withColumnRenamed("salts", "busy"))
+    counts = quotes.groupBy(*TICKER_DAY).count().join(crowded, TICKER_DAY, "left").withColumnRenamed("salts", "busy")
+    awaited = checkpoint(fan_out(awaited, counts, TICKER_DAY, wanted))
     rarest = awaited.groupBy(*INVESTOR_DAY).agg(F.expr("min(struct(count, ticker)).ticker as rarest"))
     awaited, is_thinned = fan_out(awaited, rarest, INVESTOR_DAY, wanted), "(busy is not null and ticker != rarest)"
     whole = checkpoint(_all_arrivals(awaited.where(f"not {is_thinned}"), quotes))
