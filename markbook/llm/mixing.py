@@ -85,10 +85,12 @@ def mix(
     sources = checkpoint(_with_targets(sources, weight, budget, max_epochs))
     layout = checkpoint(_lay_out(sized, sources, seed))
     spanned = f"explode(sequence(offset div {block_words}, (offset + size - 1) div {block_words})) as block"
+    # The slots grow out of the small table of sources, so Spark would take them for small and broadcast them.
+    slots = _fill_slots(sources, block_words, shard_blocks, seed).hint("merge")
     pieces = (
         layout.where("size > 0")
         .selectExpr("key", "copy", "origin", "size", "offset", spanned)
-        .join(_fill_slots(sources, block_words, shard_blocks, seed), ["origin", "block"])
+        .join(slots, ["origin", "block"])
         .selectExpr("*", f"greatest(offset, block * {block_words}) as start")
         .selectExpr("*", f"least(offset + size, block * {block_words} + length) - start as words")
         .where("words > 0")
