@@ -2,7 +2,7 @@
 
 import pytest
 
-from markbook.cli import main, open_feed
+from markbook.cli import main, open_feed, open_nav_table
 from tests.support import plain, write_table
 
 
@@ -53,6 +53,17 @@ def test_watching_a_feed(spark, run, tmp_path):
         run("watch --job fan-out --source @ticks --state @other")
 
 
+def test_going_live_on_a_feed_that_exchanges_share(spark, run, tmp_path):
+    (tmp_path / "live").mkdir()
+    for exchange, seq, price in [("EXA", 7, 20), ("EXB", 1, 30)]:
+        write_table(tmp_path / "live", "ticks", [(seq, "X", price, "2024-01-05", exchange)])
+        run(f"publish-ticks --ticks @live/ticks.parquet --destination @feed?producer={exchange} --batch friday")
+    tables = "--ticks @ticks.parquet --holdings @holdings.parquet --portfolio-shares @portfolio_shares.parquet"
+    run(f"go-live {tables} --source @feed --nav-table @nav --state @job")
+    history = open_nav_table(spark, str(tmp_path / "nav")).history()
+    assert plain(history, "nav_per_share", "daily_change")[2:] == [("24.00", "4.00"), ("60.00", "40.00")]
+
+
 def test_listing_and_running_queries(run, capsys):
     run("list")
     assert "closing_prices: The last price" in capsys.readouterr().out
