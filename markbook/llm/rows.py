@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markbook.operators.skew import shuffle_partitions
 from markbook.sources.scratch import checkpoint
 
 # The most keys that are broadcast to filter a table. A key is an id and a hash.
@@ -40,7 +41,8 @@ def numbered(rows: DataFrame, count: str, name: str) -> DataFrame:
     firsts = F.expr(f"explode(sequence(0L, {count} - 1, {NUMBERS_PER_ROW}))")
     runs = rows.where(f"{count} > 0").withColumn(name, firsts)
     numbers = F.expr(f"explode(sequence({name}, least({name} + {NUMBERS_PER_ROW}, {count}) - 1))")
-    return runs.repartition(*runs.columns).withColumn(name, numbers)
+    # Left to choose, Spark would size the tasks by the few rows that go in.
+    return runs.repartition(shuffle_partitions(rows), *runs.columns).withColumn(name, numbers)
 
 
 def bounded_sample(stored: DataFrame, size: int, by: str) -> DataFrame:
