@@ -159,7 +159,9 @@ def _with_fingerprint(rows: DataFrame, widest: int) -> DataFrame:
     """
     kept, levels = rows.columns, widest.bit_length()
     padding = [f"{-(n % 2)}L" for n in range(2**levels - 1)]
-    votes = [[f"if({n} < size, hashes[start + {n}], {padding[n]})" for n in range(widest)] + padding[widest:]]
+    # Reading each vote from `hashes` itself would add range checks that take the JIT compiler a minute.
+    rows = rows.selectExpr("*", "slice(hashes, start + 1, size) as window")
+    votes = [[f"coalesce(get(window, {n}), {padding[n]})" for n in range(widest)] + padding[widest:]]
     votes += [[] for _ in range(levels - 1)]
     while not votes[-1]:
         names = [[f"vote_{level}_{n}" for n in range(len(column))] for level, column in enumerate(votes)]
