@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Quotes compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # The NAV table has a directory per month, and listing those takes less than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Every sort and aggregate clears a whole memory page before its first row, by default up to 64 MB.
     "spark.buffer.pageSize": "4m",
     # One micro-batch of live valuation has more generated classes than the default cache holds.

@@ -158,6 +158,10 @@ class _DatabaseLedger:
         slices = {"lowerBound": low, "upperBound": high, "numPartitions": self.database.connections}
         return self.database._load(self.table, partitionColumn="seq", **slices).where(F.col("seq").between(low, high))
 
+    def highest(self) -> int | None:
+        query = f"(select max({self.database._quoted('seq')}) as highest from {self.table}) merged"
+        return self.database._load(query).first()[0]
+
     def clear(self) -> None:
         self._write(self.empty, "overwrite")
 
