@@ -2,7 +2,7 @@
 
 The model grows with the corpus, so no task holds it all. It is sharded by context into Elias-Fano tries
 (`ngram_trie`) in a shared folder, and n-grams travel to the task that has their shard mapped. They go in
-compressed parcels, and come back as one sum for each document and shard.
+compressed `parcels`, and come back the same way as one sum for each document and shard.
 
 A context's last word picks its shard, so that one task answers for all orders. A frequent word has several
 shards, between which the word before it chooses. Only the most frequent words are broadcast, to get short
@@ -13,8 +13,6 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +24,17 @@ from pyspark.sql import functions as F
 
 from markbook.llm import ngram_trie
 from markbook.llm.ngram_trie import Trie
-from markbook.llm.parcels import PARCELS, by_shard, pack, unpack, unpacked_together
+from markbook.llm.parcels import PARCELS, Route, gathered, opened, pack, rows_of, unpack, unpacked_together
 from markbook.llm.rows import checkpoint_and_free
 from markbook.llm.texts import for_python, slices_of
 from markbook.sources.folders import Folder
 from markbook.sources.scratch import checkpoint
 
-# Bytes of text, and n-grams, that a task works on at once.
+# Bytes of text that a task works on at once.
 CHUNK_BYTES = 2**22
-NGRAMS_AT_ONCE = 2**19
+
+# The labels of answers: documents' sums, and the terms of rare words, which still lack their unigram.
+SUMS, RARE = 0, 1
 
 # In transit, n-grams take more room than their texts. So all chunks are scored, but in this many shuffles in turn.
 WAVES = 2
@@ -61,6 +61,10 @@ class LanguageModel:
     frequent: Broadcast
     first_shards: np.ndarray
 
+    @property
+    def shard_count(self) -> int:
+        return int(self.first_shards[-1])
+
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """A frequent word's rank, and any other word's hash, which is above all ranks."""
         (listed, ranks, _), ids, order = self.frequent.value, hashes.copy(), np.argsort(hashes)
@@ -115,13 +119,14 @@ def train(
     settings.write.parquet(f"{folder}/settings")
     Folder(spark, f"{folder}/tries").create()
     model = load(spark, folder)
+    route = Route.to(model.shard_count)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, tokens, lengths in _tokenised(batches):
             ids, numbers = np.unique(model.ids(hashes), return_inverse=True)
             ngrams, counts = ngram_trie.counted(_ngrams(numbers[tokens], lengths, order))
             ngrams = ids[ngrams]
-            yield by_shard([*ngrams, counts], model.shards(ngrams[:-1]), order)
+            yield route.send([*ngrams, counts], model.shards(ngrams[:-1]), order)
 
     def write_tries(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write a shard's tries, each order from the next higher. Of a busy word's bigrams, it has only some.
@@ -130,21 +135,23 @@ def train(
         """
         longest, shard, step = (part.as_py() for part in key)
         ngrams, counts = np.empty((longest, 0), np.int64), np.empty(0, np.int64)
-        parcels = ((shard, parcel) for batch in batches for parcel in batch["parcel"].drop_null().to_pylist())
-        for _, arrived in unpacked_together(parcels, 2 * shard_tokens):
-            arrived = np.hstack([np.vstack(ngram_trie.summed(ngrams, counts)), *arrived])
+        parcels = (parcel for batch in batches for parcel in batch["parcel"].drop_null().to_pylist())
+        for arrived in unpacked_together(parcels, 2 * shard_tokens):
+            arrived = np.hstack([np.vstack(ngram_trie.summed(ngrams, counts)), arrived])
             ngrams, counts = arrived[:-1], arrived[-1]
         for length in range(longest, 1, -1):
             if length > 2 or shard < model.first_shards[0] or step == 2:
                 Trie.build(ngrams[-length:], counts, discount, strength).save(model.trie_uri(length, shard))
             elif len(counts):
                 bigrams, counts = ngram_trie.summed(ngrams[-2:], counts)
-                yield by_shard([*bigrams, counts], model.shards(bigrams[:1] if step else bigrams[::-1]), 2)
+                yield route.send([*bigrams, counts], model.shards(bigrams[:1] if step else bigrams[::-1]), 2)
 
     # Even an empty shard gets its files, so that a missing file is always an error.
-    shards = spark.range(int(model.first_shards[-1])).selectExpr(f"{order}L as label", "id as shard")
-    parcels = texts.mapInArrow(count_ngrams, PARCELS).unionByName(shards, allowMissingColumns=True)
+    shards = spark.range(model.shard_count).selectExpr(f"{order}L as label", "id as shard")
+    parcels = texts.mapInArrow(count_ngrams, PARCELS)
     for step in range(3):
+        parcels = route.deliver(parcels)
+        parcels = parcels if step else parcels.unionByName(shards, allowMissingColumns=True)
         grouped = parcels.withColumn("step", F.lit(step)).groupBy("label", "shard", "step")
         parcels = grouped.applyInArrow(write_tries, PARCELS)
     if order > 1:
@@ -179,8 +186,10 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     vocabulary = docs.sparkSession.read.parquet(f"{model.uri}/vocabulary")
     unigram = F.when(F.col("is_rare"), model.unigram(F.coalesce("count", F.lit(0))))
     waves = (chunks.where(F.pmod(F.expr("hash(docs[0].row)"), F.lit(WAVES)) == wave) for wave in range(WAVES))
+    homes = chunks.count() // WAVES + 1
+    terms = (_add_up(_answer(_ask(some, model), model, homes)) for some in waves)
     sums = (
-        reduce(DataFrame.union, (checkpoint_and_free(_add_up(_answer(_ask(some, model), model))) for some in waves))
+        reduce(DataFrame.union, map(checkpoint_and_free, terms))
         .join(vocabulary, "word", "left")
         .groupBy("row")
         .agg(
@@ -222,62 +231,64 @@ def _encode(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _ask(chunks: DataFrame, model: LanguageModel) -> DataFrame:
-    """Parcels of n-grams and their documents, counted from the `chunk`, which is the number of its first row."""
+    """For each shard, parcels of documents' row numbers and their n-grams."""
+    route = Route.to(model.shard_count)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, lengths, ids in _rows(batches):
+        for first_row, lengths, ids in rows_of(batches):
             ngrams = _ngrams(unpack(ids)[0], np.array(lengths), model.order)
-            owners = np.repeat(np.arange(len(lengths)), lengths)
-            yield by_shard([*ngrams, owners], model.shards(ngrams[: max(model.order - 1, 1)]), chunk)
+            rows = np.repeat(first_row + np.arange(len(lengths)), lengths)
+            yield route.send([rows, *ngrams], model.shards(ngrams[: max(model.order - 1, 1)]), model.order)
+
+    return route.deliver(chunks.selectExpr("docs[0].row as first_row", "docs.n_tokens", "ids").mapInArrow(ask, PARCELS))
 
-    chunks = chunks.selectExpr("docs[0].row as chunk", "docs.n_tokens", "ids")
-    return chunks.mapInArrow(ask, "chunk long, shard long, parcel binary")
 
+def _answer(questions: DataFrame, model: LanguageModel, homes: int) -> DataFrame:
+    """Parcels of `SUMS` and `RARE` terms, in which all answers for a document go to the same of so many `homes`."""
+    route = Route.to(homes)
 
-def _answer(questions: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each parcel, its documents' `sums`, and the `rare` words' terms that still lack their unigram."""
+    def send_home(label: int, rows: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+        # Neighbouring rows stay together and in order, so that they pack as small gaps.
+        order = np.argsort(rows, stable=True)
+        return route.send([own[order] for own in (rows, *values)], _scattered(rows[order] // 16) % homes, label)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigrams = np.append(model.unigram(model.frequent.value[2]), 1)
-        for shard, rows in groupby(_rows(batches), itemgetter(1)):
+        for _, shard, matrices in opened(batches):
             tries = {n: Trie.open(model.trie_uri(n, shard)) for n in range(2, model.order + 1)}
-            for chunks, parcels in unpacked_together(map(itemgetter(0, 2), rows), NGRAMS_AT_ONCE):
-                asked = np.hstack(parcels)
-                words, owners, seen, backoff = asked[-2], asked[-1], np.zeros(asked.shape[1]), np.ones(asked.shape[1])
+            for asked in matrices:
+                rows, words, seen, backoff = asked[0], asked[-1], np.zeros(asked.shape[1]), np.ones(asked.shape[1])
                 for length, trie in tries.items():
-                    own, weight = trie.look_up(asked[-1 - length : -1])
+                    own, weight = trie.look_up(asked[-length:])
                     seen, backoff = own + weight * seen, weight * backoff
                 is_rare = words >= len(unigrams) - 1
                 scores = np.log10(seen + backoff * unigrams[np.where(is_rare, -1, words)])
                 units = np.rint(scores / SCORE_UNIT).astype(np.int64) * ~is_rare
-                sums, rare = [], []
-                for start, stop in pairwise(np.cumsum([0, *(parcel.shape[1] for parcel in parcels)])):
-                    firsts = np.flatnonzero(np.diff(owners[start:stop], prepend=-1))
-                    sums.append(pack([owners[start + firsts], -np.add.reduceat(units[start:stop], firsts)]))
-                    at = start + np.flatnonzero(is_rare[start:stop])
-                    rare.append(pack([owners[at], words[at], seen[at].view(np.int64), backoff[at].view(np.int64)]))
-                yield pa.record_batch({"chunk": chunks, "sums": sums, "rare": rare})
+                firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+                yield send_home(SUMS, rows[firsts], -np.add.reduceat(units, firsts))
+                if is_rare.any():
+                    yield send_home(RARE, *(own[is_rare].view(np.int64) for own in (rows, words, seen, backoff)))
 
-    # Any number of tasks can map one shard, so Spark may split a shard that is asked very often.
-    arranged = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-    return arranged.mapInArrow(answer, "chunk long, sums binary, rare binary")
+    # Any number of tasks can map one shard, so one that is asked very often needn't stay together.
+    return route.deliver(gathered(questions).mapInArrow(answer, PARCELS))
 
 
 def _add_up(answers: DataFrame) -> DataFrame:
-    """One row with the `units` of each document, and one for each rare `word` in it."""
-
-    def add_up(answers: pa.Table) -> pa.Table:
-        chunk = answers["chunk"][0].as_py()
-        sums, rare = (np.hstack([*map(unpack, answers[name].to_pylist())]) for name in ("sums", "rare"))
-        units = -np.bincount(sums[0], sums[1])
-        # A row number is no word's hash, and unlike a null it spreads the documents over the join.
-        rows = chunk + np.arange(len(units))
-        terms = {"row": chunk + rare[0], "word": rare[1], "seen": rare[2].view(float), "backoff": rare[3].view(float)}
-        parts = [pa.table({"row": rows, "word": rows, "units": units}), pa.table(terms)]
-        return pa.concat_tables(parts, promote_options="default")
+    """A few rows with the `units` of each document, and one for each rare `word` in it."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, _, matrices in opened(batches):
+            for matrix in matrices:
+                if label == RARE:
+                    columns = [*matrix[:2], pa.nulls(matrix.shape[1], pa.float64()), *matrix[2:].view(float)]
+                else:
+                    (rows,), units = ngram_trie.summed(matrix[:1], -matrix[1])
+                    # A row number is no word's hash, and unlike a null it spreads the documents over the join.
+                    columns = [rows, rows, units.astype(float), *[pa.nulls(len(rows), pa.float64())] * 2]
+                yield pa.record_batch(columns, ["row", "word", "units", "seen", "backoff"])
 
     schema = "row long, word long, units double, seen double, backoff double"
-    return answers.groupBy("chunk").applyInArrow(add_up, schema).withColumn("is_rare", F.isnull("units"))
+    return gathered(answers).mapInArrow(add_up, schema).withColumn("is_rare", F.isnull("units"))
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -308,7 +319,3 @@ def _ngrams(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
         ngrams[row, 1:] = ngrams[row + 1, :-1]
         ngrams[row, np.cumsum(lengths) - lengths] = end
     return ngrams
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))

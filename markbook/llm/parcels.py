@@ -1,23 +1,70 @@
-"""Matrices of mostly small 64-bit integers, packed for a shuffle. Spark's rows would take far more room."""
+"""Matrices of mostly small 64-bit integers, packed for a shuffle. Spark's rows would take far more room.
 
+Each column of a matrix goes to one shard. Cut straight into millions of shards, a matrix would fall apart into
+parcels of one column. So it travels as in a radix sort: first to a range of shards, where it is merged with
+other senders' columns and cut again. Parcels then stay large, for a logarithmic number of shuffles.
+"""
+
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 PARCELS = "label long, shard long, parcel binary"
 
+# The most parcels into which one matrix is cut.
+FAN_OUT = 512
+
+# Columns that a task unpacks and works on at once.
+COLUMNS_AT_ONCE = 2**19
+
 # Stands in for a value that doesn't fit three bytes. The value itself follows the others.
 ESCAPE = 2**24 - 1
 
 
-def by_shard(rows: Sequence[np.ndarray], shards: np.ndarray, label: int) -> pa.RecordBatch:
-    """`(label, shard, parcel)` for each shard that has any columns of the matrix, which keep their order."""
-    order, sizes = np.argsort(shards.astype(np.min_scalar_type(shards.max())), stable=True), np.bincount(shards)
-    pieces = (np.split(row[order], np.cumsum(sizes[sizes > 0])[:-1]) for row in rows)
-    parcels = [pack(own) for own in zip(*pieces)]
-    return pa.record_batch([[label] * len(parcels), np.flatnonzero(sizes), parcels], ["label", "shard", "parcel"])
+@dataclass(frozen=True)
+class Route:
+    """The way to some shards. `spans` says how many of them share an address at each hop; at the last it is one."""
+
+    spans: tuple[int, ...]
+
+    @classmethod
+    def to(cls, shards: int) -> "Route":
+        """The fewest hops that reach so many shards, all with about the same fan-out."""
+        hops = max(1, math.ceil(math.log(shards, FAN_OUT)))
+        fan_out = math.ceil(shards ** (1 / hops))
+        return cls(tuple(fan_out**left for left in reversed(range(hops))))
+
+    def send(self, rows: Sequence[np.ndarray], shards: np.ndarray, label: int) -> pa.RecordBatch:
+        """The first hop's parcels for a matrix with at least one column. Matrices of one `label` have one height."""
+        return _addressed(rows, shards, self.spans[0], label)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """Forward parcels until each holds the columns of the one `shard` that it names."""
+        for span, next_span in pairwise(self.spans):
+            sent = _forwarded(sent, span, next_span)
+        return sent
+
+
+def gathered(parcels: DataFrame) -> DataFrame:
+    """Parcels in runs of one shard and label, for `opened`. Spark may split a busy shard between tasks."""
+    return parcels.hint("rebalance", "shard").sortWithinPartitions("shard", "label")
+
+
+def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Iterator[np.ndarray]]]:
+    """Each run of `gathered` parcels as its label, its shard and its columns in matrices of bounded size."""
+    for (label, shard), run in groupby(rows_of(batches), itemgetter(0, 1)):
+        yield label, shard, unpacked_together(map(itemgetter(2), run), COLUMNS_AT_ONCE)
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
 
 
 def pack(rows: Sequence[np.ndarray]) -> bytes:
@@ -45,15 +92,38 @@ def unpack(parcel: bytes) -> np.ndarray:
     return rows
 
 
-def unpacked_together(labelled: Iterable[tuple[int, bytes]], size: int) -> Iterator[tuple[list, list]]:
-    """The labels and unpacked parcels, about `size` columns at a time."""
-    labels, parcels, held = [], [], 0
-    for label, parcel in labelled:
+def unpacked_together(parcels: Iterable[bytes], size: int) -> Iterator[np.ndarray]:
+    """The parcels' columns side by side, about `size` of them at a time."""
+    matrices, held = [], 0
+    for matrix in map(unpack, parcels):
         if held >= size:
-            yield labels, parcels
-            labels, parcels, held = [], [], 0
-        labels.append(label)
-        parcels.append(unpack(parcel))
-        held += parcels[-1].shape[1]
-    if parcels:
-        yield labels, parcels
+            yield np.hstack(matrices)
+            matrices, held = [], 0
+        matrices.append(matrix)
+        held += matrix.shape[1]
+    if matrices:
+        yield np.hstack(matrices)
+
+
+def _forwarded(parcels: DataFrame, span: int, next_span: int) -> DataFrame:
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, address, matrices in opened(batches):
+            for matrix in matrices:
+                # Sorted, the first row packs as gaps again.
+                *rows, places = matrix[:, np.argsort(matrix[0], stable=True)]
+                yield _addressed(rows, address * span + places, next_span, label)
+
+    return gathered(parcels).mapInArrow(forward, PARCELS)
+
+
+def _addressed(rows: Sequence[np.ndarray], shards: np.ndarray, span: int, label: int) -> pa.RecordBatch:
+    """A parcel for each range of `span` shards, its columns in their order. A last row says where in it they go."""
+    if span > 1:
+        rows, shards = [*rows, shards % span], shards // span
+    lowest = shards.min()
+    above = shards - lowest
+    order, sizes = np.argsort(above.astype(np.min_scalar_type(above.max())), stable=True), np.bincount(above)
+    pieces = (np.split(row[order], np.cumsum(sizes[sizes > 0])[:-1]) for row in rows)
+    parcels = [pack(own) for own in zip(*pieces)]
+    columns = [[label] * len(parcels), lowest + np.flatnonzero(sizes), parcels]
+    return pa.record_batch(columns, ["label", "shard", "parcel"])

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -66,6 +67,28 @@ def test_parcels_round_trip(values):
     assert parcels.unpack(parcels.pack([values, sorted(values)])).tolist() == [values, sorted(values)]
 
 
+@pytest.mark.parametrize("shards, hops", [(1, 1), (512, 1), (513, 2), (512**2, 2), (20_000_000, 3)])
+def test_no_hop_fans_out_beyond_the_limit(shards, hops):
+    spans = parcels.Route.to(shards).spans
+    assert len(spans) == hops and spans[-1] == 1
+    assert all(math.ceil(wide / narrow) <= parcels.FAN_OUT for wide, narrow in pairwise([shards, *spans]))
+
+
+def test_parcels_stay_large_on_the_way_to_many_shards(spark):
+    senders, shards = 50, 2000
+    route = parcels.Route.to(shards)
+
+    def one_column_for_each_shard(batches):
+        for sender in (sender for batch in batches for sender in batch["id"].to_pylist()):
+            yield route.send([np.full(shards, sender), np.arange(shards)], np.arange(shards), 7)
+
+    sent = spark.range(senders).mapInArrow(one_column_for_each_shard, parcels.PARCELS)
+    delivered = plain(route.deliver(sent))
+    columns = [(label, shard, *own) for label, shard, parcel in delivered for own in parcels.unpack(parcel).T.tolist()]
+    assert sorted(columns) == [(7, shard, sender, shard) for shard in range(shards) for sender in range(senders)]
+    assert sent.count() + len(delivered) < len(columns) / 10
+
+
 def test_a_mapped_trie_is_small_and_its_probabilities_sum_to_one(tmp_path):
     ngrams = np.random.default_rng(1).zipf(1.3, (3, 200_000)) % 5000
     distinct, counts = ngram_trie.counted(ngrams)
@@ -80,13 +103,15 @@ def test_a_mapped_trie_is_small_and_its_probabilities_sum_to_one(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "order, frequent_words, shard_tokens", [(1, 9, 999), (3, 2**20, 2**20), (3, 40, 300), (5, 0, 4000)]
+    "order, frequent_words, shard_tokens, fan_out",
+    [(1, 9, 999, 512), (3, 2**20, 2**20, 512), (3, 40, 300, 512), (3, 40, 300, 3), (5, 0, 4000, 512)],
 )
 def test_scores_match_plain_counting_however_the_model_is_sharded(
-    spark, tmp_path, monkeypatch, order, frequent_words, shard_tokens
+    spark, tmp_path, monkeypatch, order, frequent_words, shard_tokens, fan_out
 ):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 4000)
-    monkeypatch.setattr(language_model, "NGRAMS_AT_ONCE", 500)
+    monkeypatch.setattr(parcels, "COLUMNS_AT_ONCE", 500)
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     rng = random.Random(2)
     rows = [(n, prose(rng, rng.randint(1, 60), "a B é").replace(" ", rng.choice([" ", " the "]))) for n in range(150)]
     training, scored = [*rows[:120], *ODD_ROWS], [*rows, *ODD_ROWS, (999, prose(rng, 20_000, "a b new"))]
