@@ -1,14 +1,16 @@
 """The visible part of a page as a tree, with the tags that HTML lets authors leave out put back in.
 
-Time is linear in the page's length, whatever the markup. Style sheets and scripts are not evaluated.
+Time is linear in the page's length, whatever the markup. Linked style sheets and scripts are not evaluated.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
+from markbook.llm.html_styles import HIDING, StyleSheet
+
 # Element names of the HTML standard, by how they are parsed and displayed.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = set("iframe noembed noframes noscript script style textarea title xmp".split())
@@ -50,7 +52,6 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -67,33 +68,57 @@ class Element:
 
 def parse(html: str) -> Element:
     """The root of the page's displayed elements. Children are elements and decoded, visible text."""
-    builder, position = _Builder(), 0
-    while match := MARKUP.search(html, position):
-        builder.add_text(html[position : match.start()])
-        position, tag = match.end(), (match["tag"] or "").lower()
+    tokens = list(_tokens(html))
+    builder = _Builder(_style_sheet(tokens))
+    for tag, is_end, attributes, text in tokens:
         # Every page has these three, written or not, and whatever belongs in a head is hidden by its own name.
         if tag in ("", "html", "head", "body"):
-            continue
-        if match["end"]:
-            builder.end(tag)
-            continue
-        found = ATTRIBUTE.findall(match["attributes"])
-        builder.start(tag, {name.lower(): "".join(value) for name, *value in reversed(found)})
-        if match["attributes"].endswith("/") and builder.innermost(("svg", "math")):
+            pass
+        elif is_end:
             builder.end(tag)
-        elif tag in RAW_TEXT:
-            closing = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, position).start()
-            builder.add_text(html[position:closing])
-            position = closing
-    builder.add_text(html[position:])
+        else:
+            builder.start(tag, _attributes(attributes))
+            if attributes.endswith("/") and builder.innermost(("svg", "math")):
+                builder.end(tag)
+        builder.add_text(text)
     return builder.stack[0]
 
 
+def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
+    """Each tag's name, whether it is an end tag, its attributes, and the text after it. A comment has no name."""
+    tag, is_end, attributes, start, position, drawings = "", False, "", 0, 0, 0
+    while match := MARKUP.search(html, position):
+        yield tag, is_end, attributes, html[start : match.start()]
+        tag, is_end, attributes = (match["tag"] or "").lower(), bool(match["end"]), match["attributes"] or ""
+        start = position = match.end()
+        if tag in ("svg", "math") and not attributes.endswith("/"):
+            drawings = max(drawings + (-1 if is_end else 1), 0)
+        # Only inside a drawing can a tag close itself.
+        elif tag in RAW_TEXT and not is_end and not (drawings and attributes.endswith("/")):
+            position = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, start).start()
+    yield tag, is_end, attributes, html[start:]
+
+
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in reversed(ATTRIBUTE.findall(written))}
+
+
+def _style_sheet(tokens: Iterable[tuple[str, bool, str, str]]) -> StyleSheet:
+    """The page's own rules. They apply wherever they stand, except in a template."""
+    sheet, templates = StyleSheet(), 0
+    for tag, is_end, attributes, text in tokens:
+        if tag == "template":
+            templates = max(templates + (-1 if is_end else 1), 0)
+        elif tag == "style" and not is_end and not templates:
+            sheet.add(text, _attributes(attributes).get("media", "").lower() not in ("", "all", "screen"))
+    return sheet
+
+
 class _Builder:
     """The stack of open elements, and where each tag stands in it."""
 
-    def __init__(self):
-        self.stack, self.depths, self.block_depths = [Element("")], defaultdict(list), [0]
+    def __init__(self, sheet: StyleSheet):
+        self.sheet, self.stack, self.depths, self.block_depths = sheet, [Element("")], defaultdict(list), [0]
 
     def add_text(self, text: str) -> None:
         parent = self.stack[-1]
@@ -108,7 +133,7 @@ class _Builder:
         if tag in CELLS and self.innermost(["tr"]) < self.innermost(["table"]):
             self.start("tr", {})
         parent = self.stack[-1]
-        element = shown = _styled(tag, attributes, parent)
+        element = shown = _styled(tag, attributes, self.sheet.style_of(tag, attributes), parent)
         if len(self.stack) > MAX_DEPTH and tag not in VOID:
             element.children, shown = parent.children, Element("", is_block=element.is_block)
         if element.displayed:
@@ -145,9 +170,8 @@ class _Builder:
         return True
 
 
-def _styled(tag: str, attributes: dict[str, str], parent: Element) -> Element:
-    """An element with the defaults of its tag, changed by its inline style and by what it inherits."""
-    style = dict(DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
+def _styled(tag: str, attributes: dict[str, str], style: dict[str, str], parent: Element) -> Element:
+    """An element with the defaults of its tag, changed by its `style` and by what it inherits."""
     display, visibility, white_space = style.get("display"), style.get("visibility"), style.get("white-space")
     hidden = tag in NOT_DISPLAYED or "hidden" in attributes or tag == "dialog" and "open" not in attributes
     return Element(
@@ -155,6 +179,6 @@ def _styled(tag: str, attributes: dict[str, str], parent: Element) -> Element:
         attributes,
         is_block=not display.startswith(("inline", "contents")) if display else tag in BLOCKS or tag == "option",
         displayed=parent.displayed and not hidden and display != "none",
-        visible=visibility == "visible" or parent.visible and visibility not in ("hidden", "collapse"),
+        visible=visibility == "visible" or parent.visible and visibility not in HIDING["visibility"],
         preformatted="pre" in white_space if white_space else parent.preformatted or tag in ("pre", "textarea", "xmp"),
     )

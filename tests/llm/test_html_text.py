@@ -22,6 +22,24 @@ PAGES = {
     "hidden elements": ("<i hidden>a</i><b style='x:y; DISPLAY : none'>b<u>c</u></b><template><p>d</template>e", "e"),
     "visibility is inherited": ("<p style='visibility:hidden'>a<b style='visibility:visible'>b</b><i>c", "b"),
     "styles change the layout": ("a<div style='display:inline'>b</div><i style='display:block'>c</i>", "ab\nc"),
+    "a sheet hides": ("<style>.ad,#x,U{display:none}</style><p class='a ad'>a<p id=x>b<p class=AD>c<u>d", "c"),
+    "a late sheet": ("<b class=a>a</b><i>b  c</i><style>/* } */.a{display:block}i{white-space:pre", "a\nb  c"),
+    "the cascade": (
+        "<style>#k{display:inline}i.h{display:inline}.h{display:none}.v{display:inline}.n{display:none!important}"
+        "</style><b class=h id=k>a</b><i class=h>b</i><b class='v h'>c</b><b class=h style='display:inline'>d</b>"
+        "<b class=h>e</b><b class=n style='display:inline'>f</b>",
+        "abcd",
+    ),
+    "uncertain rules hide nothing": (
+        "<style>@media print{b{display:none}}p b{display:none}:not(a,b,c){display:none}</style>"
+        "<style media=print>b{display:none}</style><template><style>b{display:none}</style></template>"
+        "<!--<style>b{display:none}</style>--><b>a",
+        "a",
+    ),
+    "uncertain rules may show": (
+        "<style>.tab{display:none}.tabs > .on:not(.x){display:block}</style><p class=tab>a<p class='tab on'>b",
+        "b",
+    ),
     "dialogs and drawings": ("<dialog>a</dialog><dialog open>b</dialog><svg><title/><text>c</text></svg>", "b\nc"),
     "preformatted text": ("a<pre>\n  x  <b>y</b>\r\n\n z\n</pre>b", "a\n\n  x  y\n\n z\n\nb"),
     "misnested formatting": ("<b><p>a</b>b</p>c</i>", "ab\n\nc"),
@@ -65,6 +83,13 @@ def test_deep_or_endless_markup_takes_linear_time(opening):
     assert time.process_time() - started < 30
 
 
+@pytest.mark.parametrize("rule", [".a{display:block}", "{", "a,", "/*", "a:not(", "p [", "p b{display:block}"])
+def test_a_huge_or_broken_sheet_takes_linear_time(rule):
+    started = time.process_time()
+    assert render(f"<style>{rule * 50_000}{{display:block}}</style>" + "<p class=a>x" * 20_000).count("x") == 20_000
+    assert time.process_time() - started < 30
+
+
 def test_odd_pages():
     rows = [(1, None), (2, ""), (None, "<p>a"), (None, "<p>a"), (3, "<p>word " * 50_000 + "<p>end")]
     pages = frame("page_id long, html string", rows).selectExpr("*", "5 as text")
