@@ -125,11 +125,10 @@ class KeyedTable(_Table):
 
         def present(version: str) -> list[str]:
             if len(self.partitions) == 1 and len(paths) > 1:
-                return [f"{version}/{path}" for path in self.folder.names(version) if path in paths]
-            return [f"{version}/{path}" for path in paths if self.folder.has(f"{version}/{path}")]
+                return [path for path in self.folder.names(version) if path in paths]
+            return [path for path in paths if self.folder.has(f"{version}/{path}")]
 
-        snapshot, changes = ([path for name in names for path in present(name)] for names in self._live_versions())
-        return self._merge(snapshot, changes, only)
+        return self._read_directories(present, only)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole content of the table."""
@@ -168,6 +167,11 @@ class KeyedTable(_Table):
                 newest_left = name[-10:] if name[10:].startswith("-folded-") else newest_left
         return [], changes
 
+    def _read_directories(self, chosen: Callable[[str], Iterable[str]], only: Narrowing | None) -> DataFrame:
+        """The current rows in the directories that are `chosen` from each version."""
+        paths = ([f"{name}/{path}" for name in names for path in chosen(name)] for names in self._live_versions())
+        return self._merge(*paths, only)
+
     def _versions_of(self, batch: str) -> list[str]:
         return [name for name in self.folder.names() if name.endswith(f"-changes-{batch}")]
 

@@ -1,6 +1,7 @@
 """What the batch jobs leave behind, and that running them again changes none of it."""
 
 import json
+from datetime import date
 
 from markbook.jobs import feeds
 from markbook.jobs import nav as jobs
@@ -83,6 +84,20 @@ def test_an_old_restatement_opens_only_the_touched_months(spark, tmp_path, monke
     assert sorted(name.partition("/")[2] for name in opened) == ["month=2020-03-01", "month=2024-12-01"]
 
 
+def test_thin_months_share_files_and_are_still_read_alone(spark, tmp_path):
+    months = [date(year, month, 1) for year in (1, *range(2000, 2024), 9999) for month in range(1, 13)]
+    thin = [("I", "P", month.replace(day=10), 1, 0, 0) for month in months]
+    busy = [("I", f"P{number}", "2024-06-10", 1, 0, 0) for number in range(500)]
+    table = jobs.NavTable(spark, tmp_path).start_from(frame(NAV_HISTORY, thin + busy))
+    assert len(table.read().inputFiles()) <= 8
+    assert plain(table.history()) == plain(frame(NAV_HISTORY, thin + busy))
+    table.upsert(frame(NAV_HISTORY, [("I", "P", "2010-05-10", 2, 0, 0)]).unionByName(table.empty(), True))
+    some = table.read_months([months[0], date(2010, 5, 1), months[-1]])
+    expected = [("0001-01-10", "1.00"), ("2010-05-10", "2.00"), ("9999-12-10", "1.00")]
+    assert plain(some, "as_of", "nav_per_share") == expected
+    assert len(some.inputFiles()) == 4 and not any("month=2024-06-01" in path for path in some.inputFiles())
+
+
 def test_loading_a_backlog_twice(spark, awkward_tables, tmp_path):
     raw, shares, history = read_tables(spark, awkward_tables, "valuation_messages", "portfolio_shares", "nav_history")
     table = jobs.NavTable(spark, tmp_path / "nav").start_from(history)
