@@ -1,33 +1,43 @@
 """Dates that complete more than once in a batch, as when an exchange sends a whole day again.
 
-Each completion depends on the one before, so these few investor-days are walked through quote by quote.
+Each completion depends on the one before, so these few investor-days are walked through quote by quote: as a
+fold over an array or, if a day has too many quotes for one, as a sorted stream.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.operators.sequences import with_earlier_max
-from markbook.operators.skew import crowded_keys, fan_out, salted_join, shuffle_partitions
+from markbook.operators.skew import crowded_keys, fan_out, salted_join
 from markbook.schemas import INVESTOR_DAY, TICKER_DAY
-from markbook.sources.scratch import checkpoint
+from markbook.sources.scratch import checkpoint, checkpoint_noting
 from markbook.streaming.buffers import COMPLETION, COMPLETIONS
 
+# The most arrivals of one investor-day that are gathered in an array.
+MAX_FOLDED = 10_000
+
 _ARRIVAL = [*COMPLETION, "ticker", "required_count"]
+_BUFFER = [*INVESTOR_DAY, "apart"]
 
 
 def later_completions(first: DataFrame, quotes: DataFrame, wanted: DataFrame) -> DataFrame:
     """The completions that `quotes` lead to after the `first` ones."""
-    # With a single required ticker every quote completes the date, so its quotes needn't stay together.
-    apart = F.expr("if(required_count = 1, seq, 0)")
-    return (
+    arrivals = (
         deciding_arrivals(first.where("completes_again"), quotes, wanted)
-        .repartition(shuffle_partitions(quotes), *INVESTOR_DAY, apart)
-        .sortWithinPartitions(*COMPLETION)
-        .mapInArrow(_keep_completing, COMPLETIONS)
+        # With a single required ticker every quote completes the date, so its quotes needn't stay together.
+        .withColumn("apart", F.expr("if(required_count = 1, seq, 0)"))
+        .withColumn("is_long", F.count("*").over(Window.partitionBy(*_BUFFER)) > MAX_FOLDED)
+        .withColumn("previous", F.lag("seq").over(Window.partitionBy(*_BUFFER, "ticker").orderBy("seq")))
     )
+    arrivals, found = checkpoint_noting(arrivals, is_long="is_long")
+    completions = _folded(arrivals.where("not is_long"))
+    if found["is_long"]:
+        ordered = arrivals.where("is_long").repartition(*INVESTOR_DAY).sortWithinPartitions(*COMPLETION)
+        completions = completions.union(ordered.mapInArrow(_keep_completing, COMPLETIONS))
+    return completions
 
 
 def deciding_arrivals(emptied: DataFrame, quotes: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -73,6 +83,17 @@ def _quotes_around(moments: DataFrame, quotes: DataFrame) -> DataFrame:
     return events.where("is_quote is null").selectExpr(*TICKER_DAY, "sign * seq as seq", "sign * nearest as quote_seq")
 
 
+def _folded(arrivals: DataFrame) -> DataFrame:
+    """The completing arrivals. A ticker is in the buffer if its `previous` quote came after the last of them."""
+    walk = """aggregate(quotes, struct(cast(array() as array<bigint>) as ends, 0 as buffered), (state, quote) -> case
+        when quote.previous is not null and coalesce(quote.previous > try_element_at(state.ends, -1), true) then state
+        when state.buffered + 1 < required_count then struct(state.ends as ends, state.buffered + 1 as buffered)
+        else struct(array_append(state.ends, quote.seq) as ends, 0 as buffered) end)"""
+    days = arrivals.groupBy(*_BUFFER, "required_count")
+    days = days.agg(F.expr("sort_array(collect_list(struct(seq, previous))) as quotes"))
+    return days.selectExpr(*INVESTOR_DAY, f"explode({walk}.ends) as seq")
+
+
 def _keep_completing(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk through arrivals sorted by investor, date and `seq`, holding one buffer at a time."""
     current, buffered = None, set()

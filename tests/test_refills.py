@@ -28,7 +28,9 @@ def flood():
     return checkpoint(first), quotes, wanted
 
 
-def test_completions_are_those_of_a_plain_buffer(flood):
+@pytest.mark.parametrize("max_folded", [0, 150, refills.MAX_FOLDED])
+def test_completions_are_those_of_a_plain_buffer(flood, monkeypatch, max_folded):
+    monkeypatch.setattr(refills, "MAX_FOLDED", max_folded)
     first, quotes, _ = flood
     expected, arrivals = [], plain(quotes, "seq", "ticker")
     for investor, held in REQUIRED.items():
