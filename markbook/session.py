@@ -10,6 +10,8 @@ SETTINGS = {
     # Split a skewed join even where that costs a shuffle, or its result is cached.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A shuffled investor-day meets dozens of positions next, so far less than the default 1 MB is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let Spark clear its own checkpoints, which a long stream would otherwise pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Quotes compress to a few bytes each, so even a small file is worth several tasks.
