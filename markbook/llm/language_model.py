@@ -137,7 +137,8 @@ def train(
         ngrams, counts = np.empty((longest, 0), np.int64), np.empty(0, np.int64)
         parcels = (parcel for batch in batches for parcel in batch["parcel"].drop_null().to_pylist())
         for arrived in unpacked_together(parcels, 2 * shard_tokens):
-            arrived = np.hstack([np.vstack(ngram_trie.summed(ngrams, counts)), arrived])
+            if len(counts):
+                arrived = np.hstack([np.vstack(ngram_trie.summed(ngrams, counts)), arrived])
             ngrams, counts = arrived[:-1], arrived[-1]
         for length in range(longest, 1, -1):
             if length > 2 or shard < model.first_shards[0] or step == 2:

@@ -94,15 +94,17 @@ def unpack(parcel: bytes) -> np.ndarray:
 
 def unpacked_together(parcels: Iterable[bytes], size: int) -> Iterator[np.ndarray]:
     """The parcels' columns side by side, about `size` of them at a time."""
-    matrices, held = [], 0
-    for matrix in map(unpack, parcels):
-        if held >= size:
-            yield np.hstack(matrices)
-            matrices, held = [], 0
-        matrices.append(matrix)
-        held += matrix.shape[1]
-    if matrices:
-        yield np.hstack(matrices)
+    matrices = map(unpack, parcels)
+
+    def filled_up(parts: list[np.ndarray]) -> np.ndarray:
+        held = parts[0].shape[1]
+        while held < size and (matrix := next(matrices, None)) is not None:
+            parts.append(matrix)
+            held += matrix.shape[1]
+        return np.hstack(parts)
+
+    # The parts are freed before the caller works on their copy.
+    return (filled_up([first]) for first in matrices)
 
 
 def _forwarded(parcels: DataFrame, span: int, next_span: int) -> DataFrame:
