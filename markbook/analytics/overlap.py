@@ -4,6 +4,8 @@ Joining on tickers would pair up all holders of a popular one. Instead, identica
 into one basket, and baskets meet only on signatures made of their rarest tickers. Prefix filtering
 (Chaudhuri, Ganti and Kaushik, 2006) guarantees that two similar baskets share a signature. A signature also
 names both baskets' sizes, so baskets whose common tickers come too late to be enough never meet.
+
+A basket has dozens of signatures, so they carry only its number, and they are never broadcast.
 """
 
 from fractions import Fraction
@@ -11,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markbook.operators.skew import join_across, salted_join
+from markbook.operators.skew import join_across, salted_join, shuffled_join
 from markbook.schemas import PORTFOLIO
 from markbook.sources.scratch import checkpoint
 
@@ -29,7 +31,7 @@ def overlapping_portfolios(holdings: DataFrame, threshold: Fraction = Fraction(1
     baskets = members.groupBy("basket").agg(
         F.expr("if(min(investor_id) = max(investor_id), array(min(investor_id)), array()) as sole_owner")
     )
-    owned = salted_join(_side(members, "a"), _similar_baskets(baskets, threshold), ["basket_a"])
+    owned = checkpoint(shuffled_join(_side(members, "a"), _similar_baskets(baskets, threshold), ["basket_a"]))
     in_order = F.expr("investor_id_a < investor_id_b")
     return join_across(owned, _side(members, "b"), ["basket_b"], "investor_id_b", in_order).selectExpr(
         "investor_id_a as investor_a",
@@ -60,19 +62,23 @@ def _similar_baskets(baskets: DataFrame, threshold: Fraction) -> DataFrame:
             "size(basket_a) + size(basket_b) - shared_count as combined_count",
         )
         .where(f"shared_count * {threshold.denominator} >= combined_count * {threshold.numerator}")
-        .distinct()
     )
 
 
 def candidate_baskets(baskets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of baskets that have to be compared, once for each signature on which they meet."""
-    signed = checkpoint(_with_signatures(baskets, threshold))
+    """The pairs of baskets that have to be compared, once in each order."""
+    numbered = checkpoint(baskets.withColumn("number", F.monotonically_increasing_id()))
+    signed = checkpoint(_with_signatures(numbered, threshold))
     left, right = (
-        _side(signed.select("basket", "sole_owner", F.xxhash64("tickers", *sizes).alias("signature")), side)
+        _side(signed.select("number", "sole_owner", F.xxhash64("tickers", *sizes).alias("signature")), side)
         for side, sizes in (("a", ["own_class", "partner_class"]), ("b", ["partner_class", "own_class"]))
     )
     may_differ = F.expr("sole_owner_a != sole_owner_b or size(sole_owner_a) = 0")
-    return join_across(left, right, ["signature"], "sole_owner_b", may_differ)
+    pairs = join_across(left, right, ["signature"], "sole_owner_b", may_differ)
+    pairs = pairs.select("number_a", "number_b").distinct()
+    for side in "ab":
+        pairs = shuffled_join(checkpoint(pairs), _side(numbered.select("number", "basket"), side), [f"number_{side}"])
+    return pairs
 
 
 def _with_signatures(baskets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -98,7 +104,7 @@ def _with_signatures(baskets: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr("*", "size - spare as smallest", f"most * {whole + part} div {part} - size as largest")
         .where("smallest <= largest")
         .select(
-            "basket",
+            "number",
             "sole_owner",
             "tickers",
             _size_class("size").alias("own_class"),

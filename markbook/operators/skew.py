@@ -86,6 +86,14 @@ def salted_join(
     return _join_salted(many, few, on, how, crowded)
 
 
+def shuffled_join(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A salted inner join of which neither side is broadcast, however small Spark takes it to be.
+
+    Spark estimates exploded rows at the size of those that they came from, even after a checkpoint.
+    """
+    return _join_salted(many, few, on, "inner", crowded_keys(many, on), hint="merge")
+
+
 def fan_out(many: DataFrame, few: DataFrame, on: Sequence[str], holdings: DataFrame) -> DataFrame:
     """A salted inner join that multiplies rows made from `holdings` by dates.
 
@@ -102,13 +110,15 @@ def join_across(left: DataFrame, right: DataFrame, on: Sequence[str], party: str
     the busiest party. Here a left row first meets the key's distinct values of the right column
     `party`, and fetches the rows of those for which `differs` holds.
     """
-    addressed = salted_join(left, right.select(*on, party).distinct(), on).where(differs)
-    return salted_join(right, addressed, [*on, party])
+    addressed = shuffled_join(left, right.select(*on, party).distinct(), on).where(differs)
+    return shuffled_join(right, addressed, [*on, party])
 
 
-def _join_salted(many: DataFrame, few: DataFrame, on: Sequence[str], how: str, crowded: DataFrame | None) -> DataFrame:
+def _join_salted(
+    many: DataFrame, few: DataFrame, on: Sequence[str], how: str, crowded: DataFrame | None, hint: str | None = None
+) -> DataFrame:
     if crowded is None:
-        return many.join(few, list(on), how)
+        return many.join(few.hint(hint) if hint else few, list(on), how)
     # Unlike their fields, structs with nulls in them are equal.
     key = F.struct(*crowded.columns[:-1])
     crowded = crowded.select(key.alias("crowded_key"), "salts")
@@ -118,4 +128,4 @@ def _join_salted(many: DataFrame, few: DataFrame, on: Sequence[str], how: str, c
         side.join(crowded, key == F.col("crowded_key"), "left").withColumn("salt", salt).drop(*crowded.columns)
         for side, salt in ((many, dealt), (few, every))
     )
-    return many.join(few, [*on, "salt"], how).drop("salt")
+    return many.join(few.hint(hint) if hint else few, [*on, "salt"], how).drop("salt")

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.retainedStages": "20000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )

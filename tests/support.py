@@ -1,6 +1,9 @@
 """Helpers shared by the tests: small tables built by hand, and comparisons that ignore row order."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -97,3 +100,33 @@ def send(feed: Path, messages) -> None:
     feed.mkdir(exist_ok=True)
     table = messages if isinstance(messages, pa.Table) else arrow_table(MESSAGES, messages)
     pq.write_table(table, feed / f"{len(list(feed.iterdir())):04d}.parquet")
+
+
+@dataclass
+class Costs:
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    collected_bytes: int = 0
+
+
+@contextmanager
+def measured(**settings: str) -> Iterator[Costs]:
+    """What the jobs of a block cost under some `spark.sql` settings. It is filled in when the block ends."""
+    spark, costs = SparkSession.active(), Costs()
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    usual = {name: spark.conf.get(f"spark.sql.{name}") for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+        yield costs
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        costs.shuffled_rows += stage.shuffleWriteRecords()
+        costs.shuffled_bytes += stage.shuffleWriteBytes()
+        costs.collected_bytes += stage.resultSize()

@@ -11,7 +11,8 @@ from markbook.analytics import overlap
 from markbook.analytics.exposure import stress_test
 from markbook.analytics.networks import ownership_groups
 from markbook.schemas import HOLDINGS, INVESTOR_PORTFOLIOS
-from tests.support import frame, plain
+from markbook.sources.catalog import read_table
+from tests.support import frame, measured, plain, write_table
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(1, 3), Fraction(4, 5)])
@@ -38,6 +39,17 @@ def test_baskets_that_share_only_popular_tickers_never_meet():
     assert overlap.candidate_baskets(table, Fraction(1, 2)).count() == 2
 
 
+def test_signatures_are_not_collected_for_a_broadcast(spark, tmp_path):
+    rng = random.Random(7)
+    baskets = [rng.sample(range(3000), 24) for _ in range(400)]
+    rows = [(f"i{n}", "p", f"T{ticker}", 1) for n, basket in enumerate([*baskets, baskets[0]]) for ticker in basket]
+    write_table(tmp_path, "holdings", rows)
+    with measured() as costs:
+        found = plain(overlap.overlapping_portfolios(read_table(spark, str(tmp_path), "holdings")))
+    assert found == [("i0", "p", "i400", "p", 24, 24, 1.0)]
+    assert costs.collected_bytes < 1_000_000
+
+
 def test_groups_span_a_long_chain_and_a_hub():
     chain, hub = [f"c{n:03d}" for n in range(300)], [f"h{n:03d}" for n in range(200)]
     random.Random(8).shuffle(chain)
