@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from markbook.functions.calendar import month_start
 from markbook.functions.money import AMOUNT, to_cents
 from markbook.operators.prices import closes
-from markbook.operators.skew import fan_out, shuffle_partitions
+from markbook.operators.skew import fan_out, gather, shuffle_partitions
 from markbook.schemas import PORTFOLIO
 
 
@@ -34,7 +34,7 @@ def price_months(daily: DataFrame) -> DataFrame:
 
 def by_ticker(daily: DataFrame) -> DataFrame:
     """Bring each ticker's days together, so that they are packed once and not on both sides of a shuffle."""
-    return daily.repartition(shuffle_partitions(daily), "ticker")
+    return gather(daily, "ticker")
 
 
 def position_months(holdings: DataFrame, daily: DataFrame) -> DataFrame:

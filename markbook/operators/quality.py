@@ -53,17 +53,20 @@ def price_spikes(closes: DataFrame, lookback: int = 21, tolerance: Decimal = Dec
 def frozen_prices(closes: DataFrame, min_closes: int = 3) -> DataFrame:
     """The runs of at least `min_closes` successive closes of a ticker that all have the same price."""
     by_date = Window.partitionBy("ticker").orderBy("trade_date")
+    # Nearly every close is a run of its own, so runs are read off their last rows instead of being grouped.
+    marks = {
+        "number": F.row_number().over(by_date).cast("bigint"),
+        "starts": F.coalesce(F.col("price") != F.lag("price").over(by_date), F.lit(True)),
+        "ends": F.coalesce(F.col("price") != F.lead("price").over(by_date), F.lit(True)),
+    }
+    first_date, first_number = (F.max(F.when(F.col("starts"), F.col(name))) for name in ("trade_date", "number"))
     return (
-        closes.withColumn("moved", F.col("price") != F.lag("price").over(by_date))
-        .withColumn("run", F.count_if("moved").over(by_date))
-        .groupBy("ticker", "run", "price")
-        .agg(
-            F.min("trade_date").alias("first_date"),
-            F.max("trade_date").alias("last_date"),
-            F.count("*").alias("close_count"),
-        )
-        .where(F.col("close_count") >= min_closes)
-        .select("ticker", "first_date", "last_date", "close_count", "price")
+        by_ticker(closes)
+        .withColumns(marks)
+        .withColumns({"first_date": first_date.over(by_date), "first_number": first_number.over(by_date)})
+        .withColumn("close_count", F.expr("number - first_number + 1"))
+        .where(f"ends and close_count >= {min_closes}")
+        .selectExpr("ticker", "first_date", "trade_date as last_date", "close_count", "price")
     )
 
 

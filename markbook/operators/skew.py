@@ -19,6 +19,9 @@ ROWS_PER_SALT = 1_000
 # Bounds the list of crowded keys that is broadcast. Any key beyond it has under a thousandth of the rows.
 MAX_CROWDED_KEYS = 1_000
 
+# A task's share of the input files. That is about a million rows, which take twenty times as much in memory.
+FILE_BYTES_PER_TASK = 8_000_000
+
 _counted: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
 
@@ -26,6 +29,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are computed from. Sources of unknown size count for nothing."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    sizes = (int(source.stats().sizeInBytes()) for source in sources)
+    return sum(size for size in sizes if size < rows.sparkSession._jconf.defaultSizeInBytes())
+
+
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring equal `keys` together. A larger input gets more tasks, not larger ones, whatever the session's setting."""
+    return rows.repartition(max(shuffle_partitions(rows), file_bytes(rows) // FILE_BYTES_PER_TASK), *keys)
+
+
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal out a scan that has few partitions, such as one file or a one-partition topic, to all cores.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from markbook.operators import sequences, skew
 from markbook.operators.nav import to_nav
+from markbook.operators.quality import frozen_prices
 from markbook.schemas import PORTFOLIO_SHARES
 from tests.support import frame, plain
 
@@ -82,3 +83,16 @@ def test_looking_back_and_ahead_across_stretches(lopsided, everything_crowded):
     found = sequences.with_number_and_next(lopsided, ["key"])
     expected = lopsided.select("seq", F.row_number().over(by_seq), F.lead("seq").over(by_seq))
     assert plain(found, "seq", "number", "next_seq") == plain(expected)
+
+
+def test_frozen_prices_of_a_larger_archive_take_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "FILE_BYTES_PER_TASK", 2_000)
+    day, price = "date_add(date'2024-01-01', int(id % 50))", "cast(id - if(id % 50 < 4, id % 50, 0) as decimal(12,2))"
+    tasks = []
+    for tickers in (100, 400):
+        columns = ["string(id div 50) as ticker", f"{day} as trade_date", f"{price} as price"]
+        spark.range(50 * tickers).selectExpr(*columns).write.parquet(path := str(tmp_path / str(tickers)))
+        runs = frozen_prices(spark.read.parquet(path))
+        assert plain(runs, "first_date", "last_date", "close_count") == [("2024-01-01", "2024-01-04", 4)] * tickers
+        tasks.append(runs.rdd.getNumPartitions())
+    assert tasks[1] >= 3 * tasks[0]
