@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.money import NAV_MEASURE, from_cents, percent_of, to_cents
+from markbook.operators.skew import gather
 from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY
 
 
@@ -60,7 +61,7 @@ def ewma_volatility(nav: DataFrame, decay: float = 0.94) -> DataFrame:
     reached = F.last(block_end, ignorenulls=True).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
     variance = F.col("own_variance") + F.zeroifnull(reached) * decay * factor
     return (
-        nav.where("daily_change_pct is not null")
+        gather(nav.where("daily_change_pct is not null"), *PORTFOLIO)
         .withColumn("row", F.row_number().over(by_date) - 1)
         .withColumn("own_variance", factor * F.sum(term / factor).over(in_block))
         .select(*PORTFOLIO_DAY, F.sqrt(variance).alias("volatility_pct"))

@@ -11,6 +11,7 @@ from markbook.analytics import estimates
 from markbook.analytics.clusters import AXES, cluster_points
 from markbook.analytics.forecast import forecast_volatility
 from markbook.analytics.risk import ewma_volatility
+from markbook.operators import skew
 from markbook.plans import performance, quotes
 from markbook.schemas import NAV_HISTORY, PORTFOLIO
 from markbook.sources.catalog import read_table
@@ -150,3 +151,16 @@ def test_busy_tickers_stand_out_from_more_than_the_sketch_can_hold(spark):
     found = plain(estimates.busiest_tickers(spark.range(300_000).selectExpr(ticker, "date'2024-05-09' as trade_date")))
     assert [row[:3] for row in found] == [("2024-05-01", "busy", 300_000), ("2024-05-01", "flood", 300_000)]
     np.testing.assert_allclose([row[3] for row in found], [3_000, 100_000], atol=300)
+
+
+def test_ewma_of_more_portfolios_takes_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "FILE_BYTES_PER_TASK", 2_000)
+    keys = ["'I' as investor_id", "id div 50 as portfolio_id", "date_add(date'2024-01-01', int(id % 50)) as as_of"]
+    tasks = []
+    for size in (5_000, 25_000):
+        nav = spark.range(size).selectExpr(*keys, "cast(id / 100 as decimal(10,2)) as daily_change_pct")
+        nav.write.parquet(path := str(tmp_path / str(size)))
+        volatility = ewma_volatility(spark.read.parquet(path))
+        assert volatility.count() == size
+        tasks.append(volatility.rdd.getNumPartitions())
+    assert tasks[1] >= 3 * tasks[0]
