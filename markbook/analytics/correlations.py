@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.analytics.series import apply_with_returns
@@ -14,24 +14,31 @@ from markbook.schemas import PORTFOLIO
 PAIR = ["ticker_a", "ticker_b"]
 SCHEMA = "ticker_a string, ticker_b string, portfolio_count bigint, common_days bigint, correlation double"
 
+# The pairs of a larger portfolio are cut into blocks of about this many tickers by as many.
+BLOCK_SIDE = 64
+
 
 def coheld_pairs(holdings: DataFrame) -> DataFrame:
     """Each two tickers that share a portfolio, with the number of such portfolios.
 
-    These pairs are the question being asked: tickers that nobody holds together never meet.
+    These pairs are the question being asked: tickers that nobody holds together never meet. Each is
+    put in a `block` of one of its portfolios, whose many pairs are made of few tickers.
     """
+    cuts = F.ceil(F.count("*").over(Window.partitionBy(*PORTFOLIO)) / BLOCK_SIDE)
     first, second = (holdings.select(*PORTFOLIO, F.col("ticker").alias(name)) for name in PAIR)
-    pairs = salted_join(first, second, PORTFOLIO).where("ticker_a < ticker_b")
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("portfolio_count"))
+    pairs = salted_join(first, second.withColumn("cuts", cuts), PORTFOLIO).where("ticker_a < ticker_b")
+    block = F.xxhash64(*PORTFOLIO, *(F.pmod(F.xxhash64(name), F.col("cuts")) for name in PAIR))
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("portfolio_count"), F.min(block).alias("block"))
 
 
 def coheld_correlations(returns: DataFrame, holdings: DataFrame, min_days: int = 30) -> DataFrame:
     """The Pearson correlation of each co-held pair over the dates on which both have a return.
 
     It is null with fewer than `min_days` such dates, or if either ticker's returns on them are all equal.
+    Blocks stay together, so a ticker's returns travel about once per position and not once per pair.
     """
     kernel = partial(_correlate, min_days=min_days)
-    return apply_with_returns(coheld_pairs(holdings), PAIR, PAIR, returns, kernel, SCHEMA)
+    return apply_with_returns(coheld_pairs(holdings), ["block"], PAIR, returns, kernel, SCHEMA)
 
 
 def _correlate(pairs: pd.DataFrame, returns: pd.DataFrame, min_days: int) -> pd.DataFrame:
@@ -47,4 +54,4 @@ def _correlate(pairs: pd.DataFrame, returns: pd.DataFrame, min_days: int) -> pd.
     a, b = centred
     scale = np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
     correlation = np.divide(np.vecdot(a, b), scale, out=np.full(len(pairs), np.nan), where=defined)
-    return pairs.assign(common_days=days, correlation=correlation.clip(-1, 1))
+    return pairs.drop(columns="block").assign(common_days=days, correlation=correlation.clip(-1, 1))

@@ -18,6 +18,9 @@ from markbook.sources.scratch import checkpoint
 # Rows of work given to one call of a kernel, which bounds the series that it holds in memory.
 ROWS_PER_BUCKET = 2_000
 
+# A task sorts the series of about this many buckets, which it can do without spilling them.
+BUCKETS_PER_TASK = 16
+
 
 def pack_series(returns: DataFrame) -> DataFrame:
     """`(ticker, days, returns)`: aligned arrays in date order, with days counted from 1970."""
@@ -64,7 +67,7 @@ def apply_with_returns(
         by_ticker = pd.DataFrame(to_matrix(series, days, np.nan), index=series["ticker"])
         return kernel(rows.drop(columns="bucket"), by_ticker)
 
-    tasks = shuffle_partitions(work)
+    tasks = max(shuffle_partitions(work), buckets // BUCKETS_PER_TASK)
     rows = work.withColumn("bucket", bucket).repartition(tasks, "bucket").groupBy("bucket")
     series = pack_series(returns).join(needed, "ticker").repartition(tasks, "needed_in").groupBy("needed_in")
     return rows.cogroup(series).applyInPandas(run, schema)

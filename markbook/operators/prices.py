@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.money import to_cents
 from markbook.operators.sequences import latest_per_key
+from markbook.operators.skew import gather
 from markbook.schemas import TICKER_DAY
 
 
@@ -44,7 +45,7 @@ def price_moves(daily_closes: DataFrame) -> DataFrame:
     """Each positive close but a ticker's first, with the `previous_price` that was positive."""
     by_date = Window.partitionBy("ticker").orderBy("trade_date")
     return (
-        daily_closes.where("price > 0")
+        gather(daily_closes.where("price > 0"), "ticker")
         .withColumn("previous_price", F.lag("price").over(by_date))
         .where("previous_price is not null")
     )

@@ -7,7 +7,8 @@ from fractions import Fraction
 
 import pytest
 
-from markbook.analytics import overlap
+from markbook.analytics import overlap, series
+from markbook.analytics.correlations import coheld_correlations
 from markbook.analytics.exposure import stress_test
 from markbook.analytics.networks import ownership_groups
 from markbook.schemas import HOLDINGS, INVESTOR_PORTFOLIOS
@@ -50,6 +51,17 @@ def test_signatures_are_not_collected_for_a_broadcast(spark, tmp_path):
     assert costs.collected_bytes < 1_000_000
 
 
+def test_returns_travel_per_position_and_not_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_BUCKET", 200)
+    day = "date_add(date'2020-01-01', int(id div 400)) as trade_date"
+    returns = spark.range(400 * 500).selectExpr("string(id % 400) as ticker", day, "hash(id) / 3e9 as log_return")
+    holdings = frame(HOLDINGS, [("I", f"P{max(n // 20, 3)}", str(n), 1) for n in range(400)])
+    with measured() as costs:
+        found = plain(coheld_correlations(returns, holdings), "portfolio_count", "common_days")
+    assert found == [(1, 500)] * (80 * 79 // 2 + 16 * 20 * 19 // 2)
+    assert costs.shuffled_bytes < 6 * 400 * 500 * 8
+
+
 def test_groups_span_a_long_chain_and_a_hub():
     chain, hub = [f"c{n:03d}" for n in range(300)], [f"h{n:03d}" for n in range(200)]
     random.Random(8).shuffle(chain)
