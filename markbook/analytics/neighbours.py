@@ -5,7 +5,8 @@ ticker searches only the cells nearest to it. A sample of tickers is also search
 search takes in further cells until the answers for that sample are good enough. No cell is searched twice.
 
 The landmarks are themselves grouped into regions, so that a ticker finds its cells without meeting them all.
-With n tickers there are about n^(1/3) regions, cells in a region and tickers in a cell.
+With n tickers there are about n^(1/3) regions, cells in a region and tickers in a cell. A ticker's cells lie in
+few regions, so its returns are sent once to each district, a bounded part of a region, and not once to each cell.
 """
 
 import math
@@ -24,8 +25,14 @@ from markbook.sources.scratch import checkpoint
 # A ticker ranks the cells of this many regions together, and those of the next nearest regions after them.
 REGIONS_AT_ONCE = 8
 
-# A crowded cell is cut into tiles of about this many residents by this many visitors.
-TILE_SIDE = 2_000
+CELLS_PER_DISTRICT = 32
+
+# A crowded district is cut into tiles of about this many residents by three times as many visitors.
+TILE_SIDE = 4_000
+
+# These bound the cosines that are held at once, and the series that one task sorts.
+SEEKERS_AT_ONCE = 1_000
+VISITS_PER_TASK = 40_000
 
 _MATCHES = "ticker string, neighbour string, similarity double"
 
@@ -55,7 +62,8 @@ def similar_tickers(
     # A few candidates for everybody make sure that no ticker comes up short.
     found, searched = search.among(series, landmarks[: places + 1]), 0
     while True:
-        matches = found.unionByName(search.nearby(series, landmarks, searched, probes), allowMissingColumns=True)
+        tasks = max(shuffle_partitions(series), count * (probes - searched + 1) // VISITS_PER_TASK)
+        matches = found.unionByName(search.nearby(series, landmarks, searched, probes, tasks), allowMissingColumns=True)
         found = checkpoint(_best(matches.dropDuplicates(["ticker", "neighbour"]), places))
         shares = found.join(bars, "ticker").groupBy("ticker").agg(F.expr("avg(int(similarity >= bar)) as share"))
         assured = shares.selectExpr("coalesce(avg(share) - 3 * stddev_pop(share) / sqrt(count(*)), 1)")
@@ -88,7 +96,7 @@ class _Search:
         """Each ticker's matches among a `few` tickers."""
         return series.mapInPandas(lambda batches: (self.matches(batch, few) for batch in batches), _MATCHES)
 
-    def nearby(self, series: DataFrame, landmarks: pd.DataFrame, searched: int, probes: int) -> DataFrame:
+    def nearby(self, series: DataFrame, landmarks: pd.DataFrame, searched: int, probes: int, tasks: int) -> DataFrame:
         """Each ticker's matches in its nearest `probes` cells, but for the `searched` nearest of all."""
 
         def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,17 +104,30 @@ class _Search:
             capitals = centres[: math.isqrt(len(centres))]
             regions = np.argsort(-centres @ capitals.T, axis=1, kind="stable")[:, :1]
             members = [np.flatnonzero(regions == region) for region in range(len(capitals))]
+            districts = np.empty(len(centres), np.int64)
+            for region in members:
+                districts[region] = region[::CELLS_PER_DISTRICT].repeat(CELLS_PER_DISTRICT)[: len(region)]
             for batch in batches:
                 own = self.directions(batch)
                 nearest = np.argsort(-own @ capitals.T, axis=1, kind="stable")
                 cells = [_nearest_cells(*ticker, centres, members, probes) for ticker in zip(own, nearest)]
-                yield batch.assign(home=[ranked[0] for ranked in cells], cells=[ranked[searched:] for ranked in cells])
+                homes, visited = [ranked[0] for ranked in cells], [ranked[searched:] for ranked in cells]
+                stops = [[districts[home], *np.unique(districts[away])] for home, away in zip(homes, visited)]
+                yield batch.assign(home=homes, cells=visited, districts=stops)
 
         def search_tile(tile: pd.DataFrame) -> pd.DataFrame:
-            return self.matches(tile[~tile["resident"]], tile[tile["resident"]])
-
-        located = series.mapInPandas(locate, f"{series.schema.toDDL()}, home bigint, cells array<bigint>")
-        return _tiles(checkpoint(located), self.places).groupBy("tile").applyInPandas(search_tile, _MATCHES)
+            residents = dict(list(tile[tile["resident"]].groupby("home")))
+            visits = tile[~tile["resident"]].explode("cells")
+            found = [
+                self.matches(seekers.iloc[first : first + SEEKERS_AT_ONCE], residents[cell])
+                for cell, seekers in visits[visits["cells"].isin(list(residents))].groupby("cells")
+                for first in range(0, len(seekers), SEEKERS_AT_ONCE)
+            ]
+            return pd.concat(found) if found else pd.DataFrame()
+
+        schema = f"{series.schema.toDDL()}, home bigint, cells array<bigint>, districts array<bigint>"
+        tiles = _tiles(checkpoint(series.mapInPandas(locate, schema)), self.places)
+        return tiles.repartition(tasks, "tile").groupBy("tile").applyInPandas(search_tile, _MATCHES)
 
     def directions(self, series: pd.DataFrame) -> np.ndarray:
         matrix = to_matrix(series, self.days)
@@ -140,27 +161,28 @@ def _nearest_cells(
 
 
 def _tiles(located: DataFrame, places: int) -> DataFrame:
-    """Copy residents and visitors into tiles, so that a visitor meets each resident of a cell once."""
+    """Copy residents and visitors into tiles, so that a visitor meets each resident of a district once.
+
+    The first of a ticker's `districts` is where it resides, and the others are those that it visits.
+    """
     # Of tickers with identical returns, more than a result can list add nothing as candidates.
     copy = F.row_number().over(Window.partitionBy("days", "returns").orderBy("ticker"))
     residents = located.withColumn("copy", copy).where(f"copy <= {places + 1}").drop("copy")
-    rows = residents.selectExpr("*", "true as resident", "home as cell").unionByName(
-        located.selectExpr("*", "false as resident", "explode(cells) as cell")
+    rows = residents.selectExpr("*", "true as resident", "districts[0] as district").unionByName(
+        located.selectExpr("*", "false as resident", "explode(slice(districts, 2, size(districts))) as district")
     )
     sizes = (
-        located.selectExpr("posexplode(array_prepend(cells, home)) as (probe, cell)")
-        .groupBy("cell")
+        located.selectExpr("posexplode(districts) as (stop, district)")
+        .groupBy("district")
         .agg(
-            F.expr(f"1 + count_if(probe = 0) div {TILE_SIDE} as columns"),
-            F.expr(f"1 + count(*) div {TILE_SIDE} as rows"),
+            F.expr(f"1 + count_if(stop = 0) div {TILE_SIDE} as columns"),
+            F.expr(f"1 + count_if(stop > 0) div {3 * TILE_SIDE} as rows"),
         )
     )
     tiles = """if(resident,
-        transform(sequence(0, rows - 1), row -> array(cell, row, pmod(xxhash64(ticker), columns))),
-        transform(sequence(0, columns - 1), column -> array(cell, pmod(xxhash64(ticker), rows), column)))"""
-    # One row per landmark bounds the broadcast.
-    return (
-        rows.join(F.broadcast(sizes), "cell")
-        .selectExpr("ticker", "days", "returns", "resident", f"explode({tiles}) as tile")
-        .repartition(shuffle_partitions(rows), "tile")
+        transform(sequence(0, rows - 1), row -> array(district, row, pmod(xxhash64(ticker), columns))),
+        transform(sequence(0, columns - 1), column -> array(district, pmod(xxhash64(ticker), rows), column)))"""
+    # At most one row per landmark bounds the broadcast.
+    return rows.join(F.broadcast(sizes), "district").selectExpr(
+        "ticker", "days", "returns", "home", "cells", "resident", f"explode({tiles}) as tile"
     )

@@ -10,7 +10,7 @@ from markbook.analytics import neighbours, series
 from markbook.analytics.allocation import RIDGE, lowest_variance_mix
 from markbook.analytics.factors import return_factors
 from markbook.plans import holdings, quotes, sql
-from tests.support import assert_matches_sql, duckdb_over
+from tests.support import assert_matches_sql, duckdb_over, measured
 
 BOTH_TABLES = pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 
@@ -56,6 +56,15 @@ def test_search_widens_on_noise_and_cuts_a_cell_of_copies_into_tiles(spark, monk
     assert_good_neighbours(neighbours.similar_tickers(returns, probes=1).toPandas(), matrix)
 
 
+def test_returns_are_not_sent_to_each_searched_cell(spark):
+    day = "date_add(date'2020-01-01', int(id div 300)) as trade_date"
+    returns = spark.range(300 * 500).selectExpr("string(id % 300) as ticker", day, "hash(id) / 3e9 as log_return")
+    with measured() as costs:
+        found = neighbours.similar_tickers(returns, probes=45).toPandas()
+    assert_good_neighbours(found, returns.toPandas().pivot(index="ticker", columns="trade_date", values="log_return"))
+    assert costs.shuffled_bytes < 20 * 300 * 500 * 8
+
+
 def test_fewer_tickers_than_places(spark):
     matrix, returns = as_returns(spark, np.array([[1.0, 0], [-1, 0], [1, 1], [0, 0]]))
     assert_good_neighbours(neighbours.similar_tickers(returns).toPandas(), matrix)
