@@ -139,6 +139,17 @@ def test_each_portfolio_is_read_alone_even_when_labels_clash(spark, tmp_path):
     assert datasets.read_portfolio("nobody", "c").isEmpty()
 
 
+def test_routing_makes_just_one_file_per_portfolio(spark, tmp_path):
+    days = ["1500-03-01", "2024-01-02"]
+    history = frame(NAV_HISTORY, [("I", f"P{n}", day, n + 0.25, None, -n) for n in range(20) for day in days])
+    datasets = jobs.PortfolioDatasets(spark, tmp_path / "a b%20c", shards=3)
+    datasets.upsert(history)
+    files = [path for path in tmp_path.rglob("*") if path.is_file()]
+    assert len(files) == len({path.parent for path in files}) == 20
+    assert plain(datasets.read()) == plain(history)
+    assert plain(datasets.read_portfolio("I", "P7")) == plain(history.where("portfolio_id = 'P7'"))
+
+
 def test_registry_is_created_checked_and_loaded_once(spark, tmp_path):
     updates = [
         (1, "ownership", "I", "P", None, None, None),
