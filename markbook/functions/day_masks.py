@@ -29,6 +29,11 @@ def has_day(mask: str, day: str) -> Column:
     return F.expr(f"getbit({mask}, dayofmonth({day}) - 1) = 1")
 
 
+def on_day(figures: str, mask: str, day: str) -> Column:
+    """A day's element of the array `figures`, which has one for each day of `mask`, in date order."""
+    return F.expr(f"{figures}[bit_count({mask} & (shiftleft(1, datediff({day}, month_start)) - 1))]")
+
+
 def without(mask: str, other: str) -> Column:
     """The days of `mask` that `other` lacks. A null `other` has no days."""
     return F.expr(f"{mask} & ~coalesce({other}, 0)")

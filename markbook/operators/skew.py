@@ -31,10 +31,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def file_bytes(rows: DataFrame) -> int:
     """The size of the files that `rows` are computed from. Sources of unknown size count for nothing."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sources = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    sizes = (int(source.stats().sizeInBytes()) for source in sources)
-    return sum(size for size in sizes if size < rows.sparkSession._jconf.defaultSizeInBytes())
+    return sum(size or 0 for size in _source_sizes(rows))
+
+
+def comes_from_small_files(rows: DataFrame, most_bytes: int) -> bool:
+    """Whether all sources of `rows` are files, of at most this size together."""
+    sizes = _source_sizes(rows)
+    return None not in sizes and sum(sizes) <= most_bytes
 
 
 def gather(rows: DataFrame, *keys: str) -> DataFrame:
@@ -130,6 +133,15 @@ def join_across(left: DataFrame, right: DataFrame, on: Sequence[str], party: str
     return shuffled_join(right, addressed, [*on, party])
 
 
+def _source_sizes(rows: DataFrame) -> list[int | None]:
+    """The bytes in each source of `rows`, or None where that is not a set of files."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    sources = map(leaves.apply, range(leaves.size()))
+    sizes = (int(leaf.stats().sizeInBytes()) if leaf.nodeName() == "LogicalRelation" else unknown for leaf in sources)
+    return [size if size < unknown else None for size in sizes]
+
+
 def _join_salted(
     many: DataFrame, few: DataFrame, on: Sequence[str], how: str, crowded: DataFrame | None, hint: str | None = None
 ) -> DataFrame:

@@ -8,11 +8,19 @@ table of latest quotes, and each of them adds only the `seq` of their completion
 In this module `quotes` are the new ones, and `fresh` is their summary per ticker and date. `known` has
 the latest earlier quote per ticker and date, and `earlier` the completions that earlier quotes led to.
 `wanted` are the investors' subscriptions.
+
+Subscriptions and positions are never shuffled once per date. They travel once per month, with their ticker's days
+packed into arrays, and are unpacked only in the task that sums them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markbook.functions import day_masks
+from markbook.functions.calendar import month_start
+from markbook.functions.money import PRICE, from_cents, to_cents
+from markbook.operators import skew
+from markbook.operators.completeness import INVESTOR_MONTH
 from markbook.operators.positions import market_value
 from markbook.operators.sequences import with_earlier_max
 from markbook.operators.skew import fan_out, salted_join
@@ -23,6 +31,11 @@ COMPLETION = [*INVESTOR_DAY, "seq"]
 COMPLETIONS = "investor_id string, trade_date date, seq bigint"
 LATEST_QUOTES = f"{QUOTES}, first_seq bigint, known_seq bigint, known_price decimal(12,2)"
 
+# Rows from files of at most this size are grouped in one task, which takes less time than a shuffle.
+SINGLE_TASK_BYTES = 256_000
+
+_TICKER_MONTH = ["ticker", "month_start"]
+
 
 def summarise_quotes(quotes: DataFrame, known: DataFrame) -> DataFrame:
     """The latest new quote per ticker and date, with the `seq` of the first new one, and the known one."""
@@ -37,21 +50,34 @@ def first_completions(fresh: DataFrame, known: DataFrame, earlier: DataFrame, wa
 
     Only a ticker's first and last quote of a date matter here, so a busy ticker fans out as one row.
     """
-    touched = _delivered(fresh, wanted).select(*INVESTOR_DAY).distinct()
-    past = earlier.join(touched, INVESTOR_DAY, "left_semi")
-    days = _last_completions(touched.unionByName(past, allowMissingColumns=True))
-    unchanged = known.join(fresh, TICKER_DAY, "left_anti").selectExpr(*TICKER_DAY, "seq as known_seq")
-    quoted = fresh.selectExpr(*TICKER_DAY, "known_seq", "first_seq", "seq as last_seq")
-    quoted = quoted.unionByName(unchanged, allowMissingColumns=True)
-    entered = "if(known_seq is not null and coalesce(known_seq > emptied_seq, true), known_seq, first_seq)"
+    quoted = fresh.selectExpr(*TICKER_DAY, "first_seq", "seq as last_seq")
+    quoted = quoted.unionByName(known.selectExpr(*TICKER_DAY, "seq as known_seq"), allowMissingColumns=True)
+    seqs = ["known_seq", "first_seq", "last_seq"]
+    quoted = _gathered(quoted, "ticker").groupBy(*TICKER_DAY).agg(*(F.max(name).alias(name) for name in seqs))
+    months = _packed(quoted, fresh_days="day.last_seq is not null")
+    due = fan_out(wanted, _due_months(months, earlier, wanted), ["investor_id"], wanted)
+    # An investor with very many tickers is summed up in parts.
+    part = F.expr(f"pmod(hash(ticker), 1 + required_count div {skew.ROWS_PER_SALT})")
+    parts = _gathered(fan_out(due, months, _TICKER_MONTH, wanted).withColumn("part", part), *INVESTOR_MONTH, "part")
+    entered = "if(known_seq is not null and coalesce(known_seq > emptied[trade_date], true), known_seq, first_seq)"
     return (
-        fan_out(fan_out(wanted, days, ["investor_id"], wanted), quoted, TICKER_DAY, wanted)
+        day_masks.explode_days(parts.withColumn("emptied", F.map_from_entries("emptied")), "due_days", "trade_date")
+        .withColumns({name: day_masks.on_day(name, "priced_days", "trade_date") for name in seqs})
+        .withColumn("entered", F.expr(entered))
+        .groupBy(*INVESTOR_MONTH, "part", "trade_date", "required_count")
+        .agg(
+            F.expr("count(entered) as buffered"),
+            F.expr("max(entered) as entered"),
+            F.expr("count(last_seq) as quoted"),
+            F.expr("min(last_seq) as lowest"),
+            F.expr("max(last_seq) as highest"),
+        )
         .groupBy(*INVESTOR_DAY, "required_count")
         .agg(
-            F.expr(f"count({entered}) as buffered_count"),
-            F.expr(f"max({entered}) as seq"),
-            F.expr(f"max(last_seq) > max({entered}) as is_overtaken"),
-            F.expr(f"count(last_seq) = required_count and min(last_seq) > max({entered}) as completes_again"),
+            F.expr("sum(buffered) as buffered_count"),
+            F.expr("max(entered) as seq"),
+            F.expr("max(highest) > max(entered) as is_overtaken"),
+            F.expr("sum(quoted) = required_count and min(lowest) > max(entered) as completes_again"),
         )
         .where("buffered_count = required_count")
     )
@@ -59,11 +85,19 @@ def first_completions(fresh: DataFrame, known: DataFrame, earlier: DataFrame, wa
 
 def latest_values(completions: DataFrame, fresh: DataFrame, known: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each portfolio's exact `total_value` for each completion of its investor, at the date's latest prices."""
-    # A known price and its move add up to the latest.
-    prices = known.select(*TICKER_DAY, "price").union(fresh.selectExpr(*TICKER_DAY, "price - zeroifnull(known_price)"))
-    positions = fan_out(holdings, completions, ["investor_id"], holdings)
-    priced = fan_out(positions, prices, TICKER_DAY, holdings)
-    return priced.groupBy(*PORTFOLIO, "seq", F.expr("trade_date as as_of")).agg(market_value().alias("total_value"))
+    quotes = fresh.select(*TICKER_DAY, "seq", "price").union(known.select(*TICKER_DAY, "seq", "price"))
+    prices = _gathered(quotes, "ticker").groupBy(*TICKER_DAY).agg(F.max_by(to_cents("price"), "seq").alias("cents"))
+    completed = _in_one_task_if_small(completions).groupBy("investor_id", month_start("trade_date"))
+    completed = completed.agg(day_masks.mask_of("trade_date").alias("complete_days"))
+    priced = fan_out(fan_out(holdings, completed, ["investor_id"], holdings), _packed(prices), _TICKER_MONTH, holdings)
+    values = (
+        day_masks.explode_days(_gathered(priced, *PORTFOLIO, "month_start"), "complete_days", "trade_date")
+        .withColumn("price", from_cents(day_masks.on_day("cents", "priced_days", "trade_date"), PRICE))
+        .groupBy(*PORTFOLIO, "month_start", "trade_date")
+        .agg(market_value().alias("total_value"))
+    )
+    values = fan_out(values, completions, INVESTOR_DAY, holdings)
+    return values.selectExpr(*PORTFOLIO, "seq", "trade_date as as_of", "total_value")
 
 
 def overtaken_prices(completions: DataFrame, fresh: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -74,10 +108,11 @@ def overtaken_prices(completions: DataFrame, fresh: DataFrame, wanted: DataFrame
 
 
 def values_then(
-    latest: DataFrame, overtaken: DataFrame, quotes: DataFrame, known: DataFrame, holdings: DataFrame
+    latest: DataFrame, overtaken: DataFrame, quotes: DataFrame, fresh: DataFrame, holdings: DataFrame
 ) -> DataFrame:
     """Set `latest` values right for the few `overtaken` prices. Only those are looked up in arrival order."""
-    history = quotes.unionByName(known, allowMissingColumns=True).select(*TICKER_DAY, "seq", "price")
+    replaced = fresh.where("known_seq is not null").select(*TICKER_DAY, "known_seq", "known_price")
+    history = quotes.select(*TICKER_DAY, "seq", "price").union(replaced)
     moment = [*TICKER_DAY, "seq"]
     requotes = salted_join(history, overtaken.select(*TICKER_DAY).distinct(), TICKER_DAY, like=quotes)
     differences = salted_join(overtaken, _prices_at(overtaken.select(*moment).distinct(), requotes), moment)
@@ -105,6 +140,55 @@ def open_buffers(known: DataFrame, earlier: DataFrame, wanted: DataFrame) -> Dat
     )
 
 
+def _gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.coalesce(1) if skew.comes_from_small_files(rows, SINGLE_TASK_BYTES) else skew.gather(rows, *keys)
+
+
+def _in_one_task_if_small(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(1) if skew.comes_from_small_files(rows, SINGLE_TASK_BYTES) else rows
+
+
+def _packed(daily: DataFrame, **conditions: str) -> DataFrame:
+    """A row per ticker and month, with the mask `priced_days` and each other column as an array over those days.
+
+    Each of the `conditions` on a `day` gives one more mask.
+    """
+    figures = [name for name in daily.columns if name not in TICKER_DAY]
+    day = F.struct(F.expr("shiftleft(1, dayofmonth(trade_date) - 1) as bit"), *figures)
+    months = daily.groupBy("ticker", month_start("trade_date")).agg(F.sort_array(F.collect_list(day)).alias("days"))
+    masks = (
+        f"aggregate(days, 0, (mask, day) -> mask | if({test}, day.bit, 0)) as {name}"
+        for name, test in {"priced_days": "true", **conditions}.items()
+    )
+    # Joins on the month add this filter. With it on every use, they all share one shuffle.
+    months = months.where("month_start is not null")
+    return months.selectExpr(*_TICKER_MONTH, *masks, *(f"days.{name}" for name in figures))
+
+
+def _due_months(months: DataFrame, earlier: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per investor and month, the fully priced `due_days` with a new quote, and the `seq` that last `emptied` each."""
+    priced = (
+        _in_one_task_if_small(_delivered(months.select(*_TICKER_MONTH, "priced_days", "fresh_days"), wanted))
+        .groupBy(*INVESTOR_MONTH)
+        .agg(
+            F.expr("count(*) = max(required_count) as has_all"),
+            F.expr("bit_and(priced_days) & bit_or(fresh_days) as due_days"),
+        )
+        .where("has_all and due_days != 0")
+    )
+    emptied = _completed_months(earlier, F.col("emptied_seq"), "emptied")
+    still_due = F.expr("map_filter(emptied, (day, seq) -> getbit(due_days, dayofmonth(day) - 1) = 1)")
+    # Salting hashes whole rows, which Spark can do with a map's entries but not with the map.
+    entries = F.map_entries(still_due).alias("emptied")
+    return priced.join(emptied, INVESTOR_MONTH, "left").select(*INVESTOR_MONTH, "due_days", entries)
+
+
+def _completed_months(completions: DataFrame, figure: Column, name: str) -> DataFrame:
+    """Per investor and month, the map `name` from each completed date to a `figure` of its last completion."""
+    months = _last_completions(_in_one_task_if_small(completions)).groupBy("investor_id", month_start("trade_date"))
+    return months.agg(F.map_from_entries(F.collect_list(F.struct("trade_date", figure))).alias(name))
+
+
 def _delivered(by_ticker: DataFrame, wanted: DataFrame) -> DataFrame:
     return fan_out(wanted, by_ticker, ["ticker"], wanted)
 

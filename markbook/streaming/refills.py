@@ -52,6 +52,9 @@ def deciding_arrivals(emptied: DataFrame, quotes: DataFrame, wanted: DataFrame)
     if crowded is None:
         return _all_arrivals(awaited, quotes).select(*_ARRIVAL)
 
+    # The quotes are gone through several times, and few of them are awaited.
+    awaited_days = awaited.select(*TICKER_DAY).distinct()
+    quotes = checkpoint(salted_join(quotes.select(*TICKER_DAY, "seq"), awaited_days, TICKER_DAY, like=quotes))
     counts = quotes.groupBy(*TICKER_DAY).count().join(crowded, TICKER_DAY, "left").withColumnRenamed("salts", "busy")
     awaited = checkpoint(fan_out(awaited, counts, TICKER_DAY, wanted))
     rarest = awaited.groupBy(*INVESTOR_DAY).agg(F.expr("min(struct(count, ticker)).ticker as rarest"))

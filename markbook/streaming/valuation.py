@@ -89,7 +89,7 @@ class CompletionValues(OpenDates):
         values = buffers.latest_values(completions, fresh, known, self.holdings)
         if any_overtaken:
             overtaken = checkpoint(buffers.overtaken_prices(completions, fresh, self.wanted))
-            values = buffers.values_then(values, overtaken, batch.rows, known, self.holdings)
+            values = buffers.values_then(values, overtaken, batch.rows, fresh, self.holdings)
         last = batch.before(self.last_values, lambda rows: rows.join(completions, "investor_id", "left_semi"))
         values = values.withColumn("total_value", F.col("total_value").try_cast(AMOUNT))
         series = checkpoint(new_and_stored(values, last))
