@@ -21,7 +21,7 @@ from markbook.operators.positions import (
     total_per_day,
 )
 from markbook.operators.prices import closes, compare_closes, usable_quotes
-from markbook.operators.skew import fan_out, shuffle_partitions
+from markbook.operators.skew import fan_out, gather
 from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY, TICKER_DAY
 
 
@@ -41,7 +41,7 @@ def daily_values(
     """Each owner's `total_value` by `price_months`, on the days that `released` has as its investor's."""
     positions = fan_out(holdings, released, ["investor_id"], holdings)
     priced = fan_out(positions, months, ["ticker", "month_start"], holdings)
-    together = priced.repartition(shuffle_partitions(priced), *owner)
+    together = gather(priced, *owner)
     cents = F.expr("cents[bit_count(priced_days & (shiftleft(1, datediff(as_of, month_start)) - 1))]")
     return (
         day_masks.explode_days(together, "complete_days", "as_of")

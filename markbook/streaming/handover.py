@@ -10,13 +10,13 @@ from markbook.jobs.concurrency import together
 from markbook.jobs.nav import REJECTED_VALUES, NavStore, merge, own_nav, start_from_values
 from markbook.jobs.quarantine import Quarantine
 from markbook.operators.completeness import complete_days
+from markbook.operators.positions import by_ticker
 from markbook.operators.prices import closes
 from markbook.operators.trading_days import on_trading_days
 from markbook.operators.valuation import value_portfolios
-from markbook.schemas import PORTFOLIO
+from markbook.schemas import TICKER_DAY
 from markbook.sources.feeds import Source
 from markbook.sources.folders import Folder
-from markbook.sources.scratch import checkpoint
 from markbook.streaming.valuation import CompletionValues
 
 # The archive's own `seq` can't be compared with the feed's. All of it gets this one, before any message.
@@ -64,14 +64,15 @@ class Handover(CompletionValues):
     def _take_over(self) -> None:
         """Fill the NAV table, and the job's state as if it had just taken the archive's closes."""
         seq = {name: F.lit(ARCHIVE_SEQ) for name in ("seq", "first_seq", "known_seq")}
-        prices = checkpoint(closes(self.archive).withColumns({**seq, "known_price": F.col("price")}))
-        values = checkpoint(value_portfolios(prices, self.holdings))
+        latest = closes(self.archive).withColumns({**seq, "known_price": F.col("price")})
+        self.prices.replace(latest.sortWithinPartitions("trade_date"))
+        prices = self.prices.read().select(*TICKER_DAY, "seq", "price")
+        # Quotes that come by ticker are reduced to closes and packed without a further shuffle.
+        values = value_portfolios(by_ticker(prices), self.holdings)
+        newest = start_from_values(values, self.shares, self.nav, self.rejected_values.folder.path)
         valued = day_masks.explode_days(complete_days(prices, self.holdings), "complete_days", "trade_date")
-        newest = values.groupBy(*PORTFOLIO).agg(F.max_by("total_value", "as_of").alias("total_value"))
         together(
             self.spark,
-            lambda: start_from_values(values, self.shares, self.nav, self.rejected_values.folder.path),
-            lambda: self.prices.replace(prices.sortWithinPartitions("trade_date")),
             lambda: self.completions.replace(valued.withColumns(seq).sortWithinPartitions("trade_date")),
             lambda: self.last_values.replace(newest.withColumns(seq)),
         )

@@ -29,3 +29,12 @@ def test_positions_are_not_shuffled_once_per_date(spark, market):
     with measured(autoBroadcastJoinThreshold="-1") as costs:
         assert_matches_sql(live.stream_portfolio_valuation(spark, market), "stream_portfolio_valuation", market)
     assert costs.shuffled_rows < POSITION_DAYS / 2
+
+
+def test_handover_shuffles_less_than_a_row_per_position_and_date(spark, market, tmp_path):
+    archive = [(n, f"T{n}", 5 + n, "2024-09-30", "EXA") for n in range(TICKERS)]
+    write_table(tmp_path, "ticks", archive)
+    write_table(tmp_path, "portfolio_shares", [("I0", "P", 0), ("I1", "P", 10)])
+    with measured(autoBroadcastJoinThreshold="-1") as costs:
+        assert_matches_sql(live.archive_to_live_handover(spark, market), "archive_to_live_handover", market)
+    assert costs.shuffled_rows < POSITION_DAYS
