@@ -31,7 +31,7 @@ def has_day(mask: str, day: str) -> Column:
 
 def on_day(figures: str, mask: str, day: str) -> Column:
     """A day's element of the array `figures`, which has one for each day of `mask`, in date order."""
-    return F.expr(f"{figures}[bit_count({mask} & (shiftleft(1, datediff({day}, month_start)) - 1))]")
+    return F.expr(f"get({figures}, bit_count({mask} & ~shiftleft(-1, datediff({day}, month_start))))")
 
 
 def without(mask: str, other: str) -> Column:

@@ -127,15 +127,28 @@ def values_then(
 
 def open_buffers(known: DataFrame, earlier: DataFrame, wanted: DataFrame) -> DataFrame:
     """The investor-days whose buffer is not empty, with the tickers that they still wait for."""
-    is_buffered, known = "seq is not null and coalesce(seq > emptied_seq, true)", known.select(*TICKER_DAY, "seq")
-    newest = _delivered(known, wanted).groupBy(*INVESTOR_DAY).agg(F.max("seq").alias("seq"))
-    waiting = newest.join(_last_completions(earlier), INVESTOR_DAY, "left").where(is_buffered).drop("seq")
+    months = _delivered(_packed(_gathered(known.select(*TICKER_DAY, "seq"), "ticker")), wanted)
+    completed = _completed_months(earlier, F.struct("emptied_seq", "completions"), "completed")
+    held = salted_join(months, completed, INVESTOR_MONTH, "left", like=wanted)
+    buffered = (
+        day_masks.explode_days(held, "priced_days", "trade_date")
+        .withColumn("seq", day_masks.on_day("seq", "priced_days", "trade_date"))
+        .where("coalesce(seq > completed[trade_date].emptied_seq, true)")
+        .groupBy(*INVESTOR_MONTH, "ticker")
+        .agg(day_masks.mask_of("trade_date").alias("days"))
+        .groupBy(*INVESTOR_MONTH)
+        .agg(F.expr("bit_or(days) as open_days"), F.expr("collect_list(struct(ticker, days)) as buffered"))
+        .join(completed, INVESTOR_MONTH, "left")
+    )
+    required = wanted.groupBy("investor_id").agg(F.expr("sort_array(collect_list(ticker)) as required"))
     return (
-        salted_join(fan_out(wanted, waiting, ["investor_id"], wanted), known, TICKER_DAY, "left", like=wanted)
-        .groupBy(*INVESTOR_DAY, F.zeroifnull("completions").alias("completions"))
-        .agg(
-            F.expr(f"count_if({is_buffered}) as buffered_count"),
-            F.expr(f"sort_array(collect_list(if({is_buffered}, null, ticker))) as missing_tickers"),
+        day_masks.explode_days(buffered.join(required, "investor_id"), "open_days", "trade_date")
+        .withColumn("buffered", F.expr("filter(buffered, held -> getbit(held.days, dayofmonth(trade_date) - 1) = 1)"))
+        .selectExpr(
+            *INVESTOR_DAY,
+            "zeroifnull(completed[trade_date].completions) as completions",
+            "bigint(size(buffered)) as buffered_count",
+            "array_except(required, buffered.ticker) as missing_tickers",
         )
     )
 

@@ -46,3 +46,9 @@ def test_the_whole_chain_shuffles_less_than_a_row_per_position_and_date(spark, m
     with measured(autoBroadcastJoinThreshold="-1") as costs:
         assert_matches_sql(live.feed_to_reports_end_to_end(spark, market), "feed_to_reports_end_to_end", market)
     assert costs.shuffled_rows < POSITION_DAYS
+
+
+def test_open_dates_are_found_without_a_row_per_ticker_and_date(spark, market):
+    with measured(autoBroadcastJoinThreshold="-1") as costs:
+        assert_matches_sql(live.stream_open_dates(spark, market), "stream_open_dates", market)
+    assert costs.shuffled_rows < POSITION_DAYS / 2
