@@ -11,7 +11,7 @@ from markbook.jobs.concurrency import together
 from markbook.jobs.feeds import publish_by_date
 from markbook.operators.completeness import INVESTOR_MONTH, complete_days, deliver, priced_days, subscriptions
 from markbook.operators.messages import VALUATION_FIELDS, accepted, decode_ticks, encode_valuations, read_published
-from markbook.operators.positions import price_months
+from markbook.operators.positions import by_ticker, price_months
 from markbook.operators.prices import closes
 from markbook.operators.sequences import latest_per_key, with_previous
 from markbook.operators.skew import spread
@@ -119,8 +119,10 @@ class LiveValuation(CompletionValues):
 
     def differences_from_batch(self) -> DataFrame:
         """Where the last published valuation of a date differs from one made afresh from the whole source."""
-        quotes = latest_per_key(accepted(decode_ticks(spread(self.source.read()))), TICKER_DAY)
-        recomputed = value_portfolios(checkpoint(quotes.select(*TICKER_DAY, "seq", "price")), self.holdings)
+        quotes = accepted(decode_ticks(spread(self.source.read()))).select(*TICKER_DAY, "seq", "price")
+        latest = stored(latest_per_key(quotes, TICKER_DAY), "latest_quotes")
+        # Quotes that come by ticker are reduced to closes and packed without a further shuffle.
+        recomputed = value_portfolios(by_ticker(latest), self.holdings)
         return reconcile(latest_per_key(self.result(), PORTFOLIO_DAY), recomputed)
 
 

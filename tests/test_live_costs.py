@@ -40,6 +40,12 @@ def test_handover_shuffles_less_than_a_row_per_position_and_date(spark, market,
     assert costs.shuffled_rows < POSITION_DAYS
 
 
+def test_reconciliation_shuffles_less_than_a_row_per_position_and_date(spark, market):
+    with measured(autoBroadcastJoinThreshold="-1") as costs:
+        assert_matches_sql(live.stream_batch_reconciliation(spark, market), "stream_batch_reconciliation", market)
+    assert costs.shuffled_rows < POSITION_DAYS
+
+
 def test_the_whole_chain_shuffles_less_than_a_row_per_position_and_date(spark, market, tmp_path):
     write_table(tmp_path, "portfolio_shares", [("I0", "P", 10)])
     write_table(tmp_path, "investor_portfolios", [("I0", "P"), ("I1", "P")])
