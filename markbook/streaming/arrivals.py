@@ -7,7 +7,7 @@ or from another producer, and has simply arrived now: it is taken under the next
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.operators.sequences import with_rank
@@ -30,8 +30,7 @@ class Arrivals:
         Replays have `is_replay` set. After a failure, the steps start again with the one that was under way.
         """
         messages = messages.withColumn("digest", F.xxhash64("payload"))
-        figures = in_place(messages).selectExpr("min(seq)", "max(seq)", "count(*)", "count(distinct seq)")
-        low, high, size, distinct = figures.first()
+        low, high, size, distinct = _seq_figures(in_place(messages))
         if not size:
             return
         reached = self.ledger.highest(without=batch)
@@ -57,3 +56,15 @@ class Arrivals:
             step = ordered.where(f"rank > {first} and rank <= {end}").drop("rank", "digest")
             yield step, f"{batch}-{first}" if first else batch, min(end, size) - first
             first, end = end, end + (most or size)
+
+
+def _seq_figures(messages: DataFrame) -> Row:
+    """The lowest and the highest `seq`, the number of messages, and the exact number of different `seq`."""
+    # Neighbouring numbers share all but their last two bytes, so only those are shuffled for each message.
+    blocks = messages.groupBy(F.shiftright("seq", 16)).agg(
+        F.expr("min(seq) as low"),
+        F.expr("max(seq) as high"),
+        F.expr("count(*) as messages"),
+        F.expr("size(collect_set(smallint((seq & 65535) - 32768))) as different"),
+    )
+    return blocks.selectExpr("min(low)", "max(high)", "sum(messages)", "sum(different)").first()

@@ -95,9 +95,15 @@ def latest_values(completions: DataFrame, fresh: DataFrame, known: DataFrame, ho
         .withColumn("price", from_cents(day_masks.on_day("cents", "priced_days", "trade_date"), PRICE))
         .groupBy(*PORTFOLIO, "month_start", "trade_date")
         .agg(market_value().alias("total_value"))
+        .groupBy(*PORTFOLIO, "month_start")
+        .agg(
+            day_masks.mask_of("trade_date").alias("valued_days"),
+            F.expr("sort_array(collect_list(struct(trade_date, total_value))).total_value as totals"),
+        )
     )
-    values = fan_out(values, completions, INVESTOR_DAY, holdings)
-    return values.selectExpr(*PORTFOLIO, "seq", "trade_date as as_of", "total_value")
+    values = fan_out(values, completions.select(*COMPLETION, month_start("trade_date")), INVESTOR_MONTH, holdings)
+    total = day_masks.on_day("totals", "valued_days", "trade_date")
+    return values.select(*PORTFOLIO, "seq", F.col("trade_date").alias("as_of"), total.alias("total_value"))
 
 
 def overtaken_prices(completions: DataFrame, fresh: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -110,19 +116,24 @@ def overtaken_prices(completions: DataFrame, fresh: DataFrame, wanted: DataFrame
 def values_then(
     latest: DataFrame, overtaken: DataFrame, quotes: DataFrame, fresh: DataFrame, holdings: DataFrame
 ) -> DataFrame:
-    """Set `latest` values right for the few `overtaken` prices. Only those are looked up in arrival order."""
+    """Set `latest` values right for the few `overtaken` prices. Only those are looked up in arrival order.
+
+    `latest` is read twice, so it should be stored.
+    """
     replaced = fresh.where("known_seq is not null").select(*TICKER_DAY, "known_seq", "known_price")
     history = quotes.select(*TICKER_DAY, "seq", "price").union(replaced)
     moment = [*TICKER_DAY, "seq"]
-    requotes = salted_join(history, overtaken.select(*TICKER_DAY).distinct(), TICKER_DAY, like=quotes)
+    requotes = skew.candidates(history, overtaken, TICKER_DAY)
     differences = salted_join(overtaken, _prices_at(overtaken.select(*moment).distinct(), requotes), moment)
-    adjustments = (
+    adjustments = checkpoint(
         fan_out(holdings, differences.where("price_then != price"), ["investor_id", "ticker"], holdings)
         .groupBy(*PORTFOLIO, "seq")
         .agg(market_value("(price_then - price)").alias("adjustment"))
     )
-    adjusted = latest.join(adjustments, [*PORTFOLIO, "seq"], "left")
-    return adjusted.withColumn("total_value", F.expr("total_value + coalesce(adjustment, 0)")).drop("adjustment")
+    marked = skew.with_may_match(latest, adjustments, ["investor_id", "seq"])
+    adjusted = marked.where("may_match").join(adjustments, [*PORTFOLIO, "seq"], "left")
+    adjusted = adjusted.withColumn("total_value", F.expr("total_value + coalesce(adjustment, 0)"))
+    return marked.where("not may_match").drop("may_match").union(checkpoint(adjusted.select(*latest.columns)))
 
 
 def open_buffers(known: DataFrame, earlier: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from markbook.jobs.concurrency import together
 from markbook.jobs.nav import NavStore, NavTable, merge
 from markbook.operators import statistics
 from markbook.operators.messages import decode_valuations
-from markbook.operators.nav import to_nav
+from markbook.operators.nav import messages_to_nav
 from markbook.operators.sequences import with_earlier_max
 from markbook.operators.statistics import PORTFOLIO_MONTH
 from markbook.schemas import INVESTOR_PORTFOLIOS, PORTFOLIO
@@ -29,7 +29,7 @@ class NavLoader(FeedJob):
         self.nav = nav
 
     def check(self, messages: DataFrame) -> DataFrame:
-        return to_nav(decode_valuations(messages), self.shares)
+        return messages_to_nav(messages, self.shares)
 
     def process(self, batch: Batch) -> None:
         merge(self.nav, batch.rows, self.source.name, self.quarantine, batch.name)

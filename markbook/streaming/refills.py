@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.operators.sequences import with_earlier_max
-from markbook.operators.skew import crowded_keys, fan_out, salted_join
+from markbook.operators.skew import candidates, crowded_keys, fan_out, salted_join
 from markbook.schemas import INVESTOR_DAY, TICKER_DAY
 from markbook.sources.scratch import checkpoint, checkpoint_noting
 from markbook.streaming.buffers import COMPLETION, COMPLETIONS
@@ -48,13 +48,12 @@ def deciding_arrivals(emptied: DataFrame, quotes: DataFrame, wanted: DataFrame)
     """
     days = emptied.selectExpr(*INVESTOR_DAY, "required_count", "seq as emptied_seq")
     awaited = fan_out(wanted.select("investor_id", "ticker"), days, ["investor_id"], wanted)
+    # The quotes are gone through several times, and few of them are awaited.
+    quotes = checkpoint(candidates(quotes.select(*TICKER_DAY, "seq"), awaited, TICKER_DAY))
     crowded = crowded_keys(quotes, TICKER_DAY)
     if crowded is None:
         return _all_arrivals(awaited, quotes).select(*_ARRIVAL)
 
-    # The quotes are gone through several times, and few of them are awaited.
-    awaited_days = awaited.select(*TICKER_DAY).distinct()
-    quotes = checkpoint(salted_join(quotes.select(*TICKER_DAY, "seq"), awaited_days, TICKER_DAY, like=quotes))
     counts = quotes.groupBy(*TICKER_DAY).count().join(crowded, TICKER_DAY, "left").withColumnRenamed("salts", "busy")
     awaited = checkpoint(fan_out(awaited, counts, TICKER_DAY, wanted))
     rarest = awaited.groupBy(*INVESTOR_DAY).agg(F.expr("min(struct(count, ticker)).ticker as rarest"))

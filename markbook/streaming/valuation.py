@@ -18,7 +18,7 @@ from markbook.operators.skew import spread
 from markbook.operators.valuation import daily_values, reconcile, value_portfolios, with_changes
 from markbook.schemas import PORTFOLIO, PORTFOLIO_DAY, QUOTES, TICKER_DAY
 from markbook.sources.feeds import Feed, MergedFeeds, Source
-from markbook.sources.scratch import cached, checkpoint, checkpoint_noting, stored
+from markbook.sources.scratch import cached, checkpoint, set_aside, set_aside_noting, stored
 from markbook.streaming import buffers
 from markbook.streaming.job import Batch, new_and_stored
 from markbook.streaming.refills import later_completions
@@ -49,13 +49,14 @@ class OpenDates(TickJob):
         self.prices.upsert(buffers.summarise_quotes(batch.rows, known), batch.name)
         fresh = self.prices.read_batch(batch.name)
         first = buffers.first_completions(fresh, known, earlier, self.wanted)
-        first, found = checkpoint_noting(first, completed="true", again="completes_again", overtaken="is_overtaken")
-        completions = first.select(*buffers.COMPLETION)
-        if found["again"]:
-            completions = completions.unionByName(later_completions(first, batch.rows, self.wanted))
-        if found["completed"]:
-            self.completions.upsert(completions, batch.name)
-            self.on_completions(batch, fresh, known, found["overtaken"])
+        conditions = {"completed": "true", "again": "completes_again", "overtaken": "is_overtaken"}
+        with set_aside_noting(first, "first_completions", **conditions) as (first, found):
+            completions = first.select(*buffers.COMPLETION)
+            if found["again"]:
+                completions = completions.unionByName(later_completions(first, batch.rows, self.wanted))
+            if found["completed"]:
+                self.completions.upsert(completions, batch.name)
+                self.on_completions(batch, fresh, known, found["overtaken"])
 
     def on_completions(self, batch: Batch, fresh: DataFrame, known: DataFrame, any_overtaken: bool) -> None:
         """Called once the completions of a batch are stored, if it has any."""
@@ -86,13 +87,15 @@ class CompletionValues(OpenDates):
 
     def on_completions(self, batch: Batch, fresh: DataFrame, known: DataFrame, any_overtaken: bool) -> None:
         completions = self.completions.read_batch(batch.name)
-        values = buffers.latest_values(completions, fresh, known, self.holdings)
-        if any_overtaken:
-            overtaken = checkpoint(buffers.overtaken_prices(completions, fresh, self.wanted))
-            values = buffers.values_then(values, overtaken, batch.rows, fresh, self.holdings)
         last = batch.before(self.last_values, lambda rows: rows.join(completions, "investor_id", "left_semi"))
-        values = values.withColumn("total_value", F.col("total_value").try_cast(AMOUNT))
-        series = checkpoint(new_and_stored(values, last))
+        with set_aside(buffers.latest_values(completions, fresh, known, self.holdings), "values") as values:
+            if any_overtaken:
+                overtaken = checkpoint(buffers.overtaken_prices(completions, fresh, self.wanted))
+                values = buffers.values_then(values, overtaken, batch.rows, fresh, self.holdings)
+            values = values.withColumn("total_value", F.col("total_value").try_cast(AMOUNT))
+            self._emit_with_changes(batch, new_and_stored(values, checkpoint(last)))
+
+    def _emit_with_changes(self, batch: Batch, series: DataFrame) -> None:
         changes = daily_changes(F.col("total_value"), F.expr("if(previous is null, 0, previous.total_value)"))
         valuations = with_previous(series, PORTFOLIO, ["total_value"], batch.size).where("is_new").withColumns(changes)
         together(

@@ -1,12 +1,18 @@
 """What live valuation shuffles when many investors hold many tickers over many days."""
 
+import json
 from datetime import date, timedelta
+from random import Random
 
 import pytest
 
+from markbook.jobs.nav import NavTable
 from markbook.plans import live
+from markbook.schemas import PORTFOLIO_SHARES
+from markbook.sources.feeds import FolderFeed
 from markbook.streaming import buffers
-from tests.support import assert_matches_sql, measured, tick_message, write_table
+from markbook.streaming.nav import NavLoader
+from tests.support import assert_matches_sql, frame, measured, plain, send, tick_message, valuation_message, write_table
 
 INVESTORS, TICKERS, DAYS = 60, 60, 60
 POSITION_DAYS = INVESTORS * TICKERS * DAYS
@@ -58,3 +64,46 @@ def test_open_dates_are_found_without_a_row_per_ticker_and_date(spark, market):
     with measured(autoBroadcastJoinThreshold="-1") as costs:
         assert_matches_sql(live.stream_open_dates(spark, market), "stream_open_dates", market)
     assert costs.shuffled_rows < POSITION_DAYS / 2
+
+
+def test_a_few_repeated_quotes_do_not_shuffle_the_whole_feed_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buffers, "SINGLE_TASK_BYTES", 0)
+    quotes = [(f"T{ticker}", 10 + day, f"2024-10-{day:02d}") for day in range(1, 31) for ticker in range(300)]
+    quotes += [(ticker, price, "2024-10-01") for ticker, price in [("T0", 97), ("T1", 98), ("T0", 99)]]
+    write_table(tmp_path, "tick_messages", [tick_message(seq, *quote) for seq, quote in enumerate(quotes, -4_000)])
+    write_table(tmp_path, "holdings", [("I", "P", "T0", 1), ("I", "Q", "T1", 2)])
+    write_table(tmp_path, "portfolio_shares", [("I", "P", 10)])
+    write_table(tmp_path, "investor_portfolios", [("I", "P"), ("I", "Q")])
+    with measured(autoBroadcastJoinThreshold="-1") as costs:
+        summary = live.feed_to_reports_end_to_end(spark, str(tmp_path))
+        assert_matches_sql(summary, "feed_to_reports_end_to_end", tmp_path)
+    # The one file is dealt out, summed up per day, and packed once for completions and once for values.
+    assert costs.shuffled_rows < 5 * len(quotes)
+
+
+@pytest.mark.parametrize("portfolios", [1, 500])
+def test_the_loader_shuffles_the_text_of_doubtful_messages_only(spark, tmp_path, portfolios):
+    random = Random(0)
+
+    def with_note(seq, payload, sent_at):
+        # The note is made up for the test. It is random, so that it doesn't compress.
+        return seq, json.dumps({**json.loads(payload), "note": random.randbytes(500).hex()}), sent_at
+
+    good = [with_note(*valuation_message(seq, "I", f"P{seq % portfolios}", "2024-10-01", seq)) for seq in range(2_000)]
+    bad = [
+        (valuation_message(2_000, "I", "none", "2024-10-01", 1), "zero_shares"),
+        (valuation_message(2_001, "I", "P0", "2024-10-01", 10**8), "overflow"),
+        (valuation_message(2_002, "I", "P0", "2024-10-01", 1, change_pct=-(10**8)), "overflow"),
+        (valuation_message(2_003, "I", "P0", "soon", 1), "bad_date"),
+    ]
+    # Enough files that the messages needn't be dealt out first.
+    for messages in [*(good[first::4] for first in range(4)), [message for message, _ in bad]]:
+        send(tmp_path / "feed", messages)
+    shares = frame(PORTFOLIO_SHARES, [("I", "P0", -1), ("I", "none", 0)])
+    feed, table = FolderFeed(spark, tmp_path / "feed"), NavTable(spark, tmp_path / "nav")
+    with measured(autoBroadcastJoinThreshold="-1") as costs:
+        job = NavLoader(feed, shares, table, str(tmp_path / "job")).run()
+    assert plain(job.quarantine.read(), "seq", "payload", "reason") == [(*sent[:2], reason) for sent, reason in bad]
+    loaded = plain(job.result(), "portfolio_id", "nav_per_share")
+    assert len(loaded) == portfolios and loaded[0] == ("P0", f"{portfolios - 2_000}.00")
+    assert costs.shuffled_bytes < sum(len(payload) for _, payload, _ in good) / 5

@@ -39,6 +39,14 @@ def test_salted_join(spark, lopsided, everything_crowded, how):
     assert plain(skew.salted_join(lopsided, few, ["key"], how)) == plain(lopsided.join(few, "key", how))
 
 
+@pytest.mark.parametrize("words, most", [(2, 400), (skew.SIEVE_WORDS, 60)])
+def test_candidates_include_every_row_with_a_partner(spark, lopsided, monkeypatch, words, most):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", words)
+    few = spark.range(60).selectExpr("int(id * 30 - 500) as seq")
+    found, matching = plain(skew.candidates(lopsided, few, ["seq"])), plain(lopsided.join(few, "seq", "left_semi"))
+    assert len(matching) == 60 and set(matching) <= set(found) and len(set(found)) == len(found) <= most
+
+
 def test_fan_out_spreads_one_key_over_the_tasks(shuffled_joins):
     holdings = frame("investor_id int, ticker string", [(number, "X") for number in range(40_000)])
     days = frame("ticker string, day int", [("X", day) for day in range(3)])
